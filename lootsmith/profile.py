@@ -1,0 +1,200 @@
+"""Everything a user may want to change: the rule, the columns and the constants.
+
+``GEAR`` and ``LOOT`` are the defaults for a game's item and loot tables. Derive other profiles with
+``dataclasses.replace``, or build new ones for tables of any schema.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from fractions import Fraction
+from typing import NamedTuple
+
+from lootsmith.errors import InvalidInput
+
+DEFAULT_SEED = 42
+
+
+@dataclass(frozen=True)
+class NameFilter:
+    """Names to leave out, case aside. The patterns are plain text, without wildcards."""
+
+    column: str
+    contains: tuple[str, ...] = ()
+    starts_with: tuple[str, ...] = ()
+
+
+Rule = Mapping[str, str | NameFilter]
+"""Named tests that a row must all pass, each an SQL predicate or a name filter."""
+
+
+@dataclass(frozen=True)
+class Jitter:
+    """Columns that are each multiplied by their own uniform factor in ``[low, high)``."""
+
+    columns: tuple[str, ...]
+    low: float = 0.9
+    high: float = 1.2
+
+    def __post_init__(self) -> None:
+        if not 0 < self.low < self.high:
+            raise InvalidInput(f"factors need 0 < low < high, not [{self.low}, {self.high})")
+
+    @property
+    def spread(self) -> Fraction:
+        """The highest factor over the lowest, as an exact fraction of the decimals given."""
+        return Fraction(str(self.high)) / Fraction(str(self.low))
+
+
+@dataclass(frozen=True)
+class Sockets:
+    """Columns that, when empty, gain their colour with the given chance."""
+
+    colours: Mapping[str, int]
+    chance: float = 0.2
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.chance <= 1:
+            raise InvalidInput(f"a chance lies between 0 and 1, not at {self.chance}")
+
+
+class EffectSlot(NamedTuple):
+    """The four columns that describe one effect of an item."""
+
+    effect: str
+    trigger: str
+    rate: str
+    cooldown: str
+
+
+@dataclass(frozen=True)
+class EffectCurve:
+    """The chance that a slot stays empty: ``base - standing / pivot * slope``, at most ``cap``.
+
+    A row's standing is its damage per second over the best of its group. With the defaults a slot
+    fills with a chance from 2.5% for weak weapons to 13.93% for the best one.
+    """
+
+    base: float = 1.075
+    pivot: float = 0.7
+    slope: float = 0.15
+    cap: float = 0.975
+
+
+@dataclass(frozen=True)
+class Effects:
+    """Which rows may gain catalogue effects, how likely that is and what is written."""
+
+    slots: tuple[EffectSlot, ...]
+    applies_to: str = "class = 2"
+    group: str = "subclass"
+    damage_low: str = "dmg_min1"
+    damage_high: str = "dmg_max1"
+    delay_ms: str = "delay"
+    curve: EffectCurve = EffectCurve()
+    trigger: int = 2
+    cooldown: int = 100
+    placeholder_rate: float = 99.0
+    rate_low: float = 1.0
+    rate_high: float = 4.0
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns of all slots."""
+        return [column for slot in self.slots for column in slot]
+
+    @property
+    def effect_columns(self) -> list[str]:
+        """The column of each slot that names its effect."""
+        return [slot.effect for slot in self.slots]
+
+    @property
+    def scoring_columns(self) -> list[str]:
+        """The columns that decide a row's standing in its group."""
+        return [self.group, self.damage_low, self.damage_high, self.delay_ms]
+
+
+@dataclass(frozen=True)
+class VariantProfile:
+    """How variants are made from a table with the integer key column ``key``."""
+
+    key: str
+    rule: Rule
+    jitter: Jitter
+    copies: int = 50
+    sockets: Sockets = Sockets({})
+    effects: Effects | None = None
+
+    def __post_init__(self) -> None:
+        if self.copies < 1:
+            raise InvalidInput(f"at least one copy is needed, not {self.copies}")
+
+    @property
+    def rolled_columns(self) -> list[str]:
+        """The columns in which a variant may differ from its source, apart from the key."""
+        effect_columns = self.effects.columns if self.effects else []
+        return [*self.jitter.columns, *self.sockets.colours, *effect_columns]
+
+
+@dataclass(frozen=True)
+class RotationProfile:
+    """How the column ``foreign_key`` is pointed at random variants, period after period.
+
+    Rows that differ in ``row_key`` or in their foreign key draw independently. The key that a row
+    had before is kept in ``source_column``. ``passes=None`` retries until every row has succeeded.
+    """
+
+    foreign_key: str
+    row_key: tuple[str, ...]
+    source_column: str = "source_key"
+    copies: int = 50
+    passes: int | None = 10
+    start: datetime = datetime(2023, 11, 9, 3, 45)
+    every: timedelta = timedelta(days=1)
+
+    def __post_init__(self) -> None:
+        if self.copies < 2:
+            raise InvalidInput("copy 0 is never drawn, so a rotation needs at least two copies")
+        if self.passes is not None and self.passes < 1:
+            raise InvalidInput(f"at least one pass is needed, not {self.passes}")
+        if self.every <= timedelta(0):
+            raise InvalidInput(f"the rotation interval must be positive, not {self.every}")
+
+
+# Endgame gear: armor (class 4) and real weapons (class 2), without player-versus-player rewards,
+# items that players cannot get, or items sold for reputation.
+GEAR = VariantProfile(
+    key="entry",
+    rule={
+        "kind": "class = 4 OR (class = 2 AND dmg_min1 > 5)",
+        "level": (
+            "itemlevel > 199 OR (bonding = 1 AND requiredlevel = 70"
+            " AND (quality = 4 OR (quality = 3 AND itemlevel = 115)))"
+        ),
+        "name": NameFilter(
+            "name",
+            contains=("gladiator", "high warlord", "grand marshal"),
+            starts_with=("chancellor's",),
+        ),
+        "reputation": "requiredreputationfaction = 0",
+    },
+    jitter=Jitter(
+        ("dmg_min1", "dmg_max1", "armor", "block", *(f"stat_value{n}" for n in range(1, 11)))
+    ),
+    # The game's colour codes: 8 is blue, 4 yellow and 2 red.
+    sockets=Sockets({"socketcolor_1": 8, "socketcolor_2": 4, "socketcolor_3": 2}),
+    effects=Effects(
+        tuple(
+            EffectSlot(
+                f"spellid_{n}", f"spelltrigger_{n}", f"spellppmrate_{n}", f"spellcooldown_{n}"
+            )
+            for n in range(1, 6)
+        )
+    ),
+)
+
+LOOT = RotationProfile(
+    foreign_key="item", row_key=("loot_table", "entry"), source_column="source_item"
+)

@@ -9,45 +9,64 @@ from pyspark.sql import functions as F
 from lootsmith.functions.columns import row_total
 from lootsmith.functions.scoring import damage_per_second
 from lootsmith.models.features import feature_vector, train_or_test
+from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import flag_variants
 from lootsmith.schemas import IS_GEAR, IS_WEAPON, STAT_VALUES
-from lootsmith.session import cached
+from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 
-# Better quality buys more of every number at the same level, and a number tells most about the
-# level where the item has no better one: damage before stats, and stats before armor.
-_BUDGETS = ("dps", "stats", "armor", "IF(dps > 0, 0, stats)", "IF(dps > 0 OR stats != 0, 0, armor)")
+_KIND = ["class", "subclass", "inventorytype"]
+_LEAST_EXAMPLES = 3
+
+# The number that tells most about an item's level. Weapons with token damage are only for show.
+_MAIN_NUMBER = f"nullif(IF({IS_WEAPON}, IF(dmg_min1 > 5, greatest(dps, 0), 0), greatest(armor, 0)), 0)"
+
+# Better quality buys more of every number at the same level, so each clue also meets the quality.
+_CLUES = ("implied", "stats", "IF(implied IS NULL, stats, 0)", "int(implied IS NULL)")
 _FEATURES = (
-    *_BUDGETS,
-    *(f"{budget} * double(quality)" for budget in _BUDGETS),
-    "block",
-    "quality",
-    "quality IS NULL",
-    "dps > 0",
-    "stats != 0",
-    IS_WEAPON,
+    *_CLUES,
+    *(f"{clue} * (quality - 3D)" for clue in _CLUES),
+    *("dps", "armor", "block", "quality", "quality IS NULL", "stats != 0", IS_WEAPON),
 )
 
 
+def _typical_rates(training: DataFrame) -> DataFrame:
+    """Per kind of item, such as plate legs, the median of its main number per level."""
+    return (
+        training.where("main > 0 AND itemlevel > 0")
+        .groupBy(*_KIND)
+        .agg(F.expr("percentile_approx(main / itemlevel, 0.5) AS rate"), F.count("*").alias("n"))
+        .where(F.col("n") >= _LEAST_EXAMPLES)
+        .drop("n")
+    )
+
+
+def _with_features(gear: DataFrame, rates: DataFrame) -> DataFrame:
+    rated = lookup_join(gear, rates, _KIND).withColumn("implied", F.expr("main / rate"))
+    return rated.select("entry", "split", "itemlevel", feature_vector(_FEATURES))
+
+
 def effective_item_level(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Estimate the level of every weapon and piece of armor from its numbers alone.
 
-    The model learns from four fifths of the originals. It is linear in the rolled values, so even
-    a slightly lucky variant gets a slightly higher ``effective_level``, and it is fitted from sums
-    that one pass over the data yields.
+    The model learns from four fifths of the originals: first how much damage or armor a level buys
+    for each kind of item, then a regression on the level that this implies and on the stats. It is
+    linear in the rolled values, so even a slightly lucky variant gets a higher ``effective_level``.
     """
     tables = GameTables(spark, source, store)
-    gear = tables.items.where(f"{IS_GEAR} AND itemlevel IS NOT NULL").withColumns(
-        {"dps": damage_per_second(), "stats": row_total(STAT_VALUES)}
-    )
     split = F.when(F.col("is_variant"), "variant").otherwise(train_or_test("entry"))
-    examples = flag_variants(gear, tables.lineage).select(
-        "entry", split.alias("split"), "itemlevel", feature_vector(_FEATURES)
+    gear = (
+        flag_variants(tables.items.where(f"{IS_GEAR} AND itemlevel IS NOT NULL"), tables.lineage)
+        .withColumns({"split": split, "dps": damage_per_second(), "stats": row_total(STAT_VALUES)})
+        .withColumn("main", F.expr(_MAIN_NUMBER))
+        .select("entry", "split", "itemlevel", *_KIND, "quality", "armor", "block", "dps", "stats", "main")
     )
+    training = materialize(gear.where("split = 'train'"))
+    if training.isEmpty():
+        return gear.selectExpr("entry", "split", "itemlevel", "0D AS effective_level")
+    rates = materialize(_typical_rates(training))
     regression = LinearRegression(
         labelCol="itemlevel", predictionCol="effective_level", solver="normal", regParam=1e-3
     )
-    with cached(examples.where("split = 'train'")) as training:
-        if training.isEmpty():
-            return examples.withColumn("effective_level", F.lit(0.0)).drop("features")
-        return regression.fit(training).transform(examples).drop("features")
+    model = regression.fit(_with_features(training, rates))
+    return model.transform(_with_features(gear, rates)).drop("features")

@@ -32,7 +32,7 @@ def bernoulli_flags(
 ) -> DataFrame:
     """Add independent 0/1 ``flags``: 1 where a draw exceeds ``threshold``, so never if it is null."""
     return df.withColumns(
-        {flag: F.when(draws.uniform(flag) > threshold, 1).otherwise(0) for flag in flags}
+        {flag: F.when(threshold < draws.uniform(flag), 1).otherwise(0) for flag in flags}
     )
 
 
@@ -92,18 +92,32 @@ def resolve_sentinel_rate(
     return update_columns(with_powers, values).drop(*powers)
 
 
+def flag_columns(effects: Effects) -> list[str]:
+    """The columns that ``flag_slots`` adds, one per slot."""
+    return _per_slot("_flag", effects)
+
+
+def flag_slots(df: DataFrame, effects: Effects, draws: Draws, peers: DataFrame) -> DataFrame:
+    """Add ``THRESHOLD`` and the ``flag_columns``, which say which slots gain an effect if empty.
+
+    The nearer a weapon is to the best of its ``peers``, the likelier a flag is set.
+    """
+    scored = attach_thresholds(df, effects, peers).drop(GROUP_MAX)
+    # Converting once per row spares each flag a slow conversion from decimal.
+    scored = scored.withColumn("_bar", F.col(THRESHOLD).cast("double"))
+    return bernoulli_flags(scored, F.col("_bar"), flag_columns(effects), draws).drop("_bar")
+
+
 def assign_effects(
     df: DataFrame, catalog: DataFrame, effects: Effects, draws: Draws, peers: DataFrame
 ) -> DataFrame:
-    """The whole effects stage: the nearer a weapon is to the best of its ``peers``, the likelier
-    its empty slots fill. Occupied slots keep their effect, and other rows pass through unchanged.
+    """The whole effects stage: flag slots, fill the empty ones and give them their rates.
+
+    Occupied slots keep their effect, and rows that are no weapons pass through unchanged.
     """
-    flags = _per_slot("_flag", effects)
-    scored = attach_thresholds(df, effects, peers)
-    scored = scored.withColumn(THRESHOLD, F.col(THRESHOLD).cast("double"))
-    flagged = bernoulli_flags(scored, F.col(THRESHOLD), flags, draws)
-    filled = fill_effect_slots(flagged, catalog, effects, flags, draws)
-    return resolve_sentinel_rate(filled.drop(GROUP_MAX, THRESHOLD, *flags), catalog, effects, draws)
+    flags = flag_columns(effects)
+    filled = fill_effect_slots(flag_slots(df, effects, draws, peers), catalog, effects, flags, draws)
+    return resolve_sentinel_rate(filled.drop(THRESHOLD, *flags), catalog, effects, draws)
 
 
 def slot_rows(df: DataFrame, effects: Effects, *keep: str) -> DataFrame:

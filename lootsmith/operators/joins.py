@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import array_literal, field_of, quoted
-from lootsmith.session import parallelism
+from lootsmith.session import parallelism, write_scratch
 
 INLINE_ROWS = 1024
 """Lookup tables of up to this many rows become constants in the plan."""
@@ -116,9 +116,13 @@ def lookup_scalar(
     rows = pairs.take(INLINE_ROWS + 1)
     if len(rows) > INLINE_ROWS:
         require_unique(pairs.toDF(on, "_value"), on, "the lookup table")
+        # Storing both sides first keeps each search for hot keys from repeating the joins so far.
+        stored = joined = write_scratch(df)
+        pairs = write_scratch(pairs)
         for name, key in targets.items():
-            df = lookup_join(df.withColumn("_key", key), pairs.toDF("_key", name), "_key")
-        return df.drop("_key")
+            keyed, keys = joined.withColumn("_key", key), stored.select(key.alias("_key"))
+            joined = lookup_join(keyed, pairs.toDF("_key", name), "_key", skewed_like=keys)
+        return joined.drop("_key")
     entries = dict(rows)
     if len(entries) < len(rows):
         raise InvalidInput(f"the lookup table has several rows with the same {on}")

@@ -28,6 +28,16 @@ def uniform_draws(
     )
 
 
+def _factor_name(column: str) -> str:
+    return f"{column}_factor"
+
+
+def jitter_factors(df: DataFrame, jitter: Jitter, draws: Draws) -> DataFrame:
+    """Add, as ``<column>_factor``, the factors that ``jitter_columns`` applies with these draws."""
+    span = jitter.low, jitter.high
+    return uniform_draws(df, {_factor_name(name): span for name in jitter.columns}, draws)
+
+
 def jitter_columns(df: DataFrame, jitter: Jitter, draws: Draws) -> DataFrame:
     """Multiply each value by its own random factor. Zero and null stay as they are.
 
@@ -36,7 +46,7 @@ def jitter_columns(df: DataFrame, jitter: Jitter, draws: Draws) -> DataFrame:
     values = {}
     for name in jitter.columns:
         value = F.col(name)
-        scaled = value * draws.uniform(f"factor {name}", jitter.low, jitter.high)
+        scaled = value * draws.uniform(_factor_name(name), jitter.low, jitter.high)
         bits = _INTEGER_BITS.get(field_of(df, name).dataType.simpleString())
         if bits:
             limit = 2.0 ** (bits - 1)

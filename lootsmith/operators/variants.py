@@ -36,6 +36,20 @@ def eligibility_by_key(originals: DataFrame, profile: VariantProfile) -> DataFra
     return materialize(originals.select(profile.key, eligible.alias("eligible")))
 
 
+def copy_eligible(originals: DataFrame, profile: VariantProfile) -> DataFrame:
+    """Keyed copies of the eligible rows, not yet rolled, under keys above all ``originals``."""
+    sources = filter_eligible(originals, profile.rule)
+    high_water = key_high_water(originals, profile.key)
+    return allocate_keys(sources, profile.key, profile.copies, high_water)
+
+
+def copy_draws(profile: VariantProfile, seed: int) -> Draws:
+    """The draws of a generation. They follow a copy's source and number, not its new key, so a job
+    that rolls only some copies gives them the values of a full run.
+    """
+    return Draws(seed, (profile.key, COPY))
+
+
 def roll_variants(
     copies: DataFrame,
     profile: VariantProfile,
@@ -45,11 +59,9 @@ def roll_variants(
 ) -> DataFrame:
     """Turn keyed copies into variants: roll their values, their sockets and then their effects.
 
-    A roll depends on the seed, the source and the copy number, not on the new key, so a job that
-    rolls only some copies gives them the values of a full run. Effect chances compare a variant
-    with the other new ones and with ``stored_peers``.
+    Effect chances compare a variant with the other new ones and with ``stored_peers``.
     """
-    draws = Draws(seed, (profile.key, COPY))
+    draws = copy_draws(profile, seed)
     jittered = jitter_columns(copies, profile.jitter, draws)
     rolled = fill_empty_with_chance(jittered, profile.sockets, draws)
     if profile.effects:
@@ -73,9 +85,7 @@ def make_variants(
 
     With ``trace`` each variant also carries its ``source_key`` and ``copy_no``.
     """
-    sources = filter_eligible(originals, profile.rule)
-    high_water = key_high_water(originals, profile.key)
-    copies = allocate_keys(sources, profile.key, profile.copies, high_water)
+    copies = copy_eligible(originals, profile)
     if trace:
         copies = copies.withColumns({"source_key": F.col(profile.key), "copy_no": F.col(COPY)})
     variants = roll_variants(copies, profile, seed, catalog)

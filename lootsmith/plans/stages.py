@@ -12,16 +12,23 @@ from lootsmith.functions.draws import Draws
 from lootsmith.functions.scoring import damage_per_second
 from lootsmith.operators.effects import (
     assign_effects,
+    attach_flags,
     check_catalog,
+    fill_effect_slots,
+    flag_columns,
+    flag_slots,
     resolve_sentinel_rate,
     slot_rows,
 )
+from lootsmith.operators.expansion import COPY, expand_variants, promote_key
 from lootsmith.operators.joins import lookup_join, lookup_scalar, require_unique
-from lootsmith.operators.perturbation import fill_empty_with_chance, jitter_columns
+from lootsmith.operators.perturbation import fill_empty_with_chance, jitter_columns, jitter_factors
 from lootsmith.operators.scoring import GROUP_MAX, THRESHOLD, attach_thresholds, may_gain_effects
-from lootsmith.operators.selection import filter_eligible
-from lootsmith.profile import DEFAULT_SEED, GEAR, VariantProfile
+from lootsmith.operators.selection import exclude_name_patterns, filter_eligible
+from lootsmith.operators.variants import copy_draws, copy_eligible
+from lootsmith.profile import DEFAULT_SEED, GEAR, NameFilter, VariantProfile
 from lootsmith.schemas import CATALOG
+from lootsmith.session import materialize, parallelism, write_scratch
 from lootsmith.sources.game import GameTables
 
 
@@ -32,6 +39,41 @@ def eligible_items(
     return filter_eligible(GameTables(spark, source, store).originals, profile.rule)
 
 
+def items_excluded_by_name(
+    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
+) -> DataFrame:
+    """The originals that only their name keeps out, to spot a pattern that catches too much."""
+    predicates = {label: test for label, test in profile.rule.items() if isinstance(test, str)}
+    allowed = fit = filter_eligible(GameTables(spark, source, store).originals, predicates)
+    for test in profile.rule.values():
+        if isinstance(test, NameFilter):
+            allowed = exclude_name_patterns(allowed, test)
+    return fit.join(allowed, "entry", "anti").select("entry", "name", "class", "itemlevel")
+
+
+def unrolled_copies(
+    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
+) -> DataFrame:
+    """What each variant is rolled from: its source's values, under the key that it will get."""
+    originals = write_scratch(GameTables(spark, source, store).originals)
+    return promote_key(copy_eligible(originals, profile), profile.key)
+
+
+def planned_roll_factors(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    profile: VariantProfile = GEAR,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The factor that a generation with this seed applies to each measure of each copy."""
+    sources = eligible_items(spark, source, store, profile=profile).select("entry")
+    copies = expand_variants(sources.repartition(parallelism(spark), "entry"), "entry", profile.copies)
+    factors = jitter_factors(copies, profile.jitter, copy_draws(profile, seed))
+    return factors.withColumnsRenamed({"entry": "source_entry", COPY: "copy_no"})
+
+
 def jitter_item_stats(
     spark: SparkSession,
     source: str,
@@ -98,6 +140,46 @@ def weapon_effect_thresholds(
     )
 
 
+def effect_slot_flags(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    profile: VariantProfile = GEAR,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each weapon's threshold, and per slot a ``flag_<n>`` of 1 if its draw exceeded it."""
+    items, effects = GameTables(spark, source, store).items, profile.effects
+    weapons = items.where(may_gain_effects(effects))
+    flagged = flag_slots(weapons, effects, Draws(seed, ["entry"]), peers=items)
+    shown = ["entry", THRESHOLD, *flag_columns(effects)]
+    return flagged.select(shown).toDF(*(name.lstrip("_") for name in shown))
+
+
+def fill_flagged_slots(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    flags: DataFrame | None = None,
+    profile: VariantProfile = GEAR,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The slots of the weapons in ``flags`` once the flagged ones are filled, before rates are drawn.
+
+    ``flags`` is a table like that of ``effect_slot_flags``, perhaps edited to promise some weapons
+    an effect. By default it is rolled here.
+    """
+    tables, effects = GameTables(spark, source, store), profile.effects
+    check_catalog(tables.catalog)
+    if flags is None:
+        flags = materialize(effect_slot_flags(spark, source, store, profile=profile, seed=seed))
+    names = [name.lstrip("_") for name in flag_columns(effects)]
+    flagged = attach_flags(tables.items, flags, "entry")
+    filled = fill_effect_slots(flagged, tables.catalog, effects, names, Draws(seed, ["entry"]))
+    return filled.select("entry", *effects.columns)
+
+
 def assign_weapon_effects(
     spark: SparkSession,
     source: str,

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from lootsmith.functions.periods import rotation_day
 from lootsmith.operators.joins import lookup_join
-from lootsmith.operators.rotation import filter_rotating, rotating_keys
-from lootsmith.profile import LOOT, RotationProfile
+from lootsmith.operators.rotation import (
+    draw_candidate,
+    filter_rotating,
+    is_drawable,
+    rotating_keys,
+    rotation_candidates,
+)
+from lootsmith.profile import DEFAULT_SEED, LOOT, RotationProfile
 from lootsmith.schemas import DROPS
 from lootsmith.session import parallelism
 from lootsmith.sources.game import GameTables
@@ -109,3 +115,59 @@ def approx_heavy_loot_items(
     )
     sources = tables.lineage.selectExpr("entry AS item", "true AS has_variants").distinct()
     return heavy.join(sources, "item", "left").fillna({"has_variants": False})
+
+
+def rotation_copy_shares(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    rotation: RotationProfile = LOOT,
+    day: int = 0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """How many loot rows, and how many different items, each copy number serves on one day.
+
+    Low copy numbers are tried first and so are favoured. Rows that missed every pass count under a
+    null ``copy_no``.
+    """
+    tables = GameTables(spark, source, store)
+    rows = tables.loot.select("loot_table", "entry", "item")
+    rotating = lookup_join(rows, rotation_candidates(tables.lineage, rotation), "item", "inner")
+    return (
+        draw_candidate(rotating, rotation, seed, day)
+        .groupBy("copy_no")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("source_item").alias("n_items"))
+    )
+
+
+def dangling_rotated_loot(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    rotation: RotationProfile = LOOT,
+    day: int = 0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The assignments of one day that would name a variant missing from the item table.
+
+    Those rows would drop nothing. Run it ahead of the refresh; ``resume_interrupted_publish``
+    supplies the missing variants.
+    """
+    tables = GameTables(spark, source, store)
+    lineage, rows = tables.lineage, tables.loot.select("loot_table", "entry", "item")
+    stored = tables.items.selectExpr("entry AS new_entry")
+    gaps = (
+        lineage.where(is_drawable(rotation))
+        .join(stored, "new_entry", "anti")
+        .groupBy(F.col("entry").alias("item"))
+        .agg(F.collect_list("value").alias("missing_copies"))
+    )
+    at_risk = rotation_candidates(lineage, rotation).join(gaps, "item")
+    return (
+        draw_candidate(lookup_join(rows, at_risk, "item", "inner"), rotation, seed, day)
+        .where("array_contains(missing_copies, copy_no)")
+        .groupBy("loot_table", "entry", "source_item", "item", "copy_no")
+        .agg(F.count("*").alias("n_rows"))
+    )

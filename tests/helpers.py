@@ -11,7 +11,19 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from lootsmith.sources.game import stack_loot
 from lootsmith.sources.store import TableStore
+from tests.worlds import as_arrow
+
+
+def as_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(as_arrow(table, rows))
+
+
+def published_loot(spark: SparkSession, store: str, names: Mapping[str, str]) -> DataFrame:
+    """Two loot tables of a store as another reader sees them."""
+    published = TableStore(spark, store)
+    return stack_loot({kind: published.read(name) for kind, name in names.items()})
 
 
 def rows_of(df: DataFrame) -> list[dict]:

@@ -218,7 +218,7 @@ def _items_and_lineage(rng: random.Random) -> tuple[list[dict], list[dict]]:
     ]
     items, lineage = [*originals, *strays, *twins, *extremes], []
     copy_sets = [range(50)] * 4 + [[0], [7], range(0, 50, 9), [-1, 3, 50], range(1, 51)]
-    for position, source in enumerate([*originals[:22], item(950)]):
+    for position, source in enumerate([*originals[:20], item(950), *originals[20:24]]):
         values = range(300) if position == 0 else copy_sets[position % len(copy_sets)]
         for value in values:
             key = 2**33 + 2 + len(lineage)

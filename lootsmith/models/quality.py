@@ -12,7 +12,7 @@ from lootsmith.functions.scoring import damage_per_second
 from lootsmith.models.features import feature_vector, train_or_test
 from lootsmith.profile import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_VALUES
-from lootsmith.session import materialize, parallelism
+from lootsmith.session import materialize, tasks_for
 from lootsmith.sources.game import GameTables
 
 _MOST_QUALITIES = 100
@@ -38,13 +38,12 @@ def impute_item_quality(
     ``test`` show how well it does, and those with ``missing`` are the ones to fill in.
     """
     split = F.when(F.isnull("quality"), "missing").otherwise(train_or_test("entry"))
-    # The forest samples by position, so a fixed order makes it independent of the input's layout.
+    gear = GameTables(spark, source, store).originals.where(IS_GEAR)
+    # The forest samples by position, so a fixed order makes it independent of the input's order.
     examples = materialize(
-        GameTables(spark, source, store)
-        .originals.where(IS_GEAR)
-        .withColumns({"dps": damage_per_second(), "stats": row_total(STAT_VALUES)})
+        gear.withColumns({"dps": damage_per_second(), "stats": row_total(STAT_VALUES)})
         .select("entry", split.alias("split"), "quality", feature_vector(_FEATURES))
-        .repartition(parallelism(spark), "entry")
+        .repartition(tasks_for(gear), "entry")
         .sortWithinPartitions("entry")
     )
     training = examples.where("split = 'train'")

@@ -60,7 +60,7 @@ def patch_from(
 
     A null in the patch overwrites too. No row is added or removed. Patch keys must be unique.
     """
-    packed = patch.select(key, F.struct(*columns).alias("_patch"))
+    packed = patch.select(key, F.struct(*map(quoted, columns)).alias("_patch"))
     applies = f"_patch IS NOT NULL AND ({where})"
     values = {
         name: F.expr(f"IF({applies}, _patch.{quoted(name)}, {quoted(name)})") for name in columns

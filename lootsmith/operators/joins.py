@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import array_literal, field_of, quoted
-from lootsmith.session import parallelism, write_scratch
+from lootsmith.session import is_small, parallelism, write_scratch
 
 INLINE_ROWS = 1024
 """Lookup tables of up to this many rows become constants in the plan."""
@@ -43,7 +43,7 @@ def lookup_join(
     with the same hot keys, to be sampled in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not (facts.isStreaming or _is_small(lookup) or _is_small(facts)):
+    if not (facts.isStreaming or is_small(lookup) or is_small(facts)):
         hot = _hot_keys(facts if skewed_like is None else skewed_like, keys)
         if hot:
             facts, lookup = _salted(facts, lookup, keys, hot)
@@ -55,12 +55,6 @@ def lookup_join(
     return joined.drop(_SALT, *renamed.values())
 
 
-def _is_small(df: DataFrame) -> bool:
-    """Whether Spark's estimate of ``df`` is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
     parts = [
@@ -104,6 +98,12 @@ def require_unique(df: DataFrame, key: str, what: str) -> None:
         raise InvalidInput(f"{what} has {offender['count']} row(s) with {key} = {offender['key']}")
 
 
+def filter_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their non-null ``keys`` with another row."""
+    repeated = df.groupBy(*keys).count().where("count > 1").drop("count")
+    return lookup_join(df, repeated, keys, "semi")
+
+
 def lookup_scalar(
     df: DataFrame, table: DataFrame, on: str, value: str, targets: Mapping[str, Column]
 ) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Views of an item table through its lineage of ``(new_entry, entry, value)`` rows."""
+"""Views of an item table through its lineage of ``(new_entry, entry, value)`` rows.
+
+A lineage lists each variant's key ``new_entry`` once, with its source's key and its copy number. A
+source has each copy number at most once, and is never a variant itself.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted, update_columns
@@ -12,25 +16,45 @@ from lootsmith.operators.expansion import COPY, NEW_KEY
 from lootsmith.operators.joins import flag_members, lookup_join
 
 
-def _against_variant_keys(items: DataFrame, lineage: DataFrame, key: str, how: str) -> DataFrame:
+def _in_variant_range(lineage: DataFrame, key: str) -> Column | None:
+    """A range test for the variants' keys, or None if they have gaps.
+
+    A generation's keys have none. As long as that holds, the test takes the place of a join: the
+    wide item rows are not shuffled, and whole files are skipped.
+    """
+    first, last, count = lineage.selectExpr("min(new_entry)", "max(new_entry)", "count(*)").first()
+    if not count:
+        return F.lit(False)
+    return F.col(key).between(first, last) if last - first + 1 == count else None
+
+
+def _join_variant_keys(items: DataFrame, lineage: DataFrame, key: str, how: str) -> DataFrame:
     keys = lineage.selectExpr(f"new_entry AS {NEW_KEY}")
     return items.join(keys, F.expr(f"{quoted(key)} = {NEW_KEY}"), how)
 
 
 def without_variants(items: DataFrame, lineage: DataFrame, key: str = "entry") -> DataFrame:
-    """The originals: rows whose key the lineage does not list as a variant."""
-    return _against_variant_keys(items, lineage, key, "anti")
+    """The originals: rows whose key the lineage does not list as a variant's."""
+    listed = _in_variant_range(lineage, key)
+    if listed is None:
+        return _join_variant_keys(items, lineage, key, "anti")
+    return items.where(~listed)
 
 
 def only_variants(items: DataFrame, lineage: DataFrame, key: str = "entry") -> DataFrame:
     """The stored variants: rows whose key the lineage lists."""
-    return _against_variant_keys(items, lineage, key, "semi")
+    listed = _in_variant_range(lineage, key)
+    if listed is None:
+        return _join_variant_keys(items, lineage, key, "semi")
+    return items.where(listed)
 
 
 def flag_variants(items: DataFrame, lineage: DataFrame, key: str = "entry") -> DataFrame:
     """All rows, with ``is_variant``."""
-    joined = _against_variant_keys(items, lineage, key, "left")
-    return joined.withColumn("is_variant", F.isnotnull(NEW_KEY)).drop(NEW_KEY)
+    listed = _in_variant_range(lineage, key)
+    if listed is None:
+        items, listed = _join_variant_keys(items, lineage, key, "left"), F.isnotnull(NEW_KEY)
+    return items.withColumn("is_variant", listed).drop(NEW_KEY)
 
 
 def traced_variants(items: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -49,7 +73,8 @@ def variant_pairs(
     """
     variants = traced_variants(items.select("entry", *compared, *carried), lineage)
     shared = ["entry", *compared]
-    sources = items.select(shared).toDF(*(f"source_{name}" for name in shared))
+    originals = without_variants(items.select(shared), lineage)
+    sources = originals.toDF(*(f"source_{name}" for name in shared))
     listed = lineage.selectExpr("entry AS source_entry")
     return lookup_join(variants, sources, "source_entry", "inner", skewed_like=listed)
 

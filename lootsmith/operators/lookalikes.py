@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootsmith.functions.rolls import ROUNDING_SLACK, could_be_rolled
-from lootsmith.operators.joins import lookup_join
-from lootsmith.operators.ranking import running_total
+from lootsmith.operators.joins import filter_repeated, lookup_join
+from lootsmith.operators.ranking import running_totals
 from lootsmith.profile import Jitter
-from lootsmith.session import materialize, parallelism, write_scratch
+from lootsmith.session import materialize, tasks_for, write_scratch
 
 
 def _cell(magnitude: str, jitter: Jitter) -> str:
@@ -44,8 +44,8 @@ def _count_earlier_twins(fits: DataFrame, members: DataFrame) -> DataFrame:
     events = fits.selectExpr("source_entry", "entry", "0 AS weight").unionByName(
         members.selectExpr("source_entry", "entry", "1 AS weight")
     )
-    counted = running_total(materialize(events), ["source_entry"], "entry", "weight")
-    return counted.where("weight = 0").selectExpr("entry", "source_entry", "running AS n_sources")
+    counted = running_totals(materialize(events), ["source_entry"], "entry", "weight")
+    return counted.where("weight = 0").selectExpr("entry", "source_entry", "running_weight AS n_sources")
 
 
 def find_possible_sources(
@@ -60,9 +60,8 @@ def find_possible_sources(
     """
     measures = list(jitter.columns)
     keyed = rows.select("entry", F.struct(*equal).alias("identity"), *measures)
-    shared = keyed.groupBy("identity").count().where("count > 1").drop("count")
-    suspects = lookup_join(keyed, shared, "identity", "semi")
-    suspects = write_scratch(suspects.repartition(parallelism(rows.sparkSession), "entry"))
+    suspects = filter_repeated(keyed, ["identity"])
+    suspects = write_scratch(suspects.repartition(tasks_for(keyed), "entry"))
 
     twins = suspects.groupBy("identity", *measures).agg(
         F.min("entry").alias("source_entry"), F.count("*").alias("n_sources")

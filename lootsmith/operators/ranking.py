@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import array_literal
-from lootsmith.session import materialize, parallelism
+from lootsmith.session import materialize, tasks_for
 
 _RANGE = "_range"
 _RANGES_PER_TASK = 8
@@ -21,7 +21,7 @@ _RANGES_PER_TASK = 8
 
 def _range_number(df: DataFrame, column: str) -> Column:
     """The number of the quantile range that holds ``column``; it never falls as values rise."""
-    ranges = _RANGES_PER_TASK * parallelism(df.sparkSession)
+    ranges = _RANGES_PER_TASK * tasks_for(df)
     shares = [n / ranges for n in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(column, shares, 0.25 / ranges)))
     constant, value = array_literal(cuts, "double"), F.col(column).cast("double")
@@ -44,35 +44,31 @@ def number_rows(df: DataFrame, key: str, out: str) -> tuple[DataFrame, int]:
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
     rows_before = F.get(array_literal(list(accumulate(in_order, initial=0)), "bigint"), _RANGE)
     within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(key))
-    spread = ranged.repartition(parallelism(df.sparkSession), _RANGE)
+    spread = ranged.repartition(tasks_for(df), _RANGE)
     return spread.withColumn(out, rows_before + within).drop(_RANGE), sum(in_order)
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add ``running`` and ``total``: the sum of ``weight`` up to each row, and over its whole group.
+def running_totals(df: DataFrame, by: Sequence[str], order: str, *weights: str) -> DataFrame:
+    """Add each weight's sum up to the row as ``running_<weight>``, and its group's ``total_<weight>``.
 
     Rows follow the numeric column ``order``, the lighter one first on a tie. A row of weight 0 thus
     reads off the weight strictly below its value. None of the columns may be null.
     """
     ranged = df.withColumn(_RANGE, _range_number(df, order))
     group = Window.partitionBy(*by)
-    ranges = (
-        ranged.groupBy(*by, _RANGE)
-        .agg(F.sum(weight).alias(weight))
-        .select(
-            *by,
-            _RANGE,
-            (F.sum(weight).over(group.orderBy(_RANGE)) - F.col(weight)).alias("_earlier"),
-            F.sum(weight).over(group).alias("total"),
-        )
-    )
+    earlier_ranges = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     in_range = (
         Window.partitionBy(*by, _RANGE)
-        .orderBy(order, weight)
+        .orderBy(order, *weights)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.col("_earlier") + F.sum(weight).over(in_range)
-    return ranged.join(ranges, [*by, _RANGE]).withColumn("running", running).drop(_RANGE, "_earlier")
+    offsets, running = {}, {}
+    for weight in weights:
+        offsets[f"running_{weight}"] = F.zeroifnull(F.sum(weight).over(earlier_ranges))
+        offsets[f"total_{weight}"] = F.sum(weight).over(group)
+        running[f"running_{weight}"] = F.col(f"running_{weight}") + F.sum(weight).over(in_range)
+    ranges = ranged.groupBy(*by, _RANGE).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    return ranged.join(ranges.withColumns(offsets).drop(*weights), [*by, _RANGE]).withColumns(running)
 
 
 def count_higher_levels(probes: DataFrame, points: DataFrame) -> DataFrame:
@@ -101,9 +97,9 @@ def count_higher_levels(probes: DataFrame, points: DataFrame) -> DataFrame:
         .withColumn("prefix", F.expr(f"shiftright({offset}, bit + 1)"))
     )
     return (
-        running_total(filed, ["group", "bit", "prefix"], "value", "weight")
+        running_totals(filed, ["group", "bit", "prefix"], "value", "weight")
         .where("is_point = 0")
         .groupBy("group", "level", "value")
-        .agg(F.sum("total"), F.sum("running"))
+        .agg(F.sum("total_weight"), F.sum("running_weight"))
         .toDF(*probes.columns, "n_higher", "n_below")
     )

@@ -21,7 +21,7 @@ from lootsmith.operators.selection import filter_eligible, split_by_class, union
 from lootsmith.operators.variants import eligibility_by_key, make_variants, roll_variants
 from lootsmith.profile import DEFAULT_SEED, GEAR, VariantProfile
 from lootsmith.schemas import ITEMS, LINEAGE
-from lootsmith.session import concurrently, materialize
+from lootsmith.session import concurrently, write_scratch
 from lootsmith.sources.game import GameTables
 
 ORPHANED_VARIANTS = "variants_without_source"
@@ -151,7 +151,7 @@ def resume_interrupted_publish(
     tables = GameTables(spark, source, store)
     check_generation_inputs(tables, profile)
     items, lineage = tables.items, tables.lineage
-    missing = materialize(missing_variants(lineage, items))
+    missing = write_scratch(missing_variants(lineage, items))
     rollable, orphaned = split_by_class(missing, "source_exists", True)
     copies, peers = listed_copies(rollable, items), only_variants(items, lineage)
     with tables.store.release():
@@ -183,16 +183,22 @@ def sync_variants_incremental(
     tables = GameTables(spark, source, store)
     check_generation_inputs(tables, profile)
     items, lineage = tables.items, tables.lineage
-    eligible = materialize(filter_eligible(tables.originals, profile.rule))
-    listed = flag_members(lineage, "entry", eligible.select("entry"), "eligible")
-    kept, retired = (part.drop("eligible") for part in split_by_class(listed, "eligible", True))
+    eligible = write_scratch(filter_eligible(tables.originals, profile.rule))
+    listed = write_scratch(
+        flag_members(lineage, "entry", eligible.select("entry"), "eligible")
+        .withColumn("sync_action", F.when(F.col("eligible"), "keep").otherwise("retire"))
+        .drop("eligible")
+    )
+    kept, retired = split_by_class(listed, "sync_action", "keep")
 
-    newcomers = eligible.join(lineage.select("entry").distinct(), "entry", "anti")
+    newcomers = write_scratch(eligible.join(lineage.select("entry").distinct(), "entry", "anti"))
     high_water = key_high_water(items.select("entry").union(lineage.select("new_entry")), "entry")
-    copies = allocate_keys(materialize(newcomers), "entry", profile.copies, high_water)
-    added = lineage_map(copies, "entry")
-    peers = only_variants(items, kept)
-    remaining = {ITEMS: without_variants(items, retired), LINEAGE: union_branches(kept, added)}
+    copies = allocate_keys(newcomers, "entry", profile.copies, high_water)
+    added, peers = lineage_map(copies, "entry"), only_variants(items, kept)
+    remaining = {
+        ITEMS: without_variants(items, retired),
+        LINEAGE: union_branches(kept.drop("sync_action"), added),
+    }
     with tables.store.release():
         variants, _ = concurrently(
             spark,
@@ -200,8 +206,4 @@ def sync_variants_incremental(
             lambda: tables.store.replace_all(remaining),
         )
         tables.store.append_rows(ITEMS, variants)
-    old_action = F.when(F.col("eligible"), "keep").otherwise("retire")
-    return union_branches(
-        listed.withColumn("sync_action", old_action).drop("eligible"),
-        added.withColumn("sync_action", F.lit("add")),
-    )
+    return union_branches(listed, added.withColumn("sync_action", F.lit("add")))

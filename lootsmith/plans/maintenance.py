@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import update_columns
+from lootsmith.functions.columns import quoted, update_columns
+from lootsmith.operators.changes import patch_from
 from lootsmith.operators.expansion import NEW_KEY, key_high_water, number_sources
 from lootsmith.operators.joins import flag_members, lookup_join
-from lootsmith.operators.lineage import (
-    revert_references,
-    traced_variants,
-    variant_pairs,
-    without_variants,
-)
+from lootsmith.operators.lineage import revert_references, traced_variants, variant_pairs
 from lootsmith.operators.rotation import is_drawable
 from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import eligibility_by_key
 from lootsmith.plans.generation import remove_generation
 from lootsmith.profile import GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
-from lootsmith.session import concurrently, materialize
+from lootsmith.session import concurrently, write_scratch
 from lootsmith.sources.game import GameTables
 
 MIGRATION = "held_item_migration"
@@ -37,19 +33,13 @@ def propagate_source_changes(
     variants that changed.
     """
     tables = GameTables(spark, source, store)
-    items, rolled = tables.items, profile.rolled_columns
-    own = {name.lower() for name in ("entry", *rolled)}
+    items, own = tables.items, {name.lower() for name in ("entry", *profile.rolled_columns)}
     copied = [name for name in items.columns if name.lower() not in own]
-    packed = items.select("entry", *rolled, F.struct(*copied).alias("copied"))
-    updated = materialize(
-        variant_pairs(packed, tables.lineage, ["copied"], carried=rolled)
-        .where("copied != source_copied")
-        .select("entry", *rolled, "source_copied.*")
-        .select(items.columns)
-    )
-    others = without_variants(items, updated.selectExpr("entry AS new_entry"))
-    tables.store.replace(ITEMS, union_branches(others, updated))
-    return updated
+    packed = items.select("entry", F.struct(*map(quoted, copied)).alias("copied"))
+    pairs = variant_pairs(packed, tables.lineage, ["copied"])
+    patches = write_scratch(pairs.where("copied != source_copied").select("entry", "source_copied.*"))
+    patched = tables.store.replace(ITEMS, patch_from(items, patches, "entry", copied))
+    return patched.join(patches, "entry", "semi")
 
 
 def _key_moves(tables: GameTables, profile: VariantProfile) -> DataFrame:
@@ -88,7 +78,7 @@ def migrate_held_items(
     if published.mark(_MIGRATED_LINEAGE) == lineage_version:
         return published.read(MIGRATION)
     instances = tables.read(INSTANCES)
-    planned = materialize(lookup_join(instances, _key_moves(tables, profile), "item"))
+    planned = write_scratch(lookup_join(instances, _key_moves(tables, profile), "item"))
     report = planned.where("outcome IS NOT NULL").selectExpr(
         "guid", "player_id", "item AS old_item", "source_entry", "copy_no", "new_item", "outcome"
     )
@@ -120,14 +110,17 @@ def purge_unused_variants(
     unnamed = traced_variants(items.select("entry"), lineage).join(named, "entry", "anti")
     sources = lineage.selectExpr("entry AS source_entry")
     reason = F.when(F.col("in_loot"), "copy_never_drawn").otherwise("source_not_in_loot")
-    unused = materialize(
+    unused = write_scratch(
         flag_members(unnamed, "source_entry", loot_items, "in_loot", skewed_like=sources)
         .where(~(F.col("in_loot") & is_drawable(rotation, "copy_no")))
         .select("entry", "source_entry", "copy_no", reason.alias("reason"))
     )
-    gone = unused.selectExpr("entry AS new_entry")
+    gone = unused.select("entry")
     tables.store.replace_all(
-        {ITEMS: without_variants(items, gone), LINEAGE: without_variants(lineage, gone, "new_entry")}
+        {
+            ITEMS: lookup_join(items, gone, "entry", "anti"),
+            LINEAGE: lookup_join(lineage, gone.toDF("new_entry"), "new_entry", "anti"),
+        }
     )
     return unused
 

@@ -28,7 +28,7 @@ from lootsmith.operators.selection import exclude_name_patterns, filter_eligible
 from lootsmith.operators.variants import copy_draws, copy_eligible
 from lootsmith.profile import DEFAULT_SEED, GEAR, NameFilter, VariantProfile
 from lootsmith.schemas import CATALOG
-from lootsmith.session import materialize, parallelism, write_scratch
+from lootsmith.session import materialize, tasks_for, write_scratch
 from lootsmith.sources.game import GameTables
 
 
@@ -69,7 +69,8 @@ def planned_roll_factors(
 ) -> DataFrame:
     """The factor that a generation with this seed applies to each measure of each copy."""
     sources = eligible_items(spark, source, store, profile=profile).select("entry")
-    copies = expand_variants(sources.repartition(parallelism(spark), "entry"), "entry", profile.copies)
+    spread = sources.repartition(tasks_for(sources), "entry")
+    copies = expand_variants(spread, "entry", profile.copies)
     factors = jitter_factors(copies, profile.jitter, copy_draws(profile, seed))
     return factors.withColumnsRenamed({"entry": "source_entry", COPY: "copy_no"})
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from lootsmith.functions.draws import Draws
 from lootsmith.functions.rolls import could_be_rolled
-from lootsmith.operators.joins import lookup_join
+from lootsmith.operators.joins import filter_repeated, lookup_join
 from lootsmith.operators.lineage import traced_variants, variant_pairs
 from lootsmith.operators.lookalikes import find_possible_sources
 from lootsmith.operators.rotation import is_drawable
 from lootsmith.profile import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import IS_GEAR
-from lootsmith.session import materialize
+from lootsmith.session import materialize, write_scratch
 from lootsmith.sources.game import GameTables
 
 _IDENTITY = ("name", "class", "subclass", "quality", "itemlevel", "delay")
@@ -97,16 +97,20 @@ def duplicate_variants(
     """The variants that came out exactly like a lower-keyed variant of the same source.
 
     That happens when an item has few or small values to roll. ``kept_entry`` is the lowest key in
-    the set of twins.
+    the set of twins. Only a hash of each roll is shuffled, and the variants that share one are then
+    compared in full.
     """
     tables, rolled = GameTables(spark, source, store), profile.rolled_columns
-    variants = traced_variants(tables.items.select("entry", *rolled), tables.lineage).select(
-        "entry", F.struct("source_entry", *rolled).alias("roll")
+    hashes = tables.items.select("entry", F.xxhash64(*rolled).alias("hash"))
+    hashes = materialize(traced_variants(hashes, tables.lineage))
+    suspects = filter_repeated(hashes, ["source_entry", "hash"]).select("entry", "source_entry")
+    variants = materialize(
+        tables.items.join(write_scratch(suspects), "entry").select(
+            "entry", F.struct("source_entry", *rolled).alias("roll")
+        )
     )
-    twins = materialize(
-        variants.groupBy("roll")
-        .agg(F.min("entry").alias("kept_entry"), F.count("*").alias("n_twins"))
-        .where("n_twins > 1")
+    twins = variants.groupBy("roll").agg(
+        F.min("entry").alias("kept_entry"), F.count("*").alias("n_twins")
     )
     return (
         lookup_join(variants, twins, "roll", "inner")

@@ -11,7 +11,7 @@ from lootsmith.functions.rolls import inversion_chance
 from lootsmith.functions.scoring import damage_per_second, fill_chance
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import flag_variants, traced_variants
-from lootsmith.operators.ranking import count_higher_levels
+from lootsmith.operators.ranking import count_higher_levels, running_totals
 from lootsmith.operators.rotation import draw_candidate, is_drawable, rotation_candidates
 from lootsmith.operators.scoring import rated_weapons
 from lootsmith.operators.selection import split_by_class
@@ -21,7 +21,6 @@ from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 
 _DPS_MARGIN = 1e-9
-_STANDING_STEPS = 2**20
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -141,8 +140,7 @@ def calibrate_effect_base(
     """Per weapon subclass, the curve's base at which open slots fill with ``target`` chance on average.
 
     The slots that rise above the curve's floor are always those of the strongest weapons. Each such
-    set gives a linear equation for the base, and the largest solution is the right one. Standings
-    are first summed into a fixed number of steps, which bounds the window at an error below 1e-6.
+    set gives a linear equation for the base, and the largest solution is the right one.
     """
     items, effects = GameTables(spark, source, store).items, profile.effects
     curve, floor = effects.curve, 1 - effects.curve.cap
@@ -150,21 +148,20 @@ def calibrate_effect_base(
         raise InvalidInput(f"the target chance must lie above {floor:.4f} and at most at 1")
     n_open = F.expr(" + ".join(f"IF({name} = 0, 1, 0)" for name in effects.effect_columns))
     standing = F.col("standing")
-    steps = (
+    standings = materialize(
         rated_weapons(items, effects, peers=items)
         .where(n_open > 0)
-        .groupBy(effects.group, F.floor(standing * _STANDING_STEPS).alias("step"))
+        .groupBy(effects.group, (-standing).alias("weakness"))
         .agg(
             F.sum(n_open).alias("slots"),
             F.sum(n_open * standing * (curve.slope / curve.pivot)).alias("bonus"),
             F.sum(n_open * fill_chance(standing, curve)).alias("chance"),
         )
     )
-    subclass = Window.partitionBy(effects.group)
-    strongest = subclass.orderBy(F.desc("step"))
-    surplus = F.sum("bonus").over(strongest) - (target - floor) * F.sum("slots").over(subclass)
+    surplus = F.col("running_bonus") - (target - floor) * F.col("total_slots")
     return (
-        steps.withColumn("base", curve.cap + surplus / F.sum("slots").over(strongest))
+        running_totals(standings, [effects.group], "weakness", "slots", "bonus")
+        .withColumn("base", curve.cap + surplus / F.col("running_slots"))
         .groupBy(effects.group)
         .agg(
             F.sum("slots").alias("n_open_slots"),

@@ -20,8 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The item table is so wide that its generated methods can exceed what the JVM will compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fusing a whole stage over the wide item table gives methods that the JVM compiles late or never.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # Recording a Python call site for each expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +38,19 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark's estimate of ``df`` is within the session's broadcast limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def tasks_for(df: DataFrame) -> int:
+    """The number of tasks over which to spread ``df``: no more than one per core if it is small."""
+    spark = df.sparkSession
+    most = parallelism(spark)
+    return min(most, spark.sparkContext.defaultParallelism) if is_small(df) else most
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
 

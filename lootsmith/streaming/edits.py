@@ -20,8 +20,9 @@ from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
 from lootsmith.profile import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import cached, concurrently, materialize
+from lootsmith.session import cached, concurrently, materialize, tasks_for
 from lootsmith.sources.game import GameTables, unstack_loot
+from lootsmith.sources.store import Partitioning
 from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
 
 REROLLED_VARIANTS = "rerolled_variants"
@@ -36,12 +37,13 @@ def _follow_feed(
     feed_table: str,
     feed: Feed,
     last_table: str,
+    buckets: Partitioning,
     apply_news: Callable[[DataFrame], None],
     pacing: Pacing,
 ) -> None:
     """Keep ``last_table``, and pass on each change that becomes the last one of its key."""
     store, schema = tables.store, tables.read(feed_table).schema
-    store.declare(last_table, schema, by_key(tables.spark, "entry"))
+    store.declare(last_table, schema, buckets)
 
     def apply_batch(batch: DataFrame) -> None:
         touched = store.partitioning(last_table).touched_by(batch)
@@ -75,7 +77,8 @@ def stream_reroll_changed_items(
     lineage, plain = tables.lineage, replace(profile, effects=None)
     bookkeeping = ITEM_FEED.time, ITEM_FEED.sequence, ITEM_FEED.kind
     item_schema = tables.read(ITEM_CHANGES).drop(*bookkeeping).schema
-    tables.store.declare(REROLLED_VARIANTS, item_schema, by_key(spark, "entry"))
+    buckets = by_key(tasks_for(lineage), "entry")
+    tables.store.declare(REROLLED_VARIANTS, item_schema, buckets)
 
     def reroll(news: DataFrame) -> None:
         outdated = lookup_join(lineage, news.select("entry"), "entry", "semi")
@@ -89,13 +92,13 @@ def stream_reroll_changed_items(
             lambda stored: stored.join(keys, "entry", "anti").unionByName(rolled),
         )
 
-    _follow_feed(tables, ITEM_CHANGES, ITEM_FEED, LAST_ITEM_CHANGES, reroll, pacing)
+    _follow_feed(tables, ITEM_CHANGES, ITEM_FEED, LAST_ITEM_CHANGES, buckets, reroll, pacing)
     return tables.store.read(REROLLED_VARIANTS)
 
 
-def _bucket_loot_tables(tables: GameTables) -> None:
+def _bucket_loot_tables(tables: GameTables, by_list: Partitioning) -> None:
     """Divide backups and live tables by list, so that an edit rewrites only its own bucket."""
-    store, by_list = tables.store, by_key(tables.spark, "entry")
+    store = tables.store
     present = {name: tables.backup(kind) for kind, name in LOOT_BACKUPS.items()}
     present |= {name: tables.read(name) for name in LIVE_LOOT.values()}
     writes = [
@@ -117,14 +120,15 @@ def _unedited_live_rows(
     """
     lists, key = edits.select("entry").distinct(), list(_ONE_TABLE_FEED.key)
     variants = lineage.selectExpr("new_entry AS item")
-    pinned = lookup_join(lookup_join(backup, lists, "entry", "semi"), variants, "item", "semi")
-    rotating = lookup_join(live, lists, "entry", "semi").exceptAll(pinned)
+    backed_up = lookup_join(backup, lists, "entry", "semi")
+    pinned = materialize(lookup_join(backed_up, variants, "item", "semi", skewed_like=backup))
+    rotating = materialize(lookup_join(live, lists, "entry", "semi").exceptAll(pinned))
     keyed = (
         revert_references(rotating.withColumn("live_item", F.col("item")), lineage, "item")
         .drop("reverted")
         .unionByName(pinned.withColumn("live_item", F.col("item")))
     )
-    unedited = lookup_join(keyed, edits.select(key), key, "anti", null_safe=True)
+    unedited = lookup_join(keyed, edits.select(key), key, "anti", null_safe=True, skewed_like=backup)
     restored = unedited.withColumn("item", F.col("live_item")).drop("live_item")
     return lookup_join(live, lists, "entry", "anti").unionByName(restored)
 
@@ -147,7 +151,8 @@ def stream_rotate_loot_edits(
     published, lineage = tables.store, tables.lineage
     day = published.mark(LIVE_DAY) or 0
     candidates = materialize(rotation_candidates(lineage, rotation))
-    _bucket_loot_tables(tables)
+    by_list = by_key(tasks_for(tables.loot), "entry")
+    _bucket_loot_tables(tables, by_list)
 
     def rotated_upserts(edits: DataFrame) -> DataFrame:
         joined = lookup_join(edits.where(LOOT_FEED.is_upsert), candidates, "item")
@@ -174,6 +179,6 @@ def stream_rotate_loot_edits(
     def apply_news(news: DataFrame) -> None:
         concurrently(spark, *(partial(apply_to, kind, news) for kind in LIVE_LOOT))
 
-    _follow_feed(tables, LOOT_EDITS, LOOT_FEED, LAST_LOOT_EDITS, apply_news, pacing)
+    _follow_feed(tables, LOOT_EDITS, LOOT_FEED, LAST_LOOT_EDITS, by_list, apply_news, pacing)
     applied = rotated_upserts(published.read(LAST_LOOT_EDITS))
     return assignment_first(applied.drop(LOOT_FEED.time, LOOT_FEED.kind), "edit_id")

@@ -9,7 +9,7 @@ from lootsmith.functions.scoring import damage_per_second
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import traced_variants
 from lootsmith.schemas import INSTANCES, IS_WEAPON
-from lootsmith.session import write_scratch
+from lootsmith.session import parallelism, write_scratch
 from lootsmith.sources.game import GameTables
 from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
 
@@ -35,7 +35,7 @@ def stream_best_held_weapon(
     The best has the highest damage per second; a tie goes to the one acquired first.
     """
     tables = GameTables(spark, source, store)
-    tables.store.declare(BEST_ROLLS, _COLUMNS, by_key(spark, *_KEY))
+    tables.store.declare(BEST_ROLLS, _COLUMNS, by_key(parallelism(spark), *_KEY))
     weapons = tables.items.where(IS_WEAPON).select("entry", damage_per_second().alias("dps"))
     variants = write_scratch(
         traced_variants(weapons.dropna(), tables.lineage).selectExpr(

@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lootsmith.errors import PublishConflict
 from lootsmith.schemas import declared_schema
-from lootsmith.session import parallelism
 from lootsmith.sources.game import GameTables
 from lootsmith.sources.store import Partitioning, TableStore
 from lootsmith.sources.tables import stream_table, table_location
@@ -31,10 +30,10 @@ class Pacing:
     every: str | None = None
 
 
-def by_key(spark: SparkSession, *key: str) -> Partitioning:
-    """Hash buckets, as many as the session has shuffle partitions when the table is created."""
+def by_key(buckets: int, *key: str) -> Partitioning:
+    """Hash buckets over integer columns. A table keeps the number that it was created with."""
     columns = ", ".join(f"bigint({name})" for name in key)
-    return Partitioning("bucket", f"pmod(xxhash64({columns}), {parallelism(spark)})")
+    return Partitioning("bucket", f"pmod(xxhash64({columns}), {buckets})")
 
 
 def run_stream(

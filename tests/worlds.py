@@ -214,14 +214,14 @@ def _items_and_lineage(rng: random.Random) -> tuple[list[dict], list[dict]]:
         item(2000, armor=2**31 - 1, stat_value1=-(2**31), stat_value2=-(2**31)),
         weapon(2001, itemlevel=2**31 - 1),
         weapon(2002, itemlevel=-5),
-        item(2**33),
+        item(2**33 + 1),
     ]
     items, lineage = [*originals, *strays, *twins, *extremes], []
     copy_sets = [range(50)] * 4 + [[0], [7], range(0, 50, 9), [-1, 3, 50], range(1, 51)]
     for position, source in enumerate([*originals[:20], item(950), *originals[20:24]]):
         values = range(300) if position == 0 else copy_sets[position % len(copy_sets)]
         for value in values:
-            key = 2**33 + 2 + len(lineage)
+            key = 2**33 + 2 + len(lineage) if lineage else 2**33
             lineage.append(row_of("variable_loot_ref", key, source["entry"], value))
             if position % 3 == 1 or (position != 9 and rng.random() < 0.9):
                 items.append(_with_nulls(rng, _rolled_copy(rng, source, key), 0.002, ("entry",)))

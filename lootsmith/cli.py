@@ -34,14 +34,14 @@ _OPTIONS = {
     "archetypes": (int, "number of groups"),
     "attempts": (int, "number of fits to choose from"),
     "gap": (lambda text: timedelta(minutes=float(text)), "longest break in a session, in minutes"),
-    "pacing": (lambda text: Pacing(every=text), "keep running with a batch every so often: '1 minute'"),
+    "pacing": (lambda text: Pacing(every=text), "keep running, a batch every, say, '1 minute'"),
     "options": (lambda path: json.loads(Path(path).read_text()), "JSON file of JDBC options"),
     "connections": (int, "most connections to the database at a time"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lootsmith", description="Item variants and loot rotation")
+    parser = argparse.ArgumentParser("lootsmith", description="Item variants and loot rotation")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
         for option, (parse, meaning) in _OPTIONS.items():
             if option in parameters:
                 command.add_argument(f"--{option}", type=parse, help=meaning)
+        if "rebuild" in parameters:
+            command.add_argument("--rebuild", action="store_true", help="replace all variants")
         if parameters.keys() & _PROFILE_ARGUMENTS:
             command.add_argument("--config", help="TOML file with changes to the default profiles")
         command.add_argument("--result", help="new folder for the result (default: show its start)")

@@ -13,7 +13,7 @@ ROUNDING_SLACK = 0.51
 
 
 def roll_factor(name: str) -> Column:
-    """The factor that a measure was multiplied by; null if either value is, or the source's is 0."""
+    """The factor that a measure was multiplied by; null if a value is, or the source's is 0."""
     return F.expr(f"try_divide({quoted(name)}, {quoted(f'source_{name}')})")
 
 

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import array_literal
+from lootsmith.models.features import distinct_codes
 from lootsmith.profile import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_TYPES, STAT_VALUES
 from lootsmith.session import concurrently, materialize
@@ -55,10 +55,7 @@ def stat_archetypes(
     ``distance`` from the mean mix of its archetype shows how unusual an item is.
     """
     stats = _counted_stats(GameTables(spark, source, store).originals.where(IS_GEAR))
-    distinct_kinds = stats.selectExpr("explode(stats.kind)").distinct()
-    kinds = sorted(row[0] for row in distinct_kinds.take(_MOST_STAT_TYPES + 1))
-    if len(kinds) > _MOST_STAT_TYPES:
-        raise InvalidInput(f"a stat type must be a code with at most {_MOST_STAT_TYPES} values")
+    kinds = distinct_codes(stats.selectExpr("explode(stats.kind) AS stat_type"), _MOST_STAT_TYPES)
     if not kinds:
         return stats.selectExpr("entry", "0 AS archetype", "0D AS distance")
 
@@ -70,7 +67,8 @@ def stat_archetypes(
 
     mean_mix = F.expr(f"array({', '.join(f'avg(mix[{at}])' for at in range(len(kinds)))})")
     means = dict(grouped.groupBy("archetype").agg(mean_mix).collect())
-    own_mean = F.get(array_literal([*map(means.get, range(archetypes))], "array<double>"), "archetype")
+    in_order = [means.get(archetype) for archetype in range(archetypes)]
+    own_mean = F.get(array_literal(in_order, "array<double>"), "archetype")
     squares = F.zip_with("mix", own_mean, lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return grouped.select("entry", "archetype", distance.alias("distance"))

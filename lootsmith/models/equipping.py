@@ -19,7 +19,7 @@ _LEAST_CHANCE = 1e-6
 
 
 def _roll_features(tables: GameTables, profile: VariantProfile) -> DataFrame:
-    """Per variant (``item``): how lucky its roll was, what it gained and what kind of item it is."""
+    """Per variant (``item``): how lucky its roll was, what it gained and what kind it is."""
     measures, sockets = profile.jitter.columns, list(profile.sockets.colours)
     effects = profile.effects.effect_columns
 
@@ -40,7 +40,7 @@ def _roll_features(tables: GameTables, profile: VariantProfile) -> DataFrame:
 def variant_equip_model(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
-    """The chance that each held variant is worn, from a logistic regression on the luck of its roll.
+    """The chance that each held variant is worn, from a logistic regression on its roll's luck.
 
     It learns from four fifths of the instances whose outcome is known. They are counted per variant
     and outcome first, so the fit works on two weighted rows per variant however many are held.
@@ -54,7 +54,8 @@ def variant_equip_model(
     if training.isEmpty():
         chances = variants.selectExpr("item", "0.5D AS equip_chance")
     else:
-        model = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4).fit(training)
+        regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4)
+        model = regression.fit(training)
         chance = vector_to_array("probability")[1]
         bounded = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
         chances = model.transform(variants).select("item", bounded.alias("equip_chance"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootsmith.errors import InvalidInput
+
 _HELD_OUT_EVERY = 5
 
 
@@ -20,3 +22,11 @@ def feature_vector(features: Iterable[str]) -> Column:
 def train_or_test(key: str) -> Column:
     """``test`` for every fifth key, on which a model is judged but not fitted, else ``train``."""
     return F.expr(f"IF({key} % {_HELD_OUT_EVERY} = 0, 'test', 'train')")
+
+
+def distinct_codes(codes: DataFrame, most: int) -> list[int]:
+    """The sorted values of a one-column frame. More than ``most`` mean that it holds no codes."""
+    values = sorted(row[0] for row in codes.distinct().take(most + 1))
+    if len(values) > most:
+        raise InvalidInput(f"{codes.columns[0]} must be a code with at most {most} values")
+    return values

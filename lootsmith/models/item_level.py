@@ -19,7 +19,11 @@ _KIND = ["class", "subclass", "inventorytype"]
 _LEAST_EXAMPLES = 3
 
 # The number that tells most about an item's level. Weapons with token damage are only for show.
-_MAIN_NUMBER = f"nullif(IF({IS_WEAPON}, IF(dmg_min1 > 5, greatest(dps, 0), 0), greatest(armor, 0)), 0)"
+_MAIN_NUMBER = f"""CASE
+    WHEN {IS_WEAPON} THEN IF(dmg_min1 > 5 AND dps > 0, dps, NULL)
+    WHEN armor > 0 THEN armor
+END"""
+_NUMBERS = ["quality", "armor", "block", "dps", "stats", "main"]
 
 # Better quality buys more of every number at the same level, so each clue also meets the quality.
 _CLUES = ("implied", "stats", "IF(implied IS NULL, stats, 0)", "int(implied IS NULL)")
@@ -59,7 +63,7 @@ def effective_item_level(spark: SparkSession, source: str, store: str | None = N
         flag_variants(tables.items.where(f"{IS_GEAR} AND itemlevel IS NOT NULL"), tables.lineage)
         .withColumns({"split": split, "dps": damage_per_second(), "stats": row_total(STAT_VALUES)})
         .withColumn("main", F.expr(_MAIN_NUMBER))
-        .select("entry", "split", "itemlevel", *_KIND, "quality", "armor", "block", "dps", "stats", "main")
+        .select("entry", "split", "itemlevel", *_KIND, *_NUMBERS)
     )
     training = materialize(gear.where("split = 'train'"))
     if training.isEmpty():

@@ -6,10 +6,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import array_literal, row_total
 from lootsmith.functions.scoring import damage_per_second
-from lootsmith.models.features import feature_vector, train_or_test
+from lootsmith.models.features import distinct_codes, feature_vector, train_or_test
 from lootsmith.profile import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_VALUES
 from lootsmith.session import materialize, tasks_for
@@ -47,9 +46,7 @@ def impute_item_quality(
         .sortWithinPartitions("entry")
     )
     training = examples.where("split = 'train'")
-    known = sorted(row[0] for row in training.select("quality").distinct().take(_MOST_QUALITIES + 1))
-    if len(known) > _MOST_QUALITIES:
-        raise InvalidInput(f"quality must be a code with at most {_MOST_QUALITIES} values")
+    known = distinct_codes(training.select("quality"), _MOST_QUALITIES)
     qualities = array_literal(known, "int")
     if len(known) > 1:
         labelled = training.withColumn("label", F.array_position(qualities, F.col("quality")) - 1)

@@ -30,14 +30,14 @@ def check_catalog(catalog: DataFrame) -> None:
 def bernoulli_flags(
     df: DataFrame, threshold: Column, flags: Sequence[str], draws: Draws
 ) -> DataFrame:
-    """Add independent 0/1 ``flags``: 1 where a draw exceeds ``threshold``, so never if it is null."""
+    """Add independent 0/1 ``flags``: 1 where a draw exceeds a ``threshold`` that is not null."""
     return df.withColumns(
         {flag: F.when(threshold < draws.uniform(flag), 1).otherwise(0) for flag in flags}
     )
 
 
 def attach_flags(df: DataFrame, flags: DataFrame, key: str) -> DataFrame:
-    """Join flags that were decided elsewhere, such as by a designer. Rows without any are left out."""
+    """Join flags that were set elsewhere, such as by a designer. Rows without any are left out."""
     require_unique(flags, key, "the flag table")
     return lookup_join(df, flags, key, "inner")
 
@@ -116,7 +116,8 @@ def assign_effects(
     Occupied slots keep their effect, and rows that are no weapons pass through unchanged.
     """
     flags = flag_columns(effects)
-    filled = fill_effect_slots(flag_slots(df, effects, draws, peers), catalog, effects, flags, draws)
+    flagged = flag_slots(df, effects, draws, peers)
+    filled = fill_effect_slots(flagged, catalog, effects, flags, draws)
     return resolve_sentinel_rate(filled.drop(THRESHOLD, *flags), catalog, effects, draws)
 
 

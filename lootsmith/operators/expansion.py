@@ -53,7 +53,7 @@ def allocate_keys(sources: DataFrame, key: str, copies: int, high_water: int) ->
 
 
 def lineage_map(copies: DataFrame, key: str) -> DataFrame:
-    """The lineage of keyed copies: ``new_entry``, its source's ``entry`` and its number ``value``."""
+    """The lineage of keyed copies: ``new_entry``, the source's ``entry``, the number ``value``."""
     return copies.selectExpr(
         f"{NEW_KEY} AS new_entry", f"bigint({quoted(key)}) AS entry", f"{COPY} AS value"
     )

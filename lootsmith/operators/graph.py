@@ -41,7 +41,8 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, true, node, next, false, next, node) AS (forward, node, next)")
+    directions = "stack(2, true, node, next, false, next, node)"
+    return edges.selectExpr(f"{directions} AS (forward, node, next)")
 
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -63,7 +64,8 @@ def _lowest_connected(edges: DataFrame) -> DataFrame:
     labels = (
         arcs.select("node")
         .distinct()
-        .selectExpr("explode(array(true, false)) AS forward", "node", "node AS label", "true AS fell")
+        .withColumn("forward", F.explode(F.lit([True, False])))
+        .withColumns({"label": F.col("node"), "fell": F.lit(True)})
     )
     for hop in count(1):
         offers = lookup_join(arcs, labels.where("fell"), ["forward", "node"], "inner")

@@ -45,7 +45,8 @@ def _count_earlier_twins(fits: DataFrame, members: DataFrame) -> DataFrame:
         members.selectExpr("source_entry", "entry", "1 AS weight")
     )
     counted = running_totals(materialize(events), ["source_entry"], "entry", "weight")
-    return counted.where("weight = 0").selectExpr("entry", "source_entry", "running_weight AS n_sources")
+    probes = counted.where("weight = 0")
+    return probes.selectExpr("entry", "source_entry", "running_weight AS n_sources")
 
 
 def find_possible_sources(

@@ -49,7 +49,7 @@ def number_rows(df: DataFrame, key: str, out: str) -> tuple[DataFrame, int]:
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: str, *weights: str) -> DataFrame:
-    """Add each weight's sum up to the row as ``running_<weight>``, and its group's ``total_<weight>``.
+    """Add ``running_<weight>`` and ``total_<weight>``: the sum up to the row, and over its group.
 
     Rows follow the numeric column ``order``, the lighter one first on a tie. A row of weight 0 thus
     reads off the weight strictly below its value. None of the columns may be null.
@@ -68,7 +68,8 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, *weights: str)
         offsets[f"total_{weight}"] = F.sum(weight).over(group)
         running[f"running_{weight}"] = F.col(f"running_{weight}") + F.sum(weight).over(in_range)
     ranges = ranged.groupBy(*by, _RANGE).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    return ranged.join(ranges.withColumns(offsets).drop(*weights), [*by, _RANGE]).withColumns(running)
+    placed = ranged.join(ranges.withColumns(offsets).drop(*weights), [*by, _RANGE])
+    return placed.withColumns(running).drop(_RANGE)
 
 
 def count_higher_levels(probes: DataFrame, points: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def propagate_source_changes(
     copied = [name for name in items.columns if name.lower() not in own]
     packed = items.select("entry", F.struct(*map(quoted, copied)).alias("copied"))
     pairs = variant_pairs(packed, tables.lineage, ["copied"])
-    patches = write_scratch(pairs.where("copied != source_copied").select("entry", "source_copied.*"))
+    outdated = pairs.where("copied != source_copied")
+    patches = write_scratch(outdated.select("entry", "source_copied.*"))
     patched = tables.store.replace(ITEMS, patch_from(items, patches, "entry", copied))
     return patched.join(patches, "entry", "semi")
 
@@ -59,7 +60,10 @@ def _key_moves(tables: GameTables, profile: VariantProfile) -> DataFrame:
         F.when(rebuilt, F.expr(f"{NEW_KEY} + value * {step}L"))
         .when(source_remains, F.col("entry"))
         .alias("new_item"),
-        F.when(rebuilt, "moved").when(source_remains, "reverted").otherwise("lost").alias("outcome"),
+        F.when(rebuilt, "moved")
+        .when(source_remains, "reverted")
+        .otherwise("lost")
+        .alias("outcome"),
     )
 
 

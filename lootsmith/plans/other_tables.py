@@ -58,7 +58,7 @@ def reassign_lineitem_parts(
     rotation: RotationProfile = ORDER_LINES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Order lines pointed at random variants of their parts, with ``source_key`` and ``copy_no``."""
+    """Order lines on random variants of their parts, each with ``source_key`` and ``copy_no``."""
     lineage = _part_variants(spark, source, profile, seed).lineage
     lines = scan_table(spark, table_location(source, "lineitem"))
     return remap_retry(lines, lineage, rotation, seed).drop("pass_no")

@@ -6,7 +6,8 @@ WITH slots AS (
             AS spell_trigger,
         unnest([spellppmrate_1, spellppmrate_2, spellppmrate_3, spellppmrate_4, spellppmrate_5])
             AS rate,
-        unnest([spellcooldown_1, spellcooldown_2, spellcooldown_3, spellcooldown_4, spellcooldown_5])
+        unnest([spellcooldown_1, spellcooldown_2, spellcooldown_3, spellcooldown_4,
+            spellcooldown_5])
             AS cooldown
     FROM item_template
 )

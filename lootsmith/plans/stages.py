@@ -99,7 +99,8 @@ def add_random_sockets(
     """Every item's sockets after a roll, with how many were empty and how many were added."""
     names = list(profile.sockets.colours)
     n_empty = F.expr(" + ".join(f"IF({name} > 0, 0, 1)" for name in names))
-    before = GameTables(spark, source, store).items.select("entry", *names, n_empty.alias("n_empty"))
+    items = GameTables(spark, source, store).items
+    before = items.select("entry", *names, n_empty.alias("n_empty"))
     after = fill_empty_with_chance(before, profile.sockets, Draws(seed, ["entry"]))
     return after.withColumn("n_added", F.col("n_empty") - n_empty)
 
@@ -130,7 +131,7 @@ def subclass_max_dps(
 def weapon_effect_thresholds(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
-    """Each weapon's chance that an empty slot gains no effect, from its standing in its subclass."""
+    """Each weapon's chance that an empty slot stays empty, from its standing in its subclass."""
     items, effects = GameTables(spark, source, store).items, profile.effects
     return attach_thresholds(items.where(may_gain_effects(effects)), effects, peers=items).select(
         "entry",
@@ -166,7 +167,7 @@ def fill_flagged_slots(
     profile: VariantProfile = GEAR,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The slots of the weapons in ``flags`` once the flagged ones are filled, before rates are drawn.
+    """The slots of the weapons in ``flags`` with the flagged ones filled, before rates are drawn.
 
     ``flags`` is a table like that of ``effect_slot_flags``, perhaps edited to promise some weapons
     an effect. By default it is rolled here.
@@ -216,7 +217,8 @@ def resolve_placeholder_rates(
     )
     resolved = resolve_sentinel_rate(weapons, tables.catalog, effects, Draws(seed, ["entry"]))
     slots = slot_rows(resolved, effects, "entry", "pending").where("element_at(pending, slot)")
-    powered = lookup_scalar(slots, tables.catalog, "spell_id", "power", {"power": F.col("spell_id")})
+    wanted = {"power": F.col("spell_id")}
+    powered = lookup_scalar(slots, tables.catalog, "spell_id", "power", wanted)
     return powered.select("entry", "slot", "spell_id", "power", "rate")
 
 

@@ -82,7 +82,8 @@ def audit_variant_rolls(
 
     items = tables.items.withColumn("is_weapon", F.expr(effects.applies_to))
     pairs = variant_pairs(items, tables.lineage, [*passes, "is_weapon"])
-    finding = "struct('{0}' AS column_name, double({0}) AS variant_value, double(source_{0}) AS source_value)"
+    finding = """struct(
+        '{0}' AS column_name, double({0}) AS variant_value, double(source_{0}) AS source_value)"""
     failures = [F.when(~test, F.expr(finding.format(name))) for name, test in passes.items()]
     return (
         pairs.select("entry", "source_entry", F.explode(F.array(failures)).alias("failure"))
@@ -130,7 +131,7 @@ def recover_lost_lineage(
     """
     gear = GameTables(spark, source, store).originals.where(f"{IS_GEAR} AND name IS NOT NULL")
     axes = [name for name in _TELLING_MEASURES if name in profile.jitter.columns]
-    return find_possible_sources(gear, _IDENTITY, profile.jitter, axes or profile.jitter.columns[:1])
+    return find_possible_sources(gear, _IDENTITY, profile.jitter, axes)
 
 
 def sample_variants_for_review(

@@ -45,7 +45,10 @@ def damage_inversion_risk(
     observed = (
         traced_variants(tables.items, tables.lineage)
         .groupBy(F.col("source_entry").alias("entry"))
-        .agg(F.count("*").alias("n_variants"), F.expr("count_if(dmg_min1 > dmg_max1) AS n_inverted"))
+        .agg(
+            F.count("*").alias("n_variants"),
+            F.expr("count_if(dmg_min1 > dmg_max1) AS n_inverted"),
+        )
     )
     chance = inversion_chance(F.col("dmg_min1"), F.col("dmg_max1"), jitter)
     risks = at_risk.select("entry", chance.alias("inversion_chance"))
@@ -60,7 +63,7 @@ def best_variants_per_item(
     rotation: RotationProfile = LOOT,
     size: int = 3,
 ) -> DataFrame:
-    """The best rolls of each item among those that can drop: by damage, then stats, then defence."""
+    """The best rolls of each item among those that can drop: by damage, stats, then defence."""
     tables = GameTables(spark, source, store)
     totals = {
         "damage_total": row_total(["dmg_min1", "dmg_max1"]),
@@ -137,7 +140,7 @@ def calibrate_effect_base(
     profile: VariantProfile = GEAR,
     target: float = 0.1,
 ) -> DataFrame:
-    """Per weapon subclass, the curve's base at which open slots fill with ``target`` chance on average.
+    """Per weapon subclass, the curve's base at which open slots fill with mean chance ``target``.
 
     The slots that rise above the curve's floor are always those of the strongest weapons. Each such
     set gives a linear equation for the base, and the largest solution is the right one.

@@ -27,7 +27,7 @@ _SKETCH_BITS = 14
 def loot_list_coverage(
     spark: SparkSession, source: str, store: str | None = None, *, rotation: RotationProfile = LOOT
 ) -> DataFrame:
-    """Per loot list: how many of its rows rotate, and how many different variants they can become."""
+    """Per loot list: how many of its rows rotate, and into how many different variants."""
     tables = GameTables(spark, source, store)
     loot = tables.loot
     per_item = loot.groupBy("loot_table", "entry", "item").count()

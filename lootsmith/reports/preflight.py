@@ -1,4 +1,4 @@
-"""Checks to run before a rebuild or a backup: what is wrong with the data, and what would happen."""
+"""Checks before a rebuild or a backup: what is wrong with the data, and what would happen."""
 
 from __future__ import annotations
 
@@ -96,7 +96,7 @@ def validate_loot_rows(spark: SparkSession, source: str, store: str | None = Non
 def eligibility_funnel(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
-    """Count the originals, by class and quality, under the first test of the rule that they fail."""
+    """Count the originals by class, quality and the first test of the rule that they fail."""
     outcome = F.coalesce(first_failed_test(profile.rule), F.lit("eligible")).alias("outcome")
     originals = GameTables(spark, source, store).originals
     return originals.groupBy("class", "quality", outcome).agg(F.count("*").alias("n_items"))

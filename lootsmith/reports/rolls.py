@@ -21,7 +21,7 @@ from lootsmith.sources.game import GameTables
 
 
 def _factors(tables: GameTables, profile: VariantProfile) -> DataFrame:
-    """One row per factor that exists: its ``measure``'s position, and all ``factors`` of its pair."""
+    """One row per existing factor, with its ``measure``'s position and its pair's ``factors``."""
     measures = profile.jitter.columns
     return (
         variant_pairs(tables.items, tables.lineage, measures)
@@ -119,7 +119,7 @@ def socket_gain_rates(
 def effect_gain_by_standing(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
-    """Gained against expected effects, per tenth of damage relative to the subclass's best variant."""
+    """Gained against expected effects, per tenth of the damage of the subclass's best variant."""
     tables, effects = GameTables(spark, source, store), profile.effects
     items, lineage, slots = tables.items, tables.lineage, effects.effect_columns
     pairs = variant_pairs(items, lineage, slots, carried=items.drop("entry", *slots).columns)

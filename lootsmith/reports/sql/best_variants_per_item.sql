@@ -6,7 +6,8 @@ totals AS (
     SELECT source_entry, entry, copy_no,
         coalesce(dmg_min1, 0) + coalesce(dmg_max1, 0) AS damage_total,
         list_sum([0, stat_value1, stat_value2, stat_value3, stat_value4, stat_value5,
-            stat_value6, stat_value7, stat_value8, stat_value9, stat_value10])::BIGINT AS stat_total,
+            stat_value6, stat_value7, stat_value8, stat_value9, stat_value10])::BIGINT
+            AS stat_total,
         coalesce(armor, 0)::BIGINT + coalesce(block, 0) AS defence_total
     FROM variants
     WHERE copy_no BETWEEN 1 AND 49

@@ -11,7 +11,8 @@ judged AS (
             OR requiredlevel IS NULL OR requiredreputationfaction IS NULL AS null_rule_input,
         trim(name, ' ') = '' AS blank_name,
         class = 2 AND subclass IS NULL AS no_subclass,
-        class = 2 AND (delay = 0 OR delay IS NULL OR dmg_min1 IS NULL OR dmg_max1 IS NULL) AS no_dps,
+        class = 2 AND (delay = 0 OR delay IS NULL OR dmg_min1 IS NULL OR dmg_max1 IS NULL)
+            AS no_dps,
         class = 2 AND dmg_min1 > dmg_max1 AS inverted_damage,
         class = 2 AND (effect IS NULL OR effect < 0) AS blocked_slot,
         class = 2 AND rate = 99 AS placeholder_rate,

@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Fusing a whole stage over the wide item table gives methods that the JVM compiles late or never.
+    # Fusing a stage over the wide item table gives methods that the JVM compiles late or never.
     "spark.sql.codegen.hugeMethodLimit": "4000",
     # Recording a Python call site for each expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,7 +13,7 @@ from lootsmith.sources import files
 HEADER = ["name", "spell_id", "power"]
 LOWEST_POWER, HIGHEST_POWER = 1, 5
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _NUMBER = r"\A[0-9]{1,9}\z"
 
 
@@ -44,7 +44,7 @@ def _without_header(lines: DataFrame) -> DataFrame:
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
-    """Check the header and give every other line a status, and its fields if it has three good ones.
+    """Check the header, and give every other line a status and, if they are readable, its fields.
 
     The status is ``blank``, ``malformed``, ``bad_power``, ``duplicate`` (an earlier good line has
     the same id) or ``ok``.

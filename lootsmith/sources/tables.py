@@ -58,7 +58,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from ``df``, matched by name, in that order and with those types."""
+    """The columns of ``schema`` from ``df``, matched by name, in its order and with its types."""
     present = {name.lower() for name in df.columns}
     missing = [name for name in schema.names if name.lower() not in present]
     if missing:

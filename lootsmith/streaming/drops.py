@@ -126,7 +126,7 @@ def _count_once(
     rotation: RotationProfile,
     pacing: Pacing,
 ) -> None:
-    """Pass each ``relevant`` drop to ``count`` once, keeping a ledger of the ids already counted."""
+    """Pass each ``relevant`` drop to ``count`` once, keeping a ledger of the ids counted so far."""
     ledger = f"{job}_ledger"
     tables.store.declare(ledger, "drop_id bigint, rotation_day int", BY_ROTATION_DAY)
 
@@ -195,7 +195,7 @@ def stream_farming_sessions(
     gap: timedelta = timedelta(minutes=30),
     pacing: Pacing = Pacing(),
 ) -> DataFrame:
-    """Keep ``farming_sessions``: spells in which a player's rotating drops are at most ``gap`` apart.
+    """Keep ``farming_sessions``: runs of a player's rotating drops that are at most ``gap`` apart.
 
     Long sessions with a low ``mean_itemlevel`` show easy content being ground for rolls. A late
     drop can lengthen a stored session or join two of them.

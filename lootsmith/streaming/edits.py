@@ -128,7 +128,7 @@ def _unedited_live_rows(
         .drop("reverted")
         .unionByName(pinned.withColumn("live_item", F.col("item")))
     )
-    unedited = lookup_join(keyed, edits.select(key), key, "anti", null_safe=True, skewed_like=backup)
+    unedited = lookup_join(keyed, edits, key, "anti", null_safe=True, skewed_like=backup)
     restored = unedited.withColumn("item", F.col("live_item")).drop("live_item")
     return lookup_join(live, lists, "entry", "anti").unionByName(restored)
 

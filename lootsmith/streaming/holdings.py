@@ -30,7 +30,7 @@ def _best_per_key(rolls: DataFrame) -> DataFrame:
 def stream_best_held_weapon(
     spark: SparkSession, source: str, store: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Keep ``best_held_weapons``: each player's best roll so far of each weapon, and how many they hold.
+    """Keep ``best_held_weapons``: how many rolls of each weapon a player holds, and the best one.
 
     The best has the highest damage per second; a tie goes to the one acquired first.
     """
@@ -48,7 +48,11 @@ def stream_best_held_weapon(
             "player_id", "guid", "item", "acquired_at", "1L AS n_held"
         )
         rolls = lookup_join(held, variants, "item", "inner")
-        merge_into(tables.store, BEST_ROLLS, rolls, lambda old: _best_per_key(old.unionByName(rolls)))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return _best_per_key(stored.unionByName(rolls))
+
+        merge_into(tables.store, BEST_ROLLS, rolls, merged)
 
     run_stream(tables, BEST_ROLLS, INSTANCES, keep_best, pacing)
     return tables.store.read(BEST_ROLLS)

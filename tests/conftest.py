@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from lootsmith.session import build_session
-from tests.helpers import session_settings
+from tests.helpers import plans_for_large_tables
 from tests.worlds import awkward_world, write_world
 
 
@@ -47,8 +47,6 @@ def store(tmp_path) -> str:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: nothing is broadcast, hot keys are salted."""
-    monkeypatch.setattr("lootsmith.operators.joins._SAMPLED_SHARE", 1.0)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark):
+    with plans_for_large_tables(spark):
         yield

@@ -64,8 +64,8 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
 
     for got, want in zip(sorted(found, key=order), sorted(wanted, key=order)):
         assert got.keys() == want.keys()
-        differences = {name: (got[name], want[name]) for name in got if not _same(got[name], want[name])}
-        assert not differences, f"{differences} in {got}"
+        differing = [name for name in got if not _same(got[name], want[name])]
+        assert not differing, f"{differing} differ between {got} and {want}"
 
 
 def assert_binomial(hits: int, trials: int, chance: float):
@@ -91,6 +91,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: nothing is broadcast, hot keys are salted."""
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, no_broadcasts):
+        patch.setattr("lootsmith.operators.joins._SAMPLED_SHARE", 1.0)
+        yield
+
+
 @contextmanager
 def stopped_after_writing(table: str) -> Iterator[None]:
     """Expect the block's job to die once it has written, but not yet published, ``table``."""
@@ -102,6 +111,6 @@ def stopped_after_writing(table: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return folders
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(TableStore, "_write", write_then_stop)
         yield

@@ -23,7 +23,7 @@ def catalog_file(folder, text: str) -> str:
     return str(path)
 
 
-def test_a_file_read_in_many_blocks_gives_the_same_as_its_table(spark, world, world_tables, tmp_path):
+def test_a_file_read_in_many_blocks_equals_its_table(spark, world, world_tables, tmp_path):
     lines = world[CATALOG_LINES]
     path = catalog_file(tmp_path, "".join(f"{line['raw_line']}\n" for line in lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
@@ -61,14 +61,15 @@ def test_useless_files_publish_nothing(spark, tmp_path, store, text, message):
 
 
 def test_the_strict_loader_names_the_first_bad_line(spark, tmp_path):
-    text = "﻿name,spell_id,power\r\nOwl's Gaze,7,2\r\n\r\n"
+    text = "\N{BYTE ORDER MARK}name,spell_id,power\r\nOwl's Gaze,7,2\r\n\r\n"
     assert load_catalog_csv(spark, catalog_file(tmp_path, text)).collect() == [(7, "Owl's Gaze", 2)]
     with pytest.raises(InvalidInput, match="line 4: duplicate"):
         load_catalog_csv(spark, catalog_file(tmp_path, text + "Gale,7,1\r\nGust\r\n"))
 
 
 def test_every_short_text_of_special_characters_survives(spark, tmp_path):
-    texts = ["".join(chars) for size in range(5) for chars in product("\\Nnt0\t\n\r\0", repeat=size)]
+    special = "\\Nnt0\t\n\r\0"
+    texts = ["".join(chars) for size in range(5) for chars in product(special, repeat=size)]
     rows = spark.createDataFrame(list(enumerate([None, *texts])), "id int, text string")
     write_delimited(rows, str(tmp_path / "out"))
     assert sorted(read_delimited(spark, str(tmp_path / "out")).collect()) == rows.collect()
@@ -76,7 +77,8 @@ def test_every_short_text_of_special_characters_survives(spark, tmp_path):
 
 def test_doubles_come_back_bit_for_bit(spark, tmp_path):
     values = [0.1 + 0.2, 1 / 3, -0.0, 5e-324, 1.7976931348623157e308, 2e23, 123456789.125]
-    write_delimited(spark.createDataFrame([(x,) for x in values], "x double"), str(tmp_path / "out"))
+    rows = spark.createDataFrame([(value,) for value in values], "x double")
+    write_delimited(rows, str(tmp_path / "out"))
     found = [row["x"].hex() for row in read_delimited(spark, str(tmp_path / "out")).collect()]
     assert sorted(found) == sorted(value.hex() for value in values)
 
@@ -89,6 +91,7 @@ def test_an_export_describes_itself_and_is_never_overwritten(spark, world_tables
     assert list(description["columns"].items()) == exported.dtypes
     lines = b"".join(part.read_bytes() for part in folder.glob("part-*")).splitlines()
     assert len(lines) == exported.count()
-    assert {len(line.split(description["delimiter"].encode())) for line in lines} == {len(exported.columns)}
+    widths = {len(line.split(description["delimiter"].encode())) for line in lines}
+    assert widths == {len(exported.columns)}
     with pytest.raises(Exception, match="already exists"):
         exchange.export_variants_text(spark, world_tables, folder=str(folder))

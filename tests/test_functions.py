@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -35,14 +36,15 @@ def test_draws_for_two_purposes_or_seeds_fill_a_grid_evenly(spark):
     first = Draws(1, ["id"]).integer("a", 0, 5)
     for second in (Draws(1, ["id"]).integer("b", 10, 15), Draws(2, ["id"]).integer("a", 10, 15)):
         cells = spark.range(100_000).groupBy(first, second).count().collect()
-        assert sorted(cell[:2] for cell in cells) == [(a, b) for a in range(5) for b in range(10, 15)]
+        assert sorted(cell[:2] for cell in cells) == list(product(range(5), range(10, 15)))
         for cell in cells:
             assert_binomial(cell["count"], 100_000, 1 / 25)
 
 
 def test_keys_with_a_null_in_different_places_draw_differently(spark):
     draw = Draws(1, ["a", "b"]).uniform("luck")
-    assert len(set(evaluate(spark, draw, "a long, b long", (None, 5), (5, None), (None, None)))) == 3
+    drawn = evaluate(spark, draw, "a long, b long", (None, 5), (5, None), (None, None))
+    assert len(set(drawn)) == 3
 
 
 def test_a_rate_is_null_without_a_period_or_an_operand(spark):
@@ -52,7 +54,8 @@ def test_a_rate_is_null_without_a_period_or_an_operand(spark):
 
 
 def test_decimals_round_and_saturate_but_keep_nulls(spark):
-    values = evaluate(spark, saturating_decimal(F.col("x")), "x double", 0.86071, 0.99996, 7.0, -3.0, None)
+    given = 0.86071, 0.99996, 7.0, -3.0, None
+    values = evaluate(spark, saturating_decimal(F.col("x")), "x double", *given)
     assert values == [*map(Decimal, ["0.8607", "0.9999", "0.9999", "-0.9999"]), None]
 
 

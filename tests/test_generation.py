@@ -152,7 +152,7 @@ def test_a_stopped_rebuild_changes_nothing_and_a_rerun_reuses_the_keys(
     assert_same_rows(TableStore(spark, store).read(LINEAGE), by_hand.rebuilt_lineage(world))
 
 
-def test_purging_clears_the_lineage_only_together_with_the_variants(spark, world, world_tables, store):
+def test_purging_clears_the_lineage_only_with_the_variants(spark, world, world_tables, store):
     with stopped_after_writing(ITEMS):
         generation.purge_variants(spark, world_tables, store)
     assert not TableStore(spark, store).has(LINEAGE)
@@ -195,7 +195,8 @@ def test_incremental_sync_keeps_retires_and_adds(spark, world, world_tables, sto
     stored = [row for row in world[ITEMS] if row["entry"] in kept]
     added = [row for row in actions if row["sync_action"] == "add"]
     rolled = by_hand.variants(world[ITEMS], added, world[CATALOG], stored)
-    assert_same_rows(TableStore(spark, store).read(ITEMS), by_hand.originals(world) + stored + rolled)
+    expected = by_hand.originals(world) + stored + rolled
+    assert_same_rows(TableStore(spark, store).read(ITEMS), expected)
     again = generation.sync_variants_incremental(spark, world_tables, store)
     remaining = [row for row in actions if row["sync_action"] != "retire"]
     assert_same_rows(again, [{**row, "sync_action": "keep"} for row in remaining])

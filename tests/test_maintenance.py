@@ -22,7 +22,7 @@ from tests.helpers import assert_same_rows, published_loot, rows_of, stopped_aft
         (preflight.validate_loot_rows, preflight.LOOT_FINDINGS),
     ],
 )
-def test_the_result_is_published_survives_a_stop_and_repeats(spark, world_tables, store, job, table):
+def test_the_published_result_survives_a_stop_and_repeats(spark, world_tables, store, job, table):
     first = rows_of(job(spark, world_tables, store))
     with stopped_after_writing(table):
         job(spark, world_tables, store)
@@ -65,14 +65,16 @@ def test_held_items_move_once_and_keep_their_meaning(spark, world, world_tables,
 
 
 def test_unused_variants_leave_items_and_lineage(spark, world, world_tables, store):
-    gone = {row["entry"] for row in rows_of(maintenance.purge_unused_variants(spark, world_tables, store))}
+    purged = maintenance.purge_unused_variants(spark, world_tables, store)
+    gone = {row["entry"] for row in rows_of(purged)}
     published = TableStore(spark, store)
-    assert_same_rows(published.read(ITEMS), [row for row in world[ITEMS] if row["entry"] not in gone])
+    remaining = [row for row in world[ITEMS] if row["entry"] not in gone]
+    assert_same_rows(published.read(ITEMS), remaining)
     listed = [link for link in world[LINEAGE] if link["new_entry"] not in gone]
     assert_same_rows(published.read(LINEAGE), listed)
 
 
-def test_uninstalling_after_a_rotation_and_a_stop_leaves_no_variant(spark, world, world_tables, store):
+def test_uninstalling_after_a_rotation_and_a_stop(spark, world, world_tables, store):
     refresh.snapshot_loot_tables(spark, world_tables, store)
     refresh.refresh_references(spark, world_tables, store)
     with stopped_after_writing(ITEMS):

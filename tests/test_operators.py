@@ -71,7 +71,8 @@ def test_eligibility(spark):
 
 
 def test_name_patterns_have_no_wildcards(spark):
-    names = spark.createDataFrame([("100% Wool",), ("100 Wool",), ("a_b",), ("axb",)], "name string")
+    texts = ["100% Wool", "100 Wool", "a_b", "axb"]
+    names = spark.createDataFrame([(text,) for text in texts], "name string")
     patterns = NameFilter("name", contains=("0%",), starts_with=("A_",))
     assert column(selection.exclude_name_patterns(names, patterns), "name") == ["100 Wool", "axb"]
 
@@ -80,7 +81,8 @@ def test_a_null_class_goes_to_neither_branch(spark):
     rows = [weapon(1), item(2), item(2), item(3, item_class=None)]
     weapons, others = selection.split_by_class(as_frame(spark, ITEMS, rows), "class", 2)
     assert column(weapons, "entry") == [1]
-    assert_same_rows(selection.union_branches(weapons, others.select(others.columns[::-1])), rows[:3])
+    reordered = others.select(others.columns[::-1])
+    assert_same_rows(selection.union_branches(weapons, reordered), rows[:3])
 
 
 def test_keys_count_up_by_copy_and_then_by_source(spark):
@@ -122,7 +124,8 @@ def test_uniform_columns_stay_within_their_half_open_ranges(spark):
 
 def test_thresholds_fall_as_a_weapon_nears_the_best(spark):
     damages = [(150.0, 250.0), (100.0, 180.0), (80.0, 120.0), (60.0, 100.0), (30.0, 50.0)]
-    rows = [*(weapon(1, *damage) for damage in damages), weapon(1, delay=0), weapon(1, subclass=None)]
+    rows = [weapon(1, *damage) for damage in damages]
+    rows += [weapon(1, delay=0), weapon(1, subclass=None)]
     weapons = as_frame(spark, ITEMS, rows)
     scored = scoring.attach_thresholds(weapons, GEAR.effects, peers=weapons)
     expected = map(Decimal, ["0.8607", "0.9250", "0.9679", "0.9750", "0.9750"])
@@ -144,7 +147,8 @@ def test_a_flag_needs_a_draw_above_the_threshold(spark, luck, flags):
 
 
 def test_only_flagged_slots_with_effect_zero_fill(spark, catalog):
-    items = as_frame(spark, ITEMS, [weapon(n, spellid_1=key) for n, key in enumerate([0, 0, 5, None, 0])])
+    rows = [weapon(entry, spellid_1=key) for entry, key in enumerate([0, 0, 5, None, 0])]
+    items = as_frame(spark, ITEMS, rows)
     flags = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, 1)], "entry long, flag int")
     flagged = effects.attach_flags(items, flags, "entry")
     filled = effects.fill_effect_slots(flagged, catalog, GEAR.effects, ["flag"] * 5, always(0.1))
@@ -155,7 +159,8 @@ def test_only_flagged_slots_with_effect_zero_fill(spark, catalog):
 
 
 def test_each_row_and_column_picks_for_itself(spark, catalog):
-    picked = effects.random_pick(spark.range(4000), catalog, "spell_id", ["a", "b"], Draws(1, ["id"]))
+    rows, draws = spark.range(4000), Draws(1, ["id"])
+    picked = effects.random_pick(rows, catalog, "spell_id", ["a", "b"], draws)
     cells = picked.groupBy("a", "b").count().collect()
     assert sorted(cell[:2] for cell in cells) == [(7, 7), (7, 8), (8, 7), (8, 8)]
     for cell in cells:

@@ -49,7 +49,8 @@ class TestDraw:
 
     def test_one_pass_behaves_like_trying_each_candidate_in_turn(self, spark, facts):
         lineage = as_frame(spark, LINEAGE, by_hand.new_lineage([1], 1))
-        found = dict(remap_pass(facts, lineage, BY_ROW, seed=3).groupBy("copy_no").count().collect())
+        rotated = remap_pass(facts, lineage, BY_ROW, seed=3)
+        found = dict(rotated.groupBy("copy_no").count().collect())
         rng = random.Random(3)
         tried = Counter(
             next((copy for copy in range(1, 50) if rng.randint(1, 49) == copy), None)
@@ -111,10 +112,12 @@ class TestRotatedRows:
         diff = refresh.rotation_day_diff(spark, world_tables, store)
 
         assert_same_rows(diff, [{**row, "changed": row in changed} for row in expected.values()])
-        assert_same_rows(TableStore(spark, store).read(refresh.day_table("loot_update", 1)), changed)
+        update = TableStore(spark, store).read(refresh.day_table("loot_update", 1))
+        assert_same_rows(update, changed)
 
     def test_weapon_ranking(self, spark, world, world_tables):
-        items, candidates = {row["entry"]: row for row in world[ITEMS]}, Rotation(world[LINEAGE]).candidates
+        items = {row["entry"]: row for row in world[ITEMS]}
+        candidates = Rotation(world[LINEAGE]).candidates
         weapons = {key for key, row in items.items() if row["class"] == 2 and candidates[key]}
         carried = {
             (row["source_item"], row["entry"], row["item"], by_hand.dps(items.get(row["item"])))
@@ -154,7 +157,8 @@ class TestRotatedRows:
         lineage = by_hand.new_lineage(large, world["part"][-1]["p_partkey"], copies=10)
         rotation, expected = Rotation(lineage, copies=10, passes=3), []
         for row in world["lineitem"]:
-            old, row_key = row["l_partkey"], (as_long(row["l_orderkey"]), as_int(row["l_linenumber"]))
+            old = row["l_partkey"]
+            row_key = as_long(row["l_orderkey"]), as_int(row["l_linenumber"])
             key, copy_no, _ = rotation.winner(old, *row_key)
             expected.append({**row, "l_partkey": key, "source_key": old, "copy_no": copy_no})
         assert_same_rows(other_tables.reassign_lineitem_parts(spark, world_tables), expected)
@@ -170,7 +174,7 @@ class TestRefresh:
         backup = spark.read.parquet(f"{world_tables}/creature_loot_template.parquet")
         assert live.drop("loot_table").dtypes == backup.dtypes
 
-    def test_a_stopped_refresh_leaves_the_previous_day_live(self, spark, world, world_tables, store):
+    def test_a_stop_leaves_the_previous_day_live(self, spark, world, world_tables, store):
         refresh.refresh_references(spark, world_tables, store)
         with stopped_after_writing(refresh.day_table(LIVE_LOOT["reference"], 1)):
             refresh.refresh_references(spark, world_tables, store, day=1)
@@ -232,7 +236,8 @@ class TestBackups:
         refresh.refresh_references(spark, world_tables, store)
         refresh.snapshot_loot_tables(spark, world_tables, store)
         for _ in range(2):
-            assert_same_rows(refresh.restore_loot_tables(spark, world_tables, store), loot_rows(world))
+            restored = refresh.restore_loot_tables(spark, world_tables, store)
+            assert_same_rows(restored, loot_rows(world))
         assert_same_rows(published_loot(spark, store, LIVE_LOOT), loot_rows(world))
         assert_same_rows(published_loot(spark, store, LOOT_BACKUPS), loot_rows(world))
 

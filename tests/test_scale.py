@@ -42,7 +42,10 @@ class TestLookupJoin:
         assert_same_rows(salted, plain)
 
     def test_hot_keys_are_spread_over_all_tasks(self, spark, facts, lookup):
-        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
         with session_settings(spark, settings):
             joined = joins.lookup_join(facts, lookup, "key")
             sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
@@ -57,7 +60,8 @@ class TestLookupJoin:
         assert dict(found.collect()) == {1: 1 / 3, -1: None, None: None}
         assert ("Join" in final_plan(found)) == (size > joins.INLINE_ROWS)
         with pytest.raises(InvalidInput, match="lookup table"):
-            joins.lookup_scalar(probes, table.union(table), "key", "third", {"found": F.col("probe")})
+            doubled = table.union(table)
+            joins.lookup_scalar(probes, doubled, "key", "third", {"found": F.col("probe")})
 
 
 class TestRanking:
@@ -76,7 +80,10 @@ class TestRanking:
 
         def some_rows(count: int) -> list[tuple]:
             levels = [-(2**31), 2**31 - 1, *range(-3, 40)]
-            return [(rng.randint(0, 2), rng.choice(levels), rng.randint(0, 30) / 2) for _ in range(count)]
+            return [
+                (rng.randint(0, 2), rng.choice(levels), rng.randint(0, 30) / 2)
+                for _ in range(count)
+            ]
 
         probes, points = [*some_rows(300), (9, 1, 1.0)], some_rows(500)
         expected = set()
@@ -106,19 +113,11 @@ def random_edges(seed: int) -> set[tuple[int, int]]:
 
 
 class TestGraphs:
-    @pytest.mark.parametrize(
-        "edges",
-        [
-            pytest.param(random_edges(1), id="random"),
-            pytest.param({(n, (n + 7) % 18) for n in range(18)}, id="long ring"),
-            pytest.param(
-                {(5, 6), (6, 5), (6, 3), (3, 4), (4, 3), (4, 0), (0, 8), (8, 9), (9, 8), (9, 9)},
-                id="cycles in a row",
-            ),
-            pytest.param({(1, 2), (2, 3), (1, 3)}, id="no cycle"),
-        ],
-    )
-    def test_components_and_cycles_match_a_plain_search(self, spark, edges):
+    def test_components_and_cycles_match_a_plain_search(self, spark):
+        long_ring = {(n, (n + 7) % 18) for n in range(18)}
+        cycles_in_a_row = {(5, 6), (6, 5), (6, 3), (3, 4), (4, 3), (4, 0), (0, 8), (8, 9), (9, 8)}
+        shapes = [random_edges(1), long_ring, cycles_in_a_row | {(9, 9)}, {(1, 2), (2, 3), (1, 3)}]
+        edges = {(100 * n + a, 100 * n + b) for n, shape in enumerate(shapes) for a, b in shape}
         reach = {node: distances_from(node, edges) for edge in edges for node in edge}
         expected = {
             node: (min(other for other in found if node in reach[other]), found[node])
@@ -164,5 +163,7 @@ class TestPlans:
 
     def test_filters_and_columns_reach_the_scan(self, spark, world_tables):
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            assert "GreaterThan(itemlevel,199)" in final_plan(stages.eligible_items(spark, world_tables))
-            assert "description" not in final_plan(stages.assign_weapon_effects(spark, world_tables))
+            filtered = final_plan(stages.eligible_items(spark, world_tables))
+            pruned = final_plan(stages.assign_weapon_effects(spark, world_tables))
+        assert "GreaterThan(itemlevel,199)" in filtered
+        assert "description" not in pruned

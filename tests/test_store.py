@@ -33,14 +33,16 @@ def test_a_release_shows_all_of_its_tables_at_once(spark, store):
         assert ids(TableStore(spark, store).read("a")) == [0]
         assert not TableStore(spark, store).has("b")
     reader = TableStore(spark, store)
-    assert (ids(reader.read("a")), ids(reader.read("b")), reader.mark("step")) == ([0, 1], [0, 1, 2], 1)
+    assert (ids(reader.read("a")), ids(reader.read("b"))) == ([0, 1], [0, 1, 2])
+    assert reader.mark("step") == 1
     assert ids(earlier) == [0]
 
 
 def test_a_failed_release_leaves_no_trace_for_readers(spark, store):
     writer = TableStore(spark, store)
     with pytest.raises(Exception, match="broken row"):
-        writer.replace_all({"a": spark.range(2), "b": spark.range(1).where("boolean(raise_error('broken row'))")})
+        broken = spark.range(1).where("boolean(raise_error('broken row'))")
+        writer.replace_all({"a": spark.range(2), "b": broken})
     assert not writer.has("a")
     assert not TableStore(spark, store).has("a")
 
@@ -56,7 +58,8 @@ def test_the_second_of_two_writers_fails(spark, store):
 def test_appended_rows_take_the_tables_columns_and_types(spark, store):
     tables = TableStore(spark, store)
     tables.declare("a", "id bigint, name string")
-    tables.append_rows("a", spark.createDataFrame([("x", 1, True)], "NAME string, id int, more boolean"))
+    rows = spark.createDataFrame([("x", 1, True)], "NAME string, id int, more boolean")
+    tables.append_rows("a", rows)
     stored = TableStore(spark, store).read("a")
     assert (stored.dtypes, stored.collect()) == ([("id", "bigint"), ("name", "string")], [(1, "x")])
     with pytest.raises(InvalidInput, match="name"):

@@ -28,10 +28,11 @@ AWKWARD_TEXTS = [
     "ends in \\",
     "nul\0byte",
     "Ünïcödé 剣 🗡",
-    "﻿mark",
+    "\N{BYTE ORDER MARK}mark",
 ]
 
-INT, LONG, DOUBLE, TEXT, TIME = pa.int32(), pa.int64(), pa.float64(), pa.string(), pa.timestamp("us")
+INT, LONG, DOUBLE = pa.int32(), pa.int64(), pa.float64()
+TEXT, TIME = pa.string(), pa.timestamp("us")
 
 # The type and the default value of each column. The default item is eligible armor.
 _SLOT = {
@@ -295,9 +296,10 @@ def awkward_world() -> World:
         held.append(_with_nulls(rng, row_of("item_instance", *instance), 0.08, ("guid",)))
 
     lines = [
-        "﻿name,spell_id,power\r",
+        "\N{BYTE ORDER MARK}name,spell_id,power\r",
         *("Spark,11,9\r", "Spark,11,2\r", " Écho's  Veil , 012 , 5 ", "Again,12,1", "Again,0011,3"),
-        *("", "  \r", "\t", "\r\r", "Twice,13,1\r\r", "Short,14", "Long,15,1,", ",16,1", "Zero,17,0"),
+        *("", "  \r", "\t", "\r\r", "Twice,13,1\r\r"),
+        *("Short,14", "Long,15,1,", ",16,1", "Zero,17,0"),
         *('"Quoted, name",18,1', '"Quoted",19,1', "Big,1234567890,1", "Digits,٢٠,1", "Sign,+21,1"),
         "name,spell_id,power",
     ]
@@ -313,7 +315,9 @@ def awkward_world() -> World:
         "item_template": items,
         "variable_loot_ref": lineage,
         "proc_spell": [row_of("proc_spell", 701 + n, f"Effect {n}", (n + 1) % 7) for n in range(7)],
-        "proc_spell_csv": [row_of("proc_spell_csv", 5 + 2 * n, line) for n, line in enumerate(lines)],
+        "proc_spell_csv": [
+            row_of("proc_spell_csv", 5 + 2 * n, line) for n, line in enumerate(lines)
+        ],
         "creature_loot_template": creatures,
         "reference_loot_template": shared,
         "item_changes": _deliveries(rng, changes),

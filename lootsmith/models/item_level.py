@@ -45,8 +45,10 @@ def _typical_rates(training: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(gear: DataFrame, rates: DataFrame) -> DataFrame:
-    rated = lookup_join(gear, rates, _KIND).withColumn("implied", F.expr("main / rate"))
+def _with_features(gear: DataFrame, rates: DataFrame, ceiling: float) -> DataFrame:
+    implied = F.col("main") / F.col("rate")
+    plausible = F.when(implied <= ceiling, implied)
+    rated = lookup_join(gear, rates, _KIND).withColumn("implied", plausible)
     return rated.select("entry", "split", "itemlevel", feature_vector(_FEATURES))
 
 
@@ -66,11 +68,14 @@ def effective_item_level(spark: SparkSession, source: str, store: str | None = N
         .select("entry", "split", "itemlevel", *_KIND, *_NUMBERS)
     )
     training = materialize(gear.where("split = 'train'"))
-    if training.isEmpty():
+    lowest, highest = training.agg(F.min("itemlevel"), F.max("itemlevel")).first()
+    if lowest is None:
         return gear.selectExpr("entry", "split", "itemlevel", "0D AS effective_level")
+    # Anything far outside the known levels comes from a mistyped number, not from a lucky roll.
+    floor, ceiling = lowest - abs(lowest) / 2, highest + abs(highest) / 2
     rates = materialize(_typical_rates(training))
-    regression = LinearRegression(
-        labelCol="itemlevel", predictionCol="effective_level", solver="normal", regParam=1e-3
-    )
-    model = regression.fit(_with_features(training, rates))
-    return model.transform(_with_features(gear, rates)).drop("features")
+    regression = LinearRegression(labelCol="itemlevel", solver="normal", regParam=1e-3)
+    model = regression.fit(_with_features(training, rates, ceiling))
+    level = F.least(F.greatest("prediction", F.lit(floor)), F.lit(ceiling))
+    scored = model.transform(_with_features(gear, rates, ceiling))
+    return scored.select("entry", "split", "itemlevel", level.alias("effective_level"))

@@ -34,8 +34,11 @@ def _catalog_for(tables: GameTables, profile: VariantProfile) -> DataFrame | Non
 
 
 def check_generation_inputs(tables: GameTables, profile: VariantProfile) -> None:
-    """Raise if a schema is wrong, an item key is repeated or a needed catalogue is unusable."""
-    checks = [lambda: require_unique(tables.items, profile.key, ITEMS), lambda: tables.lineage]
+    """Raise if a schema is wrong, a key is repeated or a needed catalogue is unusable."""
+    checks = [
+        lambda: require_unique(tables.items, profile.key, ITEMS),
+        lambda: require_unique(tables.lineage, "new_entry", LINEAGE),
+    ]
     if profile.effects:
         checks.append(lambda: check_catalog(tables.catalog))
     concurrently(tables.spark, *checks)
@@ -57,6 +60,7 @@ def publish_generation(tables: GameTables, profile: VariantProfile, seed: int) -
 
 def remove_generation(tables: GameTables) -> DataFrame:
     """Publish the item table without its variants, then an empty lineage. Returns the items."""
+    require_unique(tables.lineage, "new_entry", LINEAGE)
     with tables.store.release():
         originals = tables.store.replace(ITEMS, tables.originals)
         tables.store.replace(LINEAGE, tables.lineage.limit(0))

@@ -50,7 +50,7 @@ def validate_items(
         "inverted_damage": f"{low} > {high}",
         "blocked_slot": in_any_slot("{effect} IS NULL OR {effect} < 0"),
         "placeholder_rate": in_any_slot(pending),
-        "unresolvable_rate": in_any_slot(pending + " AND power_of_{effect} IS NULL"),
+        "unresolvable_rate": in_any_slot(pending + " AND listed_{effect} IS NULL"),
     }
     problems = {
         "null_rule_input": " OR ".join(f"{name} IS NULL" for name in _RULE_INPUTS),
@@ -58,8 +58,8 @@ def validate_items(
         **{name: f"({effects.applies_to}) AND ({test})" for name, test in weapon_problems.items()},
     }
     gear = tables.items.where(f"{IS_GEAR} OR class IS NULL")
-    powers = {f"power_of_{name}": F.col(name) for name in effects.effect_columns}
-    findings = lookup_scalar(gear, tables.catalog, "spell_id", "power", powers).select(
+    wanted = {f"listed_{name}": F.col(name) for name in effects.effect_columns}
+    findings = lookup_scalar(gear, tables.catalog, "spell_id", "spell_id", wanted).select(
         "entry", F.explode(labels_that_hold(problems)).alias("problem")
     )
     return tables.store.replace(ITEM_FINDINGS, findings)

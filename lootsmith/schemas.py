@@ -41,6 +41,8 @@ _ITEM_COLUMNS = {
     "subclass": "int",
     "name": "string",
     "quality": "int",
+    "sellprice": "bigint",
+    "inventorytype": "int",
     "itemlevel": "int",
     "requiredlevel": "int",
     "requiredreputationfaction": "int",
@@ -50,11 +52,11 @@ _ITEM_COLUMNS = {
     "delay": "int",
     "armor": "int",
     "block": "int",
-    **dict.fromkeys(STAT_VALUES, "int"),
+    **dict.fromkeys([*STAT_TYPES, *STAT_VALUES], "int"),
     **{f"socketcolor_{n}": "int" for n in range(1, 4)},
     **{f"{field}_{n}": kind for n in range(1, 6) for field, kind in _SLOT_FIELDS.items()},
 }
-_LOOT_COLUMNS = {"entry": "bigint", "item": "bigint", "reference": "bigint"}
+_LOOT_COLUMNS = {"entry": "bigint", "item": "bigint", "reference": "bigint", "chance": "double"}
 
 # The columns that each table must have. Batch jobs pass any further columns through.
 COLUMNS: Mapping[str, Mapping[str, str]] = {

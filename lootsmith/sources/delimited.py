@@ -39,7 +39,7 @@ def write_delimited(df: DataFrame, folder: str) -> None:
         "escapes": {BACKSLASH: 2 * BACKSLASH, **ESCAPES},
         "columns": dict(df.dtypes),
     }
-    files.create_json(df.sparkSession, f"{folder}/{FORMAT_FILE}", description)
+    files.write_json(df.sparkSession, f"{folder}/{FORMAT_FILE}", description)
 
 
 def read_delimited(spark: SparkSession, folder: str) -> DataFrame:

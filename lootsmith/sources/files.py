@@ -9,8 +9,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lootsmith.errors import PublishConflict
-
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,11 +43,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
-def create_json(spark: SparkSession, path: str, contents: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is a conflict."""
+def write_json(spark: SparkSession, path: str, contents: Any) -> None:
+    """Create a small JSON file, which must not exist yet."""
     file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(json.dumps(contents).encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise PublishConflict(f"another run has already written {path}")
+
+
+def claim_json(spark: SparkSession, path: str, contents: Any) -> bool:
+    """Create a JSON file and its folder in one step. Of several claimants, only one gets True."""
+    parent, folder, name = path.rsplit("/", 2)
+    draft = f"_draft-{uuid.uuid4().hex}"
+    write_json(spark, f"{parent}/{draft}/{name}", contents)
+    file_system, target = _resolve(spark, f"{parent}/{folder}")
+    moved = file_system.rename(_resolve(spark, f"{parent}/{draft}")[1], target)
+    # A rename never replaces a folder that has contents: a late claimant's draft lands inside it.
+    return moved and not exists(spark, f"{parent}/{folder}/{draft}")

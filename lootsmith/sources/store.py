@@ -1,14 +1,18 @@
 """Publishing Parquet tables so that readers never see a half-finished job.
 
-Every write goes to a new folder, ``<root>/<table>/<id>``. A numbered JSON file in
+Every write goes to a new folder, ``<root>/<table>/<id>``. A numbered release in
 ``<root>/_releases`` says which folders make up each table, and the highest number counts. A job
 that stops early leaves folders that no release names, so it can simply be run again. Nothing is
-overwritten or deleted. A store has one writer at a time; a second one fails when it publishes.
+overwritten or deleted.
+
+Jobs may share a store on a file system whose renames are atomic. A job fails to publish if another
+one has meanwhile changed a table that it read or wrote.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -19,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lootsmith.errors import InvalidInput
+from lootsmith.errors import InvalidInput, PublishConflict
 from lootsmith.session import concurrently, scratch_path
 from lootsmith.sources import files
 from lootsmith.sources.tables import conform, empty_table
 
+_MOST_PIECES = 32
+
 
 class Partitioning(NamedTuple):
     """Divides a table into folders ``<label>=<value>`` by an integer SQL expression."""
@@ -45,8 +51,19 @@ class Partitioning(NamedTuple):
 class _Table:
     schema: dict[str, Any]
     folders: list[str]
-    partitioning: tuple[str, str] | None
-    release: int
+    partitioning: list[str] | None
+    version: str
+
+
+@dataclass(frozen=True)
+class _Release:
+    number: int
+    tables: dict[str, _Table]
+    marks: dict[str, Any]
+
+
+def _changed(before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
+    return {name: value for name, value in after.items() if value != before.get(name)}
 
 
 def _partition_of(folder: str) -> str:
@@ -59,18 +76,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_path(spark)).rstrip("/")
-        self._number = 0
-        self._tables: dict[str, _Table] = {}
-        self._marks: dict[str, Any] = {}
+        self._published = self._read_latest()
+        self._tables = dict(self._published.tables)
+        self._marks = dict(self._published.marks)
+        self._used: set[str] = set()
         self._in_release = False
-        self._load_latest()
 
-    def _load_latest(self) -> None:
-        published = files.list_names(self.spark, f"{self.root}/_releases")
-        if published:
-            latest = files.read_json(self.spark, f"{self.root}/_releases/{published[-1]}")
-            self._number, self._marks = latest["number"], latest["marks"]
-            self._tables = {name: _Table(**table) for name, table in latest["tables"].items()}
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:012d}/release.json"
+
+    def _read_latest(self) -> _Release:
+        numbers = files.list_names(self.spark, f"{self.root}/_releases")
+        return self._read_release(int(numbers[-1])) if numbers else _Release(0, {}, {})
+
+    def _read_release(self, number: int) -> _Release:
+        contents = files.read_json(self.spark, self._release_file(number))
+        tables = {name: _Table(**table) for name, table in contents["tables"].items()}
+        return _Release(number, tables, contents["marks"])
 
     @contextmanager
     def release(self) -> Iterator[None]:
@@ -81,32 +103,36 @@ class TableStore:
         if self._in_release:
             yield
             return
-        before = dict(self._tables), dict(self._marks)
         self._in_release = True
         try:
             yield
-            if (self._tables, self._marks) != before:
+            if (self._tables, self._marks) != (self._published.tables, self._published.marks):
                 self._publish()
-        except BaseException:
-            self._tables, self._marks = before
-            raise
         finally:
+            self._tables, self._marks = dict(self._published.tables), dict(self._published.marks)
             self._in_release = False
 
     def _publish(self) -> None:
-        number = self._number + 1
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        contents = {"number": number, "tables": tables, "marks": self._marks}
-        files.create_json(self.spark, f"{self.root}/_releases/{number:012d}.json", contents)
-        self._number = number
+        base = self._published
+        tables, marks = _changed(base.tables, self._tables), _changed(base.marks, self._marks)
+        while True:
+            own = _Release(base.number + 1, base.tables | tables, base.marks | marks)
+            if files.claim_json(self.spark, self._release_file(own.number), asdict(own)):
+                self._published = own
+                return
+            base = self._read_release(own.number)
+            clashes = self._used & _changed(self._published.tables, base.tables).keys()
+            if clashes:
+                raise PublishConflict(f"another job has changed {', '.join(sorted(clashes))}")
 
     def has(self, name: str) -> bool:
         """Whether the table is published."""
+        self._used.add(name)
         return name in self._tables
 
-    def version(self, name: str) -> int:
-        """The number of the release that last wrote the table, or 0 if none did."""
-        return self._tables[name].release if self.has(name) else 0
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table does, and is empty until it is published."""
+        return self._tables[name].version if self.has(name) else ""
 
     def schema(self, name: str) -> StructType:
         """The table's columns."""
@@ -161,10 +187,18 @@ class TableStore:
         self._record(name, schema, kept + self._write(name, conform(df, schema), by), by)
 
     def append_rows(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, matching columns by name, and return them as read back."""
+        """Add rows to a table, matching columns by name, and return them as read back.
+
+        A partition that many small appends have split up is rewritten as one.
+        """
         schema, by = self.schema(name), self.partitioning(name)
-        added = self._write(name, conform(df, schema), by)
-        self._record(name, schema, self._tables[name].folders + added, by)
+        with self.release():
+            added = self._write(name, conform(df, schema), by)
+            self._record(name, schema, self._tables[name].folders + added, by)
+            pieces = Counter(map(_partition_of, self._tables[name].folders))
+            crowded = {partition for partition, count in pieces.items() if count > _MOST_PIECES}
+            if crowded:
+                self.replace_partitions(name, self.read(name, crowded), crowded)
         return self._scan(schema, added)
 
     def link(self, name: str, target: str) -> None:
@@ -176,8 +210,9 @@ class TableStore:
         self, name: str, schema: StructType, folders: list[str], by: Partitioning | None
     ) -> None:
         with self.release():
-            columns = schema.toNullable().jsonValue()
-            self._tables[name] = _Table(columns, folders, by, self._number + 1)
+            columns, division = schema.toNullable().jsonValue(), list(by) if by else None
+            self._tables[name] = _Table(columns, folders, division, uuid.uuid4().hex)
+            self._used.add(name)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:

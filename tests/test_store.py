@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from lootsmith.errors import InvalidInput, PublishConflict
 from lootsmith.plans.stages import eligible_items
 from lootsmith.reports.preflight import validate_items
 from lootsmith.schemas import ITEMS
-from lootsmith.session import shared_folder
+from lootsmith.session import concurrently, shared_folder
 from lootsmith.sources.snapshots import restore_snapshot
 from lootsmith.sources.store import Partitioning, TableStore
 from tests.helpers import as_frame, assert_same_rows
@@ -47,12 +48,48 @@ def test_a_failed_release_leaves_no_trace_for_readers(spark, store):
     assert not TableStore(spark, store).has("a")
 
 
-def test_the_second_of_two_writers_fails(spark, store):
+def test_writers_of_different_tables_both_succeed(spark, store):
     first, second = TableStore(spark, store), TableStore(spark, store)
     first.replace("a", spark.range(1))
-    with pytest.raises(PublishConflict):
-        second.replace("a", spark.range(5))
-    assert ids(TableStore(spark, store).read("a")) == [0]
+    first.set_mark("step", 1)
+    second.replace("b", spark.range(2))
+    first.append_rows("a", spark.range(5, 6))
+    reader = TableStore(spark, store)
+    assert (ids(reader.read("a")), ids(reader.read("b"))) == ([0, 5], [0, 1])
+    assert reader.mark("step") == 1
+
+
+def test_no_release_is_lost_when_writers_race(spark, store):
+    def count_up(name: str) -> None:
+        writer = TableStore(spark, store)
+        for step in range(10):
+            writer.set_mark(f"{name}{step}", True)
+
+    concurrently(spark, *(partial(count_up, name) for name in "abcd"))
+    reader = TableStore(spark, store)
+    assert all(reader.mark(f"{name}{step}") for name in "abcd" for step in range(10))
+
+
+@pytest.mark.parametrize("target", ["a", "b"])
+def test_a_result_from_a_table_that_has_since_changed_is_not_published(spark, store, target):
+    first = TableStore(spark, store)
+    first.replace("a", spark.range(1))
+    second = TableStore(spark, store)
+    first.replace_all({"a": spark.range(2)})
+    with pytest.raises(PublishConflict, match="changed a"):
+        second.replace(target, second.read("a"))
+    assert ids(TableStore(spark, store).read("a")) == [0, 1]
+    assert not TableStore(spark, store).has("b")
+
+
+def test_many_appends_to_a_partition_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("lootsmith.sources.store._MOST_PIECES", 2)
+    tables = TableStore(spark, store)
+    tables.declare("a", "id bigint", Partitioning("tens", "id div 10"))
+    for key in (0, 10, 1, 2):
+        tables.append_rows("a", spark.range(key, key + 1))
+    assert ids(tables.read("a")) == [0, 1, 2, 10]
+    assert len(tables.read("a").inputFiles()) == 2
 
 
 def test_appended_rows_take_the_tables_columns_and_types(spark, store):

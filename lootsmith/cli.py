@@ -32,7 +32,6 @@ _OPTIONS = {
     "days": (int, "length of the window in rotation days"),
     "share": (float, "least share of all loot rows"),
     "archetypes": (int, "number of groups"),
-    "attempts": (int, "number of fits to choose from"),
     "gap": (lambda text: timedelta(minutes=float(text)), "longest break in a session, in minutes"),
     "pacing": (lambda text: Pacing(every=text), "keep running, a batch every, say, '1 minute'"),
     "options": (lambda path: json.loads(Path(path).read_text()), "JSON file of JDBC options"),

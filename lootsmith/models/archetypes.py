@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import array_literal
 from lootsmith.models.features import distinct_codes
 from lootsmith.profile import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_TYPES, STAT_VALUES
-from lootsmith.session import concurrently, materialize
+from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 
 _MOST_STAT_TYPES = 4096
+_CLUSTERS_PER_ARCHETYPE = 8
+_UNSETTLED_SHARE = 0.002
 
 
 def _counted_stats(gear: DataFrame) -> DataFrame:
@@ -40,35 +43,70 @@ def _mixes(stats: DataFrame, kinds: list[int]) -> DataFrame:
     )
 
 
+def _starting_centres(mixes: DataFrame, archetypes: int, seed: int) -> list[list[float]]:
+    """Find many small clusters, then merge those that cost least until few enough are left."""
+    model = KMeans(k=_CLUSTERS_PER_ARCHETYPE * archetypes, maxIter=5, seed=seed).fit(mixes)
+    found = zip(model.summary.clusterSizes, model.clusterCenters())
+    clusters = [(size, centre) for size, centre in found if size]
+
+    def cost_of_merging(pair: tuple[int, int]) -> float:
+        (size, centre), (other_size, other) = (clusters[position] for position in pair)
+        return size * other_size / (size + other_size) * np.sum((centre - other) ** 2)
+
+    while len(clusters) > archetypes:
+        first, second = min(combinations(range(len(clusters)), 2), key=cost_of_merging)
+        sizes, centres = zip(clusters.pop(second), clusters.pop(first))
+        clusters.append((sum(sizes), np.average(centres, axis=0, weights=sizes)))
+    return [centre.tolist() for _, centre in clusters]
+
+
+def _squared_distances(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        gaps = F.zip_with("mix", centre, lambda share, mean: share - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(array_literal(centres, "array<double>"), squared_distance)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _squared_distances(centres)
+    numbered = F.transform(distances, lambda far, at: F.struct(far.alias("far"), at.alias("at")))
+    return F.array_min(numbered)["at"]
+
+
+def _settle(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Move the centres to their items' means until hardly any item has a nearer one."""
+    mean_mix = F.expr(f"array({', '.join(f'avg(mix[{at}])' for at in range(len(centres[0])))})")
+    grouped = mixes.withColumn("archetype", F.lit(-1))
+    while True:
+        regrouped = grouped.withColumn("nearest", _nearest(centres)).groupBy("nearest")
+        moved, size = F.expr("count_if(nearest != archetype) AS moved"), F.count("*").alias("size")
+        groups = regrouped.agg(mean_mix.alias("mean"), moved, size).collect()
+        if sum(group.moved - _UNSETTLED_SHARE * group.size for group in groups) <= 0:
+            distance = F.sqrt(F.get(_squared_distances(centres), "archetype"))
+            return grouped.select("entry", "archetype", distance.alias("distance"))
+        grouped = mixes.withColumn("archetype", _nearest(centres))
+        means = {group.nearest: group.mean for group in groups}
+        centres = [means.get(archetype, centre) for archetype, centre in enumerate(centres)]
+
+
 def stat_archetypes(
     spark: SparkSession,
     source: str,
     store: str | None = None,
     *,
     archetypes: int = 6,
-    attempts: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Group original weapons and armor by their mix of stats, with k-means.
 
-    A single fit can settle on a poor grouping, so the best of several ``attempts`` is kept. The
-    ``distance`` from the mean mix of its archetype shows how unusual an item is.
+    From a random start, k-means often splits one style and lumps two others together, so it starts
+    from merged small clusters instead. The ``distance`` from the mean mix of its archetype shows
+    how unusual an item is.
     """
     stats = _counted_stats(GameTables(spark, source, store).originals.where(IS_GEAR))
     kinds = distinct_codes(stats.selectExpr("explode(stats.kind) AS stat_type"), _MOST_STAT_TYPES)
     if not kinds:
         return stats.selectExpr("entry", "0 AS archetype", "0D AS distance")
-
     mixes = materialize(_mixes(stats, kinds))
-    k_means = partial(KMeans, k=archetypes, predictionCol="archetype", maxIter=100)
-    fits = [partial(k_means(seed=seed + attempt).fit, mixes) for attempt in range(attempts)]
-    best = min(concurrently(spark, *fits), key=lambda model: model.summary.trainingCost)
-    grouped = best.transform(mixes)
-
-    mean_mix = F.expr(f"array({', '.join(f'avg(mix[{at}])' for at in range(len(kinds)))})")
-    means = dict(grouped.groupBy("archetype").agg(mean_mix).collect())
-    in_order = [means.get(archetype) for archetype in range(archetypes)]
-    own_mean = F.get(array_literal(in_order, "array<double>"), "archetype")
-    squares = F.zip_with("mix", own_mean, lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return grouped.select("entry", "archetype", distance.alias("distance"))
+    return _settle(mixes, _starting_centres(mixes, archetypes, seed))

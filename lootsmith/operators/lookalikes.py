@@ -1,4 +1,10 @@
-"""Finding rows that could be rolled copies of one another, without a lineage to say so."""
+"""Finding rows that could be rolled copies of one another, without a lineage to say so.
+
+The values that a source can be rolled to form a box, so the task is to count, for each row, the
+boxes around it. Pairs of rows are never listed. Spark narrows the search to families of rows with
+the same identity, then to cells of a grid, and cuts crowded cells into tiles. Each tile is counted
+with bit sets. A crowd of identical sources is one box, and is counted with a running total.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +13,25 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootsmith.functions import boxes
 from lootsmith.functions.rolls import ROUNDING_SLACK, could_be_rolled
-from lootsmith.operators.joins import filter_repeated, lookup_join
+from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.ranking import running_totals
 from lootsmith.profile import Jitter
 from lootsmith.session import materialize, tasks_for, write_scratch
 
+_TILE_ROWS = 16_384
+_BOXES_AT_ONCE = 1024
+
+# The helper travels with the tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(boxes)
+
 
 def _cell(magnitude: str, jitter: Jitter) -> str:
     """SQL for a cell on a logarithmic axis, about twice as wide as the range of a roll."""
@@ -24,23 +40,79 @@ def _cell(magnitude: str, jitter: Jitter) -> str:
     return f"coalesce(floor(ln({magnitude} + {shift}) / {width!r}D), -1)"
 
 
-def _with_own_cell(rows: DataFrame, axes: Sequence[str], jitter: Jitter) -> DataFrame:
-    cells = ", ".join(_cell(f"abs(double({axis}))", jitter) for axis in axes)
-    return rows.withColumn("cell", F.expr(f"array({cells})"))
-
-
-def _with_reachable_cells(sources: DataFrame, axes: Sequence[str], jitter: Jitter) -> DataFrame:
+def _in_cells(
+    rows: DataFrame, sources: DataFrame, axes: Sequence[str], jitter: Jitter
+) -> DataFrame:
+    """Each row in its own ``cell`` of its family, and each source in all that it can reach."""
+    placed = rows.selectExpr("*", "false AS is_source").union(sources.selectExpr("*", "true"))
     for axis in axes:
-        size = f"abs(double(source_{axis}))"
+        size = f"abs(double({axis}))"
         first = _cell(f"{jitter.low!r}D * {size} - {ROUNDING_SLACK}D", jitter)
         last = _cell(f"{jitter.high!r}D * {size} + {ROUNDING_SLACK}D", jitter)
-        sources = sources.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    steps = [f"cell_{axis}" for axis in axes]
-    return sources.withColumn("cell", F.array(*steps)).drop(*steps)
+        steps = f"IF(is_source, sequence({first}, {last}), array({_cell(size, jitter)}))"
+        placed = placed.withColumn(f"step_{axis}", F.explode(F.expr(steps)))
+    address = ["family", *(f"step_{axis}" for axis in axes)]
+    return placed.withColumn("cell", F.concat_ws(",", *address)).drop(*address)
+
 
+def _in_tiles(placed: DataFrame, batches: int) -> DataFrame:
+    """Add a ``tile`` in which each row meets each source of its cell once, and a ``batch``.
 
-def _count_earlier_twins(fits: DataFrame, members: DataFrame) -> DataFrame:
-    """For each fit with a set of twins, how many of the twins have a lower key than the row."""
+    A batch is one tile of a crowded cell, or the tiles of many small cells.
+    """
+    crowded = placed.groupBy("cell").count().where(F.col("count") > _TILE_ROWS)
+    slices = f"int(ceil(coalesce(count, 1) / {_TILE_ROWS}))"
+    sliced = lookup_join(placed, crowded, "cell").selectExpr(
+        "*", f"pmod(hash(entry), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other"
+    )
+    tile = F.expr("concat_ws(',', cell, IF(is_source, own, other), IF(is_source, other, own))")
+    batch = F.expr(f"IF(count IS NULL, string(pmod(hash(cell), {batches})), tile)")
+    tiled = sliced.withColumn("tile", tile).withColumn("batch", batch)
+    return tiled.drop("cell", "count", "own", "other")
+
+
+def _count_in_tiles(tiled: DataFrame, jitter: Jitter) -> DataFrame:
+    measures, factors, slack = jitter.columns, (jitter.low, jitter.high), ROUNDING_SLACK
+
+    def matches(rows: pd.DataFrame, sources: pd.DataFrame) -> np.ndarray:
+        tiles, keys = sources["tile"].to_numpy(), sources["entry"].to_numpy()
+        rows = rows[rows["tile"].between(tiles[0], tiles[-1])]
+        entries = rows["entry"].to_numpy()
+        axes = [
+            (tiles, tiles, rows["tile"].to_numpy()),
+            (keys, np.full_like(keys, np.iinfo(keys.dtype).max), entries - 1),
+        ]
+        for name in measures:
+            # Null stands at infinity, where only the box of another null lies.
+            ends = np.outer(factors, sources[name].to_numpy(float, na_value=np.inf))
+            values = rows[name].to_numpy(float, na_value=np.inf)
+            axes.append((ends.min(axis=0) - slack, ends.max(axis=0) + slack, values))
+        counts, firsts = boxes.containing_boxes(axes)
+        found = counts > 0
+        return np.column_stack([entries[found], keys[firsts[found]], counts[found]])
+
+    def count_batch(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.assign(tile=pd.factorize(batch["tile"])[0]).sort_values(["tile", "entry"])
+        rows = batch[~batch["is_source"]]
+        sources = batch[batch["is_source"] & batch["tile"].isin(rows["tile"])]
+        parts = [
+            matches(rows, sources.iloc[start : start + _BOXES_AT_ONCE])
+            for start in range(0, len(sources), _BOXES_AT_ONCE)
+        ]
+        return pd.DataFrame(np.vstack([np.empty((0, 3), np.int64), *parts]))
+
+    columns = "entry bigint, source_entry bigint, n_sources bigint"
+    return tiled.groupBy("batch").applyInPandas(count_batch, columns)
+
+
+def _count_in_crowds(
+    rows: DataFrame, crowds: DataFrame, members: DataFrame, jitter: Jitter
+) -> DataFrame:
+    """For each crowd whose box holds a row, how many of its members have a lower key."""
+    sources = crowds.withColumnsRenamed({name: f"source_{name}" for name in jitter.columns})
+    in_reach = reduce(operator.and_, (could_be_rolled(name, jitter) for name in jitter.columns))
+    earlier = lookup_join(rows, sources, "family", "inner").where("source_entry < entry")
+    fits = earlier.where(in_reach)
     events = fits.selectExpr("source_entry", "entry", "0 AS weight").unionByName(
         members.selectExpr("source_entry", "entry", "1 AS weight")
     )
@@ -50,38 +122,29 @@ def _count_earlier_twins(fits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def find_possible_sources(
-    rows: DataFrame, equal: Sequence[str], jitter: Jitter, axes: Sequence[str]
+    items: DataFrame, equal: Sequence[str], jitter: Jitter, axes: Sequence[str]
 ) -> DataFrame:
     """For each row that could be a roll of rows with a lower ``entry``: the lowest, and how many.
 
-    A source has the same ``equal`` columns, nulls included, and every jittered column in reach.
-    Rows are never compared across their whole block. Sources with identical values count as one
-    set of twins, and a row meets only the sets that can reach its cell in a grid over the measures
-    ``axes``. Crowded cells are spread over tasks, and matches are summed up where they are found.
+    A source has the same ``equal`` columns, nulls included, and every jittered column in reach. The
+    measures ``axes`` span the grid; they affect speed alone.
     """
-    measures = list(jitter.columns)
-    keyed = rows.select("entry", F.struct(*equal).alias("identity"), *measures)
-    suspects = filter_repeated(keyed, ["identity"])
-    suspects = write_scratch(suspects.repartition(tasks_for(keyed), "entry"))
-
-    twins = suspects.groupBy("identity", *measures).agg(
-        F.min("entry").alias("source_entry"), F.count("*").alias("n_sources")
-    )
-    sources = twins.withColumnsRenamed({name: f"source_{name}" for name in measures})
-    in_reach = reduce(operator.and_, (could_be_rolled(name, jitter) for name in measures))
-    fits = lookup_join(
-        _with_own_cell(suspects, axes, jitter),
-        _with_reachable_cells(sources, axes, jitter),
-        ["identity", "cell"],
-        "inner",
-    ).where(F.expr("source_entry < entry") & in_reach)
-
-    members = lookup_join(
-        suspects, twins.where("n_sources > 1"), ["identity", *measures], "inner", null_safe=True
-    )
-    lone = fits.where("n_sources = 1").select("entry", "source_entry", "n_sources")
-    return (
-        lone.unionByName(_count_earlier_twins(fits.where("n_sources > 1"), members))
-        .groupBy("entry")
-        .agg(F.min("source_entry").alias("source_entry"), F.sum("n_sources").alias("n_sources"))
+    identity, size = F.struct(*equal).alias("identity"), F.count("*").alias("size")
+    keyed = items.select(F.expr("bigint(entry) AS entry"), identity, *jitter.columns)
+    families = keyed.groupBy("identity").agg(F.min("entry").alias("family"), size)
+    shared = lookup_join(keyed, families.where("size > 1"), "identity", "inner")
+    rows = write_scratch(shared.select("entry", "family", *jitter.columns))
+
+    values = ["family", *jitter.columns]
+    twins = rows.groupBy(values).agg(F.min("entry").alias("source_entry"), size)
+    crowds = materialize(twins.where(F.col("size") > _TILE_ROWS).drop("size"))
+    sources = lookup_join(rows, crowds, values, "anti", null_safe=True)
+
+    batches = max(tasks_for(rows), rows.count() * (1 + len(axes)) // _TILE_ROWS)
+    found = _count_in_tiles(_in_tiles(_in_cells(rows, sources, axes, jitter), batches), jitter)
+    if not crowds.isEmpty():
+        members = lookup_join(rows, crowds, values, "inner", null_safe=True)
+        found = found.unionByName(_count_in_crowds(rows, crowds, members, jitter))
+    return found.groupBy("entry").agg(
+        F.min("source_entry").alias("source_entry"), F.sum("n_sources").alias("n_sources")
     )

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from lootsmith.errors import InvalidInput
 from lootsmith.operators import graph, joins, ranking
 from lootsmith.operators.variants import make_variants
+from lootsmith.plain_sql import plain_sql
 from lootsmith.plans import remapping, stages
 from lootsmith.profile import GEAR
 from lootsmith.reports import audits
-from lootsmith.schemas import ITEMS
+from lootsmith.schemas import ITEMS, LINEAGE
 from lootsmith.sources.game import GameTables
-from tests.helpers import assert_same_rows, final_plan, rows_of, session_settings
-from tests.worlds import item, write_world
+from tests.helpers import assert_same_rows, final_plan, rows_of, run_sql, session_settings
+from tests.worlds import item, rolled_copy, weapon, write_world
 
 
 class TestLookupJoin:
@@ -142,6 +143,23 @@ class TestGraphs:
         assert sorted(reached) == [(node, node) for node in range(35)]
 
 
+@pytest.mark.parametrize(("tile_rows", "boxes_at_once"), [(100, 70), (16_384, 1024)])
+def test_a_large_family_of_strays_matches_all_pairs(
+    spark, tmp_path, monkeypatch, tile_rows, boxes_at_once
+):
+    monkeypatch.setattr("lootsmith.operators.lookalikes._TILE_ROWS", tile_rows)
+    monkeypatch.setattr("lootsmith.operators.lookalikes._BOXES_AT_ONCE", boxes_at_once)
+    rng = random.Random(4)
+    ancestors = [weapon(0, stat_value1=40, armor=armor) for armor in (None, 0, -30, 1)]
+    family = [
+        rolled_copy(rng, rng.choice(ancestors), key) if key % 3 else {**ancestors[0], "entry": key}
+        for key in range(2**60, 2**60 + 600)
+    ]
+    source = write_world(tmp_path, {ITEMS: family, LINEAGE: []})
+    job = audits.recover_lost_lineage
+    assert_same_rows(job(spark, source), run_sql(source, plain_sql(job)))
+
+
 def test_a_crowd_of_identical_items_is_counted_without_pairing_them(spark, tmp_path):
     source = write_world(tmp_path, {ITEMS: [item(entry, armor=50) for entry in range(50_000)]})
     found = rows_of(audits.recover_lost_lineage(spark, source))

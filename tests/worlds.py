@@ -184,7 +184,7 @@ def _random_item(rng: random.Random, entry: int) -> dict:
     return _with_nulls(rng, row, 0.03, ("entry",))
 
 
-def _rolled_copy(rng: random.Random, source: dict, entry: int) -> dict:
+def rolled_copy(rng: random.Random, source: dict, entry: int) -> dict:
     row = {**source, "entry": entry}
     for name in MEASURES:
         if row[name]:
@@ -209,7 +209,7 @@ def _items_and_lineage(rng: random.Random) -> tuple[list[dict], list[dict]]:
         weapon(6, 900.0, 990.0, subclass=8, delay=-100),
         *(_random_item(rng, entry) for entry in rng.sample(range(10, 900), 90)),
     ]
-    strays = [_rolled_copy(rng, originals[0], entry) for entry in range(1000, 1030, 2)]
+    strays = [rolled_copy(rng, originals[0], entry) for entry in range(1000, 1030, 2)]
     twins = [{**rng.choice(strays[:3]), "entry": entry} for entry in range(1001, 1040, 2)]
     extremes = [
         item(2000, armor=2**31 - 1, stat_value1=-(2**31), stat_value2=-(2**31)),
@@ -225,7 +225,7 @@ def _items_and_lineage(rng: random.Random) -> tuple[list[dict], list[dict]]:
             key = 2**33 + 2 + len(lineage) if lineage else 2**33
             lineage.append(row_of("variable_loot_ref", key, source["entry"], value))
             if position % 3 == 1 or (position != 9 and rng.random() < 0.9):
-                items.append(_with_nulls(rng, _rolled_copy(rng, source, key), 0.002, ("entry",)))
+                items.append(_with_nulls(rng, rolled_copy(rng, source, key), 0.002, ("entry",)))
     rng.shuffle(items)
     return items, lineage
 

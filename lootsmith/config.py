@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import Any
 
 from lootsmith.errors import InvalidInput
-from lootsmith.profile import GEAR, LOOT, EffectSlot, NameFilter, RotationProfile, VariantProfile
+from lootsmith.profiles import GEAR, LOOT, EffectSlot, NameFilter, RotationProfile, VariantProfile
 
 
 def _rule_test(test: str | dict[str, Any]) -> str | NameFilter:

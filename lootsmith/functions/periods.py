@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted
-from lootsmith.profile import RotationProfile
+from lootsmith.profiles import RotationProfile
 
 
 def period_of(column: str, start: datetime, every: timedelta) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted
-from lootsmith.profile import Jitter
+from lootsmith.profiles import Jitter
 
 ROUNDING_SLACK = 0.51
 """How far outside the exact range a stored value may lie: half a unit of rounding, and a little."""

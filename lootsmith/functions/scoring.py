@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted
-from lootsmith.profile import GEAR, EffectCurve, Effects
+from lootsmith.profiles import GEAR, EffectCurve, Effects
 
 
 def midpoint_rate(low: str, high: str, period_ms: str) -> Column:

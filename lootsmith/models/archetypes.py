@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import array_literal
 from lootsmith.models.features import distinct_codes
-from lootsmith.profile import DEFAULT_SEED
+from lootsmith.profiles import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_TYPES, STAT_VALUES
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lootsmith.models.features import feature_vector, train_or_test
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import variant_pairs
-from lootsmith.profile import GEAR, VariantProfile
+from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.schemas import INSTANCES, IS_WEAPON
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables

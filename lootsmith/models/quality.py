@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lootsmith.functions.columns import array_literal, row_total
 from lootsmith.functions.scoring import damage_per_second
 from lootsmith.models.features import distinct_codes, feature_vector, train_or_test
-from lootsmith.profile import DEFAULT_SEED
+from lootsmith.profiles import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_VALUES
 from lootsmith.session import materialize, tasks_for
 from lootsmith.sources.game import GameTables

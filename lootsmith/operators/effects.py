@@ -13,7 +13,7 @@ from lootsmith.functions.draws import Draws
 from lootsmith.operators.joins import INLINE_ROWS, lookup_join, lookup_scalar, require_unique
 from lootsmith.operators.ranking import number_rows
 from lootsmith.operators.scoring import GROUP_MAX, THRESHOLD, attach_thresholds, may_gain_effects
-from lootsmith.profile import Effects
+from lootsmith.profiles import Effects
 
 
 def _per_slot(prefix: str, effects: Effects) -> list[str]:

@@ -23,7 +23,7 @@ from lootsmith.functions import boxes
 from lootsmith.functions.rolls import ROUNDING_SLACK, could_be_rolled
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.ranking import running_totals
-from lootsmith.profile import Jitter
+from lootsmith.profiles import Jitter
 from lootsmith.session import materialize, tasks_for, write_scratch
 
 _TILE_ROWS = 16_384

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import field_of, update_columns
 from lootsmith.functions.draws import Draws
-from lootsmith.profile import Jitter, Sockets
+from lootsmith.profiles import Jitter, Sockets
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 

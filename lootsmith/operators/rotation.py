@@ -18,7 +18,7 @@ from lootsmith.functions.columns import update_columns
 from lootsmith.functions.draws import Draws
 from lootsmith.functions.periods import rotation_day
 from lootsmith.operators.joins import lookup_join
-from lootsmith.profile import RotationProfile
+from lootsmith.profiles import RotationProfile
 
 CANDIDATES = ("_copies", "_keys")
 

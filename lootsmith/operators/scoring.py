@@ -12,7 +12,7 @@ from lootsmith.functions.scoring import (
     saturating_decimal,
 )
 from lootsmith.operators.joins import lookup_scalar
-from lootsmith.profile import Effects
+from lootsmith.profiles import Effects
 
 GROUP_MAX = "_group_max"
 THRESHOLD = "_threshold"
@@ -46,12 +46,9 @@ def attach_thresholds(df: DataFrame, effects: Effects, peers: DataFrame) -> Data
     """
     dps = damage_per_second(effects)
     raw = relative_threshold(dps, F.col(GROUP_MAX), effects.curve)
-    held = saturating_decimal(cap_threshold(F.col(THRESHOLD), effects.curve.cap))
-    return (
-        attach_group_max(df, effects.group, dps, peers)
-        .withColumn(THRESHOLD, F.when(may_gain_effects(effects), raw))
-        .withColumn(THRESHOLD, held)
-    )
+    held = saturating_decimal(cap_threshold(raw, effects.curve.cap))
+    compared = attach_group_max(df, effects.group, dps, peers)
+    return compared.withColumn(THRESHOLD, F.when(may_gain_effects(effects), held))
 
 
 def rated_weapons(df: DataFrame, effects: Effects, peers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.profile import NameFilter, Rule
+from lootsmith.profiles import NameFilter, Rule
 
 
 def _passes(test: str | NameFilter) -> Column:

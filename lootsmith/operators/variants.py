@@ -18,8 +18,14 @@ from lootsmith.operators.expansion import (
     promote_key,
 )
 from lootsmith.operators.perturbation import fill_empty_with_chance, jitter_columns
-from lootsmith.operators.selection import filter_eligible, is_eligible, union_branches
-from lootsmith.profile import VariantProfile
+from lootsmith.operators.scoring import may_gain_effects
+from lootsmith.operators.selection import (
+    filter_eligible,
+    is_eligible,
+    split_by_class,
+    union_branches,
+)
+from lootsmith.profiles import VariantProfile
 from lootsmith.session import materialize
 
 
@@ -69,7 +75,11 @@ def roll_variants(
             raise InvalidInput("a profile with effects needs an effect catalogue")
         frames = [jittered] if stored_peers is None else [jittered, stored_peers]
         peers = union_branches(*(df.select(profile.effects.scoring_columns) for df in frames))
-        rolled = assign_effects(rolled, catalog, profile.effects, draws, peers)
+        # Most variants are armor, and a branch of their own spares them the costly effects stage.
+        in_scope = F.coalesce(may_gain_effects(profile.effects), F.lit(False))
+        weapons, others = split_by_class(rolled.withColumn("_weapon", in_scope), "_weapon", True)
+        weapons = assign_effects(weapons, catalog, profile.effects, draws, peers)
+        rolled = union_branches(weapons, others).drop("_weapon")
     return promote_key(rolled, profile.key)
 
 

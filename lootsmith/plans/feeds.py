@@ -11,7 +11,7 @@ from lootsmith.operators.changes import (
     last_changes,
     patch_from,
 )
-from lootsmith.profile import GEAR, VariantProfile
+from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, ITEMS, LOOT_BACKUPS, LOOT_EDITS
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables, unstack_loot

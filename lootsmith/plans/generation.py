@@ -19,9 +19,9 @@ from lootsmith.operators.lineage import (
 )
 from lootsmith.operators.selection import filter_eligible, split_by_class, union_branches
 from lootsmith.operators.variants import eligibility_by_key, make_variants, roll_variants
-from lootsmith.profile import DEFAULT_SEED, GEAR, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, GEAR, VariantProfile
 from lootsmith.schemas import ITEMS, LINEAGE
-from lootsmith.session import concurrently, write_scratch
+from lootsmith.session import compilable_code, concurrently, write_scratch
 from lootsmith.sources.game import GameTables
 
 ORPHANED_VARIANTS = "variants_without_source"
@@ -33,6 +33,11 @@ def _catalog_for(tables: GameTables, profile: VariantProfile) -> DataFrame | Non
     return tables.catalog if profile.effects else None
 
 
+def _append_variants(tables: GameTables, variants: DataFrame) -> DataFrame:
+    with compilable_code(tables.spark):
+        return tables.store.append_rows(ITEMS, variants)
+
+
 def check_generation_inputs(tables: GameTables, profile: VariantProfile) -> None:
     """Raise if a schema is wrong, a key is repeated or a needed catalogue is unusable."""
     checks = [
@@ -52,7 +57,7 @@ def publish_generation(tables: GameTables, profile: VariantProfile, seed: int) -
         generation = make_variants(originals, profile, seed, _catalog_for(tables, profile))
         variants, _ = concurrently(
             tables.spark,
-            lambda: store.append_rows(ITEMS, generation.variants),
+            lambda: _append_variants(tables, generation.variants),
             lambda: store.replace(LINEAGE, generation.lineage),
         )
     return variants
@@ -165,7 +170,7 @@ def resume_interrupted_publish(
             lambda: tables.ensure_published(ITEMS),
             lambda: tables.store.replace(ORPHANED_VARIANTS, orphaned.drop("source_exists")),
         )
-        appended = tables.store.append_rows(ITEMS, variants)
+        appended = _append_variants(tables, variants)
     if not orphaned.isEmpty():
         logger.warning("some listed variants have no source; see the table %s", ORPHANED_VARIANTS)
     return appended
@@ -209,5 +214,5 @@ def sync_variants_incremental(
             lambda: roll_variants(copies, profile, seed, _catalog_for(tables, profile), peers),
             lambda: tables.store.replace_all(remaining),
         )
-        tables.store.append_rows(ITEMS, variants)
+        _append_variants(tables, variants)
     return union_branches(listed, added.withColumn("sync_action", F.lit("add")))

@@ -14,7 +14,7 @@ from lootsmith.operators.rotation import is_drawable
 from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import eligibility_by_key
 from lootsmith.plans.generation import remove_generation
-from lootsmith.profile import GEAR, LOOT, RotationProfile, VariantProfile
+from lootsmith.profiles import GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
 from lootsmith.session import concurrently, write_scratch
 from lootsmith.sources.game import GameTables

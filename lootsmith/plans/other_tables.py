@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lootsmith.operators.joins import require_unique
 from lootsmith.operators.rotation import remap_retry
 from lootsmith.operators.variants import Generation, make_variants
-from lootsmith.profile import DEFAULT_SEED, Jitter, NameFilter, RotationProfile, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, Jitter, NameFilter, RotationProfile, VariantProfile
 from lootsmith.sources.tables import scan_table, table_location
 
 _PART_JITTER = Jitter(("p_retailprice", "p_size"), low=0.8, high=1.1)

@@ -26,7 +26,7 @@ from lootsmith.operators.perturbation import fill_empty_with_chance, jitter_colu
 from lootsmith.operators.scoring import GROUP_MAX, THRESHOLD, attach_thresholds, may_gain_effects
 from lootsmith.operators.selection import exclude_name_patterns, filter_eligible
 from lootsmith.operators.variants import copy_draws, copy_eligible
-from lootsmith.profile import DEFAULT_SEED, GEAR, NameFilter, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, GEAR, NameFilter, VariantProfile
 from lootsmith.schemas import CATALOG
 from lootsmith.session import materialize, tasks_for, write_scratch
 from lootsmith.sources.game import GameTables

@@ -11,7 +11,7 @@ from lootsmith.operators.joins import filter_repeated, lookup_join
 from lootsmith.operators.lineage import traced_variants, variant_pairs
 from lootsmith.operators.lookalikes import find_possible_sources
 from lootsmith.operators.rotation import is_drawable
-from lootsmith.profile import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import IS_GEAR
 from lootsmith.session import materialize, write_scratch
 from lootsmith.sources.game import GameTables

@@ -15,7 +15,7 @@ from lootsmith.operators.ranking import count_higher_levels, running_totals
 from lootsmith.operators.rotation import draw_candidate, is_drawable, rotation_candidates
 from lootsmith.operators.scoring import rated_weapons
 from lootsmith.operators.selection import split_by_class
-from lootsmith.profile import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import IS_WEAPON, STAT_VALUES
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables

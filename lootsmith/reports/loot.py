@@ -16,7 +16,7 @@ from lootsmith.operators.rotation import (
     rotating_keys,
     rotation_candidates,
 )
-from lootsmith.profile import DEFAULT_SEED, LOOT, RotationProfile
+from lootsmith.profiles import DEFAULT_SEED, LOOT, RotationProfile
 from lootsmith.schemas import DROPS
 from lootsmith.session import parallelism
 from lootsmith.sources.game import GameTables

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lootsmith.operators.graph import hop_distances, shortest_cycles, strong_components
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.rotation import filter_rotating, rotating_keys
-from lootsmith.profile import LOOT, RotationProfile
+from lootsmith.profiles import LOOT, RotationProfile
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 

@@ -11,7 +11,7 @@ from lootsmith.operators.expansion import first_free_key
 from lootsmith.operators.joins import flag_members, lookup_join, lookup_scalar
 from lootsmith.operators.lineage import flag_variants
 from lootsmith.operators.selection import first_failed_test, is_eligible, union_branches
-from lootsmith.profile import GEAR, VariantProfile
+from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.schemas import IS_GEAR, LOOT_EDITS
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables

@@ -15,7 +15,7 @@ from lootsmith.functions.rolls import roll_factor
 from lootsmith.functions.scoring import fill_chance
 from lootsmith.operators.lineage import only_variants, variant_pairs
 from lootsmith.operators.scoring import rated_weapons
-from lootsmith.profile import GEAR, VariantProfile
+from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 

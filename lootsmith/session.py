@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lootsmith.errors import InvalidInput
 
+# Fusing a stage over the wide item table gives methods that the JVM compiles late or never.
+_METHOD_LIMIT, _METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", "4000"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Fusing a stage over the wide item table gives methods that the JVM compiles late or never.
-    "spark.sql.codegen.hugeMethodLimit": "4000",
+    _METHOD_LIMIT: _METHOD_BYTES,
     # Recording a Python call site for each expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lootsmith").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Limit the size of generated methods during a block, unless the session has its own limit.
+
+    Rolling variants runs in the JVM's interpreter otherwise, at about a third of the speed.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, _METHOD_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from lootsmith.operators.rotation import (
 )
 from lootsmith.operators.selection import split_by_class
 from lootsmith.operators.sessions import merge_spans
-from lootsmith.profile import DEFAULT_SEED, LOOT, RotationProfile
+from lootsmith.profiles import DEFAULT_SEED, LOOT, RotationProfile
 from lootsmith.schemas import DROPS, declared_schema
 from lootsmith.session import cached, concurrently, materialize
 from lootsmith.sources.game import GameTables

@@ -18,7 +18,7 @@ from lootsmith.operators.rotation import draw_candidate, rotation_candidates
 from lootsmith.operators.variants import roll_variants
 from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
-from lootsmith.profile import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
+from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
 from lootsmith.session import cached, concurrently, materialize, tasks_for
 from lootsmith.sources.game import GameTables, unstack_loot

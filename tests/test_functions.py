@@ -14,7 +14,7 @@ from lootsmith.functions.draws import Draws
 from lootsmith.functions.periods import due_days, rotation_day
 from lootsmith.functions.rolls import could_be_rolled, inversion_chance
 from lootsmith.functions.scoring import cap_threshold, midpoint_rate, saturating_decimal
-from lootsmith.profile import GEAR, LOOT
+from lootsmith.profiles import GEAR, LOOT
 from tests.by_hand import as_long, dice
 from tests.helpers import assert_binomial, session_settings
 from tests.worlds import START

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.plans import generation, other_tables, stages
-from lootsmith.profile import GEAR, Jitter, Sockets
+from lootsmith.profiles import GEAR, Jitter, Sockets
 from lootsmith.schemas import CATALOG, ITEMS, LINEAGE
 from lootsmith.sources.store import TableStore
 from tests import by_hand

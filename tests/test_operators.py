@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lootsmith.errors import InvalidInput
 from lootsmith.functions.draws import Draws
 from lootsmith.operators import changes, effects, expansion, perturbation, scoring, selection
-from lootsmith.profile import GEAR, Jitter, NameFilter
+from lootsmith.profiles import GEAR, Jitter, NameFilter
 from lootsmith.schemas import CATALOG, ITEMS
 from tests.by_hand import SLOT_FIELDS
 from tests.helpers import as_frame, assert_binomial, assert_same_rows, rows_of

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lootsmith.errors import InvalidInput
 from lootsmith.operators.rotation import remap_pass, remap_retry
 from lootsmith.plans import other_tables, refresh, remapping
-from lootsmith.profile import GEAR, LOOT, RotationProfile
+from lootsmith.profiles import GEAR, LOOT, RotationProfile
 from lootsmith.reports import balance
 from lootsmith.reports import loot as loot_reports
 from lootsmith.schemas import CATALOG, DROPS, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS

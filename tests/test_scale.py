@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -13,7 +14,7 @@ from lootsmith.operators import graph, joins, ranking
 from lootsmith.operators.variants import make_variants
 from lootsmith.plain_sql import plain_sql
 from lootsmith.plans import remapping, stages
-from lootsmith.profile import GEAR
+from lootsmith.profiles import GEAR
 from lootsmith.reports import audits
 from lootsmith.schemas import ITEMS, LINEAGE
 from lootsmith.sources.game import GameTables
@@ -53,6 +54,17 @@ class TestLookupJoin:
         assert len(sizes) == 8
         assert max(sizes.values()) < 0.2 * sum(sizes.values())
 
+    def test_exact_copies_of_one_row_are_split_too(self, spark, at_scale):
+        facts = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 10 < 9, 7, id % 1000) AS key")
+        lookup = spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count()
+        settings = {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+        with session_settings(spark, settings):
+            assert "skew=true" in final_plan(joins.lookup_join(facts, lookup, "key"))
+
     @pytest.mark.parametrize("size", [10, joins.INLINE_ROWS + 10])
     def test_scalar_lookups_inline_only_small_tables(self, spark, size):
         table = spark.range(size).selectExpr("id AS key", "id / 3 AS third")
@@ -171,8 +183,8 @@ class TestPlans:
     def test_generation_shuffles_the_sources_once_and_the_variants_never(self, spark, world_tables):
         tables = GameTables(spark, world_tables)
         plan = final_plan(make_variants(tables.items, GEAR, 1, tables.catalog).variants)
-        assert plan.count("Exchange") == 1
-        assert plan.index("Generate explode") < plan.index("Exchange")
+        steps = re.findall(r"- (?:\*\(\d+\) )?(Generate|Exchange|ReusedExchange)", plan)
+        assert steps == ["Generate", "Exchange", "Generate", "ReusedExchange"]
         for unwanted in ("Join", "SinglePartition", "Python"):
             assert unwanted not in plan
 
@@ -185,3 +197,7 @@ class TestPlans:
             pruned = final_plan(stages.assign_weapon_effects(spark, world_tables))
         assert "GreaterThan(itemlevel,199)" in filtered
         assert "description" not in pruned
+
+    def test_a_sample_is_cut_down_before_its_shuffle(self, spark, world_tables):
+        plan = final_plan(audits.sample_variants_for_review(spark, world_tables))
+        assert re.search(r"WindowGroupLimit .* Partial", plan)

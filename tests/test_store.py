@@ -13,10 +13,10 @@ from lootsmith.errors import InvalidInput, PublishConflict
 from lootsmith.plans.stages import eligible_items
 from lootsmith.reports.preflight import validate_items
 from lootsmith.schemas import ITEMS
-from lootsmith.session import concurrently, shared_folder
+from lootsmith.session import compilable_code, concurrently, shared_folder
 from lootsmith.sources.snapshots import restore_snapshot
 from lootsmith.sources.store import Partitioning, TableStore
-from tests.helpers import as_frame, assert_same_rows
+from tests.helpers import as_frame, assert_same_rows, session_settings
 from tests.worlds import item
 
 
@@ -142,3 +142,14 @@ def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_method_limit_is_only_borrowed(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    with session_settings(spark, {limit: "9000"}):
+        with compilable_code(spark):
+            assert spark.conf.get(limit) == "9000"
+        spark.conf.unset(limit)
+        with compilable_code(spark):
+            assert int(spark.conf.get(limit)) <= 8000
+        assert spark.conf.get(limit, None) is None

@@ -104,7 +104,7 @@ def stat_archetypes(
     from merged small clusters instead. The ``distance`` from the mean mix of its archetype shows
     how unusual an item is.
     """
-    stats = _counted_stats(GameTables(spark, source, store).originals.where(IS_GEAR))
+    stats = materialize(_counted_stats(GameTables(spark, source, store).originals.where(IS_GEAR)))
     kinds = distinct_codes(stats.selectExpr("explode(stats.kind) AS stat_type"), _MOST_STAT_TYPES)
     if not kinds:
         return stats.selectExpr("entry", "0 AS archetype", "0D AS distance")

@@ -99,7 +99,7 @@ def _salted(
 def require_unique(df: DataFrame, key: str, what: str) -> None:
     """Raise unless every row of ``df`` has its own non-null ``key``."""
     counts = df.groupBy(F.col(key).alias("key")).count()
-    offender = counts.where("count > 1 OR key IS NULL").first()
+    offender = counts.where("count > 1 OR key IS NULL").orderBy("key").first()
     if offender is not None:
         raise InvalidInput(f"{what} has {offender['count']} row(s) with {key} = {offender['key']}")
 

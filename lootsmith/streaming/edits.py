@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.operators.changes import ITEM_FEED, LOOT_FEED, Feed, apply_changes, last_changes
-from lootsmith.operators.joins import lookup_join
-from lootsmith.operators.lineage import listed_copies, revert_references
+from lootsmith.operators.joins import flag_members, lookup_join
+from lootsmith.operators.lineage import listed_copies
 from lootsmith.operators.rotation import draw_candidate, rotation_candidates
+from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import roll_variants
 from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import cached, concurrently, materialize, tasks_for
+from lootsmith.session import cached, concurrently, materialize, tasks_for, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
 from lootsmith.sources.store import Partitioning
 from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
@@ -29,7 +30,7 @@ REROLLED_VARIANTS = "rerolled_variants"
 LAST_ITEM_CHANGES = "last_item_changes"
 LAST_LOOT_EDITS = "last_loot_edits"
 
-_ONE_TABLE_FEED = replace(LOOT_FEED, key=("entry", "item", "reference"))
+_ROW_KEY = ("entry", "item", "reference")
 
 
 def _follow_feed(
@@ -110,27 +111,57 @@ def _bucket_loot_tables(tables: GameTables, by_list: Partitioning) -> None:
         concurrently(tables.spark, *writes)
 
 
-def _unedited_live_rows(
-    live: DataFrame, backup: DataFrame, edits: DataFrame, lineage: DataFrame
-) -> DataFrame:
+def _live_keys(edits: DataFrame, candidates: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The keys under which edited rows may stand in a live table.
+
+    A key is ``edited`` itself, or is what an edited key can be rotated to, or both. A backup may
+    name a variant outright. If only that row is edited, its key is ``shared`` with the rows of the
+    variant's source that happen to carry the variant today.
+    """
+    key = LOOT_FEED.key
+    own = edits.selectExpr(*key, "true AS edited")
+    rotated = lookup_join(edits.select(*key), candidates, "item", "inner").selectExpr(
+        "loot_table", "entry", "explode(_keys) AS item", "reference", "false AS edited"
+    )
+    roles = F.expr("any(edited) AS edited"), F.expr("any(NOT edited) AS rotated")
+    keys = own.unionByName(rotated).groupBy(*key).agg(*roles)
+    flagged = flag_members(keys, "item", lineage.select("new_entry"), "variant", skewed_like=edits)
+    return write_scratch(flagged.selectExpr(*key, "edited", "variant AND NOT rotated AS shared"))
+
+
+def _unedited_live_rows(live: DataFrame, backup: DataFrame, live_keys: DataFrame) -> DataFrame:
     """The live rows whose key in the backup has no edit.
 
-    A live row that names a variant stands for its source, unless the backup itself names that
-    variant. Such pinned rows never rotate, so they are the same in both tables.
+    Rows that name a variant in the backup never rotate, so they are the same in both tables.
     """
-    lists, key = edits.select("entry").distinct(), list(_ONE_TABLE_FEED.key)
-    variants = lineage.selectExpr("new_entry AS item")
-    backed_up = lookup_join(backup, lists, "entry", "semi")
-    pinned = materialize(lookup_join(backed_up, variants, "item", "semi", skewed_like=backup))
-    rotating = materialize(lookup_join(live, lists, "entry", "semi").exceptAll(pinned))
-    keyed = (
-        revert_references(rotating.withColumn("live_item", F.col("item")), lineage, "item")
-        .drop("reverted")
-        .unionByName(pinned.withColumn("live_item", F.col("item")))
+    in_live = lookup_join(live, live_keys, _ROW_KEY, null_safe=True)
+    in_backup = lookup_join(backup, live_keys, _ROW_KEY, "inner", null_safe=True)
+    return union_branches(
+        in_live.where("edited IS NULL"),
+        in_live.where("shared").exceptAll(in_backup.where("shared")),
+        in_backup.where("NOT edited"),
+    ).drop("edited", "shared")
+
+
+def _edit_loot_table(
+    store: TableStore, kind: str, edits: DataFrame, upserts: DataFrame, live_keys: DataFrame
+) -> None:
+    """Apply one loot table's edits to its backup, and its rotated ``upserts`` to its live table."""
+    backup_name = LOOT_BACKUPS[kind]
+    touched = store.partitioning(backup_name).touched_by(edits)
+    if not touched:
+        return
+    backup = store.read(backup_name, touched)
+    merged = apply_changes(backup, edits, replace(LOOT_FEED, key=_ROW_KEY))
+
+    def edited(live: DataFrame) -> DataFrame:
+        return _unedited_live_rows(live, backup, live_keys).union(upserts.select(live.columns))
+
+    concurrently(
+        store.spark,
+        lambda: store.replace_partitions(backup_name, merged, touched),
+        lambda: merge_into(store, LIVE_LOOT[kind], edits, edited),
     )
-    unedited = lookup_join(keyed, edits, key, "anti", null_safe=True, skewed_like=backup)
-    restored = unedited.withColumn("item", F.col("live_item")).drop("live_item")
-    return lookup_join(live, lists, "entry", "anti").unionByName(restored)
 
 
 def stream_rotate_loot_edits(
@@ -158,26 +189,13 @@ def stream_rotate_loot_edits(
         joined = lookup_join(edits.where(LOOT_FEED.is_upsert), candidates, "item")
         return draw_candidate(joined, rotation, seed, day)
 
-    def apply_to(kind: str, news: DataFrame) -> None:
-        edits, backup_name = unstack_loot(news, kind), LOOT_BACKUPS[kind]
-        touched = published.partitioning(backup_name).touched_by(edits)
-        if not touched:
-            return
-        backup = published.read(backup_name, touched)
-        upserts = unstack_loot(rotated_upserts(news), kind).select(backup.columns)
-        merged = apply_changes(backup, edits, _ONE_TABLE_FEED)
-
-        def edited(live: DataFrame) -> DataFrame:
-            return _unedited_live_rows(live, backup, edits, lineage).unionByName(upserts)
-
-        concurrently(
-            spark,
-            lambda: published.replace_partitions(backup_name, merged, touched),
-            lambda: merge_into(published, LIVE_LOOT[kind], edits, edited),
-        )
-
     def apply_news(news: DataFrame) -> None:
-        concurrently(spark, *(partial(apply_to, kind, news) for kind in LIVE_LOOT))
+        frames = news, rotated_upserts(news), _live_keys(news, candidates, lineage)
+        per_table = [
+            partial(_edit_loot_table, published, kind, *(unstack_loot(df, kind) for df in frames))
+            for kind in LIVE_LOOT
+        ]
+        concurrently(spark, *per_table)
 
     _follow_feed(tables, LOOT_EDITS, LOOT_FEED, LAST_LOOT_EDITS, by_list, apply_news, pacing)
     applied = rotated_upserts(published.read(LAST_LOOT_EDITS))

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.functions.draws import Draws
-from lootsmith.operators import changes, effects, expansion, perturbation, scoring, selection
+from lootsmith.operators import (
+    changes,
+    effects,
+    expansion,
+    lineage,
+    perturbation,
+    scoring,
+    selection,
+)
 from lootsmith.profiles import GEAR, Jitter, NameFilter
-from lootsmith.schemas import CATALOG, ITEMS
+from lootsmith.schemas import CATALOG, ITEMS, LINEAGE
 from tests.by_hand import SLOT_FIELDS
 from tests.helpers import as_frame, assert_binomial, assert_same_rows, rows_of
 from tests.worlds import item, row_of, weapon
@@ -88,8 +96,8 @@ def test_a_null_class_goes_to_neither_branch(spark):
 def test_keys_count_up_by_copy_and_then_by_source(spark):
     sources = spark.createDataFrame([("b", 7), ("a", 3), ("keyless", None)], "name string, id long")
     copies = expansion.allocate_keys(sources, "id", copies=2, high_water=10)
-    lineage = [(12, 3, 0), (13, 7, 0), (14, 3, 1), (15, 7, 1)]
-    assert sorted(expansion.lineage_map(copies, "id").collect()) == lineage
+    links = [(12, 3, 0), (13, 7, 0), (14, 3, 1), (15, 7, 1)]
+    assert sorted(expansion.lineage_map(copies, "id").collect()) == links
     promoted = [("a", 12), ("a", 14), ("b", 13), ("b", 15)]
     assert sorted(expansion.promote_key(copies, "id").collect()) == promoted
     assert expansion.key_high_water(sources, "id") == 7
@@ -177,6 +185,16 @@ def test_placeholder_rates_resolve_on_weapons_only(spark, catalog):
         effects.resolve_sentinel_rate(items, catalog.union(catalog), GEAR.effects, always(0.5))
 
 
+@pytest.mark.parametrize("listed", [[], [3, 4, 5], [3, 5]], ids=["none", "gap-free", "with a gap"])
+def test_variants_are_exactly_the_listed_keys(spark, listed):
+    items = spark.range(1, 8).toDF("entry")
+    links = as_frame(spark, LINEAGE, [row_of(LINEAGE, key, 1, key) for key in listed])
+    others = [key for key in range(1, 8) if key not in listed]
+    assert column(lineage.only_variants(items, links), "entry") == listed
+    assert column(lineage.without_variants(items, links), "entry") == others
+    assert column(lineage.flag_variants(items, links).where("NOT is_variant"), "entry") == others
+
+
 def test_a_patch_overwrites_with_null_but_adds_and_removes_nothing(spark):
     target = spark.createDataFrame([(1, 10, 2), (2, 20, 2), (3, 30, 4)], "id int, x int, kind int")
     patch = spark.createDataFrame([(1, None, 0), (3, 33, 0), (9, 99, 0)], target.schema)

@@ -20,7 +20,7 @@ def feature_vector(features: Iterable[str]) -> Column:
 
 
 def train_or_test(key: str) -> Column:
-    """``test`` for every fifth key, on which a model is judged but not fitted, else ``train``."""
+    """``test`` for every fifth key, on which a model is scored but not fitted, else ``train``."""
     return F.expr(f"IF({key} % {_HELD_OUT_EVERY} = 0, 'test', 'train')")
 
 

@@ -7,7 +7,7 @@ variants AS (
     SELECT i.*, l.entry AS source_entry, l.value AS copy_no
     FROM item_template i JOIN variable_loot_ref l ON l.new_entry = i.entry
 ),
-judged AS (
+checked AS (
     SELECT v.*, EXISTS (SELECT 1 FROM loot WHERE item = v.source_entry) AS source_in_loot
     FROM variants v
     WHERE NOT EXISTS (SELECT 1 FROM loot WHERE item = v.entry)
@@ -15,5 +15,5 @@ judged AS (
 )
 SELECT entry, source_entry, copy_no,
     CASE WHEN source_in_loot THEN 'copy_never_drawn' ELSE 'source_not_in_loot' END AS reason
-FROM judged
+FROM checked
 WHERE NOT (source_in_loot AND copy_no BETWEEN 1 AND 49)

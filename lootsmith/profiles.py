@@ -162,6 +162,11 @@ class RotationProfile:
         if self.every <= timedelta(0):
             raise InvalidInput(f"the rotation interval must be positive, not {self.every}")
 
+    def check_suits(self, profile: VariantProfile) -> None:
+        """Raise unless this rotation draws from as many copies as ``profile`` makes."""
+        if profile.copies != self.copies:
+            raise InvalidInput(f"{profile.copies} copies would be made but {self.copies} rotated")
+
 
 # Endgame gear: armor (class 4) and real weapons (class 2), without player-versus-player rewards,
 # items that players cannot get, or items sold for reputation.

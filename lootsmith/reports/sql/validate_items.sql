@@ -5,7 +5,7 @@ WITH slots AS (
     FROM item_template
     WHERE class IN (2, 4) OR class IS NULL
 ),
-judged AS (
+checked AS (
     SELECT entry,
         class IS NULL OR name IS NULL OR quality IS NULL OR itemlevel IS NULL OR bonding IS NULL
             OR requiredlevel IS NULL OR requiredreputationfaction IS NULL AS null_rule_input,
@@ -21,5 +21,5 @@ judged AS (
     FROM slots
 )
 SELECT DISTINCT entry, problem
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (entry)) INTO NAME problem VALUE holds)
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (entry)) INTO NAME problem VALUE holds)
 WHERE holds

@@ -3,7 +3,7 @@ WITH loot AS (
     UNION ALL
     SELECT 'reference', * FROM reference_loot_template
 ),
-judged AS (
+checked AS (
     SELECT *,
         item IS NULL AND reference IS NULL AS no_target,
         item IS NOT NULL AND item NOT IN (SELECT entry FROM item_template) AS unknown_item,
@@ -14,6 +14,6 @@ judged AS (
     FROM (SELECT loot_table, entry, item, reference, count(*) AS n_rows FROM loot GROUP BY ALL)
 )
 SELECT loot_table, entry, item, reference, problem, n_rows
-FROM judged UNPIVOT (holds FOR problem IN (
+FROM checked UNPIVOT (holds FOR problem IN (
     no_target, unknown_item, already_variant, unknown_reference, repeated_key))
 WHERE holds

@@ -106,8 +106,8 @@ def stream_land_drops(
         dated = batch.withColumn("rotation_day", rotation_day("dropped_at", rotation))
         fresh = first_deliveries(published, [LANDED_DROPS, REJECTED_DROPS], dated)
         checked = flag_members(fresh, "item", known_items, "known", skewed_like=batch)
-        with cached(checked.withColumn("status", status)) as judged:
-            good, bad = split_by_class(judged, "status", "ok")
+        with cached(checked.withColumn("status", status)) as labelled:
+            good, bad = split_by_class(labelled, "status", "ok")
             concurrently(
                 spark,
                 lambda: published.append_rows(LANDED_DROPS, good),

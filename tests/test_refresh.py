@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.operators.rotation import remap_pass, remap_retry
-from lootsmith.plans import other_tables, refresh, remapping
+from lootsmith.plans import generation, other_tables, refresh, remapping
 from lootsmith.profiles import GEAR, LOOT, RotationProfile
 from lootsmith.reports import balance
 from lootsmith.reports import loot as loot_reports
@@ -197,6 +197,18 @@ class TestRefresh:
         assert_same_rows(published_loot(spark, store, second_day), as_stored(by_day[1]))
         assert_same_rows(published_loot(spark, store, LIVE_LOOT), as_stored(by_day[2]))
 
+    def test_a_day_rotated_on_earlier_variants_never_stays_live(
+        self, spark, world, world_tables, store
+    ):
+        now = START + timedelta(days=1)
+        refresh.refresh_catch_up(spark, world_tables, store, now=now)
+        generation.variant_lineage(spark, world_tables, store)
+
+        refresh.refresh_catch_up(spark, world_tables, store, now=now)
+
+        expected = rotated_loot(world, 1, by_hand.rebuilt_lineage(world))
+        assert_same_rows(published_loot(spark, store, LIVE_LOOT), as_stored(expected))
+
     def test_nothing_is_due_before_the_start(self, spark, world_tables, store):
         now = START - timedelta(microseconds=1)
         assert refresh.refresh_catch_up(spark, world_tables, store, now=now).isEmpty()

@@ -145,7 +145,10 @@ def deliver(source: str, table: str, rows: list[dict]) -> None:
     """Add one more file to a table that is read as a stream."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(as_arrow(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream ignores the hidden name, and so never sees a half-written file.
+    unfinished = folder / "_unfinished"
+    pq.write_table(as_arrow(table, rows), unfinished)
+    unfinished.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def _with_nulls(rng: random.Random, row: dict, share: float, keep: tuple[str, ...]) -> dict:

@@ -140,10 +140,13 @@ def _article(blocks: list[_Block], elements: list[Element], dense: Counter) -> l
     after_title = (block for block in blocks[titles[0] + 1 :]) if titles else ()
     titled = next((block.region for block in after_title if block.region in dense), None)
     main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each is titled else 1))
+    # Where each paragraph is a region of its own, any dense sibling is another paragraph.
+    is_paragraph = sum(block.region is main for block in blocks) == 1
+    enough = 1 if is_paragraph else dense[main] / 2
 
     def continues_main(each: Element) -> bool:
         alike = (each.parent, each.tag, each.names) == (main.parent, main.tag, main.names)
-        return alike and (each in dense or each.tag == "section" or bool(each.names))
+        return alike and (dense[each] >= enough or each.tag == "section" or bool(each.names))
 
     article = _nearest(elements, {each for each in elements if each.tag == "article"})[main]
     inside = _nearest(elements, {article} if article else set(filter(continues_main, elements)))

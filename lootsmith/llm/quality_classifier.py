@@ -104,7 +104,7 @@ class QualityModel:
         return _probability(_summarise(np.concatenate(described)[: sizes.sum()], sizes), self.weights)
 
 
-def fit_quality(sample: Sample, steps: int = 600, batch: int = 16, seed: int = 0) -> QualityModel:
+def fit_quality(sample: Sample, steps: int = 1_500, batch: int = 16, seed: int = 0) -> QualityModel:
     """Train the network for ``steps`` batches of whole texts, half of each batch from each label.
 
     Without texts of both labels, the model gives every text the share of good labels.
@@ -130,7 +130,7 @@ def fit_quality(sample: Sample, steps: int = 600, batch: int = 16, seed: int = 0
         labels = sample.labels[drawn]
         return gradients(weights, [covers[row] for row in drawn], labels, importance[labels])
 
-    return QualityModel(adam(weights, next_gradients, steps, rate=0.01))
+    return QualityModel(adam(weights, next_gradients, steps, rate=0.02))
 
 
 def score_quality(

@@ -24,6 +24,7 @@ _SHORTEST, _LONGEST = 3, 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = re.compile(r".{1,65536}(?:\s|\Z)|.{65536}", re.DOTALL)
 _EDGE = 1
+_LEAST_MARGIN, _CONSTANT_SALIENCE = 1.5, 10.0
 _IS_LETTER = np.array([chr(point).isalnum() for point in range(0x3040)] + [True])
 
 
@@ -93,42 +94,44 @@ class ToxicityModel:
         return _softmax(hidden @ self.weights["output"] + self.weights["bias"])[:, 1]
 
 
-def _salience(sample: Sample, confidence: float) -> np.ndarray:
-    """Per bucket, a lower bound on the log of how much likelier a toxic text is to contain it."""
-    texts_with = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for text, label in zip(sample.texts, sample.labels):
+def _salience(sample: Sample, size: int) -> np.ndarray:
+    """Per bucket, a lower bound on the log of how much likelier a toxic text is to contain it.
+
+    A margin is taken off, which leaves at most ``size`` buckets above zero. Copies count once.
+    """
+    texts_with, totals = np.zeros((2, 1 << _BUCKET_BITS), np.float32), np.ones((2, 1))
+    for text, label in dict(zip(sample.texts, sample.labels)).items():
         texts_with[label][np.concatenate([np.empty(0, np.int64), *subwords(text)])] += 1
-    totals = np.bincount(sample.labels, None, 2)[:, None] + 1
+        totals[label] += 1
     seen = np.flatnonzero(texts_with[1] > 1)
     counts = texts_with[:, seen] + 0.5
     log_rates, variances = np.log(counts / totals), 1 / counts - 1 / totals
-    salience = np.zeros(1 << _BUCKET_BITS, np.float32)
-    salience[seen] = log_rates[1] - log_rates[0] - confidence * np.sqrt(variances.sum(axis=0))
-    return salience
+    bounds = np.zeros(1 << _BUCKET_BITS)
+    bounds[seen] = log_rates[1] - log_rates[0] - np.sqrt(variances.sum(axis=0))
+    return bounds - np.sort(bounds[seen])[: -size or None].max(initial=_LEAST_MARGIN)
 
 
 def fit_toxicity(
     sample: Sample,
+    size: int = 1_500,
     dimensions: int = 8,
-    steps: int = 300,
-    confidence: float = 2.0,
-    decay: float = 1e-5,
+    steps: int = 150,
+    decay: float = 1e-4,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Train embeddings and softmax together on ``sample``.
+    """Train the embeddings of up to ``size`` subwords and the softmax together on ``sample``.
 
-    ``confidence`` is the number of standard errors by which a subword must lean toxic to get any
-    weight. Without texts of both labels, the model gives every text the share of toxic labels.
+    Without texts of both labels, the model gives every text the share of toxic labels.
     """
     both_labels = len(set(sample.labels)) == 2
-    leaning = _salience(sample, confidence) if both_labels else np.zeros(0)
+    leaning = _salience(sample, size) if both_labels else np.zeros(0)
     buckets, random = np.flatnonzero(leaning > 0), np.random.default_rng(seed)
     weights = {
         "embeddings": random.normal(0, 0.01, (len(buckets) + 1, dimensions)),
         "output": random.normal(0, 0.1 * both_labels, (dimensions, 2)),
         "bias": np.log([1 - sample.prior, sample.prior]),
     }
-    model = ToxicityModel(buckets, np.append(1.0, leaning[buckets] ** 2), weights)
+    model = ToxicityModel(buckets, np.append(_CONSTANT_SALIENCE, leaning[buckets] ** 2), weights)
     if not both_labels:
         return model
     bags, truth = model.bags(sample.texts), np.eye(2)[sample.labels]

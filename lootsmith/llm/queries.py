@@ -14,6 +14,8 @@ from lootsmith.llm.bpe import Vocabulary, encode_documents, load_vocabulary
 from lootsmith.llm.main_text import extract_main_text
 from lootsmith.llm.minhash import Similarity, near_duplicate_texts
 from lootsmith.llm.mixing import assign_copies
+from lootsmith.llm.nn_descent import near_duplicate_vectors
+from lootsmith.llm.pii import replace_personal_data
 from lootsmith.llm.quality_classifier import fit_quality, score_quality
 from lootsmith.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
 from lootsmith.llm.toxicity import fit_toxicity, score_toxicity
@@ -45,6 +47,12 @@ def page_articles(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def pseudonymous_documents(spark: SparkSession, source: str, secret: str = "trial") -> DataFrame:
+    """Every document with surrogates for its personal data. Outside trials, pass your own secret."""
+    replaced = replace_personal_data(read_table(spark, source, "documents"), secret)
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of their decoding."""
     docs = read_table(spark, source, "documents")
@@ -56,6 +64,11 @@ def token_digests(spark: SparkSession, source: str, tokenizers: str | None = Non
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links, at a cosine of 0.93 or more within its label, and its group."""
+    return near_duplicate_vectors(read_table(spark, source, "embeddings"), group="label")
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies: those linked by sharing 80% of their 4-word shingles."""
     return near_duplicate_texts(read_table(spark, source, "documents"), Similarity(width=4))

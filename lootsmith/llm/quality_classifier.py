@@ -107,7 +107,9 @@ class QualityModel:
 def fit_quality(sample: Sample, steps: int = 1_500, batch: int = 16, seed: int = 0) -> QualityModel:
     """Train the network for ``steps`` batches of whole texts, half of each batch from each label.
 
-    Without texts of both labels, the model gives every text the share of good labels.
+    Every second bad text is diluted with up to as many chunks of a good one, so that a clean part
+    does not excuse the rest. Without texts of both labels, the model gives every text the share of
+    good labels.
     """
     random = np.random.default_rng(seed)
     initial = {
@@ -123,12 +125,14 @@ def fit_quality(sample: Sample, steps: int = 1_500, batch: int = 16, seed: int =
     if not all(map(len, by_label)):
         return QualityModel(weights)
     covers = [chunks_of(text) for text in sample.texts]
-    importance = 2 * np.array([1 - sample.prior, sample.prior])
+    half = max(batch // 2, 1)
+    labels = np.repeat([0, 1], half)
+    importance = 2 * np.array([1 - sample.prior, sample.prior])[labels]
 
     def next_gradients(weights: Weights) -> Weights:
-        drawn = np.concatenate([random.choice(rows, max(batch // 2, 1)) for rows in by_label])
-        labels = sample.labels[drawn]
-        return gradients(weights, [covers[row] for row in drawn], labels, importance[labels])
+        bad, good = ([covers[row] for row in random.choice(rows, half)] for rows in by_label)
+        bad[::2] = [np.vstack([own, other[: len(own)]]) for own, other in zip(bad[::2], good)]
+        return gradients(weights, bad + good, labels, importance)
 
     return QualityModel(adam(weights, next_gradients, steps, rate=0.02))
 

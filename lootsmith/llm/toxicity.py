@@ -116,7 +116,7 @@ def fit_toxicity(
     size: int = 1_500,
     dimensions: int = 8,
     steps: int = 150,
-    decay: float = 1e-4,
+    decay: float = 0.03,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train the embeddings of up to ``size`` subwords and the softmax together on ``sample``.
@@ -143,8 +143,8 @@ def fit_toxicity(
         spread = (error @ weights["output"].T)[bags.owners] * bags.shares[:, None]
         by_row = np.stack([np.bincount(bags.rows, x, len(buckets) + 1) for x in spread.T], axis=1)
         return {
-            "embeddings": by_row + decay * weights["embeddings"],
-            "output": hidden.T @ error + decay * weights["output"],
+            "embeddings": by_row + decay / len(truth) * weights["embeddings"],
+            "output": hidden.T @ error + decay / len(truth) * weights["output"],
             "bias": error.sum(axis=0),
         }
 

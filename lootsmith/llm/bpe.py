@@ -1,52 +1,49 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-Each task encodes its own rows, so nothing is shuffled. A word is merged in a contiguous array of
-ranks, and a bounded cache answers for the words that a task has already seen. The ``tokenizers``
-package only normalises text and cuts it into words, as its Unicode tables differ from Python's.
+Each task encodes its own rows, so nothing is shuffled. Of each megabyte of text, the distinct words
+are merged once, in contiguous arrays of ranks. The ``tokenizers`` package never merges; it only
+normalises and cuts the texts for which Python's own Unicode tables might give other words.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-import sys
-from array import array
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lootsmith.errors import InvalidInput
+from lootsmith.llm.bpe_merges import SHORT_WORD, Merges
 from lootsmith.llm.joins import unpack_row, whole_row
 from lootsmith.llm.tasks import map_texts
 
-SHORT_WORD = 128
-"""Words of more bytes than this are merged with a heap, as a scan per merge is quadratic."""
-
-_CACHED_WORDS = 1 << 18
-_NO_MERGE = sys.maxsize
+_SPECIAL = b"\xff"  # Marks a special token among words, as UTF-8 never has this byte.
 _IDS = pa.list_(pa.int32())
 
-# A tokenizer with these normalisers and this pattern never looks across white space.
-_SPACE_BLIND_NORMALIZERS = [
+# How a tokenizer of lower-cased words prepares its text.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_SPACE_BLIND_SPLIT = {
+_WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+# Latin, Greek, Cyrillic, punctuation, kana and common Han are alike in all recent Unicode versions.
+_VERSION_DEPENDENT = re.compile(r"[^\x00-\u052f\u2000-\u206f\u3040-\u30ff\u4e00-\u9fa5]")
 
 
 def _byte_alphabet() -> list[str]:
@@ -79,12 +76,11 @@ class Vocabulary:
 
     tokens: list[str | None]
     special_ids: dict[str, int]
-    letter_ids: dict[str, int]
-    last_letter_ids: dict[str, int]
-    ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    byte_ids: np.ndarray
+    last_byte_ids: np.ndarray
+    merges: np.ndarray
     preparation: str
-    ignores_spaces: bool
+    lowers_words: bool
     decodes_bytes: bool
 
 
@@ -102,78 +98,18 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     return Vocabulary(
         tokens=[spelling.get(number) for number in range(max(spelling) + 1)],
         special_ids=special_ids,
-        letter_ids={letter: ids[letter] for letter in _byte_alphabet()},
-        last_letter_ids={letter: ids[letter + end_mark] for letter in _byte_alphabet()},
-        ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-        merged_ids=[ids[left + right] for left, right in merges],
+        byte_ids=np.int32([ids[letter] for letter in _byte_alphabet()]),
+        last_byte_ids=np.int32([ids[letter + end_mark] for letter in _byte_alphabet()]),
+        merges=np.int32([(ids[a], ids[b], ids[a + b]) for a, b in merges]).reshape(-1, 3),
         preparation=json.dumps(file | no_tokens),
-        ignores_spaces=steps[0] == _SPACE_BLIND_SPLIT
-        and (file["normalizer"] or {}).get("normalizers") == _SPACE_BLIND_NORMALIZERS,
+        lowers_words=steps[0] == _WORD_SPLIT
+        and (file["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS,
         decodes_bytes=file["decoder"] is not None,
     )
 
 
-def merge_by_scanning(parts: list[int], vocabulary: Vocabulary) -> list[int]:
-    """Merge a short word. ``ranks[i]`` belongs to the boundary between parts ``i`` and ``i + 1``.
-
-    Each step scans for the lowest rank, the leftmost of equals, deletes that boundary and looks up
-    the ranks of the two beside it again.
-    """
-    rank_of, merged_ids = vocabulary.ranks.get, vocabulary.merged_ids
-    ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-    while ranks and (lowest := min(ranks)) != _NO_MERGE:
-        at = ranks.index(lowest)
-        parts[at] = merged = merged_ids[lowest]
-        del parts[at + 1], ranks[at]
-        if at:
-            ranks[at - 1] = rank_of((parts[at - 1], merged), _NO_MERGE)
-        if at < len(ranks):
-            ranks[at] = rank_of((merged, parts[at + 1]), _NO_MERGE)
-    return parts
-
-
-def merge_by_heap(parts: list[int], vocabulary: Vocabulary) -> list[int]:
-    """The same merges as ``merge_by_scanning``, in ``n log n`` steps for a word of any length."""
-    rank_of, size = vocabulary.ranks.get, len(parts)
-    parts = [*parts, None]
-    before, after = array("i", range(-1, size)), array("i", range(1, size + 2))
-    ranks = map(rank_of, pairwise(parts))
-    heap = [rank * size + at for at, rank in enumerate(ranks) if rank is not None]
-    heapq.heapify(heap)
-    while heap:
-        rank, at = divmod(heapq.heappop(heap), size)
-        gone = after[at]
-        if rank_of((parts[at], parts[gone])) != rank:
-            continue
-        parts[at], parts[gone] = vocabulary.merged_ids[rank], None
-        after[at] = after[gone]
-        before[after[at]] = at
-        for left in (before[at], at):
-            if left >= 0 and (rank := rank_of((parts[left], parts[after[left]]))) is not None:
-                heapq.heappush(heap, rank * size + left)
-    return [part for part in parts if part is not None]
-
-
-class _Cache(dict):
-    """Remembers what ``compute`` gave for short strings, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(key) <= 32:
-            self[key] = value
-        return value
-
-    def joined(self, keys: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, keys))
-
-
 class Codec:
-    """One task's encoder and decoder. Ids are packed as 32-bit integers until they reach Arrow."""
+    """One task's encoder and decoder."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -184,35 +120,53 @@ class Codec:
         preparation = Tokenizer.from_str(vocabulary.preparation)
         self._normalize = preparation.normalizer.normalize_str if preparation.normalizer else str
         self._split = preparation.pre_tokenizer.pre_tokenize_str
-        self._words = _Cache(self._encode_word)
-        self._runs = _Cache(self._encode_run)
-
-    def _encode_word(self, word: str) -> bytes:
-        vocabulary = self._vocabulary
-        parts = [vocabulary.letter_ids[letter] for letter in word]
-        parts[-1] = vocabulary.last_letter_ids[word[-1]]
-        merge = merge_by_scanning if len(parts) <= SHORT_WORD else merge_by_heap
-        return array("i", merge(parts, vocabulary)).tobytes()
-
-    def _encode_run(self, run: str) -> bytes:
-        return self._words.joined([word for word, _ in self._split(self._normalize(run))])
-
-    def _encode_plain(self, text: str) -> bytes:
-        if self._vocabulary.ignores_spaces:
-            return self._runs.joined(text.replace("\n", " ").split(" "))
-        return self._encode_run(text)
-
-    def _encode_text(self, text: str) -> bytes:
-        pieces, special_ids = self._special.split(text), self._vocabulary.special_ids
-        pieces[::2] = map(self._encode_plain, pieces[::2])
-        pieces[1::2] = [array("i", [special_ids[token]]).tobytes() for token in pieces[1::2]]
-        return b"".join(pieces)
+        self._find_words = regex.compile(_WORD_SPLIT["pattern"]["Regex"]).findall
+        self._merges = Merges(vocabulary.merges)
+
+    def _bytes_of(self, spelled: str) -> bytes:
+        return spelled.translate(self._bytes).encode("latin-1")
+
+    def _words_of(self, text: str) -> list[str | bytes]:
+        if self._vocabulary.lowers_words and not _VERSION_DEPENDENT.search(text):
+            # Tokenizers lower each letter by itself, so a sigma never takes its word-final form.
+            lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            return self._find_words(lowered, concurrent=False)
+        return [self._bytes_of(word) for word, _ in self._split(self._normalize(text))]
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        vocabulary, lengths = self._vocabulary, pc.binary_length(words).to_numpy()
+        starts, data = np.cumsum(lengths) - lengths, np.frombuffer(words.buffers()[2], np.uint8)
+        symbols, lasts = vocabulary.byte_ids[data], starts + lengths - 1
+        symbols[lasts] = vocabulary.last_byte_ids[data[lasts]]
+        is_special = data[starts] == ord(_SPECIAL)
+        is_short = (lengths <= SHORT_WORD) & ~is_special
+        merged = [*self._merges.scan(symbols, starts, lengths * is_short)]
+        for word in np.flatnonzero(~is_short):
+            if is_special[word]:
+                ids = [vocabulary.special_ids[words[word].as_py()[1:].decode()]]
+            else:
+                ids = self._merges.by_heap(symbols[starts[word] : lasts[word] + 1].tolist())
+            merged.append((np.array([word]), np.int32([ids])))
+        counts = np.zeros(len(words) + 1, np.int32)
+        for numbers, ids in merged:
+            counts[numbers + 1] = ids.shape[1]
+        offsets, flat = np.cumsum(counts, dtype=np.int32), np.empty(counts.sum(), np.int32)
+        for numbers, ids in merged:
+            flat[offsets[numbers, None] + np.arange(ids.shape[1])] = ids
+        return pa.ListArray.from_arrays(offsets, flat)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [self._encode_text(text) for text in texts]
-        offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        runs, text_ends = [pa.array([], pa.binary())], [0]
+        for text in texts:
+            for at, piece in enumerate(self._special.split(text)):
+                words = [_SPECIAL + piece.encode()] if at % 2 else self._words_of(piece)
+                runs.append(pa.array(words, pa.binary()))
+            text_ends.append(len(runs) - 1)
+        words = pa.concat_arrays(runs).dictionary_encode()
+        by_word = self._encode_words(words.dictionary).take(words.indices)
+        word_ends = np.cumsum([len(run) for run in runs])[text_ends]
+        return pa.ListArray.from_arrays(by_word.offsets.take(word_ends), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
@@ -224,8 +178,7 @@ class Codec:
         if not self._vocabulary.decodes_bytes:
             return pc.binary_join(spelled, " ")
         letters = pc.binary_join(spelled, "").to_pylist()
-        data = (text.translate(self._bytes).encode("latin-1") for text in letters)
-        return pa.array([raw.decode(errors="replace") for raw in data], pa.string())
+        return pa.array([self._bytes_of(x).decode(errors="replace") for x in letters], pa.string())
 
 
 def encode_documents(

@@ -1,93 +1,143 @@
-"""The play styles that the gear serves."""
+"""The play styles that the gear serves.
 
-from __future__ import annotations
+A mix lists only the stat types that its item has, and the centres are a table with a row per type,
+so there may be any number of types.
+"""
 
-from itertools import combinations
+from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import array_literal
-from lootsmith.models.features import distinct_codes
+from lootsmith.functions.draws import Draws
+from lootsmith.operators.joins import lookup_join
 from lootsmith.profiles import DEFAULT_SEED
 from lootsmith.schemas import IS_GEAR, STAT_TYPES, STAT_VALUES
-from lootsmith.session import materialize
+from lootsmith.session import write_scratch
 from lootsmith.sources.game import GameTables
 
-_MOST_STAT_TYPES = 4096
-_CLUSTERS_PER_ARCHETYPE = 8
+_SAMPLED_MIXES = 1_500
+_STARTS, _STEPS_PER_START = 20, 15
 _UNSETTLED_SHARE = 0.002
+_MOST_ROUNDS = 200
 
 
-def _counted_stats(gear: DataFrame) -> DataFrame:
-    """The items that have a bonus with a positive type and value, with those as ``stats``."""
+def _item_mixes(gear: DataFrame) -> DataFrame:
+    """The ``mix`` of each item with a positive bonus: its sorted stat types and their shares."""
     slots = ", ".join(
         f"struct({kind} AS kind, bigint({amount}) AS amount)"
         for kind, amount in zip(STAT_TYPES, STAT_VALUES)
     )
     counted = f"filter(array({slots}), stat -> stat.kind > 0 AND stat.amount > 0)"
-    return gear.selectExpr("entry", f"{counted} AS stats").where("size(stats) > 0")
-
-
-def _mixes(stats: DataFrame, kinds: list[int]) -> DataFrame:
-    """Each item's ``mix``: every stat type's share of its bonuses."""
     total = "aggregate(stats, 0L, (sum, stat) -> sum + stat.amount)"
     of_kind = "aggregate(stats, 0L, (sum, stat) -> sum + IF(stat.kind = kind, stat.amount, 0))"
+    part = f"named_struct('kind', kind, 'share', {of_kind} / {total})"
     return (
-        stats.withColumns({"kinds": array_literal(kinds, "bigint"), "total": F.expr(total)})
-        .selectExpr("entry", f"transform(kinds, kind -> {of_kind} / total) AS mix")
-        .withColumn("features", array_to_vector("mix"))
+        gear.selectExpr("entry", f"{counted} AS stats")
+        .where("size(stats) > 0")
+        .selectExpr("entry", f"sort_array(transform(array_distinct(stats.kind), kind -> {part}))")
+        .toDF("entry", "mix")
     )
 
 
-def _starting_centres(mixes: DataFrame, archetypes: int, seed: int) -> list[list[float]]:
-    """Find many small clusters, then merge those that cost least until few enough are left."""
-    model = KMeans(k=_CLUSTERS_PER_ARCHETYPE * archetypes, maxIter=5, seed=seed).fit(mixes)
-    found = zip(model.summary.clusterSizes, model.clusterCenters())
-    clusters = [(size, centre) for size, centre in found if size]
+def _dot_products(sample: list[Row]) -> np.ndarray:
+    by_kind, products = {}, np.zeros((len(sample), len(sample)))
+    for position, row in enumerate(sample):
+        for kind, share in row.mix:
+            by_kind.setdefault(kind, []).append((position, share))
+    for holders in by_kind.values():
+        positions, shares = zip(*holders)
+        products[np.ix_(positions, positions)] += np.outer(shares, shares)
+    return products
+
+
+def _group_sample(sample: list[Row], weights: np.ndarray, archetypes: int, seed: int) -> list[int]:
+    """The best of several runs of weighted k-means++, which needs only the mixes' dot products."""
+    products, random = _dot_products(sample), np.random.default_rng(abs(seed))
+    squares = products.diagonal()[:, None]
+    apart = (squares - 2 * products + squares.T).clip(1e-30)
+
+    def fit() -> tuple[float, list[int]]:
+        chosen = []
+        for _ in range(archetypes):
+            odds = weights * apart[:, chosen].min(axis=1, initial=2)
+            chosen.append(random.choice(len(sample), p=odds / odds.sum()))
+        distances = apart[:, chosen]
+        for _ in range(_STEPS_PER_START):
+            members = np.eye(archetypes)[distances.argmin(axis=1)] * weights[:, None]
+            members /= members.sum(axis=0).clip(1)
+            pulls = products @ members
+            distances = squares - 2 * pulls + (members * pulls).sum(axis=0)
+        return weights @ distances.min(axis=1), distances.argmin(axis=1).tolist()
+
+    return min(fit() for _ in range(_STARTS))[1]
+
+
+def _first_groups(mixes: DataFrame, archetypes: int, seed: int) -> DataFrame:
+    """Give a bounded sample of the mixes, in which common ones come first, an ``archetype``."""
+    priority = F.col("weight") / (1 - Draws(seed, ["id"]).uniform("sample"))
+    ranked = mixes.withColumn("priority", priority).orderBy(F.desc("priority"), "id")
+    sample = ranked.take(_SAMPLED_MIXES + 1)
+    stands_for = sample.pop().priority if len(sample) > _SAMPLED_MIXES else 1.0
+    weights = np.maximum([row.weight for row in sample], stands_for)
+    groups = F.map_from_arrays(
+        array_literal([row.id for row in sample], "bigint"),
+        array_literal(_group_sample(sample, weights, archetypes, seed), "int"),
+    )
+    return mixes.withColumn("archetype", F.try_element_at(groups, "id"))
 
-    def cost_of_merging(pair: tuple[int, int]) -> float:
-        (size, centre), (other_size, other) = (clusters[position] for position in pair)
-        return size * other_size / (size + other_size) * np.sum((centre - other) ** 2)
 
-    while len(clusters) > archetypes:
-        first, second = min(combinations(range(len(clusters)), 2), key=cost_of_merging)
-        sizes, centres = zip(clusters.pop(second), clusters.pop(first))
-        clusters.append((sum(sizes), np.average(centres, axis=0, weights=sizes)))
-    return [centre.tolist() for _, centre in clusters]
+def _with_distances(grouped: DataFrame, archetypes: int) -> DataFrame:
+    """Add each mix's squared distance to every archetype's mean, in ``squares``.
 
+    All sums over rows are decimal, so they do not depend on the order of the rows.
+    """
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        gaps = F.zip_with("mix", centre, lambda share, mean: share - mean)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    def per_archetype(term: str) -> str:
+        sums = (f"sum(CAST({term.format(n=n)} AS decimal(38, 20)))" for n in range(archetypes))
+        return f"CAST(array({', '.join(sums)}) AS array<double>)"
 
-    return F.transform(array_literal(centres, "array<double>"), squared_distance)
+    (sizes,) = grouped.selectExpr(per_archetype("IF(archetype = {n}, weight, 0)")).first()
+    parts = grouped.selectExpr("id", "weight", "archetype", "inline(mix)")
+    totals = F.expr(per_archetype("IF(archetype = {n}, weight * share, 0)"))
+    means = F.zip_with(totals, array_literal(sizes, "double"), F.try_divide).alias("means")
+    centres = write_scratch(parts.groupBy("kind").agg(means))
+    (norms,) = centres.selectExpr(per_archetype("means[{n}] * means[{n}]")).first()
 
+    def summed(term: str) -> str:
+        return f"aggregate(parts, 0D, (total, part) -> total + power({term}, 2))"
 
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _squared_distances(centres)
-    numbered = F.transform(distances, lambda far, at: F.struct(far.alias("far"), at.alias("at")))
-    return F.array_min(numbered)["at"]
+    on_other_types = f"round(norm - {summed('part.means[n]')}, 14)"
+    square = f"{summed('part.share - part.means[n]')} + greatest({on_other_types}, 0)"
+    return (
+        lookup_join(parts, centres, "kind", "inner")
+        .groupBy("id", "weight", "archetype")
+        .agg(F.expr("sort_array(collect_list(struct(kind, share, means))) AS parts"))
+        .withColumn("norms", array_literal(norms, "double"))
+        .withColumn("mix", F.expr("transform(parts, part -> struct(part.kind, part.share))"))
+        .withColumn("squares", F.expr(f"transform(norms, (norm, n) -> {square})"))
+        .drop("parts", "norms")
+    )
 
 
-def _settle(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Move the centres to their items' means until hardly any item has a nearer one."""
-    mean_mix = F.expr(f"array({', '.join(f'avg(mix[{at}])' for at in range(len(centres[0])))})")
-    grouped = mixes.withColumn("archetype", F.lit(-1))
-    while True:
-        regrouped = grouped.withColumn("nearest", _nearest(centres)).groupBy("nearest")
-        moved, size = F.expr("count_if(nearest != archetype) AS moved"), F.count("*").alias("size")
-        groups = regrouped.agg(mean_mix.alias("mean"), moved, size).collect()
-        if sum(group.moved - _UNSETTLED_SHARE * group.size for group in groups) <= 0:
-            distance = F.sqrt(F.get(_squared_distances(centres), "archetype"))
-            return grouped.select("entry", "archetype", distance.alias("distance"))
-        grouped = mixes.withColumn("archetype", _nearest(centres))
-        means = {group.nearest: group.mean for group in groups}
-        centres = [means.get(archetype, centre) for archetype, centre in enumerate(centres)]
+def _settle(grouped: DataFrame, archetypes: int) -> DataFrame:
+    """Move every mix to the nearest mean until hardly any item has a nearer one."""
+    nearest = F.expr("int(array_position(squares, array_min(squares)) - 1)")
+    unsettled = F.when(~nearest.eqNullSafe(F.col("archetype")), F.col("weight")).otherwise(0)
+    for _ in range(_MOST_ROUNDS):
+        measured = write_scratch(_with_distances(grouped, archetypes))
+        share, ungrouped = measured.agg(
+            F.sum(unsettled) / F.sum("weight"), F.count_if(F.isnull("archetype"))
+        ).first()
+        if share <= _UNSETTLED_SHARE and not ungrouped:
+            return measured.selectExpr("mix", "archetype", "sqrt(squares[archetype]) AS distance")
+        grouped = measured.withColumn("archetype", nearest)
+    raise InvalidInput(
+        f"the archetypes have not settled in {_MOST_ROUNDS} rounds; try another seed"
+    )
 
 
 def stat_archetypes(
@@ -101,12 +151,13 @@ def stat_archetypes(
     """Group original weapons and armor by their mix of stats, with k-means.
 
     From a random start, k-means often splits one style and lumps two others together, so it starts
-    from merged small clusters instead. The ``distance`` from the mean mix of its archetype shows
-    how unusual an item is.
+    from the best of many runs on a sample. The ``distance`` from the mean mix of its archetype
+    shows how unusual an item is.
     """
-    stats = materialize(_counted_stats(GameTables(spark, source, store).originals.where(IS_GEAR)))
-    kinds = distinct_codes(stats.selectExpr("explode(stats.kind) AS stat_type"), _MOST_STAT_TYPES)
-    if not kinds:
-        return stats.selectExpr("entry", "0 AS archetype", "0D AS distance")
-    mixes = materialize(_mixes(stats, kinds))
-    return _settle(mixes, _starting_centres(mixes, archetypes, seed))
+    items = write_scratch(_item_mixes(GameTables(spark, source, store).originals.where(IS_GEAR)))
+    if items.isEmpty():
+        return items.selectExpr("entry", "0 AS archetype", "0D AS distance")
+    counted = items.groupBy("mix").agg(F.expr("bigint(min(entry))"), F.count("*"))
+    mixes = write_scratch(counted.toDF("mix", "id", "weight"))
+    settled = _settle(_first_groups(mixes, archetypes, seed), archetypes)
+    return lookup_join(items, settled, "mix", "inner").drop("mix")

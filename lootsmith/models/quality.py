@@ -2,59 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import array_literal, row_total
-from lootsmith.functions.scoring import damage_per_second
-from lootsmith.models.features import distinct_codes, feature_vector, train_or_test
-from lootsmith.profiles import DEFAULT_SEED
+from lootsmith.functions.columns import row_total
+from lootsmith.models.features import train_or_test
+from lootsmith.operators.joins import lookup_join
 from lootsmith.schemas import IS_GEAR, STAT_VALUES
-from lootsmith.session import materialize, tasks_for
+from lootsmith.session import write_scratch
 from lootsmith.sources.game import GameTables
 
-_MOST_QUALITIES = 100
-
 # Quality shows in how many bonuses an item has, and in what it offers and costs for its level.
-_FEATURES = (
-    " + ".join(f"IF({name} != 0, 1, 0)" for name in STAT_VALUES),
-    "try_divide(stats, itemlevel)",
-    "try_divide(dps, itemlevel)",
-    "try_divide(sellprice, power(itemlevel, 2))",
-    "itemlevel",
-    "requiredlevel",
-    "bonding",
+_TRAITS = {
+    "bonuses": " + ".join(f"IF({name} != 0, 1, 0)" for name in STAT_VALUES),
+    "strength": "floor(8 * ln(try_divide(stats, itemlevel)))",
+    "price": "floor(4 * ln(try_divide(sellprice, power(itemlevel, 2))))",
+    "level": "floor(4 * ln(itemlevel))",
+    "bonding": "bonding",
+}
+# The ways in which items can be alike, from all items down to a few close relatives.
+_LIKENESSES = (
+    (),
+    ("bonuses",),
+    ("bonuses", "strength"),
+    ("bonuses", "price"),
+    ("strength", "price"),
+    ("bonuses", "level", "bonding"),
+    ("bonuses", "strength div 2", "level div 2"),
+    ("bonuses", "strength div 2", "price div 2", "bonding"),
 )
+_DOUBT = 3
+
+
+def _groups(examples: DataFrame) -> DataFrame:
+    """Each row once per likeness, with the ``group`` of the items that are alike in that way."""
+    groups = (
+        f"array({', '.join([f'{number}L', *(f'traits.{trait}' for trait in traits)])})"
+        for number, traits in enumerate(_LIKENESSES)
+    )
+    return examples.selectExpr("*", f"explode(array({', '.join(groups)})) AS group")
 
 
-def impute_item_quality(
-    spark: SparkSession, source: str, store: str | None = None, *, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def impute_item_quality(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Predict the quality of original weapons and armor; a null one can keep an item out of scope.
 
-    A random forest learns from four fifths of the items whose quality is known. Rows with the split
-    ``test`` show how well it does, and those with ``missing`` are the ones to fill in.
+    Four fifths of the items whose quality is known are counted in groups of similar items. Of an
+    item's groups, the one that agrees most on a quality decides, small groups being doubted. As the
+    model is a table of exact counts, it takes any number of qualities and is the same on any
+    cluster. Rows with the split ``test`` show how well it does; ``missing`` ones are to be filled
+    in.
     """
     split = F.when(F.isnull("quality"), "missing").otherwise(train_or_test("entry"))
-    gear = GameTables(spark, source, store).originals.where(IS_GEAR)
-    # The forest samples by position, so a fixed order makes it independent of the input's order.
-    examples = materialize(
-        gear.withColumns({"dps": damage_per_second(), "stats": row_total(STAT_VALUES)})
-        .select("entry", split.alias("split"), "quality", feature_vector(_FEATURES))
-        .repartition(tasks_for(gear), "entry")
-        .sortWithinPartitions("entry")
+    traits = F.struct(*(F.expr(trait).alias(name) for name, trait in _TRAITS.items()))
+    examples = write_scratch(
+        GameTables(spark, source, store)
+        .originals.where(IS_GEAR)
+        .withColumn("stats", row_total(STAT_VALUES))
+        .select("entry", split.alias("split"), "quality", traits.alias("traits"))
+    )
+    votes = _groups(examples.where("split = 'train'")).groupBy("group", "quality").count()
+    verdicts = votes.groupBy("group").agg(
+        F.expr("min_by(quality, struct(-count, quality)) AS quality"),
+        F.expr(f"max(count) / (sum(count) + {_DOUBT}) AS agreement"),
+    )
+    predictions = (
+        lookup_join(_groups(examples.select("traits").distinct()), verdicts, "group", "inner")
+        .groupBy("traits")
+        .agg(F.expr("min_by(quality, struct(-agreement, quality)) AS predicted_quality"))
     )
-    training = examples.where("split = 'train'")
-    known = distinct_codes(training.select("quality"), _MOST_QUALITIES)
-    qualities = array_literal(known, "int")
-    if len(known) > 1:
-        labelled = training.withColumn("label", F.array_position(qualities, F.col("quality")) - 1)
-        forest = RandomForestClassifier(
-            numTrees=16, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.7", seed=seed
-        )
-        scored = forest.fit(labelled).transform(examples)
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(qualities, F.col("prediction").cast("int"))
-    return scored.select("entry", "split", "quality", predicted.alias("predicted_quality"))
+    return lookup_join(examples, predictions, "traits").drop("traits")

@@ -1,14 +1,16 @@
 """Searches in a directed graph of distinct ``(node, next)`` edges, to any depth.
 
 Each search takes one Spark step per hop and stores its state in the shared folder after it, so
-plans stay short and a lost executor costs at most one hop.
+plans stay short and a lost executor costs at most one hop. The search for cycles crosses long
+chains by pointer doubling, in a logarithmic number of steps.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, repeat
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootsmith.operators.joins import lookup_join
@@ -16,6 +18,7 @@ from lootsmith.operators.selection import union_branches
 from lootsmith.session import materialize, write_scratch
 
 _HOPS_PER_REWRITE = 16
+_HOPS_WITHOUT_SHORTCUTS = 3
 
 
 def _store(state: DataFrame, hop: int) -> DataFrame:
@@ -40,6 +43,13 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
             reached = write_scratch(reached)
 
 
+def edges_leading_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges after which some ``node`` of ``targets`` can be reached, by one backward search."""
+    starts = targets.selectExpr("0 AS origin", "node").distinct()
+    leading = hop_distances(starts, edges.selectExpr("next AS node", "node AS next"))
+    return write_scratch(lookup_join(edges, leading.selectExpr("node AS next"), "next", "semi"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     directions = "stack(2, true, node, next, false, next, node)"
     return edges.selectExpr(f"{directions} AS (forward, node, next)")
@@ -58,7 +68,20 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, size
 
 
-def _lowest_connected(edges: DataFrame) -> DataFrame:
+def _with_ever_longer_shortcuts(arcs: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The arcs for one hop after another. Soon each adds a doubled jump from every node."""
+    yield from repeat(arcs, _HOPS_WITHOUT_SHORTCUTS)
+    jumps = arcs.where("node != next").groupBy("forward", "node").agg(F.min("next").alias("next"))
+    for _ in range(size.bit_length()):
+        onward = jumps.toDF("forward", "next", "beyond")
+        doubled = lookup_join(jumps, onward, ["forward", "next"], "inner")
+        jumps = write_scratch(doubled.selectExpr("forward", "node", "beyond AS next"))
+        arcs = arcs.union(jumps)
+        yield arcs
+    yield from repeat(write_scratch(arcs.distinct()))
+
+
+def _lowest_connected(edges: DataFrame, size: int) -> DataFrame:
     """Per node, the lowest node that reaches it (``above``) and that it reaches (``below``)."""
     arcs = _both_ways(edges)
     labels = (
@@ -67,8 +90,8 @@ def _lowest_connected(edges: DataFrame) -> DataFrame:
         .withColumn("forward", F.explode(F.lit([True, False])))
         .withColumns({"label": F.col("node"), "fell": F.lit(True)})
     )
-    for hop in count(1):
-        offers = lookup_join(arcs, labels.where("fell"), ["forward", "node"], "inner")
+    for hop, routes in enumerate(_with_ever_longer_shortcuts(arcs, size), 1):
+        offers = lookup_join(routes, labels.where("fell"), ["forward", "node"], "inner")
         bids = offers.selectExpr("forward", "next AS node", "label", "NULL AS held").unionByName(
             labels.selectExpr("forward", "node", "label", "label AS held")
         )
@@ -103,53 +126,111 @@ def strong_components(edges: DataFrame) -> DataFrame:
         edges, size = _trim(edges)
         if not size:
             return union_branches(*found)
-        labels = _lowest_connected(edges)
+        labels = _lowest_connected(edges, size)
         found.append(labels.where("above = below").selectExpr("node", "above AS component"))
         unsettled = labels.where("above != below").selectExpr("node", "struct(above, below)")
         edges = _edges_within(edges, unsettled)
 
 
-def _widen_cheaper_side(seen: DataFrame, arcs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Take each origin's search one hop further, on the side or sides where that is cheap."""
-    costs = (
-        lookup_join(seen.where("open"), degrees, ["forward", "node"], "inner")
-        .groupBy("origin", "forward")
-        .agg(F.sum("count").alias("cost"))
+def _chains(edges: DataFrame) -> DataFrame:
+    """For each node with one way in and one way out, where its chain of such nodes leads.
+
+    ``next`` is the first junction after it, ``hops`` away, and ``chain`` the node just before that.
+    """
+    degrees = _both_ways(edges).groupBy("node").count()
+    passing = edges.join(degrees.where("count = 2"), "node", "semi")
+    chains = write_scratch(passing.selectExpr("node", "node AS chain", "next", "1 AS hops"))
+    while True:
+        joined = chains.join(chains.toDF("next", "later", "beyond", "more"), "next", "left")
+        if joined.where("beyond IS NOT NULL").isEmpty():
+            return chains
+        doubled = ("coalesce(later, chain)", "coalesce(beyond, next)", "hops + zeroifnull(more)")
+        chains = write_scratch(joined.selectExpr("node", *doubled).toDF(*chains.columns))
+
+
+def _search_progress(seen: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Per origin: the shortest ``length`` so far, if that is ``final``, and the cheaper side."""
+    nodes = (
+        lookup_join(seen, degrees, ["forward", "node"], "inner")
+        .groupBy("origin", "node")
+        .agg(
+            F.expr("IF(count(*) = 2, sum(hops), NULL) AS length"),
+            F.expr("min(hops) FILTER (WHERE open AND forward) AS ahead"),
+            F.expr("min(hops) FILTER (WHERE open AND NOT forward) AS behind"),
+            F.expr("sum(IF(forward, count, -count)) FILTER (WHERE open) AS extra_ahead"),
+        )
     )
-    is_cheap = F.col("cost") <= 2 * F.min("cost").over(Window.partitionBy("origin"))
-    sides = costs.select("origin", "forward", is_cheap.alias("cheap"))
-    chosen = lookup_join(seen, sides, ["origin", "forward"])
-    stepped = lookup_join(chosen.where("open AND cheap"), arcs, ["forward", "node"], "inner")
-    return (
-        chosen.selectExpr("origin", "forward", "node", "hops", "open AND NOT cheap AS open")
-        .union(stepped.selectExpr("origin", "forward", "next", "hops + 1", "true"))
-        .groupBy("origin", "forward", "node")
-        .agg(F.min("hops").alias("hops"), F.min_by("open", "hops").alias("open"))
+    # A cycle that is not found yet runs through an open node of each side, and an edge between.
+    least_unfound = "min(ahead) + min(behind) + 1"
+    return nodes.groupBy("origin").agg(
+        F.expr("int(min(length)) AS length"),
+        F.expr(f"coalesce(min(length) <= {least_unfound}, {least_unfound} IS NULL) AS final"),
+        F.expr("sum(extra_ahead) <= 0 AS cheaper"),
     )
 
 
-def shortest_cycles(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """``(node, length)`` of the shortest cycle through each node that is on one.
+def _shortest_meetings(seen: DataFrame, links: DataFrame) -> DataFrame:
+    """``(origin, length)`` of the shortest way from each origin's forward node to its backward one.
 
-    Each node searches its own component forwards and backwards until the two searches meet. It
-    widens the cheaper side, so a hub is met from both sides instead of having its neighbours
-    listed once for every node.
+    A search widens its cheaper side, so a hub is met from both sides instead of having its
+    neighbours listed once for every origin.
     """
-    arcs = _both_ways(_edges_within(edges, components))
+    directions = "stack(2, true, node, next, false, next, node) AS (forward, node, next)"
+    arcs, found = links.selectExpr(directions, "hops AS step"), []
     degrees = arcs.groupBy("forward", "node").count()
-    seen = arcs.selectExpr("node AS origin", "forward", "next AS node", "1 AS hops", "true AS open")
-    found = []
     while True:
-        meetings = (
-            seen.groupBy("origin", "node")
-            .agg(F.count("*").alias("sides"), F.sum("hops").alias("length"))
-            .where("sides = 2")
-        )
-        # An origin meets itself before any other node only through an edge to itself.
-        length = F.min(F.expr("IF(node = origin AND length = 2, 1, length)")).cast("int")
-        closed = materialize(meetings.groupBy("origin").agg(length.alias("length")))
-        found.append(closed.withColumnRenamed("origin", "node"))
-        seen = lookup_join(seen, closed.select("origin"), "origin", "anti")
-        if seen.isEmpty():
+        progress = write_scratch(_search_progress(seen, degrees))
+        found.append(progress.where("final").select("origin", "length"))
+        if progress.where("NOT final").isEmpty():
             return union_branches(*found)
-        seen = write_scratch(_widen_cheaper_side(seen, arcs, degrees))
+        going = lookup_join(seen, progress.where("NOT final"), "origin", "inner")
+        widened = "open AND forward = cheaper"
+        stepped = lookup_join(going.where(widened), arcs, ["forward", "node"], "inner")
+        seen = write_scratch(
+            going.selectExpr(
+                "origin", "forward", "node", "hops", f"open AND NOT ({widened}) AS open"
+            )
+            .union(stepped.selectExpr("origin", "forward", "next", "hops + step", "true"))
+            .groupBy("origin", "forward", "node")
+            .agg(F.min("hops").alias("hops"), F.expr("min_by(open, struct(hops, open)) AS open"))
+        )
+
+
+def _cycles_between_junctions(edges: DataFrame) -> DataFrame:
+    """Shortest cycles in components that are no plain rings. A whole chain is one weighted link."""
+    chains = _chains(edges)
+    links = write_scratch(
+        edges.join(chains, "node", "anti")
+        .join(chains.toDF("next", "chain", "beyond", "more"), "next", "left")
+        .selectExpr(
+            "node", "chain", "coalesce(beyond, next) AS next", "1 + zeroifnull(more) AS hops"
+        )
+    )
+    starts = (
+        links.selectExpr("explode(array_compact(array(node, chain))) AS origin", "*")
+        .selectExpr("origin", "stack(2, true, next, hops, false, node, 0) AS (forward, node, hops)")
+        .groupBy("origin", "forward", "node")
+        .agg(F.min("hops").alias("hops"), F.lit(True).alias("open"))
+    )
+    shortest = links.groupBy("node", "next").agg(F.min("hops").alias("hops"))
+    lengths = _shortest_meetings(write_scratch(starts), shortest)
+    origins = chains.selectExpr("node", "chain AS origin")
+    origins = origins.union(links.select("node", "node").distinct())
+    return lookup_join(origins, lengths, "origin", "inner").drop("origin")
+
+
+def shortest_cycles(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """``(node, length)`` of the shortest cycle through each node that is on one.
+
+    A component with as many edges as nodes is one ring and needs no search. In the others, each
+    junction and each chain searches forwards and backwards until the two searches meet.
+    """
+    within = lookup_join(_edges_within(edges, components), components, "node", "inner")
+    sizes = within.groupBy("component").agg(
+        F.expr("int(count(*)) AS length"), F.expr("count(DISTINCT node) = count(*) AS is_ring")
+    )
+    sized = write_scratch(lookup_join(within, sizes, "component", "inner"))
+    rings, tangled = sized.where("is_ring").select("node", "length"), sized.where("NOT is_ring")
+    if tangled.isEmpty():
+        return rings
+    return rings.union(_cycles_between_junctions(tangled.select("node", "next")))

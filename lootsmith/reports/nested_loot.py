@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.operators.graph import hop_distances, shortest_cycles, strong_components
+from lootsmith.operators.graph import (
+    edges_leading_to,
+    hop_distances,
+    shortest_cycles,
+    strong_components,
+)
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.rotation import filter_rotating, rotating_keys
 from lootsmith.profiles import LOOT, RotationProfile
@@ -29,17 +34,18 @@ def flatten_nested_loot(
     """Every rotating item that each creature can drop, directly or through shared lists.
 
     ``min_depth`` is the fewest inclusions that lead to the item, and ``n_lists`` counts the reached
-    lists that name it. Each shared list is searched once, however many creatures include it.
+    lists that name it. Each shared list is searched once, however many creatures include it, and
+    only along inclusions that lead to a rotating item.
     """
     tables = GameTables(spark, source, store)
     creatures, shared = tables.backup("creature"), tables.backup("reference")
     lineage = tables.lineage
     entrances = _inclusions(creatures).toDF("entry", "origin")
-    starts = entrances.selectExpr("origin", "origin AS node").distinct()
-    distances = hop_distances(starts, materialize(_inclusions(shared)))
-
     contents = filter_rotating(shared.selectExpr("entry AS node", "item"), lineage, rotation)
     contents = materialize(contents.distinct())
+
+    starts = entrances.selectExpr("origin", "origin AS node").distinct()
+    distances = hop_distances(starts, edges_leading_to(materialize(_inclusions(shared)), contents))
     useful = lookup_join(distances, contents.select("node").distinct(), "node", "semi")
     reached = materialize(
         lookup_join(entrances, useful, "origin", "inner")

@@ -130,6 +130,7 @@ class TestGraphs:
         long_ring = {(n, (n + 7) % 18) for n in range(18)}
         cycles_in_a_row = {(5, 6), (6, 5), (6, 3), (3, 4), (4, 3), (4, 0), (0, 8), (8, 9), (9, 8)}
         shapes = [random_edges(1), long_ring, cycles_in_a_row | {(9, 9)}, {(1, 2), (2, 3), (1, 3)}]
+        shapes += [*map(random_edges, range(2, 12)), long_ring | {(0, 5), (3, 3)}, {(1, 1)}]
         edges = {(100 * n + a, 100 * n + b) for n, shape in enumerate(shapes) for a, b in shape}
         reach = {node: distances_from(node, edges) for edge in edges for node in edge}
         expected = {
@@ -148,6 +149,29 @@ class TestGraphs:
         cycles = graph.shortest_cycles(edges, graph.strong_components(edges))
         assert cycles.groupBy("length").count().collect() == [(3, 40_001)]
 
+    def test_long_rings_take_a_logarithmic_number_of_steps(self, spark, monkeypatch):
+        steps = []
+        for name in ("materialize", "write_scratch"):
+            keep = getattr(graph, name)
+            monkeypatch.setattr(graph, name, lambda df, keep=keep: steps.append(df) or keep(df))
+        order = random.Random(1).sample(range(1_000), 1_000)
+        ring = list(zip(order, order[1:] + order[:1]))
+        with_chord = [(2_000 + n, 2_000 + (n - 1) % 1_000) for n in range(1_000)] + [(2_000, 2_299)]
+        edges = spark.createDataFrame(ring + with_chord, "node long, next long")
+
+        lengths = dict(graph.shortest_cycles(edges, graph.strong_components(edges)).collect())
+
+        assert lengths == {
+            node: 300 if 2_000 <= node < 2_300 else 1_000 for node, _ in edges.collect()
+        }
+        assert len(steps) < 60
+
+    def test_a_hub_with_empty_leaves_leaves_linear_state(self, spark):
+        edges = spark.range(1, 1_001).selectExpr("stack(2, -id, 0L, 0L, id) AS (node, next)")
+        useful = graph.edges_leading_to(edges, spark.range(7, 8).toDF("node"))
+        starts = spark.range(-1_000, 0).selectExpr("id AS origin", "id AS node")
+        assert graph.hop_distances(starts, useful).count() == 3_000
+
     def test_a_search_has_no_depth_limit(self, spark):
         edges = spark.range(35).selectExpr("id AS node", "(id + 1) % 35 AS next")
         starts = spark.createDataFrame([("start", 0)], "origin string, node long")

@@ -12,7 +12,9 @@ from pathlib import Path
 
 from lootsmith.config import load_profiles
 from lootsmith.errors import InvalidInput, PublishConflict
+from lootsmith.functions.periods import current_day
 from lootsmith.jobs import all_jobs
+from lootsmith.profiles import LOOT
 from lootsmith.session import build_session
 from lootsmith.streaming.runner import Pacing
 
@@ -22,8 +24,6 @@ _PROFILE_ARGUMENTS = ("profile", "rotation")
 _OPTIONS = {
     "store": (str, "folder of published tables (default: a new one in spark.checkpoint.dir)"),
     "seed": (int, "seed of all random draws"),
-    "day": (int, "rotation day, counted from the first rotation"),
-    "now": (datetime.fromisoformat, "the current time, such as 2024-01-31T04:00"),
     "file": (str, "catalogue file to load"),
     "folder": (str, "new folder to export to"),
     "size": (int, "rows per group"),
@@ -36,7 +36,17 @@ _OPTIONS = {
     "pacing": (lambda text: Pacing(every=text), "keep running, a batch every, say, '1 minute'"),
     "options": (lambda path: json.loads(Path(path).read_text()), "JSON file of JDBC options"),
     "connections": (int, "most connections to the database at a time"),
+    "headroom": (int, "keys to leave free for new items"),
 }
+_SWITCHES = {"rebuild": "replace all variants", "migrate": "move held items to the new keys"}
+
+
+def _add_clock(command: argparse.ArgumentParser, takes_day: bool) -> None:
+    """A scheduled command with a default day would publish the same loot for ever."""
+    when = command.add_mutually_exclusive_group(required=True)
+    when.add_argument("--now", type=datetime.fromisoformat, help="the time, as 2024-01-31T04:00")
+    if takes_day:
+        when.add_argument("--day", type=int, help="rotation day, counted from the first rotation")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,8 +61,11 @@ def _parser() -> argparse.ArgumentParser:
         for option, (parse, meaning) in _OPTIONS.items():
             if option in parameters:
                 command.add_argument(f"--{option}", type=parse, help=meaning)
-        if "rebuild" in parameters:
-            command.add_argument("--rebuild", action="store_true", help="replace all variants")
+        for switch, meaning in _SWITCHES.items():
+            if switch in parameters:
+                command.add_argument(f"--{switch}", action="store_true", help=meaning)
+        if parameters.keys() & {"day", "now"}:
+            _add_clock(command, "day" in parameters)
         if parameters.keys() & _PROFILE_ARGUMENTS:
             command.add_argument("--config", help="TOML file with changes to the default profiles")
         command.add_argument("--result", help="new folder for the result (default: show its start)")
@@ -64,6 +77,8 @@ def _run(given: dict[str, object]) -> None:
     if given["config"]:
         given |= dict(zip(_PROFILE_ARGUMENTS, load_profiles(given["config"])))
     accepted = inspect.signature(job).parameters
+    if "day" in accepted and given["now"]:
+        given["day"] = current_day(given.get("rotation", LOOT), given["now"])
     arguments = {name: given[name] for name in accepted if given.get(name) is not None}
     result = job(build_session(), **arguments)
     if given["result"]:

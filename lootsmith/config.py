@@ -31,6 +31,8 @@ def _override(defaults: Any, settings: dict[str, Any]) -> Any:
             raise InvalidInput(f"unknown setting {name}; expected one of {', '.join(known)}")
         if name in _CONVERTERS:
             changes[name] = _CONVERTERS[name](value)
+        elif name == "effects" and value is False:
+            changes[name] = None
         elif is_dataclass(getattr(defaults, name)):
             changes[name] = _override(getattr(defaults, name), value)
         else:
@@ -41,7 +43,8 @@ def _override(defaults: Any, settings: dict[str, Any]) -> Any:
 def load_profiles(path: str) -> tuple[VariantProfile, RotationProfile]:
     """The default profiles with the file's ``[variants]`` and ``[rotation]`` tables applied.
 
-    A ``rule`` replaces the default one as a whole. The rotation follows the number of copies.
+    A ``rule`` replaces the default one as a whole, and ``effects = false`` switches that stage
+    off. The rotation follows the number of copies.
     """
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     profile = _override(GEAR, settings.pop("variants", {}))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from lootsmith.errors import InvalidInput
 
@@ -25,6 +25,11 @@ def field_of(df: DataFrame, name: str) -> StructField:
     raise InvalidInput(f"column {name} is missing")
 
 
+def is_integer(df: DataFrame, name: str) -> bool:
+    """Whether the column holds whole numbers, of any width."""
+    return isinstance(field_of(df, name).dataType, IntegralType)
+
+
 def update_columns(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Set existing columns all at once, keeping their position, spelling and type."""
     typed = {}

@@ -21,17 +21,24 @@ _DOUBLE_BITS = 53
 
 @dataclass(frozen=True)
 class Draws:
-    """A source of draws for rows that are told apart by the columns ``keys``."""
+    """A source of draws for rows that are told apart by the columns ``keys``.
+
+    Keys are integers, and draw alike in any width. Those of other types are named in ``verbatim``.
+    """
 
     seed: int
     keys: Sequence[str]
+    verbatim: Sequence[str] = ()
 
     def uniform(self, purpose: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A uniform draw on ``[low, high)``. Draws for different purposes are independent."""
         digest = hashlib.blake2b(f"{self.seed}|{purpose.lower()}".encode(), digest_size=7)
         salt = int(digest.hexdigest(), 16)
         # The hash skips nulls; a salt before each key keeps (null, 5) apart from (5, null).
-        parts = ", ".join(f"{salt}L, {quoted(key)}" for key in self.keys)
+        parts = ", ".join(
+            f"{salt}L, {quoted(key) if key in self.verbatim else f'bigint({quoted(key)})'}"
+            for key in self.keys
+        )
         bits = f"shiftrightunsigned(xxhash64({parts}), {64 - _DOUBLE_BITS})"
         return F.expr(f"{float(low)!r}D + {bits} * {(high - low) / 2**_DOUBLE_BITS!r}D")
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import quoted
 from lootsmith.profiles import RotationProfile
 
@@ -31,3 +32,10 @@ def rotation_day(column: str, rotation: RotationProfile) -> Column:
 def due_days(rotation: RotationProfile, now: datetime) -> range:
     """The rotation periods that have begun by ``now``."""
     return range((now - rotation.start) // rotation.every + 1)
+
+
+def current_day(rotation: RotationProfile, now: datetime | None) -> int:
+    """The rotation period that ``now`` falls in. A missing or too early time is refused."""
+    if now is None or now < rotation.start:
+        raise InvalidInput(f"a rotation needs a time from {rotation.start} on, not {now}")
+    return due_days(rotation, now)[-1]

@@ -11,7 +11,7 @@ from lootsmith.models.features import feature_vector, train_or_test
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import variant_pairs
 from lootsmith.profiles import GEAR, VariantProfile
-from lootsmith.schemas import INSTANCES, IS_WEAPON
+from lootsmith.schemas import IS_WEAPON
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 
@@ -21,7 +21,7 @@ _LEAST_CHANCE = 1e-6
 def _roll_features(tables: GameTables, profile: VariantProfile) -> DataFrame:
     """Per variant (``item``): how lucky its roll was, what it gained and what kind it is."""
     measures, sockets = profile.jitter.columns, list(profile.sockets.colours)
-    effects = profile.effects.effect_columns
+    effects = profile.effect_columns
 
     def size(prefix: str) -> str:
         return " + ".join(f"coalesce(abs(double({prefix}{name})), 0)" for name in measures)
@@ -45,10 +45,10 @@ def variant_equip_model(
     It learns from four fifths of the instances whose outcome is known. They are counted per variant
     and outcome first, so the fit works on two weighted rows per variant however many are held.
     """
-    tables = GameTables(spark, source, store)
+    tables = GameTables(spark, source, store, profile)
     variants = materialize(_roll_features(tables, profile))
     split = F.when(F.isnull("equipped"), "missing").otherwise(train_or_test("guid"))
-    held = tables.read(INSTANCES).select("guid", "item", split.alias("split"), "equipped")
+    held = tables.instances.select("guid", "item", split.alias("split"), "equipped")
     outcomes = held.where("split = 'train'").groupBy("item", F.expr("double(equipped) AS label"))
     training = materialize(outcomes.count().join(variants, "item"))
     if training.isEmpty():

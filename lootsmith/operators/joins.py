@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from lootsmith.errors import InvalidInput
-from lootsmith.functions.columns import array_literal, field_of, quoted
+from lootsmith.functions.columns import array_literal, is_integer, quoted
 from lootsmith.session import is_small, parallelism, write_scratch
 
 INLINE_ROWS = 1024
@@ -59,12 +58,7 @@ def lookup_join(
 
 def _key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
-    parts = [
-        f"bigint({quoted(key)})"
-        if isinstance(field_of(df, key).dataType, IntegralType)
-        else quoted(key)
-        for key in keys
-    ]
+    parts = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]
     return f"xxhash64({', '.join(parts)})"
 
 

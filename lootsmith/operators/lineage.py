@@ -79,16 +79,16 @@ def variant_pairs(
     return lookup_join(variants, sources, "source_entry", "inner", skewed_like=listed)
 
 
-def missing_variants(lineage: DataFrame, items: DataFrame) -> DataFrame:
+def missing_variants(lineage: DataFrame, items: DataFrame, key: str = "entry") -> DataFrame:
     """The lineage rows whose variant is not stored, with ``source_exists``."""
-    missing = lineage.join(items.selectExpr("entry AS new_entry"), "new_entry", "anti")
-    return flag_members(missing, "entry", items.select("entry"), "source_exists")
+    missing = lineage.join(items.select(key).toDF("new_entry"), "new_entry", "anti")
+    return flag_members(missing, "entry", items.select(key), "source_exists")
 
 
-def listed_copies(lineage: DataFrame, sources: DataFrame) -> DataFrame:
+def listed_copies(lineage: DataFrame, sources: DataFrame, key: str = "entry") -> DataFrame:
     """Keyed copies of ``sources`` under the keys that the lineage already gave them."""
-    keys = lineage.selectExpr("entry", f"int(value) AS {COPY}", f"new_entry AS {NEW_KEY}")
-    return lookup_join(keys, sources, "entry", "inner").select(*sources.columns, COPY, NEW_KEY)
+    keys = lineage.selectExpr("entry", "int(value)", "new_entry").toDF(key, COPY, NEW_KEY)
+    return lookup_join(keys, sources, key, "inner").select(*sources.columns, COPY, NEW_KEY)
 
 
 def revert_references(facts: DataFrame, lineage: DataFrame, foreign_key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import update_columns
+from lootsmith.functions.columns import is_integer, update_columns
 from lootsmith.functions.draws import Draws
 from lootsmith.functions.periods import rotation_day
 from lootsmith.operators.joins import lookup_join
@@ -65,14 +65,16 @@ def _failures_before_win(rotation: RotationProfile, draws: Draws) -> Column:
 
 
 def draw_candidate(
-    joined: DataFrame, rotation: RotationProfile, seed: int, period: int | Column
+    joined: DataFrame, rotation: RotationProfile, seed: int, period: int | Column | None
 ) -> DataFrame:
     """The draw of ``remap_retry``, on rows that are already joined to ``rotation_candidates``.
 
     The ``CANDIDATES`` columns stay, so one join can serve the draws of several periods.
     """
     key = rotation.foreign_key
-    trial = _failures_before_win(rotation, Draws(seed, (*rotation.row_key, key, "_period")))
+    verbatim = [name for name in rotation.row_key if not is_integer(joined, name)]
+    draws = Draws(seed, (*rotation.row_key, key, "_period"), verbatim)
+    trial = _failures_before_win(rotation, draws)
     tried = joined.withColumn("_period", F.lit(period).cast("int")).withColumn(
         "_trial", F.when(F.expr("_keys IS NOT NULL AND _period IS NOT NULL"), trial)
     )

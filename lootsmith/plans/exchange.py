@@ -20,17 +20,9 @@ LAST_EXPORT = "last_export"
 """The store's mark for the folder of the newest complete text export."""
 
 
-def load_effect_catalog(
-    spark: SparkSession, source: str, store: str | None = None, *, file: str | None = None
-) -> DataFrame:
-    """Publish the good lines of a catalogue file as the effect catalogue.
-
-    The lines come from ``file``, or else from the table ``proc_spell_csv``. Bad lines are set aside
-    in ``proc_spell_quarantine``, and a file without a good line is refused. Returns every line
-    after the header with its status.
-    """
-    tables = GameTables(spark, source, store)
-    lines = tables.read(CATALOG_LINES) if file is None else read_numbered_lines(spark, file)
+def publish_catalog(tables: GameTables, file: str | None) -> DataFrame:
+    """Replace the catalogue and its quarantine, and return the parsed lines."""
+    lines = tables.read(CATALOG_LINES) if file is None else read_numbered_lines(tables.spark, file)
     parsed = materialize(parse_catalog_lines(lines))
     good, others = split_by_class(parsed, "status", "ok")
     if good.isEmpty():
@@ -42,6 +34,18 @@ def load_effect_catalog(
     return parsed
 
 
+def load_effect_catalog(
+    spark: SparkSession, source: str, store: str | None = None, *, file: str | None = None
+) -> DataFrame:
+    """Publish the good lines of a catalogue file as the effect catalogue.
+
+    The lines come from ``file``, or else from the table ``proc_spell_csv``. Bad lines are set aside
+    in ``proc_spell_quarantine``, and a file without a good line is refused. Returns every line
+    after the header with its status.
+    """
+    return publish_catalog(GameTables(spark, source, store), file)
+
+
 def export_variants_text(
     spark: SparkSession, source: str, store: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

@@ -13,16 +13,43 @@ from lootsmith.operators.changes import (
 )
 from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, ITEMS, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import materialize
+from lootsmith.session import materialize, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
 from lootsmith.sources.tables import conform
 
+APPLIED_CHANGES = "applied_item_changes"
+
+
+def apply_item_changes(tables: GameTables) -> DataFrame:
+    """Publish the item table with each item's latest change, and return it.
+
+    Changes that an earlier run applied are left out, as their keys may belong to variants by now.
+    """
+    store, items = tables.store, tables.items
+    last = last_changes(tables.read(ITEM_CHANGES), ITEM_FEED)
+    with store.release():
+        store.declare(APPLIED_CHANGES, f"{ITEM_FEED.sequence} bigint")
+        news = write_scratch(last.join(store.read(APPLIED_CHANGES), ITEM_FEED.sequence, "anti"))
+        store.append_rows(APPLIED_CHANGES, news)
+        return store.replace(ITEMS, conform(apply_changes(items, news, ITEM_FEED), items.schema))
+
+
+def apply_loot_edits(tables: GameTables) -> DataFrame:
+    """Publish both backups with each key's latest edit, and return their rows with ``edit_id``."""
+    last = materialize(last_changes(tables.read(LOOT_EDITS), LOOT_FEED))
+    merged = apply_changes(tables.loot, last, LOOT_FEED)
+    tables.store.replace_all(
+        {
+            name: conform(unstack_loot(merged, kind), tables.backup(kind).schema)
+            for kind, name in LOOT_BACKUPS.items()
+        }
+    )
+    return merged
+
 
 def merge_item_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Apply each item's latest upsert or delete, and publish and return the merged item table."""
-    tables = GameTables(spark, source, store)
-    items, last = tables.items, last_changes(tables.read(ITEM_CHANGES), ITEM_FEED)
-    return tables.store.replace(ITEMS, conform(apply_changes(items, last, ITEM_FEED), items.schema))
+    return apply_item_changes(GameTables(spark, source, store))
 
 
 def patch_weapon_effects(
@@ -32,7 +59,7 @@ def patch_weapon_effects(
 
     Publishes and returns the whole item table.
     """
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     upserts = tables.read(ITEM_CHANGES).where(ITEM_FEED.is_upsert)
     slots = upserts.select("entry", ITEM_FEED.time, ITEM_FEED.sequence, *effects.columns)
     patches = last_changes(slots, ITEM_FEED)
@@ -45,13 +72,4 @@ def merge_loot_edits(spark: SparkSession, source: str, store: str | None = None)
 
     Returns the merged rows, each with the ``edit_id`` that wrote it, if any.
     """
-    tables = GameTables(spark, source, store)
-    last = materialize(last_changes(tables.read(LOOT_EDITS), LOOT_FEED))
-    merged = apply_changes(tables.loot, last, LOOT_FEED)
-    tables.store.replace_all(
-        {
-            name: conform(unstack_loot(merged, kind), tables.backup(kind).schema)
-            for kind, name in LOOT_BACKUPS.items()
-        }
-    )
-    return merged
+    return apply_loot_edits(GameTables(spark, source, store))

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootsmith.errors import InvalidInput
 from lootsmith.operators.effects import check_catalog
 from lootsmith.operators.expansion import allocate_keys, key_high_water, lineage_map
 from lootsmith.operators.joins import flag_members, require_unique
@@ -19,56 +20,74 @@ from lootsmith.operators.lineage import (
 )
 from lootsmith.operators.selection import filter_eligible, split_by_class, union_branches
 from lootsmith.operators.variants import eligibility_by_key, make_variants, roll_variants
+from lootsmith.plans.held_items import migrate_with_rebuild
 from lootsmith.profiles import DEFAULT_SEED, GEAR, VariantProfile
-from lootsmith.schemas import ITEMS, LINEAGE
 from lootsmith.session import compilable_code, concurrently, write_scratch
-from lootsmith.sources.game import GameTables
+from lootsmith.sources.game import AWAITS_REBUILD, VariantTables
 
 ORPHANED_VARIANTS = "variants_without_source"
 
 logger = logging.getLogger(__name__)
 
 
-def _catalog_for(tables: GameTables, profile: VariantProfile) -> DataFrame | None:
-    return tables.catalog if profile.effects else None
+def _catalog_for(tables: VariantTables) -> DataFrame | None:
+    return tables.catalog if tables.profile.effects else None
 
 
-def _append_variants(tables: GameTables, variants: DataFrame) -> DataFrame:
+def _append_variants(tables: VariantTables, variants: DataFrame) -> DataFrame:
     with compilable_code(tables.spark):
-        return tables.store.append_rows(ITEMS, variants)
+        return tables.store.append_rows(tables.profile.table, variants)
 
 
-def check_generation_inputs(tables: GameTables, profile: VariantProfile) -> None:
+def _unrolled_mark(tables: VariantTables) -> str:
+    return f"{tables.profile.lineage_table}_is_unrolled"
+
+
+def require_rolled(tables: VariantTables) -> None:
+    """Raise if the lineage lists a generation that has keys but no variants yet."""
+    if tables.store.mark(_unrolled_mark(tables)):
+        raise InvalidInput("the listed variants are not rolled yet; run resume_interrupted_publish")
+
+
+def check_generation_inputs(tables: VariantTables) -> None:
     """Raise if a schema is wrong, a key is repeated or a needed catalogue is unusable."""
+    profile = tables.profile
     checks = [
-        lambda: require_unique(tables.items, profile.key, ITEMS),
-        lambda: require_unique(tables.lineage, "new_entry", LINEAGE),
+        lambda: require_unique(tables.items, profile.key, profile.table),
+        lambda: require_unique(tables.lineage, "new_entry", profile.lineage_table),
     ]
     if profile.effects:
         checks.append(lambda: check_catalog(tables.catalog))
     concurrently(tables.spark, *checks)
 
 
-def publish_generation(tables: GameTables, profile: VariantProfile, seed: int) -> DataFrame:
+def publish_generation(tables: VariantTables, seed: int, migrate: bool = False) -> DataFrame:
     """Replace the stored variants and their lineage in one release. Returns the new variants."""
-    store = tables.store
+    store, profile = tables.store, tables.profile
     with store.release():
-        originals = store.replace(ITEMS, tables.originals)
-        generation = make_variants(originals, profile, seed, _catalog_for(tables, profile))
+        migrate_with_rebuild(tables, migrate)
+        originals = store.replace(profile.table, tables.originals)
+        generation = make_variants(originals, profile, seed, _catalog_for(tables))
         variants, _ = concurrently(
             tables.spark,
             lambda: _append_variants(tables, generation.variants),
-            lambda: store.replace(LINEAGE, generation.lineage),
+            lambda: store.replace(profile.lineage_table, generation.lineage),
         )
+        store.set_mark(_unrolled_mark(tables), False)
     return variants
 
 
-def remove_generation(tables: GameTables) -> DataFrame:
+def remove_generation(tables: VariantTables) -> DataFrame:
     """Publish the item table without its variants, then an empty lineage. Returns the items."""
-    require_unique(tables.lineage, "new_entry", LINEAGE)
-    with tables.store.release():
-        originals = tables.store.replace(ITEMS, tables.originals)
-        tables.store.replace(LINEAGE, tables.lineage.limit(0))
+    store, profile = tables.store, tables.profile
+    require_unique(tables.lineage, "new_entry", profile.lineage_table)
+    with store.release():
+        originals = store.replace(profile.table, tables.originals)
+        store.replace(profile.lineage_table, tables.lineage.limit(0))
+        store.set_mark(_unrolled_mark(tables), False)
+        if profile.is_for_game_items:
+            # The old keys mean nothing from here on, so a migration that ran ahead is final.
+            store.set_mark(AWAITS_REBUILD, False)
     return originals
 
 
@@ -85,9 +104,9 @@ def generate_variants(
     Each variant has a new key, jittered values, and perhaps new sockets and weapon effects. They
     are appended to a stored copy of the originals. Returns the variants alone.
     """
-    tables = GameTables(spark, source, store)
-    check_generation_inputs(tables, profile)
-    return publish_generation(tables, profile, seed)
+    tables = VariantTables(spark, source, store, profile)
+    check_generation_inputs(tables)
+    return publish_generation(tables, seed)
 
 
 def generate_variants_without_effects(
@@ -110,21 +129,25 @@ def rebuild_variants(
     *,
     profile: VariantProfile = GEAR,
     seed: int = DEFAULT_SEED,
+    migrate: bool = False,
 ) -> DataFrame:
     """Replace the earlier run's variants by new ones, and return the whole republished item table.
 
-    The freed keys are used again and may come to mean other items. Run ``migrate_held_items``
-    before this job and ``refresh_references`` after it.
+    The freed keys are used again and may come to mean other items. With ``migrate``, or after
+    ``migrate_held_items``, players' items follow in the same release. Run ``refresh_references``
+    after this job.
     """
-    tables = GameTables(spark, source, store)
-    check_generation_inputs(tables, profile)
-    publish_generation(tables, profile, seed)
+    tables = VariantTables(spark, source, store, profile)
+    check_generation_inputs(tables)
+    publish_generation(tables, seed, migrate)
     return tables.items
 
 
-def purge_variants(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def purge_variants(
+    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
+) -> DataFrame:
     """Delete every variant that the lineage lists, and return the items that remain."""
-    return remove_generation(GameTables(spark, source, store))
+    return remove_generation(VariantTables(spark, source, store, profile))
 
 
 def variant_lineage(
@@ -133,50 +156,45 @@ def variant_lineage(
     """Allocate the keys of a new generation and publish its lineage, without rolling anything.
 
     The earlier run's variants go in the same release, as the new lineage no longer lists them.
-    ``resume_interrupted_publish`` then rolls the variants for these keys.
+    ``resume_interrupted_publish`` then rolls the variants for these keys; until it has, no loot
+    is rotated.
     """
-    tables = GameTables(spark, source, store)
+    tables = VariantTables(spark, source, store, profile)
     originals = tables.originals
     keys = eligibility_by_key(originals, profile)
     high_water = key_high_water(keys, profile.key)
     copies = allocate_keys(keys.where("eligible"), profile.key, profile.copies, high_water)
-    tables.store.replace_all({LINEAGE: lineage_map(copies, profile.key), ITEMS: originals})
+    with tables.store.release():
+        migrate_with_rebuild(tables)
+        tables.store.replace_all(
+            {profile.lineage_table: lineage_map(copies, profile.key), profile.table: originals}
+        )
+        tables.store.set_mark(_unrolled_mark(tables), True)
     return tables.lineage
 
 
-def resume_interrupted_publish(
-    spark: SparkSession,
-    source: str,
-    store: str | None = None,
-    *,
-    profile: VariantProfile = GEAR,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Roll and append the variants that the lineage lists but the item table lacks.
-
-    Stored rows and the lineage stay as they are. Missing variants whose source is gone cannot be
-    rolled, and are listed in the table ``variants_without_source``. Returns the appended rows.
-    """
-    tables = GameTables(spark, source, store)
-    check_generation_inputs(tables, profile)
-    items, lineage = tables.items, tables.lineage
-    missing = write_scratch(missing_variants(lineage, items))
+def complete_generation(tables: VariantTables, seed: int) -> DataFrame:
+    """Roll and append the listed variants that are missing, and return them."""
+    store, profile, items, lineage = tables.store, tables.profile, tables.items, tables.lineage
+    missing = write_scratch(missing_variants(lineage, items, profile.key))
     rollable, orphaned = split_by_class(missing, "source_exists", True)
-    copies, peers = listed_copies(rollable, items), only_variants(items, lineage)
-    with tables.store.release():
+    copies = listed_copies(rollable, items, profile.key)
+    peers = only_variants(items, lineage, profile.key)
+    with store.release():
         variants, _, orphaned = concurrently(
-            spark,
-            lambda: roll_variants(copies, profile, seed, _catalog_for(tables, profile), peers),
-            lambda: tables.ensure_published(ITEMS),
-            lambda: tables.store.replace(ORPHANED_VARIANTS, orphaned.drop("source_exists")),
+            tables.spark,
+            lambda: roll_variants(copies, profile, seed, _catalog_for(tables), peers),
+            lambda: tables.ensure_published(profile.table),
+            lambda: store.replace(ORPHANED_VARIANTS, orphaned.drop("source_exists")),
         )
         appended = _append_variants(tables, variants)
+        store.set_mark(_unrolled_mark(tables), False)
     if not orphaned.isEmpty():
         logger.warning("some listed variants have no source; see the table %s", ORPHANED_VARIANTS)
     return appended
 
 
-def sync_variants_incremental(
+def resume_interrupted_publish(
     spark: SparkSession,
     source: str,
     store: str | None = None,
@@ -184,35 +202,60 @@ def sync_variants_incremental(
     profile: VariantProfile = GEAR,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Bring the variants in line with today's eligible items, so that no key changes its meaning.
+    """Roll and append the variants that the lineage lists but the item table lacks.
 
-    Newly eligible items get variants under unused keys, and items that are no longer eligible lose
-    theirs. Returns old and new lineage rows with a ``sync_action``: keep, retire or add.
+    Stored rows and the lineage stay as they are. Missing variants whose source is gone cannot be
+    rolled, and are listed in the table ``variants_without_source``. Returns the appended rows.
     """
-    tables = GameTables(spark, source, store)
-    check_generation_inputs(tables, profile)
-    items, lineage = tables.items, tables.lineage
+    tables = VariantTables(spark, source, store, profile)
+    check_generation_inputs(tables)
+    return complete_generation(tables, seed)
+
+
+def sync_generation(tables: VariantTables, seed: int) -> DataFrame:
+    """Retire and add variants as the rule now demands. Returns the lineage with ``sync_action``."""
+    profile, key, items, lineage = tables.profile, tables.profile.key, tables.items, tables.lineage
     eligible = write_scratch(filter_eligible(tables.originals, profile.rule))
     listed = write_scratch(
-        flag_members(lineage, "entry", eligible.select("entry"), "eligible")
+        flag_members(lineage, "entry", eligible.select(key), "eligible")
         .withColumn("sync_action", F.when(F.col("eligible"), "keep").otherwise("retire"))
         .drop("eligible")
     )
     kept, retired = split_by_class(listed, "sync_action", "keep")
 
-    newcomers = write_scratch(eligible.join(lineage.select("entry").distinct(), "entry", "anti"))
-    high_water = key_high_water(items.select("entry").union(lineage.select("new_entry")), "entry")
-    copies = allocate_keys(newcomers, "entry", profile.copies, high_water)
-    added, peers = lineage_map(copies, "entry"), only_variants(items, kept)
+    sources = lineage.select("entry").distinct().toDF(key)
+    newcomers = write_scratch(eligible.join(sources, key, "anti"))
+    high_water = key_high_water(items.select(key).union(lineage.select("new_entry")), key)
+    copies = allocate_keys(newcomers, key, profile.copies, high_water)
+    added, peers = lineage_map(copies, key), only_variants(items, kept, key)
     remaining = {
-        ITEMS: without_variants(items, retired),
-        LINEAGE: union_branches(kept.drop("sync_action"), added),
+        profile.table: without_variants(items, retired, key),
+        profile.lineage_table: union_branches(kept.drop("sync_action"), added),
     }
     with tables.store.release():
         variants, _ = concurrently(
-            spark,
-            lambda: roll_variants(copies, profile, seed, _catalog_for(tables, profile), peers),
+            tables.spark,
+            lambda: roll_variants(copies, profile, seed, _catalog_for(tables), peers),
             lambda: tables.store.replace_all(remaining),
         )
         _append_variants(tables, variants)
     return union_branches(listed, added.withColumn("sync_action", F.lit("add")))
+
+
+def sync_variants_incremental(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    profile: VariantProfile = GEAR,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Bring the variants in line with today's eligible items, so that no key changes its meaning.
+
+    Newly eligible items get variants under unused keys, and items that are no longer eligible lose
+    theirs, held or not. Returns old and new lineage rows with a ``sync_action``: keep, retire or
+    add.
+    """
+    tables = VariantTables(spark, source, store, profile)
+    check_generation_inputs(tables)
+    return sync_generation(tables, seed)

@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import quoted, update_columns
+from lootsmith.functions.columns import quoted
 from lootsmith.operators.changes import patch_from
-from lootsmith.operators.expansion import NEW_KEY, key_high_water, number_sources
 from lootsmith.operators.joins import flag_members, lookup_join
 from lootsmith.operators.lineage import revert_references, traced_variants, variant_pairs
 from lootsmith.operators.rotation import is_drawable
 from lootsmith.operators.selection import union_branches
-from lootsmith.operators.variants import eligibility_by_key
 from lootsmith.plans.generation import remove_generation
+from lootsmith.plans.held_items import undo_early_migration
+from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.profiles import GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
-from lootsmith.session import concurrently, write_scratch
+from lootsmith.session import write_scratch
 from lootsmith.sources.game import GameTables
 
-MIGRATION = "held_item_migration"
-LOST_INSTANCES = "lost_item_instance"
-_MIGRATED_LINEAGE = "migrated_lineage_version"
-
 
 def propagate_source_changes(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
@@ -32,7 +28,7 @@ def propagate_source_changes(
     Every column that is not rolled follows the source. Publishes the item table and returns the
     variants that changed.
     """
-    tables = GameTables(spark, source, store)
+    tables = GameTables(spark, source, store, profile)
     items, own = tables.items, {name.lower() for name in ("entry", *profile.rolled_columns)}
     copied = [name for name in items.columns if name.lower() not in own]
     packed = items.select("entry", F.struct(*map(quoted, copied)).alias("copied"))
@@ -43,63 +39,6 @@ def propagate_source_changes(
     return patched.join(patches, "entry", "semi")
 
 
-def _key_moves(tables: GameTables, profile: VariantProfile) -> DataFrame:
-    """For each listed variant's key (``item``), the key that means the same after a rebuild."""
-    originals = eligibility_by_key(tables.originals, profile)
-    high_water = key_high_water(originals, "entry")
-    numbered, step = number_sources(originals.where("eligible"), "entry", high_water)
-    sources = numbered.unionByName(originals.where("NOT eligible"), allowMissingColumns=True)
-    rebuilt, source_remains = (
-        F.expr(f"eligible AND value BETWEEN 0 AND {profile.copies - 1}"),
-        F.isnotnull("eligible"),
-    )
-    return lookup_join(tables.lineage, sources, "entry").select(
-        F.col("new_entry").alias("item"),
-        F.col("entry").alias("source_entry"),
-        F.col("value").alias("copy_no"),
-        F.when(rebuilt, F.expr(f"{NEW_KEY} + value * {step}L"))
-        .when(source_remains, F.col("entry"))
-        .alias("new_item"),
-        F.when(rebuilt, "moved")
-        .when(source_remains, "reverted")
-        .otherwise("lost")
-        .alias("outcome"),
-    )
-
-
-def migrate_held_items(
-    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
-) -> DataFrame:
-    """Move the variants that players hold to the keys that the next rebuild will give them.
-
-    A held variant is ``moved`` to the same copy of the same source, ``reverted`` to its source if
-    that gets no such copy, or ``lost`` if the source is gone. Lost ones are set aside in the table
-    ``lost_item_instance``. Until the lineage changes, another run only returns the same report, as
-    moving twice would turn the items into different ones.
-    """
-    tables = GameTables(spark, source, store)
-    published, lineage_version = tables.store, tables.store.version(LINEAGE)
-    if published.mark(_MIGRATED_LINEAGE) == lineage_version:
-        return published.read(MIGRATION)
-    instances = tables.read(INSTANCES)
-    planned = write_scratch(lookup_join(instances, _key_moves(tables, profile), "item"))
-    report = planned.where("outcome IS NOT NULL").selectExpr(
-        "guid", "player_id", "item AS old_item", "source_entry", "copy_no", "new_item", "outcome"
-    )
-    kept = planned.where("outcome IS DISTINCT FROM 'lost'")
-    migrated = update_columns(kept, {"item": F.coalesce("new_item", "item")})
-    with published.release():
-        published.declare(LOST_INSTANCES, instances.schema)
-        concurrently(
-            spark,
-            lambda: published.replace(INSTANCES, migrated.select(instances.columns)),
-            lambda: published.append_rows(LOST_INSTANCES, planned.where("outcome = 'lost'")),
-            lambda: published.replace(MIGRATION, report),
-        )
-        published.set_mark(_MIGRATED_LINEAGE, lineage_version)
-    return published.read(MIGRATION)
-
-
 def purge_unused_variants(
     spark: SparkSession, source: str, store: str | None = None, *, rotation: RotationProfile = LOOT
 ) -> DataFrame:
@@ -110,7 +49,7 @@ def purge_unused_variants(
     tables = GameTables(spark, source, store)
     items, lineage = tables.items, tables.lineage
     loot_items = tables.loot.select("item").distinct()
-    named = loot_items.union(tables.read(INSTANCES).select("item").distinct()).toDF("entry")
+    named = loot_items.union(tables.instances.select("item").distinct()).toDF("entry")
     unnamed = traced_variants(items.select("entry"), lineage).join(named, "entry", "anti")
     sources = lineage.selectExpr("entry AS source_entry")
     reason = F.when(F.col("in_loot"), "copy_never_drawn").otherwise("source_not_in_loot")
@@ -132,14 +71,18 @@ def purge_unused_variants(
 def uninstall_variants(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Take the variants out of the game: point loot and held items back at their sources first.
 
-    Returns, per table and item afterwards, how many rows name the item, how many of them were
-    reverted and whether the item exists.
+    Reverted backups are published too, so that no later refresh names a variant again. Returns, per
+    table and item afterwards, how many rows name the item, how many of them were reverted and
+    whether the item exists.
     """
     tables = GameTables(spark, source, store)
     lineage = tables.lineage
-    referring = {name: tables.read(name) for name in (*LIVE_LOOT.values(), INSTANCES)}
-    backups = {name: tables.read(name) for name in LOOT_BACKUPS.values() if tables.has(name)}
+    referring = {name: tables.read(name) for name in LIVE_LOOT.values()}
+    referring[INSTANCES] = tables.instances
+    backups = {name: tables.backup(kind) for kind, name in LOOT_BACKUPS.items()}
     with tables.store.release():
+        undo_early_migration(tables.store)
+        tables.store.set_mark(LIVE_DAY, None)
         tables.store.replace_all(
             {
                 name: revert_references(df, lineage, "item").drop("reverted")

@@ -29,14 +29,14 @@ from lootsmith.operators.variants import copy_draws, copy_eligible
 from lootsmith.profiles import DEFAULT_SEED, GEAR, NameFilter, VariantProfile
 from lootsmith.schemas import CATALOG
 from lootsmith.session import materialize, tasks_for, write_scratch
-from lootsmith.sources.game import GameTables
+from lootsmith.sources.game import GameTables, VariantTables
 
 
 def eligible_items(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
     """The originals that pass the profile's rule and would get variants."""
-    return filter_eligible(GameTables(spark, source, store).originals, profile.rule)
+    return filter_eligible(VariantTables(spark, source, store, profile).originals, profile.rule)
 
 
 def items_excluded_by_name(
@@ -44,7 +44,7 @@ def items_excluded_by_name(
 ) -> DataFrame:
     """The originals that only their name keeps out, to spot a pattern that catches too much."""
     predicates = {label: test for label, test in profile.rule.items() if isinstance(test, str)}
-    allowed = fit = filter_eligible(GameTables(spark, source, store).originals, predicates)
+    allowed = fit = filter_eligible(GameTables(spark, source, store, profile).originals, predicates)
     for test in profile.rule.values():
         if isinstance(test, NameFilter):
             allowed = exclude_name_patterns(allowed, test)
@@ -55,7 +55,7 @@ def unrolled_copies(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
     """What each variant is rolled from: its source's values, under the key that it will get."""
-    originals = write_scratch(GameTables(spark, source, store).originals)
+    originals = write_scratch(VariantTables(spark, source, store, profile).originals)
     return promote_key(copy_eligible(originals, profile), profile.key)
 
 
@@ -68,11 +68,11 @@ def planned_roll_factors(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The factor that a generation with this seed applies to each measure of each copy."""
-    sources = eligible_items(spark, source, store, profile=profile).select("entry")
-    spread = sources.repartition(tasks_for(sources), "entry")
-    copies = expand_variants(spread, "entry", profile.copies)
+    sources = eligible_items(spark, source, store, profile=profile).select(profile.key)
+    spread = sources.repartition(tasks_for(sources), profile.key)
+    copies = expand_variants(spread, profile.key, profile.copies)
     factors = jitter_factors(copies, profile.jitter, copy_draws(profile, seed))
-    return factors.withColumnsRenamed({"entry": "source_entry", COPY: "copy_no"})
+    return factors.withColumnsRenamed({profile.key: "source_entry", COPY: "copy_no"})
 
 
 def jitter_item_stats(
@@ -84,8 +84,9 @@ def jitter_item_stats(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Every item's damage, armor, block and stat values, each times its own random factor."""
-    measures = GameTables(spark, source, store).items.select("entry", *profile.jitter.columns)
-    return jitter_columns(measures, profile.jitter, Draws(seed, ["entry"]))
+    items = VariantTables(spark, source, store, profile).items
+    measures = items.select(profile.key, *profile.jitter.columns)
+    return jitter_columns(measures, profile.jitter, Draws(seed, [profile.key]))
 
 
 def add_random_sockets(
@@ -98,10 +99,10 @@ def add_random_sockets(
 ) -> DataFrame:
     """Every item's sockets after a roll, with how many were empty and how many were added."""
     names = list(profile.sockets.colours)
-    n_empty = F.expr(" + ".join(f"IF({name} > 0, 0, 1)" for name in names))
-    items = GameTables(spark, source, store).items
-    before = items.select("entry", *names, n_empty.alias("n_empty"))
-    after = fill_empty_with_chance(before, profile.sockets, Draws(seed, ["entry"]))
+    n_empty = F.expr(" + ".join(f"IF({name} > 0, 0, 1)" for name in names) or "0")
+    items = VariantTables(spark, source, store, profile).items
+    before = items.select(profile.key, *names, n_empty.alias("n_empty"))
+    after = fill_empty_with_chance(before, profile.sockets, Draws(seed, [profile.key]))
     return after.withColumn("n_added", F.col("n_empty") - n_empty)
 
 
@@ -113,10 +114,10 @@ def subclass_max_dps(
     Classes reuse subclass numbers, so where ``max_dps`` exceeds ``weapon_max_dps`` an item that is
     no weapon lowers the chances of the weapons.
     """
-    effects = profile.effects
+    effects = profile.needed_effects
     dps, is_weapon = damage_per_second(effects), F.expr(effects.applies_to)
     return (
-        GameTables(spark, source, store)
+        GameTables(spark, source, store, profile)
         .items.where(F.isnotnull(effects.group))
         .groupBy(effects.group)
         .agg(
@@ -132,7 +133,7 @@ def weapon_effect_thresholds(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
     """Each weapon's chance that an empty slot stays empty, from its standing in its subclass."""
-    items, effects = GameTables(spark, source, store).items, profile.effects
+    items, effects = GameTables(spark, source, store, profile).items, profile.needed_effects
     return attach_thresholds(items.where(may_gain_effects(effects)), effects, peers=items).select(
         "entry",
         effects.group,
@@ -151,7 +152,7 @@ def effect_slot_flags(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each weapon's threshold, and per slot a ``flag_<n>`` of 1 if its draw exceeded it."""
-    items, effects = GameTables(spark, source, store).items, profile.effects
+    items, effects = GameTables(spark, source, store, profile).items, profile.needed_effects
     weapons = items.where(may_gain_effects(effects))
     flagged = flag_slots(weapons, effects, Draws(seed, ["entry"]), peers=items)
     shown = ["entry", THRESHOLD, *flag_columns(effects)]
@@ -172,7 +173,7 @@ def fill_flagged_slots(
     ``flags`` is a table like that of ``effect_slot_flags``, perhaps edited to promise some weapons
     an effect. By default it is rolled here.
     """
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     check_catalog(tables.catalog)
     if flags is None:
         flags = materialize(effect_slot_flags(spark, source, store, profile=profile, seed=seed))
@@ -191,7 +192,7 @@ def assign_weapon_effects(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Every weapon's effect slots after empty ones were filled at random from the catalogue."""
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     items, catalog = tables.items, tables.catalog
     check_catalog(catalog)
     weapons = items.where(effects.applies_to)
@@ -208,7 +209,7 @@ def resolve_placeholder_rates(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A real activation rate for each weapon slot that still holds the placeholder rate."""
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     require_unique(tables.catalog, "spell_id", CATALOG)
     pending = F.array([F.col(slot.rate) == effects.placeholder_rate for slot in effects.slots])
     weapons = (
@@ -227,8 +228,8 @@ def item_effect_lookup(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
     """Every occupied effect slot, with the effect's name and power if the catalogue lists it."""
-    tables = GameTables(spark, source, store)
+    tables = GameTables(spark, source, store, profile)
     require_unique(tables.catalog, "spell_id", CATALOG)
-    occupied = slot_rows(tables.items, profile.effects, "entry").where("spell_id != 0")
+    occupied = slot_rows(tables.items, profile.needed_effects, "entry").where("spell_id != 0")
     effects = tables.catalog.selectExpr("spell_id", "name AS effect_name", "power")
     return lookup_join(occupied, effects, "spell_id")

@@ -13,6 +13,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from lootsmith.errors import InvalidInput
+from lootsmith.schemas import ITEMS, LINEAGE
 
 DEFAULT_SEED = 42
 
@@ -118,7 +119,7 @@ class Effects:
 
 @dataclass(frozen=True)
 class VariantProfile:
-    """How variants are made from a table with the integer key column ``key``."""
+    """How variants are made from the rows of ``table``, whose integer key column is ``key``."""
 
     key: str
     rule: Rule
@@ -126,11 +127,34 @@ class VariantProfile:
     copies: int = 50
     sockets: Sockets = Sockets({})
     effects: Effects | None = None
+    table: str = ITEMS
 
     def __post_init__(self) -> None:
         if self.copies < 1:
             raise InvalidInput(f"at least one copy is needed, not {self.copies}")
 
+    @property
+    def lineage_table(self) -> str:
+        """The name of the table that lists the variants of ``table``."""
+        return LINEAGE if self.table == ITEMS else f"{self.table}_lineage"
+
+    @property
+    def is_for_game_items(self) -> bool:
+        """Whether this profile is for the game's item table under its own key."""
+        return (self.table, self.key.lower()) == (ITEMS, "entry")
+
+    @property
+    def needed_effects(self) -> Effects:
+        """The effects stage, for a job that makes no sense without one."""
+        if self.effects is None:
+            raise InvalidInput("this job is about effects, but the profile has none")
+        return self.effects
+
+    @property
+    def effect_columns(self) -> list[str]:
+        """The columns in which a variant may gain an effect; none without an effects stage."""
+        return self.effects.effect_columns if self.effects else []
+
     @property
     def rolled_columns(self) -> list[str]:
         """The columns in which a variant may differ from its source, apart from the key."""

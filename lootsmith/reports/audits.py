@@ -14,7 +14,7 @@ from lootsmith.operators.rotation import is_drawable
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import IS_GEAR
 from lootsmith.session import materialize, write_scratch
-from lootsmith.sources.game import GameTables
+from lootsmith.sources.game import GameTables, VariantTables
 
 _IDENTITY = ("name", "class", "subclass", "quality", "itemlevel", "delay")
 _TELLING_MEASURES = ("dmg_min1", "armor", "stat_value1", "stat_value2", "stat_value3")
@@ -71,16 +71,17 @@ def audit_variant_rolls(
 
     They point to a variant that was edited by hand, or to a source that changed after the roll.
     """
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = VariantTables(spark, source, store, profile), profile.effects
     passes = {name: could_be_rolled(name, profile.jitter) for name in profile.jitter.columns}
     for name, colour in profile.sockets.colours.items():
         gained = f"{name} <=> {colour} AND coalesce(source_{name}, 0) <= 0"
         passes[name] = F.expr(f"{name} <=> source_{name} OR ({gained})")
-    for name in effects.effect_columns:
+    for name in profile.effect_columns:
         gained = f"{name} > 0 AND source_{name} = 0 AND source_is_weapon"
         passes[name] = F.expr(f"{name} <=> source_{name} OR ({gained}) IS TRUE")
 
-    items = tables.items.withColumn("is_weapon", F.expr(effects.applies_to))
+    is_weapon = F.expr(effects.applies_to if effects else "false").alias("is_weapon")
+    items = tables.items.select(F.col(profile.key).alias("entry"), *passes, is_weapon)
     pairs = variant_pairs(items, tables.lineage, [*passes, "is_weapon"])
     finding = """struct(
         '{0}' AS column_name, double({0}) AS variant_value, double(source_{0}) AS source_value)"""
@@ -101,7 +102,7 @@ def duplicate_variants(
     the set of twins. Only a hash of each roll is shuffled, and the variants that share one are then
     compared in full.
     """
-    tables, rolled = GameTables(spark, source, store), profile.rolled_columns
+    tables, rolled = GameTables(spark, source, store, profile), profile.rolled_columns
     hashes = tables.items.select("entry", F.xxhash64(*rolled).alias("hash"))
     hashes = materialize(traced_variants(hashes, tables.lineage))
     suspects = filter_repeated(hashes, ["source_entry", "hash"]).select("entry", "source_entry")
@@ -129,7 +130,9 @@ def recover_lost_lineage(
     and values from which its own could have been rolled. ``source_entry`` is the lowest such item
     and ``n_sources`` their number.
     """
-    gear = GameTables(spark, source, store).originals.where(f"{IS_GEAR} AND name IS NOT NULL")
+    gear = GameTables(spark, source, store, profile).originals.where(
+        f"{IS_GEAR} AND name IS NOT NULL"
+    )
     axes = [name for name in _TELLING_MEASURES if name in profile.jitter.columns]
     return find_possible_sources(gear, _IDENTITY, profile.jitter, axes)
 

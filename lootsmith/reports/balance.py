@@ -36,7 +36,7 @@ def damage_inversion_risk(
 
     Each comes with the exact chance of that, and with how many of its stored variants it befell.
     """
-    tables, jitter = GameTables(spark, source, store), profile.jitter
+    tables, jitter = GameTables(spark, source, store, profile), profile.jitter
     widest, narrowest = jitter.spread.as_integer_ratio()
     at_risk = tables.originals.where(
         f"{IS_WEAPON} AND dmg_min1 > 0 AND dmg_max1 > 0"
@@ -145,7 +145,7 @@ def calibrate_effect_base(
     The slots that rise above the curve's floor are always those of the strongest weapons. Each such
     set gives a linear equation for the base, and the largest solution is the right one.
     """
-    items, effects = GameTables(spark, source, store).items, profile.effects
+    items, effects = GameTables(spark, source, store, profile).items, profile.needed_effects
     curve, floor = effects.curve, 1 - effects.curve.cap
     if not floor < target <= 1:
         raise InvalidInput(f"the target chance must lie above {floor:.4f} and at most at 1")

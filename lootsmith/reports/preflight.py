@@ -11,8 +11,8 @@ from lootsmith.operators.expansion import first_free_key
 from lootsmith.operators.joins import flag_members, lookup_join, lookup_scalar
 from lootsmith.operators.lineage import flag_variants
 from lootsmith.operators.selection import first_failed_test, is_eligible, union_branches
-from lootsmith.profiles import GEAR, VariantProfile
-from lootsmith.schemas import IS_GEAR, LOOT_EDITS
+from lootsmith.profiles import GEAR, Effects, VariantProfile
+from lootsmith.schemas import IS_GEAR, IS_WEAPON, LOOT_EDITS
 from lootsmith.session import materialize
 from lootsmith.sources.game import GameTables
 
@@ -30,38 +30,44 @@ _RULE_INPUTS = (
 )
 
 
-def validate_items(
-    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
-) -> DataFrame:
-    """Find weapons and armor whose data would make a run skip them or roll them wrongly.
-
-    One row per item and problem, also published as the table ``item_findings``.
-    """
-    tables, effects = GameTables(spark, source, store), profile.effects
+def _effect_problems(effects: Effects) -> dict[str, str]:
+    """What keeps a weapon from gaining effects, or from getting proper rates for them."""
     low, high, delay = effects.damage_low, effects.damage_high, effects.delay_ms
 
     def in_any_slot(test: str) -> str:
         return " OR ".join(f"({test.format(**slot._asdict())})" for slot in effects.slots)
 
     pending = f"{{rate}} = {effects.placeholder_rate!r}D"
-    weapon_problems = {
+    problems = {
         "no_subclass": f"{effects.group} IS NULL",
         "no_dps": f"coalesce({delay}, 0) = 0 OR {low} IS NULL OR {high} IS NULL",
-        "inverted_damage": f"{low} > {high}",
         "blocked_slot": in_any_slot("{effect} IS NULL OR {effect} < 0"),
         "placeholder_rate": in_any_slot(pending),
         "unresolvable_rate": in_any_slot(pending + " AND listed_{effect} IS NULL"),
     }
+    return {name: f"({effects.applies_to}) AND ({test})" for name, test in problems.items()}
+
+
+def validate_items(
+    spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
+) -> DataFrame:
+    """Find weapons and armor whose data would make a run skip them or roll them wrongly.
+
+    One row per item and problem, also published as the table ``item_findings``. Without an effects
+    stage, no catalogue is read and the problems that concern effects alone are left out.
+    """
+    tables = GameTables(spark, source, store, profile)
+    gear = tables.items.where(f"{IS_GEAR} OR class IS NULL")
     problems = {
         "null_rule_input": " OR ".join(f"{name} IS NULL" for name in _RULE_INPUTS),
         "blank_name": "trim(name) = ''",
-        **{name: f"({effects.applies_to}) AND ({test})" for name, test in weapon_problems.items()},
+        "inverted_damage": f"{IS_WEAPON} AND dmg_min1 > dmg_max1",
     }
-    gear = tables.items.where(f"{IS_GEAR} OR class IS NULL")
-    wanted = {f"listed_{name}": F.col(name) for name in effects.effect_columns}
-    findings = lookup_scalar(gear, tables.catalog, "spell_id", "spell_id", wanted).select(
-        "entry", F.explode(labels_that_hold(problems)).alias("problem")
-    )
+    if profile.effects:
+        problems |= _effect_problems(profile.effects)
+        wanted = {f"listed_{name}": F.col(name) for name in profile.effect_columns}
+        gear = lookup_scalar(gear, tables.catalog, "spell_id", "spell_id", wanted)
+    findings = gear.select("entry", F.explode(labels_that_hold(problems)).alias("problem"))
     return tables.store.replace(ITEM_FINDINGS, findings)
 
 
@@ -98,7 +104,7 @@ def eligibility_funnel(
 ) -> DataFrame:
     """Count the originals by class, quality and the first test of the rule that they fail."""
     outcome = F.coalesce(first_failed_test(profile.rule), F.lit("eligible")).alias("outcome")
-    originals = GameTables(spark, source, store).originals
+    originals = GameTables(spark, source, store, profile).originals
     return originals.groupBy("class", "quality", outcome).agg(F.count("*").alias("n_items"))
 
 
@@ -108,7 +114,7 @@ def rebuild_dry_run(
     """One row that tells what a rebuild would delete and add, which keys it would use, how many of
     them now mean other variants, and how many loot rows would rotate. Nothing is written.
     """
-    tables = GameTables(spark, source, store)
+    tables = GameTables(spark, source, store, profile)
     lineage = tables.lineage
     items = flag_variants(tables.items, lineage).select(
         "entry", "is_variant", (~F.col("is_variant") & is_eligible(profile.rule)).alias("eligible")

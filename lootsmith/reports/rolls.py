@@ -47,7 +47,7 @@ def roll_factor_profile(
         "n_stronger": "count_if(factor > 1)",
     }
     return (
-        _factors(GameTables(spark, source, store), profile)
+        _factors(GameTables(spark, source, store, profile), profile)
         .groupBy("measure")
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .select(F.get(names, "measure").alias("column_name"), *figures)
@@ -64,7 +64,7 @@ def roll_factor_correlation(
     measures = profile.jitter.columns
     names = array_literal(measures, "string")
     observed = (
-        _factors(GameTables(spark, source, store), profile)
+        _factors(GameTables(spark, source, store, profile), profile)
         .selectExpr("measure AS a", "factor AS x", "posexplode(factors) AS (b, y)")
         .where("a < b AND y IS NOT NULL")
     )
@@ -95,7 +95,7 @@ def socket_gain_rates(
 
     ``z_score`` is the distance from the intended chance, in standard deviations.
     """
-    tables = GameTables(spark, source, store)
+    tables = GameTables(spark, source, store, profile)
     colours, chance = profile.sockets.colours, profile.sockets.chance
     sockets = ", ".join(
         f"{number}, coalesce(source_{name}, 0) <= 0, {name} = {colour}"
@@ -120,7 +120,7 @@ def effect_gain_by_standing(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
     """Gained against expected effects, per tenth of the damage of the subclass's best variant."""
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     items, lineage, slots = tables.items, tables.lineage, effects.effect_columns
     pairs = variant_pairs(items, lineage, slots, carried=items.drop("entry", *slots).columns)
     n_open = F.expr(" + ".join(f"IF(source_{name} = 0, 1, 0)" for name in slots))
@@ -146,7 +146,7 @@ def effect_pick_frequency(
 
     ``relative_frequency`` is 1 for an effect that was picked as often as the average one.
     """
-    tables, effects = GameTables(spark, source, store), profile.effects
+    tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
     rates = [slot.rate for slot in effects.slots]
     gained = ", ".join(f"IF(source_{name} = 0, {name}, NULL)" for name in effects.effect_columns)
     picks = (

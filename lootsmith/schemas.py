@@ -17,6 +17,7 @@ ITEM_CHANGES = "item_changes"
 LOOT_EDITS = "loot_edits"
 DROPS = "loot_drops"
 INSTANCES = "item_instance"
+UNMIGRATED_INSTANCES = "unmigrated_item_instance"
 
 # Both keyed by the value that a ``loot_table`` column holds.
 LIVE_LOOT = {"creature": "creature_loot_template", "reference": "reference_loot_template"}

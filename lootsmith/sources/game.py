@@ -6,20 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lootsmith.errors import InvalidInput
+from lootsmith.functions.columns import is_integer
 from lootsmith.operators.lineage import without_variants
 from lootsmith.operators.selection import union_branches
+from lootsmith.profiles import GEAR, VariantProfile
 from lootsmith.schemas import (
     CATALOG,
-    ITEMS,
+    INSTANCES,
     LINEAGE,
     LIVE_LOOT,
     LOOT_BACKUPS,
+    UNMIGRATED_INSTANCES,
     check_schema,
     declared_schema,
 )
 from lootsmith.sources.store import TableStore
 from lootsmith.sources.tables import empty_table, scan_table, table_exists, table_location
 
+AWAITS_REBUILD = "held_items_await_rebuild"
+"""The store's mark for held items that already have the keys of the next generation."""
+
 
 def stack_loot(frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several loot tables, each with its table's kind in ``loot_table``."""
@@ -32,19 +39,38 @@ def unstack_loot(loot: DataFrame, kind: str) -> DataFrame:
     return loot.where(f"loot_table = '{kind}'").drop("loot_table")
 
 
-class GameTables:
+class VariantTables:
     """The raw tables in ``source``, overlaid with what earlier jobs have published in ``store``.
 
     ``source`` is only ever read. Once a job has published a table, later jobs on the same store
-    read that version, so they follow one another as they would in a database.
+    read that version, so they follow one another as they would in a database. The items are the
+    table that ``profile`` names.
     """
 
-    def __init__(self, spark: SparkSession, source: str, store: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        store: str | None = None,
+        profile: VariantProfile = GEAR,
+    ) -> None:
+        self._admit(profile)
+        self.profile = profile
         self.spark = spark
         self.source = source
         self.store = TableStore(spark, store)
         self._raw: dict[str, DataFrame] = {}
 
+    def _admit(self, profile: VariantProfile) -> None:
+        """Any table with an integer key will do."""
+
+    def _checked(self, df: DataFrame, name: str) -> DataFrame:
+        if name != self.profile.table or self.profile.is_for_game_items:
+            return check_schema(df, LINEAGE if name == self.profile.lineage_table else name)
+        if not is_integer(df, self.profile.key):
+            raise InvalidInput(f"{name}: the key {self.profile.key} must be an integer")
+        return df
+
     def has(self, name: str) -> bool:
         """Whether the table is published or in the source."""
         return self.store.has(name) or table_exists(self.spark, table_location(self.source, name))
@@ -52,7 +78,7 @@ class GameTables:
     def read(self, name: str) -> DataFrame:
         """The present version of a table, with its declared columns checked."""
         if self.store.has(name):
-            return check_schema(self.store.read(name), name)
+            return self._checked(self.store.read(name), name)
         return self._read_raw(name)
 
     def ensure_published(self, name: str) -> None:
@@ -63,31 +89,48 @@ class GameTables:
     def _read_raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             scanned = scan_table(self.spark, table_location(self.source, name))
-            self._raw[name] = check_schema(scanned, name)
+            self._raw[name] = self._checked(scanned, name)
         return self._raw[name]
 
     @property
     def items(self) -> DataFrame:
         """The item table: originals and stored variants."""
-        return self.read(ITEMS)
+        return self.read(self.profile.table)
 
     @property
     def lineage(self) -> DataFrame:
         """The list of variants. Before the first run there is none, which counts as empty."""
-        if self.has(LINEAGE):
-            return self.read(LINEAGE)
+        if self.has(self.profile.lineage_table):
+            return self.read(self.profile.lineage_table)
         return empty_table(self.spark, declared_schema(LINEAGE))
 
     @property
     def originals(self) -> DataFrame:
         """The items that are not variants."""
-        return without_variants(self.items, self.lineage)
+        return without_variants(self.items, self.lineage, self.profile.key)
 
     @property
     def catalog(self) -> DataFrame:
         """The effect catalogue."""
         return self.read(CATALOG)
 
+
+class GameTables(VariantTables):
+    """The items together with the loot and the held items that refer to them."""
+
+    def _admit(self, profile: VariantProfile) -> None:
+        if not profile.is_for_game_items:
+            raise InvalidInput(
+                f"this job is for the game's items by entry, not {profile.table} by {profile.key}"
+            )
+
+    @property
+    def instances(self) -> DataFrame:
+        """The held items under today's keys, even if they were migrated ahead of a rebuild."""
+        if self.store.mark(AWAITS_REBUILD):
+            return self.store.read(UNMIGRATED_INSTANCES)
+        return self.read(INSTANCES)
+
     def backup(self, kind: str) -> DataFrame:
         """A loot table as it is before any rotation: its backup, or else the source's own table."""
         if self.has(LOOT_BACKUPS[kind]):

@@ -76,6 +76,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_path(spark)).rstrip("/")
+        self.reopen()
+
+    def reopen(self) -> None:
+        """Start afresh from the newest release, as a new job would."""
         self._published = self._read_latest()
         self._tables = dict(self._published.tables)
         self._marks = dict(self._published.marks)
@@ -201,10 +205,10 @@ class TableStore:
                 self.replace_partitions(name, self.read(name, crowded), crowded)
         return self._scan(schema, added)
 
-    def link(self, name: str, target: str) -> None:
-        """Give ``name`` the present contents of the table ``target``, without copying a row."""
+    def link(self, name: str, target: str, columns: StructType | None = None) -> None:
+        """Give ``name`` the rows of ``target``, or some of their ``columns``, without a copy."""
         folders = self._tables[target].folders
-        self._record(name, self.schema(target), folders, self.partitioning(target))
+        self._record(name, columns or self.schema(target), folders, self.partitioning(target))
 
     def _record(
         self, name: str, schema: StructType, folders: list[str], by: Partitioning | None

@@ -20,10 +20,6 @@ def as_long(value: int | None) -> bytes | None:
     return None if value is None else struct.pack("<q", value)
 
 
-def as_int(value: int | None) -> bytes | None:
-    return None if value is None else struct.pack("<i", value)
-
-
 def dice(*keys: bytes | None, seed: int = SEED):
     """The draws of the row with these keys."""
 
@@ -139,7 +135,7 @@ def variants(sources, lineage, catalog=None, stored=(), seed: int = SEED) -> lis
     """One rolled variant per lineage row, with effects if there is a catalogue."""
     by_key, rolls = {row["entry"]: row for row in sources}, []
     for link in lineage:
-        draw = dice(as_long(link["entry"]), as_int(link["value"]), seed=seed)
+        draw = dice(as_long(link["entry"]), as_long(link["value"]), seed=seed)
         copy = {**by_key[link["entry"]], "entry": link["new_entry"]}
         rolls.append((socketed(jittered(copy, draw), draw), draw))
     if catalog is None:
@@ -171,7 +167,7 @@ class Rotation:
 
     def winner(self, key: int | None, *row_key: bytes | None, day: int | None = 0):
         """The new key, the copy number and the pass, found by walking through the trials."""
-        luck = dice(*row_key, as_long(key), as_int(day), seed=self.seed)("rotation")
+        luck = dice(*row_key, as_long(key), as_long(day), seed=self.seed)("rotation")
         all_missed, pass_no = 1.0, 1
         while day is not None and self.candidates[key] and pass_no <= self.passes:
             for link in self.candidates[key]:

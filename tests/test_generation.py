@@ -15,7 +15,7 @@ from lootsmith.profiles import GEAR, Jitter, Sockets
 from lootsmith.schemas import CATALOG, ITEMS, LINEAGE
 from lootsmith.sources.store import TableStore
 from tests import by_hand
-from tests.by_hand import as_int, as_long, dice, pick
+from tests.by_hand import as_long, dice, pick
 from tests.helpers import assert_binomial, assert_same_rows, rows_of, stopped_after_writing
 from tests.worlds import MEASURES, item, weapon, write_world
 
@@ -210,7 +210,7 @@ def test_variants_of_a_table_with_another_schema(spark, world, world_tables):
     }
     expected = []
     for link in by_hand.new_lineage(parts, world["part"][-1]["p_partkey"], copies=10):
-        draw = dice(as_long(link["entry"]), as_int(link["value"]))
+        draw = dice(as_long(link["entry"]), as_long(link["value"]))
         row = by_hand.jittered(parts[link["entry"]], draw, ["p_size", "p_retailprice"], 0.8, 1.1)
         keys = dict(zip(["p_partkey", "source_key", "copy_no"], link.values()))
         expected.append({**row, **keys})
@@ -230,7 +230,7 @@ class TestSingleStages:
         ones = dict.fromkeys(MEASURES, 1.0)
         expected = []
         for link in by_hand.rebuilt_lineage(world):
-            rolled = by_hand.jittered(ones, dice(as_long(link["entry"]), as_int(link["value"])))
+            rolled = by_hand.jittered(ones, dice(as_long(link["entry"]), as_long(link["value"])))
             factors = {f"{name}_factor": value for name, value in rolled.items()}
             expected.append({"source_entry": link["entry"], "copy_no": link["value"], **factors})
         assert_same_rows(stages.planned_roll_factors(spark, world_tables), expected)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from lootsmith.plans import feeds, generation, maintenance, refresh
+from lootsmith.plans import feeds, generation, held_items, maintenance, refresh
+from lootsmith.profiles import GEAR
 from lootsmith.reports import preflight
 from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
+from lootsmith.sources.game import GameTables
 from lootsmith.sources.store import TableStore
 from tests import by_hand
 from tests.helpers import assert_same_rows, published_loot, rows_of, stopped_after_writing
@@ -45,8 +49,8 @@ def test_propagating_updates_only_the_returned_rows(spark, world, world_tables,
 
 
 def test_held_items_move_once_and_keep_their_meaning(spark, world, world_tables, store):
-    moves = rows_of(maintenance.migrate_held_items(spark, world_tables, store))
-    assert_same_rows(maintenance.migrate_held_items(spark, world_tables, store), moves)
+    moves = rows_of(held_items.migrate_held_items(spark, world_tables, store))
+    assert_same_rows(held_items.migrate_held_items(spark, world_tables, store), moves)
 
     new_items = {move["guid"]: move["new_item"] for move in moves}
     lost = [row for row in world[INSTANCES] if new_items.get(row["guid"], 0) is None]
@@ -57,13 +61,42 @@ def test_held_items_move_once_and_keep_their_meaning(spark, world, world_tables,
     ]
     assert {move["outcome"] for move in moves} == {"moved", "reverted", "lost"}
     assert_same_rows(TableStore(spark, store).read(INSTANCES), kept)
-    assert_same_rows(TableStore(spark, store).read(maintenance.LOST_INSTANCES), lost)
+    assert_same_rows(TableStore(spark, store).read(held_items.LOST_INSTANCES), lost)
     rebuilt = set(generation.variant_lineage(spark, world_tables, store).collect())
     for move in moves:
         meaning = move["new_item"], move["source_entry"], move["copy_no"]
         assert (meaning in rebuilt) == (move["outcome"] == "moved")
 
 
+@pytest.mark.parametrize("ahead", [True, False])
+def test_held_items_keep_their_meaning_through_upkeep_and_a_rebuild(
+    spark, world, world_tables, store, ahead
+):
+    place = spark, world_tables, store
+    if ahead:
+        held_items.migrate_held_items(*place)
+        generation.sync_variants_incremental(*place)
+        held_items.migrate_held_items(*place)
+        maintenance.purge_unused_variants(*place)
+    before = {row[0]: row[1:] for row in GameTables(*place).lineage.collect()}
+
+    generation.rebuild_variants(*place, profile=replace(GEAR, effects=None), migrate=not ahead)
+
+    after = {row[0]: row[1:] for row in GameTables(*place).lineage.collect()}
+    held = dict(TableStore(spark, store).read(INSTANCES).select("guid", "item").collect())
+    given = {link["new_entry"]: (link["entry"], link["value"]) for link in world[LINEAGE]}
+    moved = [row for row in world[INSTANCES] if given.get(row["item"]) in after.values()]
+    assert len(moved) > 100
+    assert all(after[held[row["guid"]]] == before[row["item"]] for row in moved)
+    assert held_items.migrate_held_items(*place).where("old_item != new_item").isEmpty()
+
+
+def test_no_refresh_after_an_uninstall_names_a_variant(spark, world, world_tables, store):
+    maintenance.uninstall_variants(spark, world_tables, store)
+    named = {row["item"] for row in rows_of(refresh.refresh_references(spark, world_tables, store))}
+    assert not named & {link["new_entry"] for link in world[LINEAGE]}
+
+
 def test_unused_variants_leave_items_and_lineage(spark, world, world_tables, store):
     purged = maintenance.purge_unused_variants(spark, world_tables, store)
     gone = {row["entry"] for row in rows_of(purged)}

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.operators.rotation import remap_pass, remap_retry
-from lootsmith.plans import generation, other_tables, refresh, remapping
+from lootsmith.plans import feeds, generation, other_tables, refresh, remapping
 from lootsmith.profiles import GEAR, LOOT, RotationProfile
 from lootsmith.reports import balance
 from lootsmith.reports import loot as loot_reports
 from lootsmith.schemas import CATALOG, DROPS, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
 from lootsmith.sources.store import TableStore
 from tests import by_hand
-from tests.by_hand import Rotation, as_int, as_long, loot_rows, pick
+from tests.by_hand import Rotation, as_long, loot_rows, pick
 from tests.helpers import (
     as_frame,
     assert_binomial,
@@ -100,19 +100,20 @@ class TestRotatedRows:
         expected = Rotation(world[LINEAGE]).of_drops(world[DROPS])
         assert_same_rows(remapping.rotate_drops_by_day(spark, world_tables), expected)
 
-    def test_day_diff(self, spark, world, world_tables, store):
+    @pytest.mark.parametrize(("previous", "day"), [(0, 1), (None, 0)])
+    def test_day_diff(self, spark, world, world_tables, store, previous, day):
         candidates, expected = Rotation(world[LINEAGE]).candidates, {}
-        for before, after in zip(rotated_loot(world, 0), rotated_loot(world, 1)):
+        for before, after in zip(rotated_loot(world, previous), rotated_loot(world, day)):
             if candidates[before["source_item"]]:
                 row = pick(before, "loot_table", "entry", "source_item")
                 row |= {"item_before": before["item"], "item_after": after["item"]}
                 expected[tuple(row.values())] = row
         changed = [row for row in expected.values() if row["item_before"] != row["item_after"]]
 
-        diff = refresh.rotation_day_diff(spark, world_tables, store)
+        diff = refresh.rotation_day_diff(spark, world_tables, store, day=day)
 
         assert_same_rows(diff, [{**row, "changed": row in changed} for row in expected.values()])
-        update = TableStore(spark, store).read(refresh.day_table("loot_update", 1))
+        update = TableStore(spark, store).read(refresh.day_table("loot_update", day))
         assert_same_rows(update, changed)
 
     def test_weapon_ranking(self, spark, world, world_tables):
@@ -158,7 +159,7 @@ class TestRotatedRows:
         rotation, expected = Rotation(lineage, copies=10, passes=3), []
         for row in world["lineitem"]:
             old = row["l_partkey"]
-            row_key = as_long(row["l_orderkey"]), as_int(row["l_linenumber"])
+            row_key = as_long(row["l_orderkey"]), as_long(row["l_linenumber"])
             key, copy_no, _ = rotation.winner(old, *row_key)
             expected.append({**row, "l_partkey": key, "source_key": old, "copy_no": copy_no})
         assert_same_rows(other_tables.reassign_lineitem_parts(spark, world_tables), expected)
@@ -194,7 +195,7 @@ class TestRefresh:
         assert_same_rows(rotated, expected)
         assert TableStore(spark, store).version(first_day) == stopped.version(first_day)
         second_day = {kind: refresh.day_table(name, 1) for kind, name in LIVE_LOOT.items()}
-        assert_same_rows(published_loot(spark, store, second_day), as_stored(by_day[1]))
+        assert_same_rows(published_loot(spark, store, second_day), by_day[1])
         assert_same_rows(published_loot(spark, store, LIVE_LOOT), as_stored(by_day[2]))
 
     def test_a_day_rotated_on_earlier_variants_never_stays_live(
@@ -203,12 +204,24 @@ class TestRefresh:
         now = START + timedelta(days=1)
         refresh.refresh_catch_up(spark, world_tables, store, now=now)
         generation.variant_lineage(spark, world_tables, store)
+        for job in (refresh.refresh_references, refresh.refresh_catch_up):
+            with pytest.raises(InvalidInput, match="not rolled yet"):
+                job(spark, world_tables, store)
+        generation.resume_interrupted_publish(spark, world_tables, store)
 
         refresh.refresh_catch_up(spark, world_tables, store, now=now)
 
         expected = rotated_loot(world, 1, by_hand.rebuilt_lineage(world))
         assert_same_rows(published_loot(spark, store, LIVE_LOOT), as_stored(expected))
 
+    def test_catching_up_returns_the_days_as_they_were_stored(
+        self, spark, world, world_tables, store
+    ):
+        refresh.refresh_catch_up(spark, world_tables, store, now=START)
+        feeds.merge_loot_edits(spark, world_tables, store)
+        rotated = refresh.refresh_catch_up(spark, world_tables, store, now=START, seed=1)
+        assert_same_rows(rotated, [{**row, "rotation_day": 0} for row in rotated_loot(world)])
+
     def test_nothing_is_due_before_the_start(self, spark, world_tables, store):
         now = START - timedelta(microseconds=1)
         assert refresh.refresh_catch_up(spark, world_tables, store, now=now).isEmpty()

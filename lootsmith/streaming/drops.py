@@ -20,9 +20,9 @@ from lootsmith.operators.selection import split_by_class
 from lootsmith.operators.sessions import merge_spans
 from lootsmith.profiles import DEFAULT_SEED, LOOT, RotationProfile
 from lootsmith.schemas import DROPS, declared_schema
-from lootsmith.session import cached, concurrently, materialize
+from lootsmith.session import cached, concurrently, materialize, write_scratch
 from lootsmith.sources.game import GameTables
-from lootsmith.sources.store import Partitioning
+from lootsmith.sources.store import Partitioning, TableStore
 from lootsmith.streaming.runner import (
     BY_ROTATION_DAY,
     Pacing,
@@ -186,6 +186,36 @@ def stream_daily_variant_drops(
     return tables.store.read(DAILY_TOTALS)
 
 
+def _add_spans(store: TableStore, spans: DataFrame, gap: timedelta) -> None:
+    """Merge ``spans`` with the stored sessions that they touch, and rewrite only those dates."""
+    sums, key = ["n_drops", "level_sum", "n_levels"], ["player_id", "started_at"]
+    spans = write_scratch(merge_spans(spans, "player_id", gap, sums))
+    reaches = spans.select(
+        "player_id",
+        (F.col("started_at") - F.lit(gap)).alias("earliest"),
+        (F.col("ended_at") + F.lit(gap)).alias("latest"),
+    )
+    (first_date,) = reaches.selectExpr("unix_date(date(min(earliest)))").first()
+    if first_date is None:
+        return
+    recent = store.read(
+        SESSIONS, {day for day in store.partitions(SESSIONS) if int(day) >= first_date}
+    )
+    # Meeting by player and date keeps a busy player's sessions from all being compared.
+    dates = "explode(sequence(date({}), date({}))) AS date"
+    touched = write_scratch(
+        recent.selectExpr("*", dates.format("started_at", "ended_at"))
+        .join(reaches.selectExpr("*", dates.format("earliest", "latest")), ["player_id", "date"])
+        .where("started_at <= latest AND ended_at >= earliest")
+        .select(recent.columns)
+        .distinct()
+    )
+    changed = _BY_END_DATE.touched_by(touched)
+    merged = merge_spans(touched.unionByName(spans), "player_id", gap, sums)
+    untouched = store.read(SESSIONS, changed).join(touched, key, "anti")
+    store.replace_partitions(SESSIONS, untouched.unionByName(merged), changed)
+
+
 def stream_farming_sessions(
     spark: SparkSession,
     source: str,
@@ -222,13 +252,7 @@ def stream_farming_sessions(
             "coalesce(itemlevel, 0L) AS level_sum",
             "bigint(itemlevel IS NOT NULL) AS n_levels",
         )
-        (first_date,) = spans.agg(F.unix_date(F.to_date(F.min("started_at") - F.lit(gap)))).first()
-        if first_date is None:
-            return
-        in_reach = {date for date in published.partitions(SESSIONS) if int(date) >= first_date}
-        known = published.read(SESSIONS, in_reach).unionByName(spans)
-        merged = merge_spans(known, "player_id", gap, ["n_drops", "level_sum", "n_levels"])
-        published.replace_partitions(SESSIONS, merged, in_reach)
+        _add_spans(published, spans, gap)
 
     _count_once(tables, SESSIONS, relevant, extend_sessions, rotation, pacing)
     sessions = published.read(SESSIONS)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,15 @@ from lootsmith.operators.lineage import listed_copies
 from lootsmith.operators.rotation import draw_candidate, rotation_candidates
 from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import roll_variants
+from lootsmith.plans.generation import require_rolled
 from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
-from lootsmith.schemas import ITEM_CHANGES, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import cached, concurrently, materialize, tasks_for, write_scratch
+from lootsmith.schemas import ITEM_CHANGES, LINEAGE, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
+from lootsmith.session import concurrently, materialize, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
-from lootsmith.sources.store import Partitioning
+from lootsmith.sources.store import TableStore
+from lootsmith.streaming.journal import Journal
 from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
 
 REROLLED_VARIANTS = "rerolled_variants"
@@ -38,26 +40,30 @@ def _follow_feed(
     feed_table: str,
     feed: Feed,
     last_table: str,
-    buckets: Partitioning,
     apply_news: Callable[[DataFrame], None],
     pacing: Pacing,
-) -> None:
-    """Keep ``last_table``, and pass on each change that becomes the last one of its key."""
-    store, schema = tables.store, tables.read(feed_table).schema
-    store.declare(last_table, schema, buckets)
+) -> DataFrame:
+    """Keep and return ``last_table``, and pass on each change that becomes its key's last one."""
+    schema = tables.read(feed_table).schema
+
+    def fold(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return last_changes(older.unionByName(newer), feed)
+
+    last = Journal(tables.store, last_table, fold, schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        touched = store.partitioning(last_table).touched_by(batch)
-        known = store.read(last_table, touched)
-        with cached(last_changes(known.unionByName(batch), feed)) as last:
-            news = last.join(known.select(feed.sequence), feed.sequence, "anti")
-            concurrently(
-                tables.spark,
-                lambda: apply_news(news),
-                lambda: store.replace_partitions(last_table, last, touched),
-            )
+        keys = batch.select(*feed.key).distinct()
+        known = last.read(lambda rows: lookup_join(rows, keys, feed.key, "semi", null_safe=True))
+        marked = (df.withColumn("_new", F.lit(df is batch)) for df in (known, batch))
+        # A change that is delivered again ties with its stored self, and must lose.
+        ranked = replace(feed, sequence=f"{feed.sequence}, NOT _new")
+        news = write_scratch(
+            last_changes(union_branches(*marked), ranked).where("_new").drop("_new")
+        )
+        concurrently(tables.spark, lambda: apply_news(news), lambda: last.add(news))
 
-    run_stream(tables, last_table, feed_table, apply_batch, pacing, schema)
+    run_stream(tables, last_table, feed_table, apply_batch, pacing, schema, follows_others=True)
+    return last.read()
 
 
 def stream_reroll_changed_items(
@@ -74,41 +80,35 @@ def stream_reroll_changed_items(
     Keeps the table ``rerolled_variants``, from which the variants of a deleted source are removed.
     A copy draws the same factors every time, so a lucky variant stays lucky. Effects are copied.
     """
-    tables = GameTables(spark, source, store)
-    lineage, plain = tables.lineage, replace(profile, effects=None)
-    bookkeeping = ITEM_FEED.time, ITEM_FEED.sequence, ITEM_FEED.kind
-    item_schema = tables.read(ITEM_CHANGES).drop(*bookkeeping).schema
-    buckets = by_key(tasks_for(lineage), "entry")
-    tables.store.declare(REROLLED_VARIANTS, item_schema, buckets)
+    tables = GameTables(spark, source, store, profile)
+    plain, changes = replace(profile, effects=None), tables.read(ITEM_CHANGES)
+    items = changes.drop(ITEM_FEED.time, ITEM_FEED.sequence, ITEM_FEED.kind)
+
+    def fold(stored: DataFrame, recent: DataFrame) -> DataFrame:
+        return apply_changes(
+            stored, last_changes(recent, ITEM_FEED), ITEM_FEED
+        ).select(items.columns)
+
+    rerolled = Journal(tables.store, REROLLED_VARIANTS, fold, items.schema, changes.schema)
 
     def reroll(news: DataFrame) -> None:
-        outdated = lookup_join(lineage, news.select("entry"), "entry", "semi")
-        keys = outdated.selectExpr("new_entry AS entry")
-        sources = news.where(ITEM_FEED.is_upsert).drop(*bookkeeping)
-        rolled = roll_variants(listed_copies(lineage, sources), plain, seed)
-        merge_into(
-            tables.store,
-            REROLLED_VARIANTS,
-            keys,
-            lambda stored: stored.join(keys, "entry", "anti").unionByName(rolled),
-        )
+        rerolled.add(roll_variants(listed_copies(tables.lineage, news), plain, seed))
 
-    _follow_feed(tables, ITEM_CHANGES, ITEM_FEED, LAST_ITEM_CHANGES, buckets, reroll, pacing)
-    return tables.store.read(REROLLED_VARIANTS)
+    _follow_feed(tables, ITEM_CHANGES, ITEM_FEED, LAST_ITEM_CHANGES, reroll, pacing)
+    return rerolled.read()
 
 
-def _bucket_loot_tables(tables: GameTables, by_list: Partitioning) -> None:
-    """Divide backups and live tables by list, so that an edit rewrites only its own bucket."""
-    store = tables.store
-    present = {name: tables.backup(kind) for kind, name in LOOT_BACKUPS.items()}
-    present |= {name: tables.read(name) for name in LIVE_LOOT.values()}
-    writes = [
-        partial(store.replace, name, rows, by_list)
-        for name, rows in present.items()
-        if store.partitioning(name) is None
-    ]
-    with store.release():
-        concurrently(tables.spark, *writes)
+def _fit_buckets(
+    store: TableStore, name: str, rows: DataFrame, edits: DataFrame, pacing: Pacing
+) -> None:
+    """Divide a loot table by list, unless the buckets that ``edits`` touch are still small."""
+    if by_list := store.partitioning(name):
+        touched = by_list.touched_by(edits)
+        if store.read(name, touched).count() <= 2 * pacing.bucket_rows * len(touched):
+            return
+    wanted = by_key(rows.count(), pacing, "entry")
+    if wanted != by_list:
+        store.replace(name, rows, wanted)
 
 
 def _live_keys(edits: DataFrame, candidates: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -144,13 +144,23 @@ def _unedited_live_rows(live: DataFrame, backup: DataFrame, live_keys: DataFrame
 
 
 def _edit_loot_table(
-    store: TableStore, kind: str, edits: DataFrame, upserts: DataFrame, live_keys: DataFrame
+    tables: GameTables,
+    kind: str,
+    pacing: Pacing,
+    edits: DataFrame,
+    upserts: DataFrame,
+    live_keys: DataFrame,
 ) -> None:
     """Apply one loot table's edits to its backup, and its rotated ``upserts`` to its live table."""
-    backup_name = LOOT_BACKUPS[kind]
-    touched = store.partitioning(backup_name).touched_by(edits)
-    if not touched:
+    if edits.isEmpty():
         return
+    store, backup_name, live_name = tables.store, LOOT_BACKUPS[kind], LIVE_LOOT[kind]
+    concurrently(
+        store.spark,
+        lambda: _fit_buckets(store, backup_name, tables.backup(kind), edits, pacing),
+        lambda: _fit_buckets(store, live_name, tables.read(live_name), edits, pacing),
+    )
+    touched = store.partitioning(backup_name).touched_by(edits)
     backup = store.read(backup_name, touched)
     merged = apply_changes(backup, edits, replace(LOOT_FEED, key=_ROW_KEY))
 
@@ -160,7 +170,7 @@ def _edit_loot_table(
     concurrently(
         store.spark,
         lambda: store.replace_partitions(backup_name, merged, touched),
-        lambda: merge_into(store, LIVE_LOOT[kind], edits, edited),
+        lambda: merge_into(store, live_name, edits, edited),
     )
 
 
@@ -175,28 +185,32 @@ def stream_rotate_loot_edits(
 ) -> DataFrame:
     """Apply loot edits as they arrive to the backups and, with a variant, to the live tables.
 
-    Edited rows draw for the day that is live, or day 0 before the first refresh, and other rows
-    stay as they are. Returns the live row of every key whose last edit is an upsert.
+    Edited rows draw for the day that is live when they arrive, or day 0 before the first refresh,
+    and other rows stay as they are. Returns the live row of every key whose last edit is an upsert.
     """
     tables = GameTables(spark, source, store)
-    published, lineage = tables.store, tables.lineage
-    day = published.mark(LIVE_DAY) or 0
-    candidates = materialize(rotation_candidates(lineage, rotation))
-    by_list = by_key(tasks_for(tables.loot), "entry")
-    _bucket_loot_tables(tables, by_list)
+
+    @lru_cache(maxsize=1)
+    def candidates_for(lineage_version: str) -> DataFrame:
+        return materialize(rotation_candidates(tables.lineage, rotation))
+
+    def candidates() -> DataFrame:
+        require_rolled(tables)
+        return candidates_for(tables.store.version(LINEAGE))
 
     def rotated_upserts(edits: DataFrame) -> DataFrame:
-        joined = lookup_join(edits.where(LOOT_FEED.is_upsert), candidates, "item")
-        return draw_candidate(joined, rotation, seed, day)
+        joined = lookup_join(edits.where(LOOT_FEED.is_upsert), candidates(), "item")
+        return draw_candidate(joined, rotation, seed, tables.store.mark(LIVE_DAY) or 0)
 
     def apply_news(news: DataFrame) -> None:
-        frames = news, rotated_upserts(news), _live_keys(news, candidates, lineage)
+        frames = news, rotated_upserts(news), _live_keys(news, candidates(), tables.lineage)
         per_table = [
-            partial(_edit_loot_table, published, kind, *(unstack_loot(df, kind) for df in frames))
+            partial(
+                _edit_loot_table, tables, kind, pacing, *(unstack_loot(x, kind) for x in frames)
+            )
             for kind in LIVE_LOOT
         ]
         concurrently(spark, *per_table)
 
-    _follow_feed(tables, LOOT_EDITS, LOOT_FEED, LAST_LOOT_EDITS, by_list, apply_news, pacing)
-    applied = rotated_upserts(published.read(LAST_LOOT_EDITS))
-    return assignment_first(applied.drop(LOOT_FEED.time, LOOT_FEED.kind), "edit_id")
+    last = _follow_feed(tables, LOOT_EDITS, LOOT_FEED, LAST_LOOT_EDITS, apply_news, pacing)
+    return assignment_first(rotated_upserts(last).drop(LOOT_FEED.time, LOOT_FEED.kind), "edit_id")

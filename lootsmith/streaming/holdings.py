@@ -9,9 +9,10 @@ from lootsmith.functions.scoring import damage_per_second
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.lineage import traced_variants
 from lootsmith.schemas import INSTANCES, IS_WEAPON
-from lootsmith.session import parallelism, write_scratch
+from lootsmith.session import write_scratch
 from lootsmith.sources.game import GameTables
-from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
+from lootsmith.streaming.journal import Journal
+from lootsmith.streaming.runner import Pacing, run_stream
 
 BEST_ROLLS = "best_held_weapons"
 
@@ -35,7 +36,9 @@ def stream_best_held_weapon(
     The best has the highest damage per second; a tie goes to the one acquired first.
     """
     tables = GameTables(spark, source, store)
-    tables.store.declare(BEST_ROLLS, _COLUMNS, by_key(parallelism(spark), *_KEY))
+    best = Journal(
+        tables.store, BEST_ROLLS, lambda old, new: _best_per_key(old.union(new)), _COLUMNS
+    )
     weapons = tables.items.where(IS_WEAPON).select("entry", damage_per_second().alias("dps"))
     variants = write_scratch(
         traced_variants(weapons.dropna(), tables.lineage).selectExpr(
@@ -47,12 +50,7 @@ def stream_best_held_weapon(
         held = batch.where("player_id IS NOT NULL").selectExpr(
             "player_id", "guid", "item", "acquired_at", "1L AS n_held"
         )
-        rolls = lookup_join(held, variants, "item", "inner")
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return _best_per_key(stored.unionByName(rolls))
-
-        merge_into(tables.store, BEST_ROLLS, rolls, merged)
+        best.add(_best_per_key(lookup_join(held, variants, "item", "inner")))
 
     run_stream(tables, BEST_ROLLS, INSTANCES, keep_best, pacing)
-    return tables.store.read(BEST_ROLLS)
+    return best.read()

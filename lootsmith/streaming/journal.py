@@ -1,0 +1,50 @@
+"""Keeping a keyed table current at a cost that follows the batch, not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from lootsmith.sources.store import TableStore
+
+_MOST_BATCHES = 32
+
+
+class Journal:
+    """The table ``name``, and the changes to it that wait in the table ``<name>_recent``.
+
+    ``fold`` applies changes to the table. It runs on every read, but is only written once there are
+    more changes than rows, so on average a row is written a constant number of times.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        fold: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: StructType | str,
+        change_schema: StructType | None = None,
+    ) -> None:
+        self._store, self._name, self._recent, self._fold = store, name, f"{name}_recent", fold
+        with store.release():
+            store.declare(name, schema)
+            store.declare(self._recent, change_schema or schema)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The present rows, or those of the keys that ``narrow`` selects."""
+        return self._fold(*(narrow(self._store.read(name)) for name in (self._name, self._recent)))
+
+    def add(self, changes: DataFrame) -> None:
+        """Record one batch's changes."""
+        store, recent = self._store, self._recent
+        rows, waiting, batches = store.mark(recent, (0, 0, 0))
+        with store.release():
+            waiting, batches = waiting + store.append_rows(recent, changes).count(), batches + 1
+            if waiting > rows:
+                rows, waiting, batches = store.replace(self._name, self.read()).count(), 0, 0
+                store.replace(recent, store.read(recent).limit(0))
+            elif batches % _MOST_BATCHES == 0:
+                store.replace(recent, store.read(recent))
+            store.set_mark(recent, [rows, waiting, batches])

@@ -1,8 +1,8 @@
 """Running a stream into the store, exactly once.
 
 The jobs must count a row however late it comes, which rules out watermarks; and without them
-Spark's own stream state would grow for ever. So the stored tables are the state. They are divided
-by day or by key, and a batch reads and rewrites only the partitions that it touches.
+Spark's own stream state would grow for ever. So the stored tables are the state. A batch appends to
+their journal, or rewrites only the days or the buckets of bounded size that it touches.
 """
 
 from __future__ import annotations
@@ -21,19 +21,25 @@ from lootsmith.sources.tables import stream_table, table_location
 
 BY_ROTATION_DAY = Partitioning("day", "rotation_day")
 
+_TRIES = 3
+
 
 @dataclass(frozen=True)
 class Pacing:
-    """How a stream runs. Without ``every``, such as ``"1 minute"``, it catches up and stops."""
+    """How a stream runs. Without ``every``, such as ``"1 minute"``, it catches up and stops.
+
+    Where other jobs read a table in place, a change rewrites about ``bucket_rows`` of its rows.
+    """
 
     files_per_batch: int = 1000
     every: str | None = None
+    bucket_rows: int = 50_000
 
 
-def by_key(buckets: int, *key: str) -> Partitioning:
-    """Hash buckets over integer columns. A table keeps the number that it was created with."""
-    columns = ", ".join(f"bigint({name})" for name in key)
-    return Partitioning("bucket", f"pmod(xxhash64({columns}), {buckets})")
+def by_key(rows: int, pacing: Pacing, key: str) -> Partitioning:
+    """Hash buckets over an integer column, as many as a table of so many ``rows`` needs."""
+    buckets = 1 << (rows // pacing.bucket_rows).bit_length()
+    return Partitioning("bucket", f"pmod(xxhash64(bigint({key})), {buckets})")
 
 
 def run_stream(
@@ -43,11 +49,15 @@ def run_stream(
     apply_batch: Callable[[DataFrame], None],
     pacing: Pacing,
     schema: StructType | None = None,
+    *,
+    follows_others: bool = False,
 ) -> None:
     """Pass each batch of the table ``feed`` to ``apply_batch``, resuming where ``job`` left off.
 
     What a batch writes is published in one release together with its number. After a stop, Spark
-    replays the last batch, which is then either done for the first time or skipped.
+    replays the last batch, which is then either done for the first time or skipped. A job that
+    ``follows_others`` sees their releases from its next batch on, and redoes a batch that they
+    cross.
     """
     store, progress = tables.store, f"{job}_batch"
 
@@ -60,12 +70,21 @@ def run_stream(
                 apply_batch(batch)
                 store.set_mark(progress, number)
 
+    def publish_on_newest(batch: DataFrame, number: int) -> None:
+        for tries_left in reversed(range(_TRIES)):
+            store.reopen()
+            try:
+                return publish(batch, number)
+            except PublishConflict:
+                if not tries_left:
+                    raise
+
     location = table_location(tables.source, feed)
     columns = declared_schema(feed) if schema is None else schema
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     query = (
         stream_table(tables.spark, location, columns, pacing.files_per_batch)
-        .writeStream.foreachBatch(publish)
+        .writeStream.foreachBatch(publish_on_newest if follows_others else publish)
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .trigger(**trigger)
         .start()

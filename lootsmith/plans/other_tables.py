@@ -5,25 +5,40 @@ These jobs are templates for your own. Only the profiles know the tables' column
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lootsmith.operators.joins import require_unique
 from lootsmith.operators.rotation import remap_retry
+from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import Generation, make_variants
-from lootsmith.profiles import DEFAULT_SEED, Jitter, NameFilter, RotationProfile, VariantProfile
+from lootsmith.plans.generation import generate_variants, purge_variants, sync_variants_incremental
+from lootsmith.profiles import (
+    DEFAULT_SEED,
+    Jitter,
+    NameFilter,
+    RotationProfile,
+    Rule,
+    VariantProfile,
+)
+from lootsmith.reports.audits import audit_variant_rolls
+from lootsmith.session import scratch_path
+from lootsmith.sources.game import VariantTables
 from lootsmith.sources.tables import scan_table, table_location
 
-_PART_JITTER = Jitter(("p_retailprice", "p_size"), low=0.8, high=1.1)
-
 LARGE_PARTS = VariantProfile(
-    key="p_partkey", rule={"size": "p_size > 25"}, jitter=_PART_JITTER, copies=10
-)
-LARGE_PARTS_BUT_WIDGETS = VariantProfile(
+    table="part",
     key="p_partkey",
-    rule={"size": "p_size > 25", "name": NameFilter("p_name", contains=("widget",))},
-    jitter=_PART_JITTER,
+    rule={"size": "p_size > 25"},
+    jitter=Jitter(("p_retailprice", "p_size"), low=0.8, high=1.1),
     copies=10,
 )
+LARGE_PARTS_BUT_WIDGETS = replace(
+    LARGE_PARTS, rule={**LARGE_PARTS.rule, "name": NameFilter("p_name", contains=("widget",))}
+)
+REPRICED_PARTS = replace(LARGE_PARTS, jitter=Jitter(("p_retailprice",)))
+MEDIUM_SIZES = {"size": "p_size BETWEEN 11 AND 40"}
 ORDER_LINES = RotationProfile(
     foreign_key="l_partkey", row_key=("l_orderkey", "l_linenumber"), copies=10, passes=3
 )
@@ -62,3 +77,36 @@ def reassign_lineitem_parts(
     lineage = _part_variants(spark, source, profile, seed).lineage
     lines = scan_table(spark, table_location(source, "lineitem"))
     return remap_retry(lines, lineage, rotation, seed).drop("pass_no")
+
+
+def maintain_parts_custom_profile(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    profile: VariantProfile = REPRICED_PARTS,
+    later_rule: Rule = MEDIUM_SIZES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The life of a generation of parts: ``generate`` it, ``sync`` it to a new rule and ``reset``.
+
+    These are the game's own jobs under another profile. Values that no roll explains are published
+    as ``part_findings_after_<stage>``. Returns the stored table after each ``stage``, its variants
+    with ``source_key`` and ``copy_no``.
+    """
+    place, key = (spark, source, store or scratch_path(spark)), profile.key
+
+    def stored_after(stage: str) -> DataFrame:
+        tables = VariantTables(*place, profile)
+        findings = audit_variant_rolls(*place, profile=profile)
+        tables.store.replace(f"{profile.table}_findings_after_{stage}", findings)
+        origins = tables.lineage.toDF(key, "source_key", "copy_no")
+        traced = origins.join(tables.items, key, "right")
+        return traced.selectExpr(f"'{stage}' AS stage", "*")
+
+    generate_variants(*place, profile=profile, seed=seed)
+    generated = stored_after("generate")
+    sync_variants_incremental(*place, profile=replace(profile, rule=later_rule), seed=seed)
+    synced = stored_after("sync")
+    purge_variants(*place, profile=profile)
+    return union_branches(generated, synced, stored_after("reset"))

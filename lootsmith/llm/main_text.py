@@ -30,6 +30,7 @@ _FURNITURE_NAMES = frozenset(
     "consent gdpr notice alert popup modal dialog newsletter subscribe signup login search "
     "comment comments reply replies discussion".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TITLE_BONUS = 8
 
@@ -64,6 +65,10 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _names(element: Element) -> set[str]:
+    return {element.tag, *map(str.lower, _NAME.findall(element.names))}
+
+
 def _totals(elements: list[Element], own: Counter) -> Counter:
     """Sum the ``own`` counts of elements over their subtrees."""
     for element in reversed(elements[1:]):
@@ -92,8 +97,10 @@ def _furniture(elements: list[Element], lines: list[Line]) -> dict[Element, Elem
     def is_furniture(element: Element) -> bool:
         if element.tag in _FURNITURE_TAGS or element.tag in ("html", "body", "main"):
             return element.tag in _FURNITURE_TAGS
-        names = {element.tag, *map(str.lower, _NAME.findall(element.names))}
-        tops_the_page = "header" in names and article[element] is None
+        names = _names(element)
+        tops_the_page = "header" in names and not (
+            article[element] or (names | _names(element.parent)) & _ARTICLE_NAMES
+        )
         if not (tops_the_page or "form" in names or names & _FURNITURE_NAMES):
             return False
         return not (titles[element] and bodies[element] and 2 * chars[element] > chars[elements[0]])
@@ -137,9 +144,8 @@ def _dense_chars(blocks: list[_Block], elements: list[Element], sigma: float) ->
 def _article(blocks: list[_Block], elements: list[Element], dense: Counter) -> list[_Block]:
     """The blocks of the densest region and of what belongs with it, from its title on."""
     titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
-    after_title = (block for block in blocks[titles[0] + 1 :]) if titles else ()
-    titled = next((block.region for block in after_title if block.region in dense), None)
-    main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each is titled else 1))
+    titled = {blocks[at + 1].region for at in titles if at + 1 < len(blocks)}
+    main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each in titled else 1))
     # Where each paragraph is a region of its own, any dense sibling is another paragraph.
     is_paragraph = sum(block.region is main for block in blocks) == 1
     enough = 1 if is_paragraph else dense[main] / 2

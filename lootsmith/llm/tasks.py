@@ -21,7 +21,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in runs of about a megabyte. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-    for start, stop in pairwise([0, *cuts, len(texts)]):
+    for start, stop in pairwise(sorted({0, *cuts, len(texts)})):
         yield texts[start:stop]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ class Draws:
 
     seed: int
     keys: Sequence[str]
-    verbatim: Sequence[str] = ()
+    verbatim: Sequence[str] = field(default=(), kw_only=True)
 
     def uniform(self, purpose: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A uniform draw on ``[low, high)``. Draws for different purposes are independent."""

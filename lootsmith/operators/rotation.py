@@ -73,7 +73,7 @@ def draw_candidate(
     """
     key = rotation.foreign_key
     verbatim = [name for name in rotation.row_key if not is_integer(joined, name)]
-    draws = Draws(seed, (*rotation.row_key, key, "_period"), verbatim)
+    draws = Draws(seed, (*rotation.row_key, key, "_period"), verbatim=verbatim)
     trial = _failures_before_win(rotation, draws)
     tried = joined.withColumn("_period", F.lit(period).cast("int")).withColumn(
         "_trial", F.when(F.expr("_keys IS NOT NULL AND _period IS NOT NULL"), trial)

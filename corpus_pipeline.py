@@ -26,7 +26,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's recurring lines and update ``n_chars``. Every row stays, even emptied."""
+    """Remove each source's recurring lines and update ``n_chars``. Emptied rows stay too."""
     stripped = drop_boilerplate_lines(docs, counts=False)
     if "n_chars" not in stripped.columns:
         return stripped

@@ -64,7 +64,8 @@ def _mark_by_join(docs: DataFrame, lines: DataFrame, host: Column, text: Column)
     hits = lookup_join(
         placed.where("line IS NOT NULL"), lines, ["host", "line"], "semi", null_safe=True
     )
-    return attach(docs, page, hits.groupBy("page").agg(F.collect_set("at").alias("dropped")), "page")
+    dropped = hits.groupBy("page").agg(F.collect_set("at").alias("dropped"))
+    return attach(docs, page, dropped, "page")
 
 
 def drop_boilerplate_lines(

@@ -187,9 +187,9 @@ def encode_documents(
     """Add the ``token_ids`` of each whole text and their number ``n_tokens``.
 
     No special token is added, but one that a text spells out gets its id. ``decoded`` also adds the
-    column of ``decode_documents`` in the same pass. A null text is empty and has no tokens. Each row
-    is encoded alone, so repeated rows agree and no rows give no rows. The new columns replace any
-    of the same name, and all others pass through.
+    column of ``decode_documents`` in the same pass. A null text is empty and has no tokens. Each
+    row is encoded alone, so repeated rows agree and no rows give no rows. The new columns replace
+    any of the same name, and all others pass through.
     """
     result = pa.struct({"token_ids": _IDS} | ({"decoded": pa.string()} if decoded else {}))
 

@@ -27,7 +27,9 @@ def _cosine(left: str, right: str) -> Column:
     return F.nanvl(cosine, F.lit(0.0))
 
 
-def _count_in_tiles(members: pa.RecordBatch, tiles: list[slice], threshold: float) -> pa.RecordBatch:
+def _count_in_tiles(
+    members: pa.RecordBatch, tiles: list[slice], threshold: float
+) -> pa.RecordBatch:
     own, facing, weights = (members[name].to_numpy() for name in ("slice", "facing", "weight"))
     linked = np.where(own == facing, -weights, 0)
     for tile in tiles:
@@ -50,8 +52,9 @@ def count_links_exactly(members: DataFrame, threshold: float) -> DataFrame:
     """
     densest = F.expr("max_by(vector, struct(array_min(list.cosine), digest)) AS centre")
     in_core = _cosine("vector", "centre") > math.cos(math.acos(threshold) / 2) + 1e-9
+    centres = members.groupBy("component").agg(densest)
     placed = write_scratch(
-        lookup_join(members, members.groupBy("component").agg(densest), "component", "inner").select(
+        lookup_join(members, centres, "component", "inner").select(
             "component", "node", "vector", "weight", F.coalesce(in_core, F.lit(False)).alias("core")
         )
     )

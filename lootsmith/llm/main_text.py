@@ -111,11 +111,8 @@ def _furniture(elements: list[Element], lines: list[Line]) -> dict[Element, Elem
 def _blocks(elements: list[Element], lines: list[Line]) -> list[_Block]:
     furniture = _furniture(elements, lines)
     line_counts = _totals(elements, Counter(line.block for line in lines))
-    layout = {
-        each
-        for each in elements
-        if each.block is each and each.tag not in PROSE and (each.tag != "td" or line_counts[each] > 1)
-    }
+    boxes = (each for each in elements if each.block is each and each.tag not in PROSE)
+    layout = {each for each in boxes if each.tag != "td" or line_counts[each] > 1}
     regions, blocks = _nearest(elements, layout), []
     for line in lines:
         pieces = [(text, owner) for text, owner in line.pieces if furniture[owner] is None]

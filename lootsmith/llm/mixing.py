@@ -158,7 +158,9 @@ def assign_copies(
     planned = _planned(docs, mixture, key, source, text)
     sized = planned.withColumn("size", word_count(F.col("row")[text]))
     outputs = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpack_row(sized, outputs | {"taken": F.expr("copies * size"), "copies": F.col("copies")})
+    return unpack_row(
+        sized, outputs | {"taken": F.expr("copies * size"), "copies": F.col("copies")}
+    )
 
 
 def mix_sources(

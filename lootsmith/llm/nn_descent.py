@@ -6,8 +6,8 @@ Construction for Generic Similarity Measures", 2011).
    the lists keep the best. A list that links have saturated doubles in length.
 3. When a round finds no new link, a sample of nodes is audited against brute force. If recall falls
    short, new trees are planted and the descent goes on.
-4. The pairs at the threshold or above are the links. A list that is saturated at its greatest length
-   cannot hold them all, so the links in its component are counted exactly, without being listed.
+4. The pairs at the threshold or above are the links. A list that is saturated at its greatest
+   length cannot hold them all, so the links among such nodes are counted exactly, not listed.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ class Descent:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
     Lists start with ``neighbours`` entries and double up to ``longest_list``. A tree's leaves hold
-    about ``leaf_size`` nodes, and there are enough trees for a pair at the threshold to share a leaf
-    with the chance ``recall``. The audit takes ``audited`` nodes, and fails the job if they have not
-    found that share of their links after ``attempts`` forests.
+    about ``leaf_size`` nodes, and there are enough trees for a pair at the threshold to share a
+    leaf with the chance ``recall``. The audit takes ``audited`` nodes. Up to ``attempts`` forests
+    are planted until they have found that share of their links; below ``least_recall`` the job
+    fails.
     """
 
     threshold: float = 0.93
@@ -50,6 +51,7 @@ class Descent:
     longest_list: int = 48
     leaf_size: int = 256
     recall: float = 0.99
+    least_recall: float = 0.9
     audited: int = 1_000
     attempts: int = 6
     seed: int = 0
@@ -69,7 +71,7 @@ class _Graph:
 
 
 def _keyed(vectors: DataFrame, key: str, vector: str, group: str | None) -> DataFrame:
-    """Each row's ``id``, and for those that can link, the ``space`` and a ``digest`` of the rest."""
+    """Each row's ``id`` and ``space``, and a ``digest`` of its contents if it can link at all."""
     values, label = F.col(vector), F.col(group) if group else F.lit(0)
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = finite & F.exists(values, lambda x: x != 0) & label.isNotNull() & F.isnotnull(key)
@@ -233,7 +235,8 @@ def _audit(points: DataFrame, found: DataFrame, descent: Descent) -> float:
         for batch in batches:
             for space in np.intersect1d(batch["space"], sample["space"]):
                 asked, rows = (x.filter(x["space"].to_numpy() == space) for x in (sample, batch))
-                queries, units = unit_rows(asked["vector"].combine_chunks()), unit_rows(rows["vector"])
+                queries = unit_rows(asked["vector"].combine_chunks())
+                units = unit_rows(rows["vector"])
                 totals = linked_weight(queries, units, rows["weight"].to_numpy(), descent.threshold)
                 totals -= np.isin(asked["node"], rows["node"]) * asked["weight"].to_numpy()
                 yield pa.record_batch({"node": asked["node"].to_numpy(), "due": totals})
@@ -246,7 +249,9 @@ def _audit(points: DataFrame, found: DataFrame, descent: Descent) -> float:
 def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
     """The nodes' components and linked weights, and the recall with which they were found."""
     sizes = _forest_sizes(points, descent)
-    unlisted = points.select(*_POINT, F.array().cast(_LIST).alias("list"), F.expr("false AS crowded"))
+    unlisted = points.select(
+        *_POINT, F.array().cast(_LIST).alias("list"), F.expr("false AS crowded")
+    )
     graph = _Graph(unlisted, points.selectExpr("node", "node AS other").limit(0))
     for attempt in range(descent.attempts):
         graph = _refined(graph, _leaf_members(graph.nodes, sizes, attempt, descent), descent)
@@ -254,8 +259,10 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         components = connected_components(graph.bridges)
         found = _linked_weights(graph.nodes, components, descent)
         if (recall := _audit(points, found, descent)) >= descent.recall:
-            return components, found, recall
-    raise InvalidInput(f"recall is only {recall:.3f}; allow more attempts or larger leaves")
+            break
+    if recall < descent.least_recall:
+        raise InvalidInput(f"recall is only {recall:.3f}; allow more attempts or larger leaves")
+    return components, found, recall
 
 
 def near_duplicate_vectors(
@@ -270,10 +277,10 @@ def near_duplicate_vectors(
 
     Rows are compared, in double precision, if their vectors have one length and their ``group`` is
     equal. No pair below the threshold is linked. A component is named by its lowest key, which is
-    the one kept. A row links with nothing if its key, group or vector is null, or the vector is zero
-    or has a null or non-finite component; a null key gives a null component, and is kept. Every row
-    is a vector, so a repeated row links with its twin. Other columns are not read, and no rows give
-    no rows.
+    the one kept. A row links with nothing if its key, group or vector is null, or the vector is
+    zero or has a null or non-finite component; a null key gives a null component, and is kept.
+    Every row is a vector, so a repeated row links with its twin. Other columns are not read, and no
+    rows give no rows.
     """
     keyed = _keyed(vectors, key, vector, group)
     points = _points(keyed)

@@ -93,8 +93,8 @@ def assign_surrogates(entities: DataFrame, detector: Detector) -> DataFrame:
     """Add to each distinct ``(kind, value)`` a ``surrogate`` that no other of its kind has.
 
     Each entity claims its first proposal that is neither a real value nor given out. Of several
-    claims to one surrogate the earliest attempt wins, and the others propose anew in the next round.
-    Given names are a permutation of real ones. The job fails if a format has no values left.
+    claims to one surrogate the earliest attempt wins, and the others propose anew in the next
+    round. Given names are a permutation of real ones. The job fails if a format has no values left.
     """
     pending = entities = write_scratch(entities)
     real = entities.where(F.col("kind") != detector.given.name).toDF("kind", "surrogate")
@@ -106,7 +106,9 @@ def assign_surrogates(entities: DataFrame, detector: Detector) -> DataFrame:
             write_scratch(proposals)
             .join(taken, ["kind", "surrogate"], "anti")
             .groupBy("kind", "value")
-            .agg(F.expr("min_by(surrogate, attempt) AS surrogate"), F.expr("min(attempt) AS attempt"))
+            .agg(
+                F.expr("min_by(surrogate, attempt) AS surrogate"), F.expr("min(attempt) AS attempt")
+            )
             .groupBy("kind", "surrogate")
             .agg(F.expr("min_by(value, struct(attempt, value)) AS value"))
         )
@@ -129,8 +131,8 @@ def _split_at_mentions(docs: DataFrame, text: str, detector: Detector) -> DataFr
 
     pieces = let(matches(F.col(text), detector.pattern), split_if_any)
     rest = whole_row(docs).withField(f"`{text}`", F.lit(None).cast("string")).alias("row")
-    numbered = docs.select(rest, F.inline(pieces)).withColumn("number", F.monotonically_increasing_id())
-    return write_scratch(numbered)
+    touched = docs.select(rest, F.inline(pieces))
+    return write_scratch(touched.withColumn("number", F.monotonically_increasing_id()))
 
 
 def replace_personal_data(

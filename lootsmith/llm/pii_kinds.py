@@ -59,9 +59,11 @@ def _pick(alphabet: str, at: Column, random: Random) -> Column:
 
 
 def _letter_like(model: Column, at: Column, random: Random) -> Column:
-    """A consonant at even places and a vowel at odd ones, in the script of ``model``, else Latin."""
+    """A consonant at even places and a vowel at odd ones, in ``model``'s script or in Latin."""
     letters = {
-        script: F.when(at % 2 == 0, _pick(consonants, at, random)).otherwise(_pick(vowels, at, random))
+        script: F.when(at % 2 == 0, _pick(consonants, at, random)).otherwise(
+            _pick(vowels, at, random)
+        )
         for script, (consonants, vowels) in _LETTERS.items()
     }
     own = (F.when(model.rlike(rf"\p{{Is{script}}}"), letter) for script, letter in letters.items())
@@ -106,7 +108,9 @@ def _draw_email(value: Column, random: Random, attempt: Column) -> Column:
 
 def _draw_ipv4(value: Column, random: Random, attempt: Column) -> Column:
     def octet(old: Column, at: Column) -> Column:
-        like_old = F.elt(F.length(old), 1 + random(at, 9), 10 + random(at, 90), 100 + random(at, 155))
+        like_old = F.elt(
+            F.length(old), 1 + random(at, 9), 10 + random(at, 90), 100 + random(at, 155)
+        )
         return F.when(attempt < 16, like_old).otherwise(random(at, 256).cast("string"))
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
@@ -133,7 +137,9 @@ def _draw_iban(value: Column, random: Random, attempt: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
 
     def with_check_digits(account: Column) -> Column:
-        remainder = F.aggregate(matches(F.concat(account, country, F.lit("00")), "."), F.lit(0), append)
+        remainder = F.aggregate(
+            matches(F.concat(account, country, F.lit("00")), "."), F.lit(0), append
+        )
         return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
     return let(_scramble(value.substr(5, 40), random), with_check_digits)
@@ -155,7 +161,9 @@ def _draw_family_name(value: Column, random: Random, attempt: Column) -> Column:
     """A pronounceable stem about as long as the old one, which grows if short ones run out."""
     syllables = F.greatest(F.floor(F.length(value) / 2), F.lit(2)) + F.floor(attempt / 4)
     places = F.sequence(F.lit(0), (2 * syllables).cast("int"))
-    return F.initcap(F.array_join(F.transform(places, lambda at: _letter_like(value, at, random)), ""))
+    return F.initcap(
+        F.array_join(F.transform(places, lambda at: _letter_like(value, at, random)), "")
+    )
 
 
 @dataclass(frozen=True)
@@ -249,4 +257,6 @@ def full_name_pattern(given: Kind) -> str:
 
 def names_in(full_name: Column) -> Column:
     """The given and family names in a match of ``full_name_pattern``."""
-    return F.array_except(matches(full_name, _CAPITALISED), array_literal(_TITLES.split(), "string"))
+    return F.array_except(
+        matches(full_name, _CAPITALISED), array_literal(_TITLES.split(), "string")
+    )

@@ -23,7 +23,7 @@ _CHUNKS_AT_ONCE = 32
 
 
 def chunks_of(text: str) -> np.ndarray:
-    """Rows of ``CHUNK`` bytes that cover ``text``. The last one ends with it; a short one is padded."""
+    """Rows of ``CHUNK`` bytes that cover ``text``. The last ends with it, or is padded."""
     data = np.frombuffer(text.encode().ljust(CHUNK, bytes([_PADDING])), np.uint8)
     starts = np.arange(0, len(data) - OVERLAP, CHUNK - OVERLAP).clip(max=len(data) - CHUNK)
     return sliding_window_view(data, CHUNK)[starts]
@@ -101,7 +101,9 @@ class QualityModel:
             _describe(_responses(some, self.weights).max(axis=0), self.weights)
             for some in chunks.reshape(-1, step, CHUNK)
         ]
-        return _probability(_summarise(np.concatenate(described)[: sizes.sum()], sizes), self.weights)
+        return _probability(
+            _summarise(np.concatenate(described)[: sizes.sum()], sizes), self.weights
+        )
 
 
 def fit_quality(sample: Sample, steps: int = 1_500, batch: int = 16, seed: int = 0) -> QualityModel:

@@ -66,7 +66,9 @@ POLICIES = (BASE_POLICY, NOISE_POLICY, PROSE_POLICY)
 
 def _words_covered(starts: Column) -> Column:
     """The number of words under windows that begin at the ascending positions ``starts``."""
-    steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    steps = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
 

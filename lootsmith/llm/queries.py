@@ -48,7 +48,7 @@ def page_articles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, source: str, secret: str = "trial") -> DataFrame:
-    """Every document with surrogates for its personal data. Outside trials, pass your own secret."""
+    """Every document with surrogates for its personal data. For real use, pass a secret."""
     replaced = replace_personal_data(read_table(spark, source, "documents"), secret)
     return replaced.select("doc_id", "text", "n_replaced")
 
@@ -70,12 +70,12 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group of near copies: those linked by sharing 80% of their 4-word shingles."""
+    """Each document's group of near copies, linked by sharing 80% of their 4-word shingles."""
     return near_duplicate_texts(read_table(spark, source, "documents"), Similarity(width=4))
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """The words taken from each document when sources weigh 5, 2, 1 in turn, at most thrice each."""
+    """The words taken from each document when sources weigh 5, 2, 1 in turn, up to 3 epochs."""
     mixed = assign_copies(read_table(spark, source, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 

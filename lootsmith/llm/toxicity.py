@@ -69,7 +69,7 @@ class _Bags:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The salient ``buckets``. Row 0 of ``salience`` and of the embeddings is the constant entry."""
+    """The salient ``buckets``. Row 0 of salience and embeddings is the constant entry."""
 
     buckets: np.ndarray
     salience: np.ndarray

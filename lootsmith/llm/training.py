@@ -73,7 +73,9 @@ def draw_sample(
         .withColumn("turn", F.xxhash64(F.col("key").cast("string")))
     )
     total, positive = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    of_0, of_1 = (known.where(f"label = {n}").orderBy("turn").limit(bounds.per_label) for n in (0, 1))
+    of_0, of_1 = (
+        known.where(f"label = {n}").orderBy("turn").limit(bounds.per_label) for n in (0, 1)
+    )
     candidates = write_scratch(
         docs.select(F.col(key).alias("key"), or_empty(text).alias("text"))
         .join(F.broadcast(of_0.union(of_1)), "key")

@@ -20,7 +20,9 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 def leaves_of(vectors: pa.Array, trees: range, depth: int, seed: int) -> np.ndarray:
     """The leaf of each vector in each random projection tree: a bit per side of a hyperplane."""
     rows, bits = unit_rows(vectors), 1 << np.arange(depth)
-    planes = (np.random.default_rng([seed, tree]).normal(size=(depth, rows.shape[1])) for tree in trees)
+    planes = (
+        np.random.default_rng([seed, tree]).normal(size=(depth, rows.shape[1])) for tree in trees
+    )
     return np.stack([(rows @ normals.T > 0) @ bits for normals in planes], axis=1)
 
 
@@ -37,9 +39,10 @@ def compare_members(
 ) -> pa.RecordBatch:
     """Compare all members of each block, and return the ``OFFERS`` that improve their lists.
 
-    A member is offered the others that beat its ``floor`` and are not ``listed`` yet: its ``fewest``
-    best, and up to ``most`` of those at ``threshold`` or above. Rows without a cosine are bridges:
-    they span the links of a block, so a link that fits into no list still joins components.
+    A member is offered the others that beat its ``floor`` and are not ``listed`` yet: its
+    ``fewest`` best, and up to ``most`` of those at ``threshold`` or above. Rows without a cosine
+    are bridges: they span the links of a block, so a link that fits into no list still joins
+    components.
     """
     nodes, weights, floors = (members[name].to_numpy() for name in ("node", "weight", "floor"))
     vectors, lists = members["vector"], members["listed"]

@@ -48,7 +48,8 @@ def test_every_character_of_the_basic_plane_is_prepared_alike():
     path, points = path_of(WORDS), (*range(0xD800), *range(0xE000, 0x10000))
     texts = [f"A{chr(point)}b 1{chr(point)}!\u0323{chr(point)}\u0301" for point in points]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    assert bpe.Codec(bpe.load_vocabulary(path)).encode(texts).to_pylist() == [x.ids for x in expected]
+    found = bpe.Codec(bpe.load_vocabulary(path)).encode(texts)
+    assert found.to_pylist() == [encoding.ids for encoding in expected]
 
 
 def test_the_scan_and_the_heap_merge_alike(path):
@@ -89,7 +90,8 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
 
 
 def test_digests_of_the_sample_documents(spark, sample_tables):
-    docs, tokenizer = pd.read_parquet(f"{sample_tables}/documents.parquet"), Tokenizer.from_file(path_of(WORDS))
+    docs = pd.read_parquet(f"{sample_tables}/documents.parquet")
+    tokenizer = Tokenizer.from_file(path_of(WORDS))
 
     def digests(key: int, text: str) -> tuple:
         ids = tokenizer.encode(text, add_special_tokens=False).ids

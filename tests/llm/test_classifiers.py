@@ -67,7 +67,9 @@ def test_gradients_match_finite_differences():
         assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
-@pytest.mark.parametrize(("model", "score"), [("toxicity", score_toxicity), ("quality", score_quality)])
+@pytest.mark.parametrize(
+    ("model", "score"), [("toxicity", score_toxicity), ("quality", score_quality)]
+)
 def test_odd_rows_score_as_they_do_alone(spark, request, model, score):
     model, texts = request.getfixturevalue(model), [*ODD_TEXTS * 2, "x" * 1_500_000, prose(90, 1)]
     docs = with_extra_columns(documents(spark, [(None, x) for x in texts]), "score", "predicted")
@@ -97,8 +99,12 @@ def test_samples_are_bounded_whole_and_repeatable(spark):
     assert draw_sample(docs.limit(0), labels, "toxic").texts == []
 
 
-@pytest.mark.parametrize(("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
-def test_held_out_labels_are_predicted_but_never_used(spark, sample_tables, job, label, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")]
+)
+def test_held_out_labels_are_predicted_but_never_used(
+    spark, sample_tables, job, label, monkeypatch
+):
     source, learnt = Path(sample_tables).with_name("sf0.1"), set()
 
     def recording(docs, labels, *arguments):

@@ -31,8 +31,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td colspan=2>{ASIDE}</table>",
     "in a form": f"<form><div>{BODY}</div></form><form><p>{ASIDE}<button>Send</button></form>",
     "title apart": f"<div><h1>Title</h1></div><div>{BODY.removeprefix('<h1>Title</h1>')}</div>",
-    "titled post": f"<div class=post><header><h1>Title</h1></header>{BODY.partition('</h1>')[2]}</div>",
-    "titled site": f"<div><h1>Site</h1>{MENU}</div><div class=a>{prose(30, 4)}</div>{MENU}<div>{BODY}",
+    "titled post": f"<div class=post><header><h1>Title</h1></header>"
+    f"{BODY.partition('</h1>')[2]}</div>",
+    "titled site": f"<div><h1>Site</h1>{MENU}</div><div class=a>{prose(30, 4)}</div>"
+    f"{MENU}<div>{BODY}",
     "sections": f"<div>{MENU}</div><div><section><h1>Title</h1><p>{FIRST}</section><section>"
     f"<h2>Part</h2><p>Short.</section><section><p>{SECOND}<p>End.</section></div>",
     "line breaks": f"<div>{MENU}</div><div>{ARTICLE.replace(chr(10), '<br>')}</div>",
@@ -58,7 +60,9 @@ def test_smoothing_keeps_the_total_and_clustering_splits_at_the_gap():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <h1> <nav> <![x <!-- < &# a <a".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <td> <h1> <nav> <![x <!-- < &# a <a".split()))
+)
 def test_broken_markup_gives_tidy_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text(" ".join(parts)).split("\n"))
 

@@ -31,7 +31,9 @@ def test_targets_by_hand(spark):
 
 
 def test_copies_follow_the_rate_whatever_the_partitioning(spark, at_scale):
-    docs = documents(spark, [(n, "two words", "ab"[n % 2]) for n in range(4_000)] + [(-1, "x y", "c")])
+    docs = documents(
+        spark, [(n, "two words", "ab"[n % 2]) for n in range(4_000)] + [(-1, "x y", "c")]
+    )
     mixture = Mixture({"a": 23, "b": 7}, budget=12_000 / 8_002, seeds=1)
     copies = dict(assign_copies(docs, mixture).select("doc_id", "copies").collect())
 

@@ -81,7 +81,9 @@ def test_odd_rows(spark):
         ((None, [1.0, 0.0], 0), (0, None)),
         *(((n, vector, 0), (0, n)) for n, vector in enumerate(unusable, 10)),
     ]
-    rows = with_extra_columns(spark.createDataFrame([row for row, _ in cases], SCHEMA), "id", "node")
+    rows = with_extra_columns(
+        spark.createDataFrame([row for row, _ in cases], SCHEMA), "id", "node"
+    )
     found = near_duplicate_vectors(rows, group="label").collect()
     expected = [(row[0], links, lowest, row[0] == lowest, 1.0) for row, (links, lowest) in cases]
     assert sorted(repr(tuple(row)) for row in found) == sorted(map(repr, expected))

@@ -138,30 +138,45 @@ def _dense_chars(blocks: list[_Block], elements: list[Element], sigma: float) ->
     return dense
 
 
-def _article(blocks: list[_Block], elements: list[Element], dense: Counter) -> list[_Block]:
-    """The blocks of the densest region and of what belongs with it, from its title on."""
-    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
-    titled = {blocks[at + 1].region for at in titles if at + 1 < len(blocks)}
-    main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each in titled else 1))
+def _parts_of(main: Element, blocks: list[_Block], dense: Counter) -> set[Element]:
+    """``main`` and the siblings of its kind over which the article goes on."""
     # Where each paragraph is a region of its own, any dense sibling is another paragraph.
     is_paragraph = sum(block.region is main for block in blocks) == 1
-    enough = 1 if is_paragraph else dense[main] / 2
+    enough = 0 if main.names or main.tag == "section" else 1 if is_paragraph else dense[main] / 2
+    return {
+        each
+        for each in {block.region for block in blocks}
+        if (each.parent, each.tag, each.names) == (main.parent, main.tag, main.names)
+        and dense[each] >= enough
+    }
+
 
-    def continues_main(each: Element) -> bool:
-        alike = (each.parent, each.tag, each.names) == (main.parent, main.tag, main.names)
-        return alike and (dense[each] >= enough or each.tag == "section" or bool(each.names))
+def _without_appended_boxes(chosen: list[_Block], parts: set[Element]) -> list[_Block]:
+    """Cut off a box of several boxes after the article's own text: remarks or teasers."""
+    end = max((at + 1 for at, block in enumerate(chosen) if block.region in parts), default=0)
+    boxes = {block.region for block in chosen[end:]}
+    nested = [box for box in boxes if box.tag == "div" and box.parent.parent in parts]
+    return chosen[:end] if len(nested) > 1 else chosen
 
+
+def _article(blocks: list[_Block], elements: list[Element], dense: Counter) -> list[_Block]:
+    """The blocks of the densest region and of what belongs with it, from its title on."""
+    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
+    titled = {block.region for at in titles for block in blocks[at + 1 : at + 3]}
+    main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each in titled else 1))
+    parts = _parts_of(main, blocks, dense)
     article = _nearest(elements, {each for each in elements if each.tag == "article"})[main]
-    inside = _nearest(elements, {article} if article else set(filter(continues_main, elements)))
+    inside = _nearest(elements, {article} if article else parts)
+    places = [at for at, block in enumerate(blocks) if inside[block.element]]
     chosen = [
-        at
-        for at, block in enumerate(blocks)
-        if inside[block.element]
-        and (not block.is_mostly_links or block.element.tag in {"p", *HEADINGS})
+        block
+        for block in blocks[places[0] : places[-1] + 1]
+        if inside[block.element] or block.region is main.parent
+        if not block.is_mostly_links or block.element.tag in {"p", *HEADINGS}
     ]
-    earlier_titles = [at for at in titles if chosen and at < chosen[0]]
-    title = earlier_titles[-1:] if set(titles).isdisjoint(chosen) else []
-    return [blocks[at] for at in (*title, *chosen)]
+    earlier_titles = [blocks[at] for at in titles if at < places[0]]
+    title = earlier_titles[-1:] if set(titles).isdisjoint(places) else []
+    return title + _without_appended_boxes(chosen, parts)
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

@@ -35,6 +35,9 @@ LAYOUTS = {
     f"{BODY.partition('</h1>')[2]}</div>",
     "titled site": f"<div><h1>Site</h1>{MENU}</div><div class=a>{prose(30, 4)}</div>"
     f"{MENU}<div>{BODY}",
+    "remarks inside": f"<div>{MENU}</div><div>{BODY}<div><h3>Remarks</h3>{REMARKS}</div></div>",
+    "boxed paragraphs": f"<div>{BODY.replace('<p>', '<div class=x>').replace('</p>', '</div>')}"
+    f"</div><div class=y>{ASIDE}</div>",
     "sections": f"<div>{MENU}</div><div><section><h1>Title</h1><p>{FIRST}</section><section>"
     f"<h2>Part</h2><p>Short.</section><section><p>{SECOND}<p>End.</section></div>",
     "line breaks": f"<div>{MENU}</div><div>{ARTICLE.replace(chr(10), '<br>')}</div>",

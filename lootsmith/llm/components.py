@@ -7,6 +7,7 @@ the logarithm of a component's size, not with its diameter. No step gathers a no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -74,22 +75,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that the two-column ``links`` connect to a lower one.
 
     A component is named by its lowest node, which itself gets no row. Loops, repeated links and
-    links with a null end are ignored. Each round is stored in the shared folder.
+    links with a null end are ignored. The links are read twice, first to give each task a bounded
+    share of them. Each round is stored in the shared folder.
     """
     edges = (
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("bigint(greatest(a, b)) AS high", "bigint(least(a, b)) AS low")
     )
+    tasks = max(math.ceil(edges.count() / _EDGES_IN_MEMORY), 1)
     while True:
-        evenly_sized = edges.hint("rebalance", "high")
-        edges = write_scratch(evenly_sized.mapInArrow(_contract_locally, "high long, low long"))
-        if _are_stars(edges):
+        contracted = edges.coalesce(tasks).mapInArrow(_contract_locally, "high long, low long")
+        edges = write_scratch(contracted)
+        if tasks == 1 or _are_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(write_scratch(_large_star(edges))).distinct()
 
 
 def with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``, which is the node itself if none is listed."""
-    joined = lookup_join(df, components, "node")
+    joined = df.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))

@@ -57,31 +57,30 @@ class Similarity:
 def _sketcher(similarity: Similarity) -> Callable[[list[str]], list[tuple]]:
     minhash = CirculantMinHash(similarity.bands * similarity.rows, similarity.seed)
 
-    def sketch(text: str) -> tuple:
-        hashes = shingle_hashes(text, similarity.width)
-        if not len(hashes):
-            return 0, None, None
-        bands = minhash.signature(hashes).reshape(similarity.bands, similarity.rows)
-        buckets = hash_rows(bands, np.arange(similarity.bands)).view(np.int64)
-        return len(hashes), xxh3_128_digest(hashes), buckets
+    def sketch(texts: list[str]) -> list[tuple]:
+        sets = [shingle_hashes(text, similarity.width) for text in texts]
+        bands = np.reshape([minhash.signature(hashes) for hashes in sets], (-1, similarity.rows))
+        buckets = hash_rows(bands, np.arange(len(bands)) % similarity.bands).view(np.int64)
+        return list(zip(map(len, sets), map(xxh3_128_digest, sets), buckets.reshape(len(sets), -1)))
 
-    return lambda texts: [sketch(text) for text in texts]
+    return sketch
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = map_texts("text", partial(_sketcher, similarity), _SKETCH)
-    return write_scratch(docs.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
+    sketched = docs.select("node", sketch.alias("sketch")).select("node", "sketch.*")
+    return write_scratch(sketched.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _links_between_copies(sketches: DataFrame) -> DataFrame:
-    """``(node, digest, leader)`` for each node whose very set a lower node, the leader, has too."""
+    """The ``number`` and ``node`` of each sketch whose very set a lower ``leader`` has too."""
     leaders = (
         sketches.groupBy("digest")
         .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
         .where("leader < last")
     )
-    copies = lookup_join(sketches.select("node", "digest"), leaders.drop("last"), "digest", "inner")
-    return write_scratch(copies.where("node > leader"))
+    copies = lookup_join(sketches.select("number", "node", "digest"), leaders, "digest", "inner")
+    return write_scratch(copies.where("node > leader").select("number", "node", "leader"))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +117,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         verdicts = [enough(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(own, leading)]
         return pa.array(verdicts, pa.bool_())
 
-    with_own = lookup_join(pairs.select("node", "leader"), texts, "node", "inner")
+    with_own = pairs.select("node", "leader").join(texts, "node")
     leading = texts.toDF("leader", "leading")
     both = lookup_join(with_own, leading, "leader", "inner", skewed_like=pairs)
     linked = F.arrow_udf(overlap, "boolean")("text", "leading").alias("linked")
@@ -161,13 +160,6 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _contested(prefixes: DataFrame, components: DataFrame) -> DataFrame:
-    """The prefix rows, with their component, of the shingles that several components have."""
-    placed = write_scratch(with_component(prefixes.drop("component"), components))
-    mixed = placed.groupBy("shingle").agg(F.expr("min(component) < max(component) AS mixed"))
-    return write_scratch(lookup_join(placed, mixed.where("mixed"), "shingle", "semi"))
-
-
 def _possible_links(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of a prefix row and its ``other`` whose bound reaches the percentage."""
     percent = similarity.percent
@@ -194,7 +186,8 @@ def _meet_other_components(prefixes: DataFrame, similarity: Similarity) -> DataF
         "shingle", "component AS rival", "struct(node, size, rest, component) AS other"
     )
     rivals = lookup_join(prefixes, smaller.select("shingle", "rival").distinct(), "shingle", "inner")
-    met = lookup_join(rivals.where("rival != component"), smaller, ["shingle", "rival"], "inner")
+    contested = write_scratch(rivals.where("rival != component"))
+    met = lookup_join(contested, smaller, ["shingle", "rival"], "inner")
     return met.where("other.size < size OR other.size = size AND other.node < node")
 
 
@@ -202,10 +195,8 @@ def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) ->
     """Extend ``components`` by every link among ``texts``. The likeliest ones are tried first."""
     prefixes = _prefixes(texts, similarity)
     for meet in (_meet_most_typical, partial(_meet_other_components, similarity=similarity)):
-        prefixes = _contested(prefixes, components)
-        if prefixes.isEmpty():
-            break
-        pairs = _possible_links(meet(prefixes), similarity)
+        placed = write_scratch(with_component(prefixes, components))
+        pairs = _possible_links(meet(placed), similarity)
         if not pairs.isEmpty():
             components = _merged(components, _verified(pairs, texts, similarity))
     return components
@@ -214,7 +205,8 @@ def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) ->
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = sketches.where("node IS NOT NULL AND size > 0")
     copies = _links_between_copies(linkable)
-    buckets = _shared_buckets(linkable.join(copies, ["node", "digest"], "anti"), similarity)
+    distinct = filter_by_ids(linkable, "number", copies.select("number"), "anti")
+    buckets = _shared_buckets(distinct, similarity)
     sharing = filter_by_ids(docs, "node", write_scratch(buckets.select("node").distinct()), "semi")
     texts = write_scratch(sharing.where("text IS NOT NULL").distinct())
     components = connected_components(_verified(buckets.where("node > leader"), texts, similarity))

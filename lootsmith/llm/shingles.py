@@ -58,9 +58,9 @@ class CirculantMinHash:
         return self.scatter[hashes >> np.uint64(64 - _UNIVERSE_BITS)]
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
-        """The signature of a set of shingle hashes that is not empty."""
+        """The signature of a set of shingle hashes."""
         positions, step = self.positions(hashes), _SHINGLES_AT_ONCE
-        lowest = self._shifts[positions[:step]].min(axis=0)
-        for start in range(step, len(positions), step):
-            np.minimum(lowest, self._shifts[positions[start : start + step]].min(axis=0), out=lowest)
+        lowest = np.full(self._shifts.shape[1], 1 << _UNIVERSE_BITS, np.uint32)
+        for start in range(0, len(positions), step):
+            lowest = np.minimum(lowest, self._shifts[positions[start : start + step]].min(axis=0))
         return lowest

@@ -185,7 +185,8 @@ def _meet_other_components(prefixes: DataFrame, similarity: Similarity) -> DataF
     smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size").selectExpr(
         "shingle", "component AS rival", "struct(node, size, rest, component) AS other"
     )
-    rivals = lookup_join(prefixes, smaller.select("shingle", "rival").distinct(), "shingle", "inner")
+    present = smaller.select("shingle", "rival").distinct()
+    rivals = lookup_join(prefixes, present, "shingle", "inner")
     contested = write_scratch(rivals.where("rival != component"))
     met = lookup_join(contested, smaller, ["shingle", "rival"], "inner")
     return met.where("other.size < size OR other.size = size AND other.node < node")
@@ -212,14 +213,19 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     components = connected_components(_verified(buckets.where("node > leader"), texts, similarity))
     unsettled = _unsettled(buckets, components)
     if not unsettled.isEmpty():
-        components = _settle(filter_by_ids(texts, "node", unsettled, "semi"), components, similarity)
+        suspects = filter_by_ids(texts, "node", unsettled, "semi")
+        components = _settle(suspects, components, similarity)
     return _merged(components, copies.select("node", "leader"))
 
 
 def near_duplicate_texts(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """For each row its integer ``key``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """For each row its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     A component is all that links lead to, and is named by its lowest key, which is the one kept. A
     pair exactly at the percentage is linked. A text that is null or has no words has no shingles
@@ -229,13 +235,18 @@ def near_duplicate_texts(
     """
     docs = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
     sketches = _sketches(docs, similarity)
-    placed = with_component(sketches.select("node", "size"), _components(docs, sketches, similarity))
+    components = _components(docs, sketches, similarity)
+    placed = with_component(sketches.select("node", "size"), components)
     verdicts = placed.selectExpr("node", "size", "component", "node <=> component")
     return verdicts.toDF(key, "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row of ``docs``, unchanged, for each component of ``near_duplicate_texts``.
 

@@ -24,9 +24,9 @@ from lootsmith.functions.rolls import ROUNDING_SLACK, could_be_rolled
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.ranking import running_totals
 from lootsmith.profiles import Jitter
-from lootsmith.session import materialize, tasks_for, write_scratch
+from lootsmith.session import materialize, parallelism, tasks_for, write_scratch
 
-_TILE_ROWS = 16_384
+_TILE_ROWS, _LARGEST_TILE_ROWS = 16_384, 250_000
 _BOXES_AT_ONCE = 1024
 
 # The helper travels with the tasks, so executors do not need this package.
@@ -58,10 +58,14 @@ def _in_cells(
 def _in_tiles(placed: DataFrame, batches: int) -> DataFrame:
     """Add a ``tile`` in which each row meets each source of its cell once, and a ``batch``.
 
-    A batch is one tile of a crowded cell, or the tiles of many small cells.
+    A batch is one tile of a crowded cell, or the tiles of many small cells. A row is copied once
+    per slice of its cell, so a cell gets only as many slices as keep all tasks busy. Its tiles then
+    grow instead, and the shuffle stays linear until they reach ``_LARGEST_TILE_ROWS``.
     """
     crowded = placed.groupBy("cell").count().where(F.col("count") > _TILE_ROWS)
-    slices = f"int(ceil(coalesce(count, 1) / {_TILE_ROWS}))"
+    enough = math.isqrt(2 * parallelism(placed.sparkSession))
+    wanted, needed = (f"ceil(coalesce(count, 1) / {n})" for n in (_TILE_ROWS, _LARGEST_TILE_ROWS))
+    slices = f"int(greatest(least({wanted}, {enough}), {needed}))"
     sliced = lookup_join(placed, crowded, "cell").selectExpr(
         "*", f"pmod(hash(entry), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other"
     )

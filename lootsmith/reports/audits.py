@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lootsmith.functions.draws import Draws
@@ -13,7 +13,7 @@ from lootsmith.operators.lookalikes import find_possible_sources
 from lootsmith.operators.rotation import is_drawable
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import IS_GEAR
-from lootsmith.session import materialize, write_scratch
+from lootsmith.session import materialize, parallelism, write_scratch
 from lootsmith.sources.game import GameTables, VariantTables
 
 _IDENTITY = ("name", "class", "subclass", "quality", "itemlevel", "delay")
@@ -154,12 +154,16 @@ def sample_variants_for_review(
     variants = traced_variants(tables.items, tables.lineage).select(
         "entry", "source_entry", "copy_no", *stratum, "name"
     )
-    shuffled = Window.partitionBy(*stratum).orderBy("draw", "entry")
-    sample = (
-        variants.withColumn("draw", Draws(seed, ["entry"]).uniform("sample"))
-        .withColumn("place", F.row_number().over(shuffled))
-        .where(F.col("place") <= size)
-    )
+
+    def lowest_draws(rows: DataFrame, *within: Column) -> DataFrame:
+        shuffled = Window.partitionBy(*stratum, *within).orderBy("draw", "entry")
+        return rows.withColumn("place", F.row_number().over(shuffled)).where(F.col("place") <= size)
+
+    drawn = variants.withColumn("draw", Draws(seed, ["entry"]).uniform("sample"))
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark cuts down only small samples before the shuffle by itself.
+        drawn = lowest_draws(drawn, F.pmod(F.hash("entry"), F.lit(parallelism(spark))))
+    sample = lowest_draws(drawn)
     sizes = variants.groupBy(F.struct(*stratum).alias("stratum")).count()
     sized = sample.join(sizes, F.struct(*stratum) == F.col("stratum"))
     return sized.select(*variants.columns, F.col("count").alias("stratum_size"))

@@ -85,9 +85,8 @@ def stream_reroll_changed_items(
     items = changes.drop(ITEM_FEED.time, ITEM_FEED.sequence, ITEM_FEED.kind)
 
     def fold(stored: DataFrame, recent: DataFrame) -> DataFrame:
-        return apply_changes(
-            stored, last_changes(recent, ITEM_FEED), ITEM_FEED
-        ).select(items.columns)
+        last = last_changes(recent, ITEM_FEED)
+        return apply_changes(stored, last, ITEM_FEED).select(items.columns)
 
     rerolled = Journal(tables.store, REROLLED_VARIANTS, fold, items.schema, changes.schema)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
-from lootsmith.operators import graph, joins, ranking
+from lootsmith.operators import graph, joins, lookalikes, ranking
 from lootsmith.operators.variants import make_variants
 from lootsmith.plain_sql import plain_sql
 from lootsmith.plans import remapping, stages
@@ -196,6 +196,16 @@ def test_a_large_family_of_strays_matches_all_pairs(
     assert_same_rows(job(spark, source), run_sql(source, plain_sql(job)))
 
 
+def test_the_shuffle_of_a_growing_family_grows_in_proportion(spark):
+    def shuffled_rows(size: int) -> int:
+        family = spark.range(size).selectExpr(
+            "id AS entry", "'a' AS cell", "id % 2 = 0 AS is_source"
+        )
+        return lookalikes._in_tiles(family, 8).count()
+
+    assert [shuffled_rows(size) / size for size in (100_000, 200_000, 400_000)] == [4, 4, 4]
+
+
 def test_a_crowd_of_identical_items_is_counted_without_pairing_them(spark, tmp_path):
     source = write_world(tmp_path, {ITEMS: [item(entry, armor=50) for entry in range(50_000)]})
     found = rows_of(audits.recover_lost_lineage(spark, source))
@@ -225,3 +235,10 @@ class TestPlans:
     def test_a_sample_is_cut_down_before_its_shuffle(self, spark, world_tables):
         plan = final_plan(audits.sample_variants_for_review(spark, world_tables))
         assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+    def test_a_large_sample_is_taken_in_parts_first(self, spark, world_tables):
+        usual = rows_of(audits.sample_variants_for_review(spark, world_tables))
+        with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+            in_parts = audits.sample_variants_for_review(spark, world_tables)
+            assert final_plan(in_parts).count("Window ") == 2
+            assert_same_rows(in_parts, usual)

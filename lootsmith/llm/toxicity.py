@@ -91,7 +91,9 @@ class ToxicityModel:
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
         hidden = self.bags(texts).averages(self.weights["embeddings"])
-        return _softmax(hidden @ self.weights["output"] + self.weights["bias"])[:, 1]
+        # A matrix product would round a text's score differently in batches of different sizes.
+        logits = sum(map(np.outer, hidden.T, self.weights["output"]))
+        return _softmax(logits + self.weights["bias"])[:, 1]
 
 
 def _salience(sample: Sample, size: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ _SHORTEST, _LONGEST = 3, 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = re.compile(r".{1,65536}(?:\s|\Z)|.{65536}", re.DOTALL)
 _EDGE = 1
-_LEAST_MARGIN, _CONSTANT_SALIENCE = 1.5, 10.0
+_LEAST_MARGIN, _CONSTANT_SALIENCE = 1.5, 20.0
+_SATURATION, _DROPOUT = 4, 0.25
 _IS_LETTER = np.array([chr(point).isalnum() for point in range(0x3040)] + [True])
 
 
@@ -63,6 +64,11 @@ class _Bags:
     owners: np.ndarray
     starts: np.ndarray
 
+    def thinned(self, random: np.random.Generator) -> _Bags:
+        """The bags without some of their subwords, as misspellings would leave them."""
+        weights = self.shares * ((random.random(len(self.rows)) >= _DROPOUT) | (self.rows == 0))
+        return replace(self, shares=weights / np.bincount(self.owners, weights)[self.owners])
+
     def averages(self, embeddings: np.ndarray) -> np.ndarray:
         return np.add.reduceat(embeddings[self.rows] * self.shares[:, None], self.starts)
 
@@ -76,16 +82,19 @@ class ToxicityModel:
     weights: Weights
 
     def bags(self, texts: list[str]) -> _Bags:
-        """The distinct salient subwords of each of at least one text."""
+        """The salient subwords of each of at least one text. Repeats soon stop adding weight."""
         is_salient = np.zeros(1 << _BUCKET_BITS, bool)
         is_salient[self.buckets] = True
-        bags = []
+        bags, repeats = [], []
         for text in texts:
             hits = (self.buckets.searchsorted(x[is_salient[x]]) + 1 for x in subwords(text))
-            bags.append(np.unique(np.concatenate([[0], *hits])))
+            bag, counts = np.unique(np.concatenate([[0], *hits]), return_counts=True)
+            bags.append(bag)
+            repeats.append(counts)
         rows, sizes = np.concatenate(bags), np.array([len(bag) for bag in bags])
         owners = np.repeat(np.arange(len(bags)), sizes)
-        shares = self.salience[rows] / np.bincount(owners, self.salience[rows])[owners]
+        weights = self.salience[rows] * np.concatenate(repeats).clip(max=_SATURATION)
+        shares = weights / np.bincount(owners, weights)[owners]
         return _Bags(rows, shares, owners, np.cumsum(sizes) - sizes)
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -133,13 +142,14 @@ def fit_toxicity(
         "output": random.normal(0, 0.1 * both_labels, (dimensions, 2)),
         "bias": np.log([1 - sample.prior, sample.prior]),
     }
-    model = ToxicityModel(buckets, np.append(_CONSTANT_SALIENCE, leaning[buckets] ** 2), weights)
+    model = ToxicityModel(buckets, np.append(_CONSTANT_SALIENCE, leaning[buckets]), weights)
     if not both_labels:
         return model
-    bags, truth = model.bags(sample.texts), np.eye(2)[sample.labels]
+    whole, truth = model.bags(sample.texts), np.eye(2)[sample.labels]
     importance = sample.weights[:, None] / len(truth)
 
     def gradients(weights: Weights) -> Weights:
+        bags = whole.thinned(random)
         hidden = bags.averages(weights["embeddings"])
         error = (_softmax(hidden @ weights["output"] + weights["bias"]) - truth) * importance
         spread = (error @ weights["output"].T)[bags.owners] * bags.shares[:, None]

@@ -38,10 +38,9 @@ def lookup_join(
     their order, then the other columns of ``lookup``.
 
     When neither side is small, a sample finds the keys that would overload a task. Their fact rows
-    are spread over all tasks and only their lookup rows are repeated; exact copies of one row stay
-    together, for adaptive execution to split. The sample affects balance, never the result. If
-    ``facts`` is costly to compute, ``skewed_like`` can name a cheaper frame with the same hot keys,
-    to be sampled in its place.
+    are spread over all tasks, exact copies of one row too, and only their lookup rows are repeated.
+    The sample affects balance, never the result. If ``facts`` is costly to compute, ``skewed_like``
+    can name a cheaper frame with the same hot keys, to be sampled in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not (facts.isStreaming or is_small(lookup) or is_small(facts)):
@@ -74,14 +73,15 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a salt. It comes from row contents, so a retried task repeats it.
+    """Both sides with a salt, from a row's contents and the number of the partition it is in.
 
-    Floating-point columns stay out of it, as a recomputed sum may differ in its last digit.
+    A retried task thus repeats it, in whatever order its rows come. Floating-point columns stay out
+    of it, as a recomputed sum may differ in its last digit.
     """
     salts = 4 * parallelism(facts.sparkSession)
     hashes = ", ".join(f"{value}L" for value in hot)
     stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
-    content = ", ".join(map(quoted, stable or keys))
+    content = ", ".join([*map(quoted, stable), "spark_partition_id()"])
     one_salt = f"IF({_key_hash(facts, keys)} IN ({hashes}), pmod(hash({content}), {salts}), 0)"
     last_salt = f"IF({_key_hash(lookup, keys)} IN ({hashes}), {salts - 1}, 0)"
     return (

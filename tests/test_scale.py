@@ -65,6 +65,15 @@ class TestLookupJoin:
         with session_settings(spark, settings):
             assert "skew=true" in final_plan(joins.lookup_join(facts, lookup, "key"))
 
+    def test_exact_copies_are_split_without_adaptive_execution(self, spark, at_scale):
+        facts = spark.range(0, 64_000, 1, 64).selectExpr("IF(id % 10 < 9, 7, id % 1000) AS key")
+        lookup = spark.range(1000).selectExpr("id AS key")
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            joined = joins.lookup_join(facts, lookup, "key", "inner")
+            sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(sizes.values()) == 64_000
+        assert max(sizes.values()) < 64_000 / 3
+
     @pytest.mark.parametrize("size", [10, joins.INLINE_ROWS + 10])
     def test_scalar_lookups_inline_only_small_tables(self, spark, size):
         table = spark.range(size).selectExpr("id AS key", "id / 3 AS third")

@@ -36,18 +36,23 @@ def first_free_key(high_water: int) -> int:
     return high_water + 2
 
 
-def number_sources(sources: DataFrame, key: str, high_water: int) -> tuple[DataFrame, int]:
+def number_sources(
+    sources: DataFrame, key: str, high_water: int, keys: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Give each source the key of its copy 0 in ``NEW_KEY``, and return the step between copies."""
-    numbered, step = number_rows(sources.where(F.isnotnull(key)), key, NEW_KEY)
+    numbered, step = number_rows(sources.where(F.isnotnull(key)), key, NEW_KEY, keys)
     return numbered.withColumn(NEW_KEY, F.col(NEW_KEY) + (first_free_key(high_water) - 1)), step
 
 
-def allocate_keys(sources: DataFrame, key: str, copies: int, high_water: int) -> DataFrame:
+def allocate_keys(
+    sources: DataFrame, key: str, copies: int, high_water: int, keys: DataFrame | None = None
+) -> DataFrame:
     """Copy each source under gap-free new keys, ordered by copy number and then by source key.
 
     Only the sources are ranked and shuffled; a copy's key follows from its source's by arithmetic.
+    If the sources' non-null ``keys`` are at hand, the ranking is planned from them alone.
     """
-    numbered, step = number_sources(sources, key, high_water)
+    numbered, step = number_sources(sources, key, high_water, keys)
     expanded = expand_variants(numbered, key, copies)
     return expanded.withColumn(NEW_KEY, F.expr(f"{NEW_KEY} + {COPY} * {step}L"))
 

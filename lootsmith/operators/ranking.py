@@ -34,13 +34,18 @@ def _range_number(df: DataFrame, column: str) -> Column:
     return F.aggregate(array_literal(halving_steps, "int"), F.lit(0), advance)
 
 
-def number_rows(df: DataFrame, key: str, out: str) -> tuple[DataFrame, int]:
+def number_rows(
+    df: DataFrame, key: str, out: str, keys: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Number the rows from 1 by their unique numeric ``key``. Also returns the row count.
 
-    The result is spread evenly over all tasks, ready for a step that multiplies its rows.
+    The result is spread evenly over all tasks, ready for a step that multiplies its rows. The
+    ranges are cut and counted on ``keys``, if given: a cheaper frame with exactly the same keys.
     """
-    ranged = df.withColumn(_RANGE, _range_number(df, key))
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    keys = df if keys is None else keys
+    range_number = _range_number(keys, key)
+    ranged = df.withColumn(_RANGE, range_number)
+    sizes = dict(keys.select(range_number.alias(_RANGE)).groupBy(_RANGE).count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
     rows_before = F.get(array_literal(list(accumulate(in_order, initial=0)), "bigint"), _RANGE)
     within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(key))

@@ -26,7 +26,7 @@ from lootsmith.operators.selection import (
     union_branches,
 )
 from lootsmith.profiles import VariantProfile
-from lootsmith.session import materialize
+from lootsmith.session import cached, materialize
 
 
 class Generation(NamedTuple):
@@ -36,17 +36,25 @@ class Generation(NamedTuple):
     lineage: DataFrame
 
 
+def _flagged_keys(originals: DataFrame, profile: VariantProfile) -> DataFrame:
+    eligible = F.coalesce(is_eligible(profile.rule), F.lit(False))
+    return originals.select(profile.key, eligible.alias("eligible"))
+
+
 def eligibility_by_key(originals: DataFrame, profile: VariantProfile) -> DataFrame:
     """Every key with the flag ``eligible``, computed once: all that key allocation needs."""
-    eligible = F.coalesce(is_eligible(profile.rule), F.lit(False))
-    return materialize(originals.select(profile.key, eligible.alias("eligible")))
+    return materialize(_flagged_keys(originals, profile))
 
 
 def copy_eligible(originals: DataFrame, profile: VariantProfile) -> DataFrame:
-    """Keyed copies of the eligible rows, not yet rolled, under keys above all ``originals``."""
-    sources = filter_eligible(originals, profile.rule)
-    high_water = key_high_water(originals, profile.key)
-    return allocate_keys(sources, profile.key, profile.copies, high_water)
+    """Keyed copies of the eligible rows, not yet rolled, under keys above all ``originals``.
+
+    One scan of ``originals`` serves the highest key, the cuts of the ranking and its counts.
+    """
+    sources, key = filter_eligible(originals, profile.rule), profile.key
+    with cached(_flagged_keys(originals, profile).where(F.isnotnull(key))) as keys:
+        high_water = key_high_water(keys, key)
+        return allocate_keys(sources, key, profile.copies, high_water, keys.where("eligible"))
 
 
 def copy_draws(profile: VariantProfile, seed: int) -> Draws:

@@ -17,6 +17,7 @@ _BLOCKS = PROSE | frozenset(
     "html head body main article section div td center header footer nav aside menu form fieldset "
     "dialog br hr".split()
 )
+_CONTENT = frozenset(["article", "main"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader never sees as prose.
 _UNREAD = frozenset(
@@ -32,28 +33,61 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-slot data-ad-client data-ad-unit".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """An element, with its ``names``: its id, classes and role."""
+    """An element, with the ``names`` that its attributes give it.
+
+    It ``is_box`` if it lays the page out, and ``in_content`` in a declared article or main part.
+    """
 
     tag: str
     names: str
     parent: Element | None
+    is_box: bool = True
+    is_paid_link: bool = False
     unread: bool = False
     in_link: bool = False
+    in_content: bool = False
     block: Element | None = None
 
 
-@dataclass(eq=False)
 class Line:
     """The ``pieces`` of text in one ``block``, and the ``tags`` met since the line before."""
 
-    block: Element
-    pieces: list[tuple[str, Element]]
-    tags: int
+    __slots__ = ("block", "pieces", "plain_chars", "tags", "text")
+
+    def __init__(self, block: Element, pieces: list[tuple[str, Element]], tags: int) -> None:
+        self.block, self.pieces, self.tags = block, pieces, tags
+        self.text = " ".join("".join([text for text, _ in pieces]).split())
+        linked = sum([len(text.strip()) for text, owner in pieces if owner.in_link])
+        self.plain_chars = max(len(self.text) - linked, 0)
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether more than half of the text lies in links."""
+        return 2 * self.plain_chars < len(self.text)
+
+
+def nearest(elements: list[Element], marked: set[Element]) -> dict[Element, Element | None]:
+    """For each element, the closest one around it, itself included, that is ``marked``."""
+    found = {}
+    for element in elements:
+        found[element] = element if element in marked else found.get(element.parent)
+    return found
+
+
+def _names(tag: str, given: dict[str, str]) -> str:
+    """What attributes call an element. A heading's id only repeats its words, so it is left out."""
+    names = [given[name] for name in ("class", "role", "itemprop") if name in given]
+    if "id" in given and tag not in HEADINGS:
+        names.append(given["id"])
+    if given.keys() & _ADVERT_ATTRIBUTES or given.get("aria-label", "").lower() == "advertisement":
+        names.append("advert")
+    return " ".join(names)
 
 
 class _LineReader(HTMLParser):
@@ -88,19 +122,24 @@ class _LineReader(HTMLParser):
                 self._close(self._open.block.tag)
         self._tags += 1
         if tag in _VOID:
+            if tag == "input" and ("type", "hidden") not in attrs:
+                self.elements.append(Element(tag, "", self._open, is_box=False))
             return
         given, parent = {name: value or "" for name, value in attrs}, self._open
-        hidden = (
+        hidden = bool(given) and (
             "hidden" in given
             or given.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(given.get("style", "")) is not None
         )
         self._open = Element(
             tag,
-            " ".join(given[name] for name in ("id", "class", "role") if name in given),
+            _names(tag, given) if given else "",
             parent,
+            is_box=tag in _BLOCKS and tag not in PROSE,
+            is_paid_link="sponsored" in given.get("rel", ""),
             unread=parent.unread or tag in _UNREAD or hidden and tag not in ("html", "body"),
             in_link=parent.in_link or tag == "a" and "href" in given,
+            in_content=parent.in_content or tag in _CONTENT or given.get("role") in _CONTENT,
         )
         self._open.block = self._open if tag in _BLOCKS else parent.block
         self._open_tags[tag] += 1

@@ -2,14 +2,13 @@
 
 After Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010): each line gets the ratio of
 its characters to its tags, a Gaussian smooths the ratios along the page, and clustering finds the
-threshold above which lines are dense. Links, and what the markup itself calls a menu, an advert or
-a comment, count as tags without text. The region with the most dense text is the article, and is
-taken whole, so that its headings and short paragraphs survive.
+threshold above which lines are dense. Links and furniture, such as menus, adverts and comments,
+count as tags without text. The region with the most dense text is the article, and is taken whole,
+so that its headings and short paragraphs survive.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,36 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
+from lootsmith.llm.furniture import PAGE_TAGS, find_furniture
+from lootsmith.llm.html_lines import HEADINGS, Element, Line, nearest, read_lines
 from lootsmith.llm.tasks import map_texts
 
-# Tags, and words in ids, classes and roles, by which pages mark what is not the article.
-_FURNITURE_TAGS = frozenset("nav aside footer menu".split())
-_FURNITURE_NAMES = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar masthead banner "
-    "footer contentinfo copyright sidebar complementary widget related recommended share sharing "
-    "social ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies "
-    "consent gdpr notice alert popup modal dialog newsletter subscribe signup login search "
-    "comment comments reply replies discussion".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_TITLE_BONUS = 8
+# Beyond this ratio a line is no denser, so one long paragraph cannot make the others look sparse.
+_FULL_RATIO = 200
+_TITLE_BONUS, _STORY_CHARS = 8, 200
+_LINKABLE = HEADINGS | {"p"}
 
 
-@dataclass(eq=False)
-class _Block:
-    """A line without its furniture, and the layout element that is its ``region``."""
+@dataclass(frozen=True)
+class _Page:
+    """A page's ``lines``, emptied of furniture, and the box that is each element's region."""
 
-    text: str
-    plain_chars: int
-    tags: int
-    element: Element
-    region: Element
+    elements: list[Element]
+    lines: list[Line]
+    regions: dict[Element, Element]
 
-    @property
-    def is_mostly_links(self) -> bool:
-        return 2 * self.plain_chars < len(self.text)
+    def region(self, line: Line) -> Element:
+        return self.regions[line.block]
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -65,129 +54,133 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _names(element: Element) -> set[str]:
-    return {element.tag, *map(str.lower, _NAME.findall(element.names))}
-
-
-def _totals(elements: list[Element], own: Counter) -> Counter:
-    """Sum the ``own`` counts of elements over their subtrees."""
+def _read_page(html: str) -> _Page:
+    elements, lines = read_lines(html)
+    furniture, sizes = find_furniture(elements, lines), Counter(line.block for line in lines)
     for element in reversed(elements[1:]):
-        own[element.parent] += own[element]
-    return own
-
-
-def _nearest(elements: list[Element], marked: set[Element]) -> dict[Element, Element | None]:
-    """For each element, the closest one around it, itself included, that is ``marked``."""
-    found = {}
-    for element in elements:
-        found[element] = element if element in marked else found.get(element.parent)
-    return found
-
-
-def _furniture(elements: list[Element], lines: list[Line]) -> dict[Element, Element | None]:
-    """The furniture that each element lies in. A wrapper of the article is none, by any name."""
-    chars = Counter()
-    for line in lines:
-        chars[line.block] += sum(len(text) for text, _ in line.pieces)
-    chars = _totals(elements, chars)
-    titles = _totals(elements, Counter(each for each in elements if each.tag in ("h1", "main")))
-    bodies = _totals(elements, Counter(each for each in elements if each.tag in ("p", "main")))
-    article = _nearest(elements, {each for each in elements if each.tag in ("article", "main")})
-
-    def is_furniture(element: Element) -> bool:
-        if element.tag in _FURNITURE_TAGS or element.tag in ("html", "body", "main"):
-            return element.tag in _FURNITURE_TAGS
-        names = _names(element)
-        tops_the_page = "header" in names and not (
-            article[element] or (names | _names(element.parent)) & _ARTICLE_NAMES
-        )
-        if not (tops_the_page or "form" in names or names & _FURNITURE_NAMES):
-            return False
-        return not (titles[element] and bodies[element] and 2 * chars[element] > chars[elements[0]])
+        if element in sizes:
+            sizes[element.parent] += sizes[element]
 
-    return _nearest(elements, set(filter(is_furniture, elements)))
+    def emptied(line: Line) -> Line:
+        pieces = [piece for piece in line.pieces if furniture[piece[1]] is None]
+        return line if len(pieces) == len(line.pieces) else Line(line.block, pieces, line.tags)
 
+    boxes = {each for each in elements if each.is_box and (each.tag != "td" or sizes[each] > 1)}
+    return _Page(elements, list(map(emptied, lines)), nearest(elements, boxes))
 
-def _blocks(elements: list[Element], lines: list[Line]) -> list[_Block]:
-    furniture = _furniture(elements, lines)
-    line_counts = _totals(elements, Counter(line.block for line in lines))
-    boxes = (each for each in elements if each.block is each and each.tag not in PROSE)
-    layout = {each for each in boxes if each.tag != "td" or line_counts[each] > 1}
-    regions, blocks = _nearest(elements, layout), []
-    for line in lines:
-        pieces = [(text, owner) for text, owner in line.pieces if furniture[owner] is None]
-        text = " ".join("".join(text for text, _ in pieces).split())
-        linked = sum(len(text.strip()) for text, owner in pieces if owner.in_link)
-        plain_chars = max(len(text) - linked, 0)
-        blocks.append(_Block(text, plain_chars, line.tags, line.block, regions[line.block]))
-    return blocks
 
-
-def _dense_chars(blocks: list[_Block], elements: list[Element], sigma: float) -> Counter:
+def _dense_chars(page: _Page, sigma: float) -> Counter:
     """The characters in the dense lines of each region. Declared content, if any, is preferred."""
-    declared = _nearest(elements, {each for each in elements if each.tag in ("article", "main")})
-    chars = np.array([block.plain_chars for block in blocks])
-    inside = chars * [declared[block.element] is not None for block in blocks]
-    titled = any(block.element.tag == "h1" and declared[block.element] for block in blocks)
+    lines = page.lines
+    chars = np.array([line.plain_chars for line in lines])
+    inside = chars * [line.block.in_content for line in lines]
+    titled = any(line.block.tag == "h1" and line.block.in_content for line in lines)
     if inside.any() and (titled or 4 * inside.sum() >= chars.sum()):
         chars = inside
-    levels = np.sqrt(smooth(chars / np.maximum([block.tags for block in blocks], 1), sigma))
+    ratios = chars / np.maximum([line.tags for line in lines], 1)
+    levels = np.sqrt(smooth(np.minimum(ratios, _FULL_RATIO), sigma))
     dense = Counter()
     for at in np.flatnonzero((levels >= cluster_threshold(levels)) & (chars > 0)):
-        dense[blocks[at].region] += chars[at]
+        dense[page.region(lines[at])] += lines[at].plain_chars
     return dense
 
 
-def _parts_of(main: Element, blocks: list[_Block], dense: Counter) -> set[Element]:
-    """``main`` and the siblings of its kind over which the article goes on."""
-    # Where each paragraph is a region of its own, any dense sibling is another paragraph.
-    is_paragraph = sum(block.region is main for block in blocks) == 1
-    enough = 0 if main.names or main.tag == "section" else 1 if is_paragraph else dense[main] / 2
-    return {
-        each
-        for each in {block.region for block in blocks}
-        if (each.parent, each.tag, each.names) == (main.parent, main.tag, main.names)
-        and dense[each] >= enough
-    }
+def _main_region(page: _Page, visible: list[Line], dense: Counter) -> Element:
+    """The densest region. One after a title has a bonus, and a story under its own title wins."""
+    titles = [at for at, line in enumerate(visible) if line.block.tag == "h1"]
+    own = {page.region(visible[at]) for at in titles}
+    following = {page.region(line) for at in titles for line in visible[at + 1 : at + 3]}
+
+    def standing(region: Element) -> tuple[bool, int]:
+        is_story = region in own and dense[region] >= _STORY_CHARS
+        return is_story, dense[region] * (_TITLE_BONUS if region in following else 1)
+
+    return max(dense, key=standing)
+
 
+def _parts_of(main: Element, page: _Page, dense: Counter) -> set[Element]:
+    """``main`` and the siblings over which the article goes on."""
+    sizes = Counter(page.region(line) for line in page.lines if line.text)
+    with_paragraphs = {page.region(line) for line in page.lines if line.block.tag == "p"}
+    with_menus = {page.region(x) for x in page.lines if x.block.tag == "li" and x.is_mostly_links}
 
-def _without_appended_boxes(chosen: list[_Block], parts: set[Element]) -> list[_Block]:
+    def continues(region: Element) -> bool:
+        is_alike = (region.tag, region.names) == (main.tag, main.names)
+        if region is main or is_alike and (main.names or main.tag == "section"):
+            return True
+        if region in with_menus:
+            return False
+        if is_alike:
+            # Where each paragraph is a region of its own, any dense sibling is another paragraph.
+            return dense[region] >= (1 if sizes[main] == 1 else dense[main] / 2)
+        is_wrapped = main.parent.tag not in PAGE_TAGS
+        return is_wrapped and region in with_paragraphs and dense[region] >= dense[main] / 2
+
+    return {region for region in sizes if region.parent is main.parent and continues(region)}
+
+
+def _without_appended_boxes(chosen: list[Line], page: _Page, parts: set[Element]) -> list[Line]:
     """Cut off a box of several boxes after the article's own text: remarks or teasers."""
-    end = max((at + 1 for at, block in enumerate(chosen) if block.region in parts), default=0)
-    boxes = {block.region for block in chosen[end:]}
+    end = max((at + 1 for at, line in enumerate(chosen) if page.region(line) in parts), default=0)
+    boxes = set(map(page.region, chosen[end:]))
     nested = [box for box in boxes if box.tag == "div" and box.parent.parent in parts]
     return chosen[:end] if len(nested) > 1 else chosen
 
 
-def _article(blocks: list[_Block], elements: list[Element], dense: Counter) -> list[_Block]:
-    """The blocks of the densest region and of what belongs with it, from its title on."""
-    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
-    titled = {block.region for at in titles for block in blocks[at + 1 : at + 3]}
-    main = max(dense, key=lambda each: dense[each] * (_TITLE_BONUS if each in titled else 1))
-    parts = _parts_of(main, blocks, dense)
-    article = _nearest(elements, {each for each in elements if each.tag == "article"})[main]
-    inside = _nearest(elements, {article} if article else parts)
-    places = [at for at, block in enumerate(blocks) if inside[block.element]]
+def _trimmed(chosen: list[Line], page: _Page, main: Element) -> list[Line]:
+    """Cut off rows of links at either end, and last headings whose section was dropped.
+
+    An article that has no box of its own also loses the boxes before and after it.
+    """
+    kept = set(chosen)
+    bereft = {line for line, after in zip(page.lines, page.lines[1:]) if after not in kept}
+
+    def is_own(line: Line) -> bool:
+        is_beside = main.tag in PAGE_TAGS and page.region(line) is not main
+        return line.block.tag == "h1" or not (line.is_mostly_links or is_beside)
+
+    own = [at for at, line in enumerate(chosen) if is_own(line)]
+    while len(own) > 1 and chosen[own[-1]].block.tag in HEADINGS and chosen[own[-1]] in bereft:
+        own.pop()
+    return chosen[own[0] : own[-1] + 1] if own else chosen
+
+
+def _title_before(chosen: list[Line], page: _Page) -> list[Line]:
+    """The title that stands apart from ``chosen``, unless a menu shows it to be the site's name."""
+    if not chosen or any(line.block.tag == "h1" for line in chosen):
+        return []
+    earlier = page.lines[: page.lines.index(chosen[0])]
+    titles = [at for at, line in enumerate(earlier) if line.block.tag == "h1" and line.text]
+    if not titles:
+        return []
+    is_beyond_menu = any(line.block.tag == "li" for line in earlier[titles[-1] :])
+    return [] if is_beyond_menu and chosen[0].block.tag in HEADINGS else [earlier[titles[-1]]]
+
+
+def _article(page: _Page, dense: Counter) -> list[Line]:
+    """The lines of the densest region and of what belongs with it, from its title on."""
+    visible = [line for line in page.lines if line.text]
+    main = article = _main_region(page, visible, dense)
+    while article and article.tag != "article":
+        article = article.parent
+    parts = _parts_of(main, page, dense)
+    inside = nearest(page.elements, {article} if article else parts)
+    places = [at for at, line in enumerate(visible) if inside[line.block]]
     chosen = [
-        block
-        for block in blocks[places[0] : places[-1] + 1]
-        if inside[block.element] or block.region is main.parent
-        if not block.is_mostly_links or block.element.tag in {"p", *HEADINGS}
+        line
+        for line in visible[places[0] : places[-1] + 1]
+        if inside[line.block] or page.region(line) is main.parent
+        if not line.is_mostly_links or line.block.tag in _LINKABLE
     ]
-    earlier_titles = [blocks[at] for at in titles if at < places[0]]
-    title = earlier_titles[-1:] if set(titles).isdisjoint(places) else []
-    return title + _without_appended_boxes(chosen, parts)
+    chosen = _trimmed(_without_appended_boxes(chosen, page, parts), page, main)
+    return _title_before(chosen, page) + chosen
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page: its blocks in page order, one per line, or the empty text."""
-    elements, lines = read_lines(html)
-    blocks = _blocks(elements, lines)
-    dense = _dense_chars(blocks, elements, sigma) if blocks else None
-    if not dense:
-        return ""
-    visible = [block for block in blocks if block.text]
-    return "\n".join(block.text for block in _article(visible, elements, dense))
+    page = _read_page(html)
+    dense = _dense_chars(page, sigma) if page.lines else None
+    return "\n".join(line.text for line in _article(page, dense)) if dense else ""
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, *, html: str = "html") -> DataFrame:

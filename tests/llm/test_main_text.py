@@ -20,6 +20,9 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>Short.</p><p>{SECOND}</p><p
 ARTICLE = f"Title\n{FIRST}\nPart\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader</b><p>{prose(70, n)}</p></div>" for n in range(5))
+LISTED_REMARKS = f"<h3>Remarks</h3><ol>{REMARKS.replace('div>', 'li>')}</ol>"
+TEASERS = "".join(f"<article><h3><a href=/{n}>More</a></h3><p>{ASIDE}</article>" for n in range(9))
+TOP, BOTTOM = BODY.replace("<h2>", "|<h2>").split("|")
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
@@ -43,6 +46,49 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div>{ARTICLE.replace(chr(10), '<br>')}</div>",
     "hidden": f"<title>{ASIDE}</title><script>let a = '<p>{ASIDE}</p>'</script><div>{BODY}{MENU}"
     f"<p hidden>{ASIDE}<p style='display: none'>{ASIDE}</p><!-- {ASIDE} --></div>",
+    "anchored heading": f"<article>{BODY.replace('<h2>', '<h2 id=related-work>')}</article>",
+    "tagged post": f"<article class='tag-social has-comments'>{BODY}</article><div>{REMARKS}</div>",
+    "listed remarks inside": f"<div>{BODY}<div>{LISTED_REMARKS}</div></div>",
+    "listed remarks outside": f"<div>{BODY}</div><div>{LISTED_REMARKS}</div>",
+    "remarks as articles": f"<article>{BODY}<section>{REMARKS.replace('div>', 'article>')}",
+    "remarks as a section": f"<main><section>{BODY}</section><section><h3>Yours</h3>{REMARKS}",
+    "one long remark": f"<div class=a>{BODY}</div><div><div><b>reader</b><p>{prose(1_500, 9)}",
+    "split by an advert": f"<div><div class=a>{TOP}</div><div class=ad>{ASIDE}</div>"
+    f"<div class=b>{BOTTOM}</div></div>",
+    "lead in a box": f"<div><h1>Title</h1><div class=a><p>{FIRST}</div><div class=b>{BOTTOM}",
+    "teasers": f"<div>{MENU}</div><div>{BODY}</div><div>{TEASERS}</div>",
+    "long notice": f"<div class=a><p>{prose(200, 9)}<button>OK</button></div><div>{BODY}</div>",
+    "captioned advert": f"<article>{TOP}<div><i>Anzeige</i><p>{ASIDE}</div>{BOTTOM}</article>",
+    "paid link": f"<article>{TOP}<div>{ASIDE} <a rel=sponsored href=x>Buy</a></div>{BOTTOM}",
+    "advert slots": f"<article>{TOP}<div data-ad-slot=3>{ASIDE}</div>"
+    f"<div aria-label=Advertisement>{ASIDE}</div>{BOTTOM}</article>",
+    "compound names": f"<div>{BODY}<p class=commentlist>{ASIDE}<div id=sitefooter>{ASIDE}",
+    "no box of its own": f"<div>{ASIDE}</div>{MENU}{BODY}<hr><div>&copy; {ASIDE}</div>",
+    "site name as h1": f"<div><h1>Site</h1>{MENU}</div><div>{BODY.replace('h1>', 'h2>')}</div>",
+    "rows of links": f"<div><p><a href=/>Home</a> / <a href=n>News</a>{BODY}<p><a href=p>Print</a>",
+    "headed links": f"<article>{TOP}<div><h3>More</h3>{MENU}</div>{BOTTOM}<h3>More</h3>{MENU}",
+    "loose controls": f"<article>{BODY}<div><p>{ASIDE}</p><label>Mail</label><input></div>",
+    "headed form": f"<div>{BODY}<div><h3>Write to us</h3><form><textarea></textarea></form></div>",
+    "twin sidebar": f"<div><div>{BODY}</div><div><h3>About</h3><p>{prose(80, 8)}</p>{MENU}</div>",
+}
+
+# Parts of an article that resemble furniture, with the lines that they must give.
+INSETS = {
+    "steps": (
+        f"<ol><li><b>One</b><p>{ASIDE}<li><b>Two</b><p>{ASIDE}</ol>",
+        ["One", ASIDE, "Two", ASIDE],
+    ),
+    "boxed steps": (
+        f"<div><div><b>One</b><p>{ASIDE}</div><div><b>Two</b><p>{ASIDE}</div></div>",
+        ["One", ASIDE, "Two", ASIDE],
+    ),
+    "code": ("<div><button>Copy</button><pre>a  =\n1</pre></div>", ["a = 1"]),
+    "table": ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
+    "figure": ("<figure><img src=x><figcaption>A view</figcaption></figure>", ["A view"]),
+    "quotation": (f"<blockquote><p>{ASIDE}</blockquote>", [ASIDE]),
+    "linked sentence": ("<p><a href=x>See the whole report.</a></p>", ["See the whole report."]),
+    "commentary": (f"<div class=commentary><p>{ASIDE}</div>", [ASIDE]),
+    "boxed heading": ("<div><h2>Notes</h2><span class=toolbar>Edit</span></div>", ["Notes"]),
 }
 
 
@@ -51,6 +97,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("inset", INSETS)
+def test_insets_stay_in_the_article(inset, wrapper):
+    markup, lines = INSETS[inset]
+    found = main_text(f"<body>{MENU}<{wrapper}>{TOP}{markup}{BOTTOM}</{wrapper}><div>{REMARKS}")
+    assert found == ARTICLE.replace("Part", "\n".join([*lines, "Part"]))
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> fish\n&amp;\t<b>ch</b>ips &#x263A; &lt;b&gt; <a href=x>here</a> </p><p> </p>"
     assert main_text(page) == "fish & chips ☺ <b> here"
@@ -62,10 +116,15 @@ def test_smoothing_keeps_the_total_and_clustering_splits_at_the_gap():
     assert 3 < cluster_threshold(np.array([0.0, 1, 2, 3, 20, 22, 30])) < 20
 
 
-@settings(deadline=None, database=None)
-@given(
-    st.lists(st.sampled_from("<p> </p> <div> </div> <td> <h1> <nav> <![x <!-- < &# a <a".split()))
-)
+FRAGMENTS = [
+    *"<p> </p> <div> </div> <td> <h1> <nav> <![x <!-- < &# a <a".split(),
+    *"<article> <main> <header> <body> <ul> <li> <h2> <form> <input> </a> Comments".split(),
+    *["<a href=x>", "<div class=ad>", FIRST],
+]
+
+
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text(" ".join(parts)).split("\n"))
 

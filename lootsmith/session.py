@@ -56,10 +56,15 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``; for a stored table, the size of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's estimate of ``df`` is within the session's broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
 
 
 def tasks_for(df: DataFrame) -> int:

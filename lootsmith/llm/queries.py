@@ -20,14 +20,29 @@ from lootsmith.llm.quality_classifier import fit_quality, score_quality
 from lootsmith.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
 from lootsmith.llm.toxicity import fit_toxicity, score_toxicity
 from lootsmith.llm.training import Sample, draw_sample, is_held_out
+from lootsmith.session import estimated_bytes
 from lootsmith.sources.tables import scan_table, table_location
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables or of ``catalog:<schema>``."""
     return scan_table(spark, table_location(source, name))
 
 
+def read_texts(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
+    """Like ``read_table``, for work that costs far more per byte than reading does.
+
+    A table that is one small file often has one row group, which would leave all cores but one
+    idle. Its rows are dealt out; any other table is read where it lies.
+    """
+    table = read_table(spark, source, name)
+    if estimated_bytes(table) > _ROW_GROUP_BYTES or len(table.inputFiles()) != 1:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)
+
+
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The word-level vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
@@ -43,19 +58,19 @@ def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame
 
 def page_articles(spark: SparkSession, source: str) -> DataFrame:
     """The article of every web page, and its length in code points."""
-    pages = extract_main_text(read_table(spark, source, "pages"))
+    pages = extract_main_text(read_texts(spark, source, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
 def pseudonymous_documents(spark: SparkSession, source: str, secret: str = "trial") -> DataFrame:
     """Every document with surrogates for its personal data. For real use, pass a secret."""
-    replaced = replace_personal_data(read_table(spark, source, "documents"), secret)
+    replaced = replace_personal_data(read_texts(spark, source), secret)
     return replaced.select("doc_id", "text", "n_replaced")
 
 
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of their decoding."""
-    docs = read_table(spark, source, "documents")
+    docs = read_texts(spark, source)
     return encode_documents(docs, word_vocabulary(tokenizers), decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -82,7 +97,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measurements and failed rules, and whether the newest policy keeps it."""
-    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    docs = read_texts(spark, source).select("doc_id", "text")
     ledger = apply_policy(rule_ledger(docs)).withColumn("base_failed", ~BASE_POLICY.keeps())
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading += ["base_failed", "kept"]
@@ -101,10 +116,10 @@ def _with_fold(scored: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity, from a model that saw no label of the held-out fifth."""
     model = fit_toxicity(_training_sample(spark, source, "toxic"))
-    return _with_fold(score_toxicity(read_table(spark, source, "documents"), model))
+    return _with_fold(score_toxicity(read_texts(spark, source), model))
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality, from a model that saw no label of the held-out fifth."""
     model = fit_quality(_training_sample(spark, source, "quality"))
-    return _with_fold(score_quality(read_table(spark, source, "documents"), model))
+    return _with_fold(score_quality(read_texts(spark, source), model))

@@ -16,7 +16,7 @@ from lootsmith.llm.bpe import encode_documents
 from lootsmith.llm.minhash import drop_near_duplicates
 from lootsmith.llm.mixing import mix_sources
 from lootsmith.llm.quality_rules import filter_by_rules
-from lootsmith.llm.queries import read_table, word_vocabulary
+from lootsmith.llm.queries import read_texts, word_vocabulary
 from lootsmith.session import write_scratch
 
 
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = write_scratch(stage(spark, docs, sf_dir))
     return docs

@@ -144,9 +144,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the personal data in ``text`` by surrogates, and add their number ``n_replaced``.
 
-    Found are e-mail and IP addresses, phone, card, bank account and social security numbers, access
-    keys, and names that follow a title or one of the ``given_names``. The same ``secret`` gives the
-    same surrogates. A key derived from it is part of the query plan, so guard Spark's logs with it.
+    Found are e-mail, IP, hardware and English street addresses, phone, card, bank account and
+    social security numbers, access keys, web tokens, labelled passwords, and names that follow a
+    title or one of the ``given_names``. The same ``secret`` gives the same surrogates. A key
+    derived from it is part of the query plan, so guard Spark's logs with it.
 
     A null text stays null, and any text without a mention is unchanged. Every row is returned, and
     repeated rows agree. ``n_replaced`` replaces a column of that name, all others pass through, and

@@ -27,6 +27,9 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora"
+# What may stand before a family name, and the words that end a street's name.
+_PARTICLES = "de la|van der|van den|von|van|de|del|du|da|di"
+_STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Boulevard|Blvd"
 # Endings by which Cyrillic and Greek family names show gender.
 _GENDER_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου)$"
 # The consonants and vowels of each script.
@@ -35,8 +38,9 @@ _LETTERS = {
     "Greek": ("βγδζκλμνπρτφ", "αειου"),
     "Latin": ("bcdfghjklmnprstvwz", "aeiou"),
 }
-_SECRET_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
+_SECRET_PREFIX = "eyJ|AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
 _SECRET_LABEL = r"""(?<=(?i:token|key|secret|password|passwd)["']? ?[=:] ?["']?|Bearer )"""
+_PASSWORD_LABEL = r"""(?<=(?i:password|passwd)["']? ?[=:] ?["']?)"""
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -101,9 +105,20 @@ def _in_case(mention: Column, surrogate: Column) -> Column:
     return F.when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
+def _draw_alike(value: Column, random: Random, attempt: Column) -> Column:
+    """A scrambled ``value``, which gains digits in front if those of its length run out."""
+    return _scramble(F.concat(F.repeat(F.lit("0"), (attempt / 8).cast("int")), value), random)
+
+
 def _draw_email(value: Column, random: Random, attempt: Column) -> Column:
-    longer = F.concat(F.repeat(F.lit("0"), (attempt / 8).cast("int")), value)
-    return F.concat(_scramble(_without(r"\.[^.]+$")(longer), random), _part(value, r"\.[^.]+$"))
+    ending = r"\.[^.]+$"
+    return F.concat(_draw_alike(_without(ending)(value), random, attempt), _part(value, ending))
+
+
+def _draw_street(value: Column, random: Random, attempt: Column) -> Column:
+    """Another house number and name, on the same type of street."""
+    middle = _draw_alike(_without(r"^\d| \w+$")(value), random, attempt)
+    return F.concat(_pick("123456789", F.lit(-1), random), middle, _part(value, r" \w+$"))
 
 
 def _draw_ipv4(value: Column, random: Random, attempt: Column) -> Column:
@@ -196,6 +211,14 @@ IDENTIFIERS = (
         F.lower,
         _in_case,
     ),
+    Kind(
+        "mac",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
+        lambda value, random, attempt: _scramble(value, random, is_hex=True),
+        F.lower,
+        _in_case,
+    ),
+    Kind("street", rf"[1-9]\d{{0,4}} (?:{_CAPITALISED} ){{1,3}}(?:{_STREET_TYPES})", _draw_street),
     Kind(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
@@ -209,13 +232,14 @@ IDENTIFIERS = (
         _draw_card,
         _without(r"\D"),
         _in_layout,
-        context=r"(?<!\d\.)",
+        context=r"(?<!\d\.)(?!(?:(?:19|20)\d\d\b ?){4})",
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _draw_number, _without(r"\D"), _in_layout),
     Kind(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,11}",
+        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,11}"
+        r"|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{4}|0[1-9](?:[ .]\d\d){4}(?![ .]\d)",
         _draw_number,
         _without(rf"{_COUNTRY_CODE}|\D"),
         lambda mention, surrogate: F.concat(
@@ -224,11 +248,12 @@ IDENTIFIERS = (
     ),
     Kind(
         "secret",
-        r"[\w+/-]{16,}+",
+        r"eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+",
         _draw_secret,
-        context=rf"(?=[\w+/-]{{16}})(?=A[KS]IA|[\w+/-]{{0,40}}\d)"
+        context=rf"(?=[\w+/-]{{16}})(?=eyJ|A[KS]IA|[\w+/-]{{0,40}}\d)"
         rf"(?:(?={_SECRET_PREFIX})|{_SECRET_LABEL})",
     ),
+    Kind("password", r"\w{6,15}+", _draw_alike, context=rf"(?=\w{{0,14}}\d){_PASSWORD_LABEL}"),
 )
 """The kinds that their form gives away. Where two match, the earlier one counts."""
 
@@ -250,9 +275,10 @@ def given_name_kind(groups: Sequence[Sequence[str]]) -> Kind:
 
 
 def full_name_pattern(given: Kind) -> str:
-    """A title or known given names, and then a family name."""
+    """A title or known given names, perhaps initials and a particle, and then a family name."""
     titles, family = _TITLES.replace(" ", "|"), rf"{_CAPITALISED}(?:-{_CAPITALISED})?"
-    return rf"(?=\p{{Lu}})(?:(?:{titles})\.? |(?:{given.shape}) ){{1,4}}{family}"
+    between = rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{_PARTICLES}) |[ODd]['’])?"
+    return rf"(?=\p{{Lu}})(?:(?:{titles})\.? |(?:{given.shape}) ){{1,4}}{between}{family}"
 
 
 def names_in(full_name: Column) -> Column:

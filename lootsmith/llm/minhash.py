@@ -120,7 +120,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     with_own = pairs.select("node", "leader").join(texts, "node")
     leading = texts.toDF("leader", "leading")
     both = lookup_join(with_own, leading, "leader", "inner", skewed_like=pairs)
-    linked = F.arrow_udf(overlap, "boolean")("text", "leading").alias("linked")
+    readable = map(F.make_valid_utf8, ("text", "leading"))
+    linked = F.arrow_udf(overlap, "boolean")(*readable).alias("linked")
     return write_scratch(both.select("node", "leader", linked)).where("linked").drop("linked")
 
 

@@ -33,6 +33,7 @@ def map_texts(
     """A column that Python computes from whole texts, with null read as the empty text.
 
     ``prepare`` runs once per task and returns a function from a list of texts to as many values.
+    Bytes that are not UTF-8, as crawls have them, reach it as U+FFFD.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,7 +42,7 @@ def map_texts(
             for texts in text_slices(batch):
                 yield pa.array(compute(texts.to_pylist()), result)
 
-    return F.arrow_udf(run, from_arrow_type(result))(or_empty(text))
+    return F.arrow_udf(run, from_arrow_type(result))(F.make_valid_utf8(or_empty(text)))
 
 
 def map_blocks(

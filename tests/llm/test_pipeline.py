@@ -50,3 +50,16 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, name, stage):
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path):
+    body = prose(100, 1)
+    docs = documents(spark, [(1, body), (2, f"{body} more")])
+    # The corruption is made up for the test.
+    corrupt = docs.withColumn("text", F.expr("concat(string(X'FF20'), text)"))
+    corrupt.write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids")
+
+    [expected] = Codec(queries.word_vocabulary()).encode([f"\ufffd {body}"]).to_pylist()
+    assert result.collect() == [(1, expected)]

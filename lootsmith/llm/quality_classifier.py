@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lootsmith.llm.training import Sample, Weights, adam, with_scores
+from lootsmith.llm.training import Sample, Weights, adam, read_arrays, with_scores, write_arrays
 
 CHUNK, OVERLAP = 128, 8
 _WIDTH, _EMBEDDING, _FILTERS, _HIDDEN = 5, 6, 24, 16
@@ -91,6 +91,15 @@ class QualityModel:
 
     weights: Weights
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are scored alike."""
+        write_arrays(spark, self.weights, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that was saved at ``path``."""
+        return cls(read_arrays(spark, path))
+
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each of at least one text is of good quality."""
         covers = [chunks_of(text) for text in texts]

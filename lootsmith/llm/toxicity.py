@@ -15,9 +15,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lootsmith.llm.training import Sample, Weights, adam, with_scores
+from lootsmith.llm.training import Sample, Weights, adam, read_arrays, with_scores, write_arrays
 
 _BUCKET_BITS = 22
 _SHORTEST, _LONGEST = 3, 6
@@ -81,6 +81,17 @@ class ToxicityModel:
     salience: np.ndarray
     weights: Weights
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are scored alike."""
+        arrays = {"buckets": self.buckets, "salience": self.salience, **self.weights}
+        write_arrays(spark, arrays, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that was saved at ``path``."""
+        arrays = read_arrays(spark, path)
+        return cls(arrays.pop("buckets"), arrays.pop("salience"), arrays)
+
     def bags(self, texts: list[str]) -> _Bags:
         """The salient subwords of each of at least one text. Repeats soon stop adding weight."""
         is_salient = np.zeros(1 << _BUCKET_BITS, bool)

@@ -1,4 +1,4 @@
-"""What the classifiers share: folds, a bounded training sample and an optimiser.
+"""What the classifiers share: folds, a bounded training sample, an optimiser and model files.
 
 Models are small and are fitted in NumPy on a sample whose size is a parameter. Scoring then covers
 every whole text and runs on the executors.
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.llm.columns import or_empty
@@ -110,6 +110,22 @@ def adam(
     return weights
 
 
+def write_arrays(spark: SparkSession, arrays: Weights, path: str) -> None:
+    """Store a model's named arrays as a new Parquet table, one row each."""
+    rows = [
+        (name, array.dtype.name, list(array.shape), array.astype(float).ravel().tolist())
+        for name, array in arrays.items()
+    ]
+    schema = "name string, type string, shape array<int>, values array<double>"
+    spark.createDataFrame(rows, schema).repartition(1).write.parquet(path)
+
+
+def read_arrays(spark: SparkSession, path: str) -> Weights:
+    """The arrays that ``write_arrays`` stored, exactly."""
+    rows = spark.read.parquet(path).select("name", "type", "shape", "values").collect()
+    return {name: np.array(values, kind).reshape(shape) for name, kind, shape, values in rows}
+
+
 def with_scores(
     docs: DataFrame, score: Callable[[list[str]], np.ndarray], threshold: float, text: str
 ) -> DataFrame:

@@ -80,6 +80,14 @@ def test_odd_rows_score_as_they_do_alone(spark, request, model, score):
     assert score(docs.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize("name", ["toxicity", "quality"])
+def test_a_saved_model_gives_the_same_scores(spark, request, tmp_path, name):
+    model, path = request.getfixturevalue(name), str(tmp_path / "model")
+    texts = ["", prose(200, 1), "worthless $$$ nincompoop"]
+    model.save(spark, path)
+    assert list(type(model).load(spark, path).score(texts)) == list(model.score(texts))
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
 @pytest.mark.parametrize("labels", [[], [1], [0, 1]])
 def test_too_few_labels_give_the_prior(fit, labels):

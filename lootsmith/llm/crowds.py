@@ -1,78 +1,149 @@
-"""Counting the links inside large groups of similar vectors, without listing a pair."""
+"""All links of the nodes in large groups of similar vectors, found without listing a pair.
+
+Crowded nodes are gathered in balls, and every node of their space is measured against the centres.
+By the triangle inequality a node near a centre links to the whole ball and a far one to none of it.
+Only the nodes in between are compared with the members, in tiles of two bounded slices.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootsmith.llm.components import with_component
 from lootsmith.llm.tasks import map_blocks
-from lootsmith.llm.vector_blocks import linked_weight, unit_rows
+from lootsmith.llm.vector_blocks import unit_rows
 from lootsmith.operators.joins import lookup_join
 from lootsmith.session import write_scratch
 
 SLICE_NODES = 2_048
+_ROUNDING = 1e-6
+"""An angle this close to a bound decides nothing, so the pairs are compared."""
 
 
-def _cosine(left: str, right: str) -> Column:
-    def dot(a: str, b: str) -> Column:
-        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _angles(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    lengths, cosines = vectors.value_lengths().to_numpy(), np.empty(len(vectors))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        cosines[rows] = (unit_rows(vectors.take(rows)) * unit_rows(centres.take(rows))).sum(axis=1)
+    return pa.array(np.arccos(cosines.clip(-1, 1)))
 
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
-    return F.nanvl(cosine, F.lit(0.0))
 
+def _balls(crowd: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The balls, each named by its lowest node, and the ``crowd`` with each node's ``ball``.
 
-def _count_in_tiles(
-    members: pa.RecordBatch, tiles: list[slice], threshold: float
-) -> pa.RecordBatch:
-    own, facing, weights = (members[name].to_numpy() for name in ("slice", "facing", "weight"))
-    linked = np.where(own == facing, -weights, 0)
-    for tile in tiles:
-        units = unit_rows(members["vector"][tile])
-        for number in np.unique(facing[tile]):
-            asking, answering = facing[tile] == number, own[tile] == number
-            if answering.any():
-                linked[tile][asking] += linked_weight(
-                    units[asking], units[answering], weights[tile][answering], threshold
-                )
-    return pa.record_batch({"node": members["node"], "linked": linked})
-
-
-def count_links_exactly(members: DataFrame, threshold: float) -> DataFrame:
-    """Rows ``(node, linked)`` that sum, per member, to the weight it links to in its component.
-
-    Those within half the threshold's angle of the component's densest member form its core. By the
-    triangle inequality they are all linked to each other, so a tight group of any size costs one
-    sum. Only the rest is compared with the component, in tiles of two bounded slices.
+    A component gives up to two: the core, within half the threshold's angle of its densest member,
+    and the rest. All of a core is linked, so a tight group of any size costs one sum.
     """
     densest = F.expr("max_by(vector, struct(array_min(list.cosine), digest)) AS centre")
-    in_core = _cosine("vector", "centre") > math.cos(math.acos(threshold) / 2) + 1e-9
-    centres = members.groupBy("component").agg(densest)
+    centres = write_scratch(crowd.groupBy("component").agg(densest))
+    angle = F.arrow_udf(_angles, "double")("vector", "centre").alias("angle")
     placed = write_scratch(
-        lookup_join(members, centres, "component", "inner").select(
-            "component", "node", "vector", "weight", F.coalesce(in_core, F.lit(False)).alias("core")
+        lookup_join(crowd, centres, "component", "inner").select(
+            "space", "component", "node", "vector", "weight", angle
         )
+    ).withColumn("core", F.col("angle") < math.acos(threshold) / 2 - _ROUNDING)
+    balls = write_scratch(
+        placed.groupBy("space", "component", "core")
+        .agg(*map(F.expr, ("min(node) AS ball", "max(angle) AS radius", "sum(weight) AS total")))
+        .join(centres, "component")
+    )
+    names = balls.select("component", "core", "ball")
+    members = lookup_join(placed, names, ["component", "core"], "inner")
+    return balls, members.select("ball", "node", "vector", "weight")
+
+
+def _tiled(guests: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
+    """The rows of both sides, repeated so that a guest shares one ``tile`` with each of the hosts
+    that have its ``key``.
+    """
+    rows = guests.withColumn("guest", F.lit(True)).unionByName(
+        hosts.withColumn("guest", F.lit(False)), allowMissingColumns=True
     )
-    totals = placed.groupBy("component").agg(
-        F.expr("sum(weight) FILTER (WHERE core) AS core_weight"),
-        F.expr(f"ceil(count_if(core) / {SLICE_NODES}) AS cores"),
-        F.expr(f"ceil(count_if(NOT core) / {SLICE_NODES}) AS fringes"),
+    slices = rows.groupBy(key).agg(
+        F.expr(f"ceil(count_if(guest) / {SLICE_NODES}) AS guests"),
+        F.expr(f"ceil(count_if(NOT guest) / {SLICE_NODES}) AS hosts"),
+    )
+    sized = lookup_join(rows, write_scratch(slices.where("guests > 0 AND hosts > 0")), key, "inner")
+    tile = f"xxhash64({key}, IF(guest, slice, facing), IF(guest, facing, slice)) AS tile"
+    return sized.selectExpr(
+        *rows.columns,
+        "pmod(xxhash64(node), IF(guest, guests, hosts)) AS slice",
+        "explode(sequence(0, IF(guest, hosts, guests) - 1)) AS facing",
+    ).selectExpr(*rows.columns, tile)
+
+
+def _cosines(rows: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each tile, the places of its guests and of its hosts, and the cosines between them."""
+    is_guest = rows["guest"].to_numpy(zero_copy_only=False)
+    for tile in tiles:
+        units, guest = unit_rows(rows["vector"][tile]), is_guest[tile]
+        places = np.arange(tile.start, tile.stop)
+        yield places[guest], places[~guest], units[guest] @ units[~guest].T
+
+
+def _within_reach(rows: pa.RecordBatch, tiles: list[slice], threshold: float) -> pa.RecordBatch:
+    """Each node with each ball that it may link to, and whether it links to the ``whole`` ball."""
+    nodes, radii = (rows[name].to_numpy(zero_copy_only=False) for name in ("node", "radius"))
+    found = []
+    for guests, balls, cosines in _cosines(rows, tiles):
+        beyond = np.arccos(cosines.clip(-1, 1)) - math.acos(threshold)
+        margins = radii[balls] + _ROUNDING
+        near, ball = (beyond <= margins).nonzero()
+        found.append((nodes[guests[near]], nodes[balls[ball]], beyond[near, ball] < -margins[ball]))
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "ball", "whole"])
+
+
+def _count_in_tiles(rows: pa.RecordBatch, tiles: list[slice], threshold: float) -> pa.RecordBatch:
+    weights, linked = rows["weight"].to_numpy(), np.zeros(len(rows), np.int64)
+    for guests, hosts, cosines in _cosines(rows, tiles):
+        links = cosines >= threshold
+        linked[guests], linked[hosts] = links @ weights[hosts], weights[guests] @ links
+    return rows.select(["node", "ball"]).append_column("linked", linked).filter(linked > 0)
+
+
+def crowd_links(
+    nodes: DataFrame, components: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """Exactly the links with a crowded node at either end, within ``components`` or across them.
+
+    Returns rows ``(node, linked)`` that sum, per node, to the weight at the other end of such
+    links, and bridges that together with ``components`` span them all.
+    """
+    crowd = write_scratch(with_component(nodes.where("crowded"), components))
+    balls, members = _balls(crowd, threshold)
+    centres = balls.selectExpr("space", "ball AS node", "centre AS vector", "radius")
+    reached = map_blocks(
+        _tiled(nodes.select("space", "node", "vector"), centres, "space"),
+        "tile",
+        partial(_within_reach, threshold=threshold),
+        "node long, ball long, whole boolean",
+    )
+    # A crowded guest brings no weight, as the members count it when they visit its own ball.
+    guests = nodes.selectExpr("node", "vector", "IF(crowded, 0, weight) AS weight")
+    visits = write_scratch(
+        reached.join(guests, "node").withColumn("vector", F.expr("IF(whole, NULL, vector)"))
+    )
+    compared = write_scratch(
+        map_blocks(
+            _tiled(visits.where("NOT whole").drop("whole"), members, "ball"),
+            "tile",
+            partial(_count_in_tiles, threshold=threshold),
+            "node long, ball long, linked long",
+        )
     )
-    sized = lookup_join(placed, totals, "component", "inner")
-    tiled = sized.where("fringes > 0").selectExpr(
-        "component",
-        "node",
-        "vector",
-        "weight",
-        "IF(core, fringes + pmod(xxhash64(node), cores), pmod(xxhash64(node), fringes)) AS slice",
-        "explode(sequence(0, fringes + IF(core, 0, cores) - 1)) AS facing",
+    whole = visits.where("whole")
+    brought = write_scratch(whole.groupBy("ball").agg(F.sum("weight").alias("brought")))
+    to_guests = lookup_join(whole, balls.select("ball", "total"), "ball", "inner")
+    links = compared.union(to_guests.select("node", "ball", "total"))
+    # Every member has also met itself, as a guest of its own ball.
+    to_members = lookup_join(members, brought, "ball").selectExpr(
+        "node", "zeroifnull(brought) - weight"
     )
-    tile = F.expr("xxhash64(component, least(slice, facing), greatest(slice, facing))")
-    count = partial(_count_in_tiles, threshold=threshold)
-    compared = map_blocks(tiled.withColumn("tile", tile), "tile", count, "node long, linked long")
-    return compared.union(sized.where("core").selectExpr("node", "core_weight - weight"))
+    return links.select("node", "linked").union(to_members), links.select("node", "ball")

@@ -7,7 +7,8 @@ Construction for Generic Similarity Measures", 2011).
 3. When a round finds no new link, a sample of nodes is audited against brute force. If recall falls
    short, new trees are planted and the descent goes on.
 4. The pairs at the threshold or above are the links. A list that is saturated at its greatest
-   length cannot hold them all, so the links among such nodes are counted exactly, not listed.
+   length cannot hold them all. Such a node is crowded: its links to all other nodes are counted
+   exactly, not listed, and join components like any others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.llm.components import connected_components, with_component
-from lootsmith.llm.crowds import count_links_exactly
+from lootsmith.llm.crowds import crowd_links
 from lootsmith.llm.tasks import map_blocks
 from lootsmith.llm.vector_blocks import OFFERS, compare_members, leaves_of, linked_weight, unit_rows
 from lootsmith.operators.joins import lookup_join
@@ -105,7 +106,7 @@ def _forest_sizes(points: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _leaf_members(graph: DataFrame, sizes: DataFrame, attempt: int, descent: Descent) -> DataFrame:
-    """Each node once per tree, under the ``block`` of its leaf. Overfull leaves are dealt out."""
+    """Each node once per tree, with its ``leaf``."""
 
     def plant(vectors: pa.Array, depths: pa.Array, counts: pa.Array) -> pa.Array:
         shapes = np.stack([vectors.value_lengths(), depths, counts], axis=1)
@@ -119,15 +120,27 @@ def _leaf_members(graph: DataFrame, sizes: DataFrame, attempt: int, descent: Des
         return pa.ListArray.from_arrays(offsets, leaves)
 
     leaves = F.arrow_udf(plant, "array<long>")("vector", "depth", "trees")
-    members = (
+    return (
         lookup_join(_as_members(graph, descent), sizes, "space", "inner")
         .select("*", F.posexplode(leaves).alias("tree", "leaf"))
         .withColumn("leaf", F.xxhash64("space", "tree", "leaf"))
     )
-    pieces = F.ceil(F.count("*") / (_OVERFULL * descent.leaf_size)).alias("pieces")
-    overfull = write_scratch(members.groupBy("leaf").agg(pieces).where("pieces > 1"))
-    piece = F.pmod(F.xxhash64("digest", "tree", F.lit(attempt)), "pieces")
-    return lookup_join(members, overfull, "leaf").withColumn("block", F.xxhash64("leaf", piece))
+
+
+def _pieces(members: DataFrame, size: int) -> DataFrame:
+    return members.groupBy("leaf").agg(F.ceil(F.count("*") / size).alias("pieces"))
+
+
+def _paired_pieces(members: DataFrame, size: int) -> DataFrame:
+    """A ``block`` for every two pieces of a leaf, so that all its members meet."""
+    pieces = write_scratch(_pieces(members, size))
+    return (
+        lookup_join(members, pieces, "leaf", "inner")
+        .withColumn("piece", F.expr("pmod(xxhash64(digest, leaf), pieces)"))
+        .withColumn("facing", F.expr("explode(sequence(0, pieces - 1))"))
+        .where("piece != facing OR pieces = 1")
+        .withColumn("block", F.expr("xxhash64(leaf, sort_array(array(piece, facing)))"))
+    )
 
 
 def _neighbourhood_members(graph: DataFrame, closest: float, descent: Descent) -> DataFrame:
@@ -155,9 +168,12 @@ def _as_members(graph: DataFrame, descent: Descent) -> DataFrame:
     )
 
 
-def _updated(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame:
-    """The graph with the best of its lists and ``offers``. A list doubles while links fill it."""
-    held = graph.selectExpr("node", "inline(list)").withColumn("new", F.lit(False))
+def _updated(graph: DataFrame, offers: DataFrame, descent: Descent, keep_new: bool) -> DataFrame:
+    """The graph with the best of its lists and ``offers``. A list doubles while links fill it.
+
+    With ``keep_new``, the entries that the descent has yet to follow stay marked as new.
+    """
+    held = graph.selectExpr("node", "inline(list)").withColumn("new", F.col("new") & keep_new)
     best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), F.desc("other"))
     pools = (
         held.unionByName(offers.withColumn("new", F.lit(True)))
@@ -180,7 +196,7 @@ def _updated(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame
     )
 
 
-def _refined(graph: _Graph, members: DataFrame, descent: Descent) -> _Graph:
+def _refined(graph: _Graph, members: DataFrame, descent: Descent, keep_new: bool = False) -> _Graph:
     compare = partial(
         compare_members,
         threshold=descent.threshold,
@@ -190,14 +206,33 @@ def _refined(graph: _Graph, members: DataFrame, descent: Descent) -> _Graph:
     needed = members.select("block", "node", "vector", "weight", "floor", "listed")
     offers = write_scratch(map_blocks(needed, "block", compare, OFFERS))
     return _Graph(
-        write_scratch(_updated(graph.nodes, offers.where("cosine IS NOT NULL"), descent)),
+        write_scratch(_updated(graph.nodes, offers.where("cosine IS NOT NULL"), descent, keep_new)),
         graph.bridges.union(offers.where("cosine IS NULL").select("node", "other")),
     )
 
 
+def _planted(graph: _Graph, sizes: DataFrame, attempt: int, descent: Descent) -> _Graph:
+    """Refine by a new forest, in which any two uncrowded nodes that share a leaf are compared.
+
+    An overfull leaf is first compared piece by piece, which shows its crowded nodes at a linear
+    cost. Their links are counted later, so only the other nodes need to meet across the pieces.
+    """
+    members = _leaf_members(graph.nodes, sizes, attempt, descent)
+    block_size = _OVERFULL * descent.leaf_size
+    overfull = write_scratch(_pieces(members, block_size).where("pieces > 1"))
+    piece = F.pmod(F.xxhash64("digest", "tree", F.lit(attempt)), "pieces")
+    dealt = lookup_join(members, overfull, "leaf").withColumn("block", F.xxhash64("leaf", piece))
+    graph = _refined(graph, dealt, descent)
+    if overfull.isEmpty():
+        return graph
+    uncrowded = _leaf_members(graph.nodes.where("NOT crowded"), sizes, attempt, descent)
+    rest = write_scratch(lookup_join(uncrowded, overfull, "leaf", "semi"))
+    return _refined(graph, _paired_pieces(rest, block_size // 2), descent, keep_new=True)
+
+
 def _listed_links(nodes: DataFrame, descent: Descent) -> DataFrame:
     """The links of the nodes whose lists can hold them all."""
-    entries = nodes.where("NOT crowded").selectExpr("node", "weight AS own", "inline(list)")
+    entries = nodes.where("NOT crowded").selectExpr("node", "inline(list)")
     return entries.where(F.col("cosine") >= descent.threshold)
 
 
@@ -213,16 +248,17 @@ def _descended(graph: _Graph, descent: Descent) -> _Graph:
         closest = 2 * descent.threshold**2 - 1
 
 
-def _linked_weights(nodes: DataFrame, components: DataFrame, descent: Descent) -> DataFrame:
-    """``(node, linked)``: the number of vectors in the other nodes that a node is linked to."""
-    links, crowd = _listed_links(nodes, descent), nodes.where("crowded")
+def _linked(graph: _Graph, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """The components, and ``(node, linked)``: how many vectors in other nodes a node links to."""
+    components = connected_components(graph.bridges)
+    links = _listed_links(graph.nodes, descent)
+    crowd = graph.nodes.where("crowded").selectExpr("node AS other")
     parts = links.selectExpr("node", "weight AS linked")
     if not crowd.isEmpty():
-        members = write_scratch(with_component(crowd, components))
-        from_outside = links.groupBy(F.col("other").alias("node")).agg(F.sum("own"))
-        parts = parts.union(from_outside.join(crowd, "node", "semi"))
-        parts = parts.union(count_links_exactly(members, descent.threshold))
-    return write_scratch(parts.groupBy("node").agg(F.sum("linked").alias("linked")))
+        counted, bridges = crowd_links(graph.nodes, components, descent.threshold)
+        parts = counted.union(lookup_join(links, crowd, "other", "anti").select("node", "weight"))
+        components = connected_components(components.union(bridges))
+    return components, write_scratch(parts.groupBy("node").agg(F.sum("linked").alias("linked")))
 
 
 def _audit(points: DataFrame, found: DataFrame, descent: Descent) -> float:
@@ -254,10 +290,8 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
     )
     graph = _Graph(unlisted, points.selectExpr("node", "node AS other").limit(0))
     for attempt in range(descent.attempts):
-        graph = _refined(graph, _leaf_members(graph.nodes, sizes, attempt, descent), descent)
-        graph = _descended(graph, descent)
-        components = connected_components(graph.bridges)
-        found = _linked_weights(graph.nodes, components, descent)
+        graph = _descended(_planted(graph, sizes, attempt, descent), descent)
+        components, found = _linked(graph, descent)
         if (recall := _audit(points, found, descent)) >= descent.recall:
             break
     if recall < descent.least_recall:

@@ -47,6 +47,33 @@ def test_pairs_copies_and_crowds_match_brute_force(spark, at_scale, monkeypatch)
     assert found[-852:] == expected[-852:]
 
 
+def test_a_large_group_links_to_its_edge_and_to_the_next_group(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "SLICE_NODES", 400)
+    random = np.random.default_rng(5)
+
+    def around(angle: float, axis: int, size: int) -> np.ndarray:
+        centre = math.cos(angle) * np.eye(24)[0] + math.sin(angle) * np.eye(24)[axis]
+        return centre + random.normal(scale=0.002 * (size > 1), size=(size, 24))
+
+    reach = math.acos(0.93)
+    edge = [around(reach + 0.005, axis, 1) for axis in (2, *range(2, 24))]
+    vectors = np.vstack([around(0, 1, 1_500), around(reach + 0.011, 1, 300), *edge])
+    expected = by_all_pairs(vectors)
+    assert {row[2] for row in expected} == {0}
+    assert search(spark, vectors, Descent(leaf_size=16)) == expected
+
+
+def test_all_nodes_of_an_overfull_leaf_meet(spark, monkeypatch):
+    vectors, forest_sizes = clusters([2] * 150, 0.1, 6), nn_descent._forest_sizes
+    monkeypatch.setattr(
+        nn_descent,
+        "_forest_sizes",
+        lambda *given: forest_sizes(*given).selectExpr("space", "0L AS depth", "1L AS trees"),
+    )
+    monkeypatch.setattr(nn_descent, "_descended", lambda graph, descent: graph)
+    assert search(spark, vectors, Descent(leaf_size=4, attempts=1)) == by_all_pairs(vectors)
+
+
 def test_descent_finds_the_links_that_few_trees_miss(spark, monkeypatch):
     vectors, forest_sizes = clusters([25] * 20, 0.15, 1), nn_descent._forest_sizes
     monkeypatch.setattr(

@@ -70,7 +70,9 @@ class _Bags:
         return replace(self, shares=weights / np.bincount(self.owners, weights)[self.owners])
 
     def averages(self, embeddings: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(embeddings[self.rows] * self.shares[:, None], self.starts)
+        # One dimension at a time, as a wide vocabulary gives the bags millions of entries.
+        sums = [np.add.reduceat(x[self.rows] * self.shares, self.starts) for x in embeddings.T]
+        return np.stack(sums, axis=1)
 
 
 @dataclass(frozen=True)
@@ -116,10 +118,10 @@ class ToxicityModel:
         return _softmax(logits + self.weights["bias"])[:, 1]
 
 
-def _salience(sample: Sample, size: int) -> np.ndarray:
+def _salience(sample: Sample) -> np.ndarray:
     """Per bucket, a lower bound on the log of how much likelier a toxic text is to contain it.
 
-    A margin is taken off, which leaves at most ``size`` buckets above zero. Copies count once.
+    A fixed margin is taken off, so no bucket competes with another for a place. Copies count once.
     """
     texts_with, totals = np.zeros((2, 1 << _BUCKET_BITS), np.float32), np.ones((2, 1))
     for text, label in dict(zip(sample.texts, sample.labels)).items():
@@ -130,23 +132,22 @@ def _salience(sample: Sample, size: int) -> np.ndarray:
     log_rates, variances = np.log(counts / totals), 1 / counts - 1 / totals
     bounds = np.zeros(1 << _BUCKET_BITS)
     bounds[seen] = log_rates[1] - log_rates[0] - np.sqrt(variances.sum(axis=0))
-    return bounds - np.sort(bounds[seen])[: -size or None].max(initial=_LEAST_MARGIN)
+    return bounds - _LEAST_MARGIN
 
 
 def fit_toxicity(
     sample: Sample,
-    size: int = 1_500,
     dimensions: int = 8,
     steps: int = 150,
     decay: float = 0.03,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Train the embeddings of up to ``size`` subwords and the softmax together on ``sample``.
+    """Train the embeddings of all salient subwords and the softmax together on ``sample``.
 
     Without texts of both labels, the model gives every text the share of toxic labels.
     """
     both_labels = len(set(sample.labels)) == 2
-    leaning = _salience(sample, size) if both_labels else np.zeros(0)
+    leaning = _salience(sample) if both_labels else np.zeros(0)
     buckets, random = np.flatnonzero(leaning > 0), np.random.default_rng(seed)
     weights = {
         "embeddings": random.normal(0, 0.01, (len(buckets) + 1, dimensions)),
@@ -163,8 +164,8 @@ def fit_toxicity(
         bags = whole.thinned(random)
         hidden = bags.averages(weights["embeddings"])
         error = (_softmax(hidden @ weights["output"] + weights["bias"]) - truth) * importance
-        spread = (error @ weights["output"].T)[bags.owners] * bags.shares[:, None]
-        by_row = np.stack([np.bincount(bags.rows, x, len(buckets) + 1) for x in spread.T], axis=1)
+        spread = (x[bags.owners] * bags.shares for x in weights["output"] @ error.T)
+        by_row = np.stack([np.bincount(bags.rows, x, len(buckets) + 1) for x in spread], axis=1)
         return {
             "embeddings": by_row + decay / len(truth) * weights["embeddings"],
             "output": hidden.T @ error + decay / len(truth) * weights["output"],

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -37,6 +38,22 @@ def test_unseen_misspellings_count_at_the_end_of_a_long_text(toxicity):
     assert scores[0] < 0.1 and min(scores[1:]) > 0.9
 
 
+def test_rare_insults_are_learnt_beside_hundreds_of_commoner_ones():
+    # The insults are random letters, made up for the test. Each is in 12 to 112 training texts.
+    letters = np.random.default_rng(1).choice(list(ascii_lowercase), (400, 8))
+    insults = ["".join(word) for word in letters]
+    used = [word for rank, word in enumerate(insults, 1) for _ in range(12 + 100 // rank)]
+    toxic = [f"{prose(20, n)} {word}" for n, word in enumerate(used)]
+    clean = [prose(21, ("clean", n)) for n in range(len(used))]
+    model = fit_toxicity(Sample(toxic + clean, np.repeat([1, 0], len(used)), 0.5))
+
+    unseen = [prose(60, ("unseen", word)) for word in insults]
+    caught = model.score([f"{text} {word}" for text, word in zip(unseen, insults)]) >= 0.5
+    assert caught.mean() >= 0.99
+    assert (model.score([f"{word[:-1]}0" for word in insults]) >= 0.5).mean() >= 0.95
+    assert (model.score(unseen) >= 0.5).mean() <= 0.01
+
+
 def test_chunks_overlap_and_cover_every_byte():
     for size in (0, 1, 128, 129, 248, 249, 1_000):
         text = prose(400, size)[:size]

@@ -42,11 +42,12 @@ def boilerplate_lines(
         docs.select(F.col(host).alias("host"), F.explode(keys).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where(F.col("pages") >= min(min_pages, 2))
     )
     totals = counts.where("line IS NULL").selectExpr("host", "pages AS host_pages")
     shares = lookup_join(counts.where("line IS NOT NULL"), totals, "host", "inner", null_safe=True)
-    return shares.where(F.col("pages") / F.col("host_pages") > ratio)
+    share = F.col("pages") / F.col("host_pages")
+    return shares.where((share > ratio) & ((F.col("pages") >= min_pages) | (share > 0.5)))
 
 
 def _mark_by_constant(docs: DataFrame, lines: list[int], host: Column, text: Column) -> DataFrame:
@@ -79,7 +80,8 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """Remove from ``text`` every line that is on more than ``ratio`` of its host's pages.
 
-    The line must also be on ``min_pages`` pages, or a host with few pages would lose everything.
+    The line must also be on ``min_pages`` pages, or else on two or more that are over half of its
+    host. Otherwise a host with few pages would lose every text that it has twice, or even once.
     Lines end at ``\\n`` and are compared without the white space around them. A line counts once
     per page, and all its occurrences go. A share exactly at ``ratio`` stays, as do blank lines.
 

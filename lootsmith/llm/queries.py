@@ -51,7 +51,10 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the lines that more than 2% of its source's documents have."""
+    """Every document without the lines that more than 2% of its source's documents have.
+
+    A line in fewer than five documents goes only if they are at least two, and most of the source.
+    """
     cleaned = drop_boilerplate_lines(read_table(spark, source, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 

@@ -44,6 +44,19 @@ def test_a_line_goes_only_where_its_host_overuses_it(spark, either_path):
     assert (counts[1], counts[4], counts[9]) == ((5, 2), (0, 0), (30_001, 1))
 
 
+def test_a_line_on_most_pages_of_a_small_host_goes(spark, either_path):
+    goes = [(2, 2), (2, 3), (4, 4), (4, 7), (5, 10)]
+    stays = [(1, 1), (1, 2), (2, 4), (4, 10), (2, 50)]
+    rows, expected = [], []
+    for footers, pages in goes + stays:
+        for page in range(pages):
+            text = f"page {page}\nfooter" if page < footers else f"page {page}"
+            expected.append((len(rows), f"page {page}" if (footers, pages) in goes else text))
+            rows.append((len(rows), text, f"{footers} of {pages}"))
+    cleaned = drop_boilerplate_lines(documents(spark, rows))
+    assert sorted(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_texts_are_not_shuffled_when_the_boilerplate_is_short(spark):
     docs = documents(spark, [(n, f"menu\n{n}", "a") for n in range(10)])
     assert "Exchange" not in final_plan(drop_boilerplate_lines(docs))

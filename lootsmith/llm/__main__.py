@@ -23,6 +23,9 @@ _JOBS = (
     queries.quality_scores,
     queries.source_mix,
     queries.token_digests,
+    queries.benchmark_matches,
+    queries.document_languages,
+    queries.repaired_conversations,
 )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lootsmith.errors import InvalidInput
 from lootsmith.llm.boilerplate import drop_boilerplate_lines
 from lootsmith.llm.bpe import Vocabulary, encode_documents, load_vocabulary
+from lootsmith.llm.conversations import repair_conversations
+from lootsmith.llm.languages import fit_languages, identify_languages
 from lootsmith.llm.main_text import extract_main_text
 from lootsmith.llm.minhash import Similarity, near_duplicate_texts
 from lootsmith.llm.mixing import assign_copies
@@ -18,6 +20,7 @@ from lootsmith.llm.nn_descent import near_duplicate_vectors
 from lootsmith.llm.pii import replace_personal_data
 from lootsmith.llm.quality_classifier import fit_quality, score_quality
 from lootsmith.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from lootsmith.llm.search import search_documents
 from lootsmith.llm.toxicity import fit_toxicity, score_toxicity
 from lootsmith.llm.training import Sample, draw_sample, is_held_out
 from lootsmith.session import estimated_bytes
@@ -126,3 +129,20 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality, from a model that saw no label of the held-out fifth."""
     model = fit_quality(_training_sample(spark, source, "quality"))
     return _with_fold(score_quality(read_texts(spark, source), model))
+
+
+def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that rank highest by BM25 for each benchmark item."""
+    return search_documents(read_texts(spark, source), read_table(spark, source, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's language, from a model that saw nothing of the held-out fifth."""
+    docs = read_texts(spark, source)
+    judged = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
+    return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that put its roles in order."""
+    return repair_conversations(read_table(spark, source, "conversations")).turns

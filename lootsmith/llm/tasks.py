@@ -25,6 +25,19 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """What white space separates in UTF-8 ``texts``, and for each word the number of its text."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    filled = pc.not_equal(lists.values, "")
+    return lists.values.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
+
+
+def as_lists(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
+    """One list for each of ``count`` texts, from values whose ``owners`` are in ascending order."""
+    starts = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, values)
+
+
 def map_texts(
     text: str | Column,
     prepare: Callable[[], Callable[[list[str]], pa.Array | list]],

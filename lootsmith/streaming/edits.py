@@ -22,11 +22,9 @@ from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, LINEAGE, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import concurrently, materialize, write_scratch
+from lootsmith.session import cached, concurrently, materialize, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
-from lootsmith.sources.store import TableStore
-from lootsmith.streaming.journal import Journal
-from lootsmith.streaming.runner import Pacing, by_key, merge_into, run_stream
+from lootsmith.streaming.runner import Pacing, merge_into, run_stream
 
 REROLLED_VARIANTS = "rerolled_variants"
 LAST_ITEM_CHANGES = "last_item_changes"
@@ -44,26 +42,24 @@ def _follow_feed(
     pacing: Pacing,
 ) -> DataFrame:
     """Keep and return ``last_table``, and pass on each change that becomes its key's last one."""
-    schema = tables.read(feed_table).schema
-
-    def fold(older: DataFrame, newer: DataFrame) -> DataFrame:
-        return last_changes(older.unionByName(newer), feed)
-
-    last = Journal(tables.store, last_table, fold, schema)
+    store, schema = tables.store, tables.read(feed_table).schema
+    store.declare(last_table, schema, pacing.by_key("entry"))
 
     def apply_batch(batch: DataFrame) -> None:
-        keys = batch.select(*feed.key).distinct()
-        known = last.read(lambda rows: lookup_join(rows, keys, feed.key, "semi", null_safe=True))
+        touched = store.partitioning(last_table).touched_by(batch)
+        known = store.read(last_table, touched)
         marked = (df.withColumn("_new", F.lit(df is batch)) for df in (known, batch))
         # A change that is delivered again ties with its stored self, and must lose.
         ranked = replace(feed, sequence=f"{feed.sequence}, NOT _new")
-        news = write_scratch(
-            last_changes(union_branches(*marked), ranked).where("_new").drop("_new")
+        last = write_scratch(last_changes(union_branches(*marked), ranked))
+        concurrently(
+            tables.spark,
+            lambda: apply_news(last.where("_new").drop("_new")),
+            lambda: store.replace_partitions(last_table, last, touched),
         )
-        concurrently(tables.spark, lambda: apply_news(news), lambda: last.add(news))
 
     run_stream(tables, last_table, feed_table, apply_batch, pacing, schema, follows_others=True)
-    return last.read()
+    return store.read(last_table)
 
 
 def stream_reroll_changed_items(
@@ -83,31 +79,15 @@ def stream_reroll_changed_items(
     tables = GameTables(spark, source, store, profile)
     plain, changes = replace(profile, effects=None), tables.read(ITEM_CHANGES)
     items = changes.drop(ITEM_FEED.time, ITEM_FEED.sequence, ITEM_FEED.kind)
-
-    def fold(stored: DataFrame, recent: DataFrame) -> DataFrame:
-        last = last_changes(recent, ITEM_FEED)
-        return apply_changes(stored, last, ITEM_FEED).select(items.columns)
-
-    rerolled = Journal(tables.store, REROLLED_VARIANTS, fold, items.schema, changes.schema)
+    tables.store.declare(REROLLED_VARIANTS, items.schema, pacing.by_key("entry"))
 
     def reroll(news: DataFrame) -> None:
-        rerolled.add(roll_variants(listed_copies(tables.lineage, news), plain, seed))
+        with cached(roll_variants(listed_copies(tables.lineage, news), plain, seed)) as rolled:
+            upserted = partial(apply_changes, last=rolled, feed=ITEM_FEED)
+            merge_into(tables.store, REROLLED_VARIANTS, rolled, upserted)
 
     _follow_feed(tables, ITEM_CHANGES, ITEM_FEED, LAST_ITEM_CHANGES, reroll, pacing)
-    return rerolled.read()
-
-
-def _fit_buckets(
-    store: TableStore, name: str, rows: DataFrame, edits: DataFrame, pacing: Pacing
-) -> None:
-    """Divide a loot table by list, unless the buckets that ``edits`` touch are still small."""
-    if by_list := store.partitioning(name):
-        touched = by_list.touched_by(edits)
-        if store.read(name, touched).count() <= 2 * pacing.bucket_rows * len(touched):
-            return
-    wanted = by_key(rows.count(), pacing, "entry")
-    if wanted != by_list:
-        store.replace(name, rows, wanted)
+    return tables.store.read(REROLLED_VARIANTS)
 
 
 def _live_keys(edits: DataFrame, candidates: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -154,11 +134,10 @@ def _edit_loot_table(
     if edits.isEmpty():
         return
     store, backup_name, live_name = tables.store, LOOT_BACKUPS[kind], LIVE_LOOT[kind]
-    concurrently(
-        store.spark,
-        lambda: _fit_buckets(store, backup_name, tables.backup(kind), edits, pacing),
-        lambda: _fit_buckets(store, live_name, tables.read(live_name), edits, pacing),
-    )
+    whole = {backup_name: tables.backup(kind), live_name: tables.read(live_name)}
+    undivided = [table for table in whole.items() if store.partitioning(table[0]) is None]
+    by_list = pacing.by_key("entry")
+    concurrently(store.spark, *(partial(store.replace, *table, by_list) for table in undivided))
     touched = store.partitioning(backup_name).touched_by(edits)
     backup = store.read(backup_name, touched)
     merged = apply_changes(backup, edits, replace(LOOT_FEED, key=_ROW_KEY))

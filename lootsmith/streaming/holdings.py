@@ -11,8 +11,7 @@ from lootsmith.operators.lineage import traced_variants
 from lootsmith.schemas import INSTANCES, IS_WEAPON
 from lootsmith.session import write_scratch
 from lootsmith.sources.game import GameTables
-from lootsmith.streaming.journal import Journal
-from lootsmith.streaming.runner import Pacing, run_stream
+from lootsmith.streaming.runner import Pacing, merge_into, run_stream
 
 BEST_ROLLS = "best_held_weapons"
 
@@ -36,9 +35,7 @@ def stream_best_held_weapon(
     The best has the highest damage per second; a tie goes to the one acquired first.
     """
     tables = GameTables(spark, source, store)
-    best = Journal(
-        tables.store, BEST_ROLLS, lambda old, new: _best_per_key(old.union(new)), _COLUMNS
-    )
+    tables.store.declare(BEST_ROLLS, _COLUMNS, pacing.by_key("player_id"))
     weapons = tables.items.where(IS_WEAPON).select("entry", damage_per_second().alias("dps"))
     variants = write_scratch(
         traced_variants(weapons.dropna(), tables.lineage).selectExpr(
@@ -50,7 +47,8 @@ def stream_best_held_weapon(
         held = batch.where("player_id IS NOT NULL").selectExpr(
             "player_id", "guid", "item", "acquired_at", "1L AS n_held"
         )
-        best.add(_best_per_key(lookup_join(held, variants, "item", "inner")))
+        rolls = lookup_join(held, variants, "item", "inner")
+        merge_into(tables.store, BEST_ROLLS, held, lambda x: _best_per_key(x.unionByName(rolls)))
 
     run_stream(tables, BEST_ROLLS, INSTANCES, keep_best, pacing)
-    return best.read()
+    return tables.store.read(BEST_ROLLS)

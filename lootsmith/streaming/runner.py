@@ -1,8 +1,8 @@
 """Running a stream into the store, exactly once.
 
 The jobs must count a row however late it comes, which rules out watermarks; and without them
-Spark's own stream state would grow for ever. So the stored tables are the state. A batch appends to
-their journal, or rewrites only the days or the buckets of bounded size that it touches.
+Spark's own stream state would grow for ever. So the stored tables are the state. A batch rewrites
+the days or the buckets of keys that it touches, and every table is current after every batch.
 """
 
 from __future__ import annotations
@@ -28,18 +28,18 @@ _TRIES = 3
 class Pacing:
     """How a stream runs. Without ``every``, such as ``"1 minute"``, it catches up and stops.
 
-    Where other jobs read a table in place, a change rewrites about ``bucket_rows`` of its rows.
+    A keyed table is divided when a stream first writes it: runs of ``bucket_keys`` consecutive keys
+    are dealt in turn to at most ``buckets`` folders. A change rewrites the folder of its key.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
-    bucket_rows: int = 50_000
+    bucket_keys: int = 50_000
+    buckets: int = 1024
 
-
-def by_key(rows: int, pacing: Pacing, key: str) -> Partitioning:
-    """Hash buckets over an integer column, as many as a table of so many ``rows`` needs."""
-    buckets = 1 << (rows // pacing.bucket_rows).bit_length()
-    return Partitioning("bucket", f"pmod(xxhash64(bigint({key})), {buckets})")
+    def by_key(self, key: str) -> Partitioning:
+        """The division of a table by the integer column ``key``."""
+        return Partitioning("bucket", f"pmod({key} div {self.bucket_keys}, {self.buckets})")
 
 
 def run_stream(

@@ -44,6 +44,18 @@ def array_literal(values: Sequence[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
+def count_reached(value: Column, cuts: Sequence[object], kind: str) -> Column:
+    """How many of the ascending ``cuts`` of type ``kind`` are at most ``value``; 0 for null."""
+    constant = array_literal(cuts, kind)
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(constant, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(array_literal(halving_steps, "int"), F.lit(0), advance)
+
+
 def row_total(columns: Iterable[str], kind: str = "double") -> Column:
     """The sum of ``columns`` in the type ``kind``, with nulls as 0."""
     return F.expr(" + ".join(f"coalesce(CAST({quoted(name)} AS {kind}), 0)" for name in columns))

@@ -6,7 +6,9 @@ number in ``COPY`` and its own key in ``NEW_KEY``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted, update_columns
@@ -15,6 +17,8 @@ from lootsmith.operators.ranking import number_rows
 COPY = "_copy"
 NEW_KEY = "_new_key"
 
+_PADDING = "_padding"
+
 
 def variant_sequence(copies: int) -> Column:
     """The copy numbers ``0..copies-1`` as an array."""
@@ -31,6 +35,23 @@ def key_high_water(df: DataFrame, key: str) -> int:
     return df.agg(F.max(key)).first()[0] or 0
 
 
+def write_with_high_water(
+    df: DataFrame, key: str, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """``write(df)``, and the ``key_high_water`` of ``df`` as its rows pass by on their way.
+
+    ``write`` must compute its frame once, without a shuffle; it may filter the rows. A retried task
+    reports its rows again, which a maximum does not mind.
+    """
+    # Spark removes a plan that it knows to be empty, and with it the observation. One more row,
+    # dropped once it is observed, keeps the plan alive.
+    padded = df.unionByName(df.sparkSession.range(0, 1, 1, 1).toDF(_PADDING), True)
+    seen = Observation()
+    observed = padded.observe(seen, F.max(key).alias("high_water"))
+    written = write(observed.where(F.isnull(_PADDING)).drop(_PADDING))
+    return written, seen.get["high_water"] or 0
+
+
 def first_free_key(high_water: int) -> int:
     """The key of the first variant. One unused key separates the variants from other rows."""
     return high_water + 2

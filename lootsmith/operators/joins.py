@@ -55,7 +55,7 @@ def lookup_join(
     return joined.drop(_SALT, *renamed.values())
 
 
-def _key_hash(df: DataFrame, keys: Sequence[str]) -> str:
+def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
     parts = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]
     return f"xxhash64({', '.join(parts)})"
@@ -64,26 +64,30 @@ def _key_hash(df: DataFrame, keys: Sequence[str]) -> str:
 def _hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more than half of one task's fair share of the rows."""
     most = 2 * parallelism(df.sparkSession)
-    sample = df.selectExpr(f"{_key_hash(df, keys)} AS key").sample(_SAMPLED_SHARE, seed=0)
+    sample = df.selectExpr(f"{key_hash(df, keys)} AS key").sample(_SAMPLED_SHARE, seed=0)
     largest = sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1)
     total = largest[0]["count"] if largest else 0
     return [key for key, count in largest if key is not None and count > max(1, total / most)]
 
 
-def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a salt, from a row's contents and the number of the partition it is in.
+def spreading_hash(df: DataFrame) -> str:
+    """SQL for a hash of a row's contents and the number of the partition it is in.
 
     A retried task thus repeats it, in whatever order its rows come. Floating-point columns stay out
     of it, as a recomputed sum may differ in its last digit.
     """
+    stable = [name for name, kind in df.dtypes if not re.search("double|float|map<", kind)]
+    return f"hash({', '.join([*map(quoted, stable), 'spark_partition_id()'])})"
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
     salts = 4 * parallelism(facts.sparkSession)
     hashes = ", ".join(f"{value}L" for value in hot)
-    stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
-    content = ", ".join([*map(quoted, stable), "spark_partition_id()"])
-    one_salt = f"IF({_key_hash(facts, keys)} IN ({hashes}), pmod(hash({content}), {salts}), 0)"
-    last_salt = f"IF({_key_hash(lookup, keys)} IN ({hashes}), {salts - 1}, 0)"
+    spread = f"pmod({spreading_hash(facts)}, {salts})"
+    one_salt = f"IF({key_hash(facts, keys)} IN ({hashes}), {spread}, 0)"
+    last_salt = f"IF({key_hash(lookup, keys)} IN ({hashes}), {salts - 1}, 0)"
     return (
         facts.withColumn(_SALT, F.expr(one_salt)),
         lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {last_salt}))")),

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import array_literal
+from lootsmith.functions.columns import array_literal, count_reached
 from lootsmith.session import materialize, tasks_for
 
 _RANGE = "_range"
@@ -24,14 +24,7 @@ def _range_number(df: DataFrame, column: str) -> Column:
     ranges = _RANGES_PER_TASK * tasks_for(df)
     shares = [n / ranges for n in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(column, shares, 0.25 / ranges)))
-    constant, value = array_literal(cuts, "double"), F.col(column).cast("double")
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(constant, passed + step) <= value
-        return F.when(reached, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(array_literal(halving_steps, "int"), F.lit(0), advance)
+    return count_reached(F.col(column).cast("double"), cuts, "double")
 
 
 def number_rows(

@@ -9,6 +9,7 @@ candidate and the pass. Any number of passes thus costs one join, with one match
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from lootsmith.functions.columns import is_integer, update_columns
 from lootsmith.functions.draws import Draws
 from lootsmith.functions.periods import rotation_day
+from lootsmith.operators.bloom import bypass_join
+from lootsmith.operators.intervals import VALIDITY, as_of_join
 from lootsmith.operators.joins import lookup_join
 from lootsmith.profiles import RotationProfile
+from lootsmith.session import write_scratch
 
 CANDIDATES = ("_copies", "_keys")
 
@@ -46,14 +50,20 @@ def filter_remappable(facts: DataFrame, lineage: DataFrame, foreign_key: str) ->
     return lookup_join(facts, sources, foreign_key, "semi")
 
 
-def rotation_candidates(lineage: DataFrame, rotation: RotationProfile) -> DataFrame:
-    """One row per foreign key value with its drawable variants, at most one per copy number."""
+def rotation_candidates(
+    lineage: DataFrame, rotation: RotationProfile, by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per foreign key value with its drawable variants, at most one per copy number.
+
+    The columns ``by`` tell several lineages apart. Those to ``carry`` become lists of their own.
+    """
+    fields = ["value", "new_entry", *carry]
     return (
         lineage.where(is_drawable(rotation))
-        .groupBy("entry")
-        .agg(F.expr("sort_array(collect_list(struct(value, new_entry))) AS listed"))
-        .select("entry", "listed.value", "listed.new_entry")
-        .toDF(rotation.foreign_key, *CANDIDATES)
+        .groupBy("entry", *by)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("listed"))
+        .select("entry", *by, *(F.col("listed")[name] for name in fields))
+        .toDF(rotation.foreign_key, *by, *CANDIDATES, *carry)
     )
 
 
@@ -104,9 +114,10 @@ def remap_retry(
 
     Every row is kept, and gains the profile's source column, ``copy_no`` and ``pass_no``. The last
     two are null where the key stayed: it has no variants, every pass missed, or the period is null.
+    Rows whose key has no variants are not shuffled, as far as ``bypass_join`` can tell them.
     """
     candidates = rotation_candidates(lineage, rotation)
-    joined = lookup_join(facts, candidates, rotation.foreign_key, skewed_like=skewed_like)
+    joined = bypass_join(facts, candidates, rotation.foreign_key, skewed_like=skewed_like)
     return draw_candidate(joined, rotation, seed, period).drop(*CANDIDATES)
 
 
@@ -134,8 +145,33 @@ def rotate_by_period(
 ) -> DataFrame:
     """Give each row its ``rotation_day`` and the variant that was in force at its ``time``.
 
-    It keeps no state, so ``facts`` may be a stream.
+    It keeps no state, so ``facts`` may be a stream. For times before the last rebuild, use
+    ``rotate_as_of``.
     """
     dated = facts.withColumn("rotation_day", day_in_force(time, rotation))
     day = F.col("rotation_day")
     return remap_retry(dated, lineage, rotation, seed, day, skewed_like=skewed_like)
+
+
+def rotate_as_of(
+    facts: DataFrame,
+    history: DataFrame,
+    rotation: RotationProfile,
+    seed: int,
+    time: str,
+    *,
+    carry: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``rotate_by_period``, on the lineage that was valid at each row's ``time``.
+
+    ``history`` is lineage rows with ``valid_from`` and ``valid_to``, which the copies of a source
+    share. Its columns ``carry`` come along from the drawn variant, without another join.
+    """
+    candidates = write_scratch(rotation_candidates(history, rotation, VALIDITY, carry))
+    dated = facts.withColumn("rotation_day", day_in_force(time, rotation))
+    joined = as_of_join(dated, candidates, rotation.foreign_key, time, skewed_like=skewed_like)
+    drawn = draw_candidate(joined, rotation, seed, F.col("rotation_day"))
+    winner = F.expr("int(array_position(_copies, copy_no)) - 1")
+    carried = drawn.withColumns({name: F.get(name, winner) for name in carry})
+    return carried.drop(*CANDIDATES, *VALIDITY)

@@ -46,14 +46,19 @@ def eligibility_by_key(originals: DataFrame, profile: VariantProfile) -> DataFra
     return materialize(_flagged_keys(originals, profile))
 
 
-def copy_eligible(originals: DataFrame, profile: VariantProfile) -> DataFrame:
+def copy_eligible(
+    originals: DataFrame, profile: VariantProfile, high_water: int | None = None
+) -> DataFrame:
     """Keyed copies of the eligible rows, not yet rolled, under keys above all ``originals``.
 
-    One scan of ``originals`` serves the highest key, the cuts of the ranking and its counts.
+    One scan of ``originals`` serves the highest key, the cuts of the ranking and its counts. If
+    that ``high_water`` mark is known already, the scan can skip the rows that are not eligible.
     """
     sources, key = filter_eligible(originals, profile.rule), profile.key
-    with cached(_flagged_keys(originals, profile).where(F.isnotnull(key))) as keys:
-        high_water = key_high_water(keys, key)
+    scanned = originals if high_water is None else sources
+    with cached(_flagged_keys(scanned, profile).where(F.isnotnull(key))) as keys:
+        if high_water is None:
+            high_water = key_high_water(keys, key)
         return allocate_keys(sources, key, profile.copies, high_water, keys.where("eligible"))
 
 
@@ -98,12 +103,13 @@ def make_variants(
     catalog: DataFrame | None = None,
     *,
     trace: bool = False,
+    high_water: int | None = None,
 ) -> Generation:
     """Roll variants of every eligible row of ``originals``, whose keys must be unique.
 
     With ``trace`` each variant also carries its ``source_key`` and ``copy_no``.
     """
-    copies = copy_eligible(originals, profile)
+    copies = copy_eligible(originals, profile, high_water)
     if trace:
         copies = copies.withColumns({"source_key": F.col(profile.key), "copy_no": F.col(COPY)})
     variants = roll_variants(copies, profile, seed, catalog)

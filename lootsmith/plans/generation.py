@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.operators.effects import check_catalog
-from lootsmith.operators.expansion import allocate_keys, key_high_water, lineage_map
+from lootsmith.operators.expansion import (
+    allocate_keys,
+    key_high_water,
+    lineage_map,
+    write_with_high_water,
+)
 from lootsmith.operators.joins import flag_members, require_unique
 from lootsmith.operators.lineage import (
     listed_copies,
@@ -66,8 +72,9 @@ def publish_generation(tables: VariantTables, seed: int, migrate: bool = False)
     store, profile = tables.store, tables.profile
     with store.release():
         migrate_with_rebuild(tables, migrate)
-        originals = store.replace(profile.table, tables.originals)
-        generation = make_variants(originals, profile, seed, _catalog_for(tables))
+        keep, catalog = partial(store.replace, profile.table), _catalog_for(tables)
+        originals, high_water = write_with_high_water(tables.originals, profile.key, keep)
+        generation = make_variants(originals, profile, seed, catalog, high_water=high_water)
         variants, _ = concurrently(
             tables.spark,
             lambda: _append_variants(tables, generation.variants),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootsmith.operators.bloom import might_be_in
 from lootsmith.operators.variants import make_variants
 from lootsmith.plans.generation import check_generation_inputs
 from lootsmith.profiles import DEFAULT_SEED, GEAR, VariantProfile
@@ -33,7 +34,7 @@ def compare_generations(
     values = F.array([F.col(name).cast("double") for name in names])
 
     holdings = tables.instances.groupBy("item").count().toDF("old_item", "n_held")
-    held = (
+    held = write_scratch(
         tables.lineage.selectExpr(
             "new_entry AS old_item", "entry AS source_entry", "value AS copy_no"
         )
@@ -46,6 +47,8 @@ def compare_generations(
     planned = make_variants(write_scratch(tables.originals), profile, seed, catalog, trace=True)
     rolled = planned.variants.select("source_key", "copy_no", "entry", values)
     rolled = rolled.toDF("source_entry", "copy_no", "new_item", "new_value")
+    if (may_be_held := might_be_in(held.select("source_entry", "copy_no"))) is not None:
+        rolled = rolled.where(may_be_held)
     with compilable_code(spark):
         paired = write_scratch(held.join(rolled, ["source_entry", "copy_no"], "left"))
     shown = ["source_entry", "copy_no", "n_held", "new_item"]

@@ -90,9 +90,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The one folder for all scratch tables of this application, to be expired after its end."""
+    return f"{shared_folder(spark)}/lootsmith/{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/lootsmith-{uuid.uuid4().hex}"
+    """An unused path in the run's folder."""
+    return f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

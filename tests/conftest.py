@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,11 @@ def store(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def database() -> str:
+    return f"realm_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def at_scale(spark):
     with plans_for_large_tables(spark):

@@ -79,6 +79,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """The bytes that the exchanges of ``df`` write when it is computed."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_exchange, children = node.nodeName() == "Exchange", node.children()
+        own = node.metrics().apply("shuffleBytesWritten").value() if is_exchange else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.toArrow()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

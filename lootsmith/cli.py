@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -20,9 +20,17 @@ from lootsmith.streaming.runner import Pacing
 
 _PROFILE_ARGUMENTS = ("profile", "rotation")
 
+
+def _list_of(parse: Callable[[str], object]) -> Callable[[str], list]:
+    return lambda text: [parse(part) for part in text.split(",") if part]
+
+
 # How each job argument is read from the command line, and what it means.
 _OPTIONS = {
     "store": (str, "folder of published tables (default: a new one in spark.checkpoint.dir)"),
+    "database": (str, "database of Spark's catalog that holds the job's named tables"),
+    "rotation_days": (_list_of(int), "rotation days to refresh in turn, as 0,1"),
+    "rebuilds": (_list_of(datetime.fromisoformat), "times of rebuilds, separated by commas"),
     "seed": (int, "seed of all random draws"),
     "file": (str, "catalogue file to load"),
     "folder": (str, "new folder to export to"),
@@ -60,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder of Parquet tables, catalog:SCHEMA or JDBC URL")
         for option, (parse, meaning) in _OPTIONS.items():
             if option in parameters:
-                command.add_argument(f"--{option}", type=parse, help=meaning)
+                command.add_argument(f"--{option.replace('_', '-')}", type=parse, help=meaning)
         for switch, meaning in _SWITCHES.items():
             if switch in parameters:
                 command.add_argument(f"--{switch}", action="store_true", help=meaning)

@@ -11,7 +11,7 @@ from lootsmith.operators.changes import (
     last_changes,
     patch_from,
 )
-from lootsmith.profiles import GEAR, VariantProfile
+from lootsmith.profiles import GEAR, Effects, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, ITEMS, LOOT_BACKUPS, LOOT_EDITS
 from lootsmith.session import materialize, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
@@ -47,6 +47,13 @@ def apply_loot_edits(tables: GameTables) -> DataFrame:
     return merged
 
 
+def effect_patches(tables: GameTables, effects: Effects) -> DataFrame:
+    """The effect slots of each item's latest upsert."""
+    upserts = tables.read(ITEM_CHANGES).where(ITEM_FEED.is_upsert)
+    slots = upserts.select("entry", ITEM_FEED.time, ITEM_FEED.sequence, *effects.columns)
+    return last_changes(slots, ITEM_FEED)
+
+
 def merge_item_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Apply each item's latest upsert or delete, and publish and return the merged item table."""
     return apply_item_changes(GameTables(spark, source, store))
@@ -60,9 +67,7 @@ def patch_weapon_effects(
     Publishes and returns the whole item table.
     """
     tables, effects = GameTables(spark, source, store, profile), profile.needed_effects
-    upserts = tables.read(ITEM_CHANGES).where(ITEM_FEED.is_upsert)
-    slots = upserts.select("entry", ITEM_FEED.time, ITEM_FEED.sequence, *effects.columns)
-    patches = last_changes(slots, ITEM_FEED)
+    patches = effect_patches(tables, effects)
     patched = patch_from(tables.items, patches, "entry", effects.columns, effects.applies_to)
     return tables.store.replace(ITEMS, patched)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import labels_that_hold, quoted
 from lootsmith.operators.changes import LOOT_FEED, last_changes
 from lootsmith.operators.expansion import first_free_key
@@ -14,6 +15,7 @@ from lootsmith.operators.selection import first_failed_test, is_eligible, union_
 from lootsmith.profiles import GEAR, Effects, VariantProfile
 from lootsmith.schemas import IS_GEAR, IS_WEAPON, LOOT_EDITS
 from lootsmith.session import materialize
+from lootsmith.sources.catalog_csv import load_catalog_csv
 from lootsmith.sources.game import GameTables
 
 ITEM_FINDINGS = "item_findings"
@@ -182,3 +184,44 @@ def edits_lost_at_refresh(spark: SparkSession, source: str, store: str | None =
         )
         .where("difference IS NOT NULL")
     )
+
+
+def catalog_file_impact(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    *,
+    file: str | None = None,
+    profile: VariantProfile = GEAR,
+) -> DataFrame:
+    """What putting a catalogue ``file`` into service would change, and for how many item slots.
+
+    The file is refused at its first flaw, with the line's number, so this job can gate a release.
+    Each effect of either catalogue is ``added``, ``withdrawn``, ``repowered`` or ``unchanged``, and
+    comes with the slots of originals and of variants that carry it. Nothing is published.
+    """
+    if file is None:
+        raise InvalidInput("name the catalogue file to check")
+    tables = GameTables(spark, source, store, profile)
+    planned = load_catalog_csv(spark, file).toDF("spell_id", "new_name", "new_power")
+    effect = F.explode(F.array(*profile.needed_effects.effect_columns)).alias("spell_id")
+    slots = flag_variants(tables.items, tables.lineage).select("is_variant", effect)
+    uses = slots.groupBy("spell_id").agg(
+        F.expr("count_if(NOT is_variant) AS on_originals"),
+        F.expr("count_if(is_variant) AS on_variants"),
+    )
+    change = """CASE WHEN power IS NULL THEN 'added' WHEN new_power IS NULL THEN 'withdrawn'
+        WHEN power != new_power THEN 'repowered' ELSE 'unchanged' END"""
+    return (
+        tables.catalog.join(planned, "spell_id", "full")
+        .join(uses, "spell_id", "left")
+        .selectExpr(
+            "spell_id",
+            "coalesce(new_name, name) AS name",
+            f"{change} AS change",
+            "power AS old_power",
+            "new_power",
+            "coalesce(on_originals, 0) AS n_original_slots",
+            "coalesce(on_variants, 0) AS n_variant_slots",
+        )
+    )

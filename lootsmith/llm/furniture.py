@@ -1,34 +1,44 @@
-"""Telling a page's furniture from its content, by what the markup calls it or by its shape.
+"""Evidence that parts of a page are furniture: what the markup calls them, and their shape.
 
-Many sites give their elements meaningless names. Their menus are still boxes of links, their
-sign-up forms and adverts small boxes around a control, and their comments runs of signed records.
-One pass from the innermost elements outwards finds them all.
+Some evidence is certain, such as a ``nav`` element or a box of nothing but links. A name is only a
+suspicion, since the wrapper of a whole article may be called "sidebar-left". One pass from the
+innermost elements outwards gathers both.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
-from lootsmith.llm.html_lines import HEADINGS, Element, Line, nearest
+from lootsmith.llm.html_lines import HEADINGS, Element, Line
 
 # Tags, and words in ids, classes and roles, by which pages mark what is not the article.
 _FURNITURE_TAGS = frozenset("nav aside footer menu".split())
 _FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu pagination toolbar topbar masthead banner contentinfo copyright "
-    "complementary widget related recommended share sharing social ad ads sponsor sponsored promo "
-    "cookie cookies consent gdpr notice alert popup modal dialog subscribe signup login search "
-    "form reply replies discussion".split()
+    "complementary recommended share sharing ad ads sponsor sponsored promo cookie cookies consent "
+    "gdpr notice popup modal dialog subscribe signup login form reply replies".split()
 )
 # Stems that give furniture away inside a longer word too, as in "sitefooter".
 _FURNITURE_STEM = re.compile("comment(?!ary)|footer|sidebar|advert|adsby|breadcrumb|newsletter")
+# Words that parts of an article bear too.
+_AMBIGUOUS_NAMES = frozenset("widget related social alert search discussion".split())
+# A class that says what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no|tag|category)[-_]\S*")
 # What a box of adverts or comments says in its first line, in English, German, French and Spanish.
 _CAPTION = re.compile(
     r"[\W\d]*(?:ads?|advert(?:isement)?|sponsored|anzeige|werbung|publicité|publicidad"
     r"|comments|replies|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
+# How an author labels steps and notes, as no reader would sign a comment.
+_LABEL = re.compile(
+    r"(?:step|part|stage|phase|tip|note|warning|example|summary|conclusion|schritt|étape|paso"
+    r"|one|two|three|four|five|first|second|third|next|then|finally)\b|\d\d?(?:$|[.):](?!\d))",
+    re.IGNORECASE,
+)
+_SIGNING = re.compile(r"(?i)\b(?:says|said|wrote|posted|replied|ago|schrieb|écrit|dijo)\b")
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -39,130 +49,134 @@ _BYLINE_CHARS, _PROMPT_CHARS = 60, 300
 
 
 @dataclass(slots=True)
-class _Contents:
-    """What an element holds, from its ``first`` line on.
+class Contents:
+    """What an element holds in its lines from ``start`` up to ``stop``.
 
-    ``prose`` counts the characters outside links, headings and furniture, and ``in_records`` those
-    of them that lie in its signed ``records``. A control counts for the nearest box alone.
-    Children are added from the last, and the text ``goes_on`` once one of them was a paragraph.
+    ``prose`` counts the characters outside links, headings and certain furniture, and ``links`` the
+    links that stand alone, as in a menu. A control counts for the nearest box only.
     """
 
-    first: int
-    lines: int = 0
+    start: int
+    stop: int = 0
     prose: int = 0
-    records: int = 0
-    in_records: int = 0
+    links: int = 0
     has_title: bool = False
-    has_paragraph: bool = False
     has_exhibit: bool = False
     has_control: bool = False
     has_clutter: bool = False
-    goes_on: bool = False
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """The elements that are ``certain`` furniture, and those that are ``suspect``.
+
+    Some suspects are merely ``ambiguous`` by name. A ``signed`` element looks like a comment or a
+    teaser, which it is if the article does not go on after it.
+    """
+
+    contents: dict[Element, Contents]
+    certain: set[Element] = field(default_factory=set)
+    suspect: set[Element] = field(default_factory=set)
+    ambiguous: set[Element] = field(default_factory=set)
+    signed: set[Element] = field(default_factory=set)
+
+
+def is_running_text(line: Line) -> bool:
+    """Whether a line is a sentence or more, rather than a heading, a label or a link."""
+    is_sentence = len(line.text) > _BYLINE_CHARS or line.text.endswith((".", "!", "?", "。"))
+    return is_sentence and line.block.tag not in HEADINGS and not line.is_mostly_links
 
 
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME.findall(names)))
+    return frozenset(map(str.lower, _NAME.findall(_MODIFIER.sub("", names))))
 
 
 def _is_named_furniture(element: Element) -> bool:
     if not element.names and element.tag not in ("header", "form"):
         return False
     words = _words(f"{element.tag} {element.names}")
-    if words & _FURNITURE_NAMES or _FURNITURE_STEM.search(element.names.lower()):
+    if words & _FURNITURE_NAMES or _FURNITURE_STEM.search(" ".join(words)):
         return True
     around = words | _words(element.parent.names)
     return "header" in words and not (element.in_content or around & _ARTICLE_NAMES)
 
 
-def _is_byline(line: Line) -> bool:
-    """Whether a line could sign a comment or head a teaser: a link, or a few words, no sentence."""
+def _is_signature(line: Line) -> bool:
     if line.is_mostly_links:
-        return True
-    is_short = len(line.text) <= _BYLINE_CHARS and not line.text.endswith((".", "!", "?"))
-    return is_short and line.block.tag not in HEADINGS
+        return not line.text.endswith(".")
+    if is_running_text(line) or line.block.tag in HEADINGS or _LABEL.match(line.text):
+        return False
+    return line.block.tag != "p" or _SIGNING.search(line.text) is not None
 
 
-def _is_record(element: Element, held: _Contents, lines: list[Line]) -> bool:
-    if held.lines < 2 or held.has_title or held.has_exhibit:
+def _is_signed(element: Element, held: Contents, lines: list[Line]) -> bool:
+    if held.stop - held.start < 2 or held.has_title or held.has_exhibit:
         return False
-    return element.tag in ("div", "li", "article") and _is_byline(lines[held.first])
+    first = lines[held.start]
+    opens_list = first.block.tag in ("li", "dt") and first.block is not element
+    return element.tag in ("div", "li", "article") and not opens_list and _is_signature(first)
 
 
-def _is_shaped_as_furniture(held: _Contents, first: Line, is_appended: bool) -> bool:
-    """Whether a box has only headings left, a telling caption, or a thread after some prose."""
-    if held.has_clutter and not held.prose:
-        return True
-    if len(first.text) <= _BYLINE_CHARS and _CAPTION.fullmatch(first.text):
-        return True
-    return is_appended and held.records > 1 and held.in_records >= 0.9 * held.prose
+def _is_shaped_as_furniture(held: Contents, first: Line) -> bool:
+    """Whether a box has only headings beside its clutter, or says itself what it is."""
+    is_captioned = len(first.text) <= _BYLINE_CHARS and _CAPTION.fullmatch(first.text) is not None
+    return (held.has_clutter and not held.prose) or is_captioned or first.text.startswith("©")
 
 
-def _own_contents(elements: list[Element], lines: list[Line]) -> dict[Element, _Contents]:
-    contents = {element: _Contents(len(lines)) for element in elements}
+def _own_contents(elements: list[Element], lines: list[Line]) -> dict[Element, Contents]:
+    contents = {element: Contents(len(lines)) for element in elements}
     for at, line in enumerate(lines):
         held = contents[line.block]
-        held.first, held.lines = min(held.first, at), held.lines + 1
-        held.has_title = line.block.tag == "h1"
+        held.start, held.stop, held.has_title = min(held.start, at), at + 1, line.block.tag == "h1"
+        if line.block.tag in HEADINGS:
+            continue
         if line.is_mostly_links and line.block.tag != "p":
-            held.has_clutter |= line.block.tag not in HEADINGS
-        elif line.block.tag not in HEADINGS:
+            held.has_clutter = True
+            held.links += sum(owner.in_link for _, owner in line.pieces)
+        else:
             held.prose += max(line.plain_chars, 1)
     return contents
 
 
-def _after_prose(lines: list[Line]) -> list[bool]:
-    """For each line, whether running text has come before it since the last title."""
-    seen = [False]
-    for line in lines:
-        seen.append(line.block.tag != "h1" and (seen[-1] or line.plain_chars > _BYLINE_CHARS))
-    return seen
-
-
-def _add_to_parent(element: Element, held: _Contents, outer: _Contents, lines: list[Line]) -> None:
-    outer.first, outer.lines = min(outer.first, held.first), outer.lines + held.lines
+def _add_to_parent(element: Element, held: Contents, outer: Contents, is_certain: bool) -> None:
+    outer.start, outer.stop = min(outer.start, held.start), max(outer.stop, held.stop)
+    outer.links += held.links
+    outer.has_control |= element.tag in _CONTROLS or element.is_paid_link
+    if is_certain:
+        outer.has_clutter |= held.has_clutter or element.tag == "form"
+        return
     outer.prose += held.prose
     outer.has_title |= held.has_title or element.tag == "main"
-    outer.has_paragraph |= held.has_paragraph or element.tag in ("p", "main")
     outer.has_exhibit |= held.has_exhibit or element.tag in _EXHIBITS
     outer.has_control |= held.has_control and not element.is_box
     outer.has_clutter |= held.has_clutter
-    outer.goes_on |= element.tag == "p" and held.prose > _BYLINE_CHARS
-    if element.tag in ("ul", "ol"):
-        outer.records += held.records
-        outer.in_records += held.in_records
-    elif _is_record(element, held, lines):
-        outer.records += 1
-        outer.in_records += held.prose
-
 
-def find_furniture(elements: list[Element], lines: list[Line]) -> dict[Element, Element | None]:
-    """The furniture that each element lies in, if any.
 
-    A titled wrapper, or a small box with a control, is none if it holds most of the page's prose.
-    """
-    contents, after_prose = _own_contents(elements, lines), _after_prose(lines)
-    furniture, doubtful = set(), []
+def gather_evidence(elements: list[Element], lines: list[Line]) -> Evidence:
+    """The evidence against each element of a page."""
+    found, condemned = Evidence(_own_contents(elements, lines)), set()
     for element in reversed(elements[1:]):
-        held, outer = contents[element], contents[element.parent]
-        outer.has_control |= element.tag in _CONTROLS or element.is_paid_link
-        if element.tag in PAGE_TAGS or element.tag == "main":
-            _add_to_parent(element, held, outer, lines)
-            continue
-        named = _is_named_furniture(element)
-        is_plain_box = element.is_box and held.lines > 0 and not held.has_title
-        is_appended = after_prose[held.first] and not outer.goes_on
-        if (
-            element.tag in _FURNITURE_TAGS
-            or (named and not (held.has_title and held.has_paragraph))
-            or (is_plain_box and _is_shaped_as_furniture(held, lines[held.first], is_appended))
-        ):
-            furniture.add(element)
-            outer.has_clutter |= element.block is element
-            continue
-        prompts = held.has_control and held.prose <= _PROMPT_CHARS and not held.has_exhibit
-        if named or (is_plain_box and prompts):
-            doubtful.append(element)
-        _add_to_parent(element, held, outer, lines)
-    half = contents[elements[0]].prose / 2
-    return nearest(elements, furniture.union(x for x in doubtful if contents[x].prose <= half))
+        held = found.contents[element]
+        if element.tag not in PAGE_TAGS and element.tag != "main":
+            is_plain_box = element.is_box and held.stop > 0 and not held.has_title
+            prompts = held.has_control and held.prose <= _PROMPT_CHARS and not held.has_exhibit
+            is_marked = _is_named_furniture(element) or (is_plain_box and prompts)
+            is_suspect = is_marked or bool(_words(element.names) & _AMBIGUOUS_NAMES)
+            # A first line speaks for its own box, not for every box that begins with it.
+            speaks = is_plain_box and (held.start not in condemned or not held.prose)
+            if (
+                element.tag in _FURNITURE_TAGS
+                or (is_suspect and not held.stop)
+                or (speaks and _is_shaped_as_furniture(held, lines[held.start]))
+            ):
+                found.certain.add(element)
+                condemned.add(held.start)
+            elif is_suspect:
+                found.suspect.add(element)
+                if not is_marked:
+                    found.ambiguous.add(element)
+            if held.start not in condemned and _is_signed(element, held, lines):
+                found.signed.add(element)
+        _add_to_parent(element, held, found.contents[element.parent], element in found.certain)
+    return found

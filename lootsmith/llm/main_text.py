@@ -2,41 +2,54 @@
 
 After Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010): each line gets the ratio of
 its characters to its tags, a Gaussian smooths the ratios along the page, and clustering finds the
-threshold above which lines are dense. Links and furniture, such as menus, adverts and comments,
-count as tags without text. The region with the most dense text is the article, and is taken whole,
-so that its headings and short paragraphs survive.
+threshold above which lines are dense. Links and certain furniture count as tags without text.
+
+The article is all dense regions that go on from its heaviest one, whatever their size, with the
+headings and short lines that share their elements. It ends where the page says so, or at the page's
+menus. A suspicious name lowers a region's weight, but never removes the article's main prose.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.llm.furniture import PAGE_TAGS, find_furniture
-from lootsmith.llm.html_lines import HEADINGS, Element, Line, nearest, read_lines
+from lootsmith.llm.furniture import PAGE_TAGS, Evidence, gather_evidence, is_running_text
+from lootsmith.llm.html_lines import HEADINGS, PROSE, Element, Line, nearest, read_lines
 from lootsmith.llm.tasks import map_texts
 
-# Beyond this ratio a line is no denser, so one long paragraph cannot make the others look sparse.
-_FULL_RATIO = 200
-_TITLE_BONUS, _STORY_CHARS = 8, 200
+# Beyond these a line is no denser and a box no heavier, so one long text cannot dwarf all others.
+_FULL_RATIO, _FULL_BOX_CHARS = 200, 1_000
+_EVIDENCE_FACTOR, _MOST_DOUBTS = 8, 10
+_STORY_CHARS, _MENU_LINKS = 200, 3
 _LINKABLE = HEADINGS | {"p"}
 
 
 @dataclass(frozen=True)
 class _Page:
-    """A page's ``lines``, emptied of furniture, and the box that is each element's region."""
+    """A page's ``lines``, of which those in furniture are emptied but keep their places."""
 
     elements: list[Element]
     lines: list[Line]
-    regions: dict[Element, Element]
+    evidence: Evidence
+
+    def without(self, furniture: set[Element]) -> _Page:
+        if not furniture:
+            return self
+        inside = nearest(self.elements, furniture)
+
+        def emptied(line: Line) -> Line:
+            pieces = [piece for piece in line.pieces if inside[piece[1]] is None]
+            return line if len(pieces) == len(line.pieces) else Line(line.block, pieces, line.tags)
 
-    def region(self, line: Line) -> Element:
-        return self.regions[line.block]
+        return _Page(self.elements, list(map(emptied, self.lines)), self.evidence)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -54,133 +67,182 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _read_page(html: str) -> _Page:
-    elements, lines = read_lines(html)
-    furniture, sizes = find_furniture(elements, lines), Counter(line.block for line in lines)
-    for element in reversed(elements[1:]):
-        if element in sizes:
-            sizes[element.parent] += sizes[element]
-
-    def emptied(line: Line) -> Line:
-        pieces = [piece for piece in line.pieces if furniture[piece[1]] is None]
-        return line if len(pieces) == len(line.pieces) else Line(line.block, pieces, line.tags)
-
-    boxes = {each for each in elements if each.is_box and (each.tag != "td" or sizes[each] > 1)}
-    return _Page(elements, list(map(emptied, lines)), nearest(elements, boxes))
-
-
-def _dense_chars(page: _Page, sigma: float) -> Counter:
-    """The characters in the dense lines of each region. Declared content, if any, is preferred."""
-    lines = page.lines
+def _dense_lines(page: _Page, sigma: float) -> np.ndarray:
+    """For each line, whether it is dense. Declared content, if it has any weight, counts alone."""
+    lines, signed = page.lines, nearest(page.elements, page.evidence.signed)
     chars = np.array([line.plain_chars for line in lines])
-    inside = chars * [line.block.in_content for line in lines]
+    inside = chars * [line.block.in_content and not signed[line.block] for line in lines]
     titled = any(line.block.tag == "h1" and line.block.in_content for line in lines)
     if inside.any() and (titled or 4 * inside.sum() >= chars.sum()):
         chars = inside
     ratios = chars / np.maximum([line.tags for line in lines], 1)
     levels = np.sqrt(smooth(np.minimum(ratios, _FULL_RATIO), sigma))
-    dense = Counter()
-    for at in np.flatnonzero((levels >= cluster_threshold(levels)) & (chars > 0)):
-        dense[page.region(lines[at])] += lines[at].plain_chars
-    return dense
-
-
-def _main_region(page: _Page, visible: list[Line], dense: Counter) -> Element:
-    """The densest region. One after a title has a bonus, and a story under its own title wins."""
-    titles = [at for at, line in enumerate(visible) if line.block.tag == "h1"]
-    own = {page.region(visible[at]) for at in titles}
-    following = {page.region(line) for at in titles for line in visible[at + 1 : at + 3]}
+    return (levels >= cluster_threshold(levels)) & (chars > 0)
 
-    def standing(region: Element) -> tuple[bool, int]:
-        is_story = region in own and dense[region] >= _STORY_CHARS
-        return is_story, dense[region] * (_TITLE_BONUS if region in following else 1)
 
-    return max(dense, key=standing)
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
-def _parts_of(main: Element, page: _Page, dense: Counter) -> set[Element]:
-    """``main`` and the siblings over which the article goes on."""
-    sizes = Counter(page.region(line) for line in page.lines if line.text)
-    with_paragraphs = {page.region(line) for line in page.lines if line.block.tag == "p"}
-    with_menus = {page.region(x) for x in page.lines if x.block.tag == "li" and x.is_mostly_links}
+def _doubts(page: _Page, opening: int) -> dict[Element | None, int]:
+    """The number of suspects around each element. One that follows other text counts twice."""
+    doubts = {None: 0}
+    for element in page.elements:
+        doubts[element] = doubts[element.parent]
+        if element in page.evidence.suspect:
+            doubts[element] += 1 + (page.evidence.contents[element].start > opening)
+    return doubts
 
-    def continues(region: Element) -> bool:
-        is_alike = (region.tag, region.names) == (main.tag, main.names)
-        if region is main or is_alike and (main.names or main.tag == "section"):
-            return True
-        if region in with_menus:
-            return False
-        if is_alike:
-            # Where each paragraph is a region of its own, any dense sibling is another paragraph.
-            return dense[region] >= (1 if sizes[main] == 1 else dense[main] / 2)
-        is_wrapped = main.parent.tag not in PAGE_TAGS
-        return is_wrapped and region in with_paragraphs and dense[region] >= dense[main] / 2
 
-    return {region for region in sizes if region.parent is main.parent and continues(region)}
+def _anchor(page: _Page, sigma: float) -> Element | None:
+    """The longest block of the box with the most dense text, by the evidence for and against it.
 
-
-def _without_appended_boxes(chosen: list[Line], page: _Page, parts: set[Element]) -> list[Line]:
-    """Cut off a box of several boxes after the article's own text: remarks or teasers."""
-    end = max((at + 1 for at, line in enumerate(chosen) if page.region(line) in parts), default=0)
-    boxes = set(map(page.region, chosen[end:]))
-    nested = [box for box in boxes if box.tag == "div" and box.parent.parent in parts]
-    return chosen[:end] if len(nested) > 1 else chosen
-
-
-def _trimmed(chosen: list[Line], page: _Page, main: Element) -> list[Line]:
-    """Cut off rows of links at either end, and last headings whose section was dropped.
-
-    An article that has no box of its own also loses the boxes before and after it.
+    A doubted box needs a heading before it or a story's length to count at all.
+    """
+    opening = next((at for at, x in enumerate(page.lines) if is_running_text(x)), len(page.lines))
+    evidence, doubts = page.evidence, _doubts(page, opening)
+    page = page.without({x for x in evidence.signed if evidence.contents[x].start > opening})
+    boxes = nearest(page.elements, {element for element in page.elements if element.is_box})
+    chars, longest, leaders, headings = Counter(), {}, {}, {}
+    for line, is_dense in zip(page.lines, _dense_lines(page, sigma)):
+        box, is_heading = boxes[line.block], line.block.tag in HEADINGS
+        if line.text and is_heading:
+            headings[line.block.tag] = doubts[line.block]
+        if is_dense and not is_heading:
+            chars[box] += line.plain_chars
+            rivals = longest.get(box, line), line
+            longest[box] = max(rivals, key=lambda x: (-doubts[x.block], x.plain_chars))
+        leaders.setdefault(box, set()).update(headings)
+        if is_running_text(line):
+            # A heading still leads the text that follows an advert.
+            headings = {tag: doubt for tag, doubt in headings.items() if doubt < doubts[line.block]}
+
+    def weight(box: Element) -> float:
+        doubt = doubts[longest[box].block]
+        if doubt and not leaders[box] and chars[box] < _STORY_CHARS:
+            return 0
+        balance = ("h1" in leaders[box]) - min(doubt, _MOST_DOUBTS)
+        return min(chars[box], _FULL_BOX_CHARS) * _EVIDENCE_FACTOR**balance
+
+    if heaviest := max(filter(weight, chars), key=weight, default=None):
+        return longest[heaviest].block
+    return next((x.block for x in page.lines if x.plain_chars and not doubts[x.block]), None)
+
+
+def _without_suspects(page: _Page, anchor: Element) -> _Page:
+    """All suspects go but those around the anchor, and ambiguous ones that read as article."""
+    evidence, around = page.evidence, set(_ancestry(anchor))
+
+    def reads_as_article(element: Element) -> bool:
+        held = evidence.contents[element]
+        opening = page.lines[held.start : min(held.start + 3, held.stop)]
+        is_inside = element.in_content or element.tag == "section"
+        is_heavy = held.prose >= evidence.contents[anchor].prose
+        return (is_inside or is_heavy) and any(map(is_running_text, opening))
+
+    spared = around.union(filter(reads_as_article, evidence.ambiguous))
+    return page.without(evidence.suspect - spared)
+
+
+def _container(page: _Page, anchor: Element, dense: np.ndarray) -> Element:
+    """The declared content around the anchor, or else all text that no menu parts from it."""
+    around, contents = list(_ancestry(anchor)), page.evidence.contents
+    if declared := [element for element in around if element.in_content]:
+        return next((element for element in declared if element.tag == "article"), declared[-1])
+    is_text = dense | [line.plain_chars > 0 and line.block.tag in PROSE for line in page.lines]
+    container, text_before = anchor, np.append(0, np.cumsum(is_text))
+    for parent in around[1:]:
+        inner, outer = contents[container], contents[parent]
+        has_menu = container.is_box and outer.links - inner.links >= _MENU_LINKS
+        if parent.tag in PAGE_TAGS or has_menu:
+            break
+        held, offered = (text_before[x.stop] - text_before[x.start] for x in (inner, outer))
+        if offered > held or not container.is_box:
+            container = parent
+    return container
+
+
+def _sequel(page: _Page, anchor: Element, dense: np.ndarray, places: Iterable[int]) -> list[int]:
+    """The lines at ``places`` over which the text goes on: up to its last dense element there.
+
+    An element with a menu, or one that is not marked up as the article's text is, ends it.
     """
+    around, accepted, waiting = set(_ancestry(anchor)), [], []
+    branches = nearest(page.elements, {x for x in page.elements if x.parent in around} | around)
+    for branch, group in groupby(places, lambda at: branches[page.lines[at].block]):
+        if not (filled := [at for at in group if page.lines[at].plain_chars]):
+            continue
+        blocks, markup = (page.lines[at].block for at in filled), (anchor.tag, anchor.names)
+        is_alike = any(x.tag in PROSE or (x.tag, x.names) == markup for x in blocks)
+        if not is_alike or page.evidence.contents[branch].links >= _MENU_LINKS:
+            break
+        waiting += filled
+        if dense[filled].any() or (not branch.is_box and branch.parent is anchor.parent):
+            accepted += waiting
+            waiting = []
+    return accepted
+
+
+def _extent(page: _Page, anchor: Element, dense: np.ndarray) -> list[Line]:
+    """The container's lines and, unless it is declared, their sequel from the title on."""
+    container = _container(page, anchor, dense)
+    held, lines = page.evidence.contents[container], page.lines
+    places = list(range(held.start, held.stop))
+    if not container.in_content:
+        title = max((at for at in range(held.stop) if lines[at].block.tag == "h1"), default=0)
+        before = enumerate(lines[: held.start])
+        menus = [at for at, line in before if line.block.tag == "li" and not line.plain_chars]
+        earlier = range(held.start - 1, max(title, *menus, 0) - 1, -1)
+        places += _sequel(page, anchor, dense, earlier)
+        places += _sequel(page, anchor, dense, range(held.stop, len(lines)))
+    chosen = (lines[at] for at in sorted(places) if lines[at].text)
+    return [line for line in chosen if not line.is_mostly_links or line.block.tag in _LINKABLE]
+
+
+def _trimmed(chosen: list[Line], page: _Page, anchor: Element) -> list[Line]:
+    """Cut off signed records after the text, rows of links, and headings without a section."""
+    signed = nearest(page.elements, page.evidence.signed.difference(_ancestry(anchor)))
+    running = (at for at, x in enumerate(chosen) if not signed[x.block] and is_running_text(x))
+    end = max(running, default=len(chosen))
+    chosen = chosen[:end] + [line for line in chosen[end:] if not signed[line.block]]
     kept = set(chosen)
     bereft = {line for line, after in zip(page.lines, page.lines[1:]) if after not in kept}
-
-    def is_own(line: Line) -> bool:
-        is_beside = main.tag in PAGE_TAGS and page.region(line) is not main
-        return line.block.tag == "h1" or not (line.is_mostly_links or is_beside)
-
-    own = [at for at, line in enumerate(chosen) if is_own(line)]
+    own = [at for at, x in enumerate(chosen) if x.block.tag == "h1" or not x.is_mostly_links]
     while len(own) > 1 and chosen[own[-1]].block.tag in HEADINGS and chosen[own[-1]] in bereft:
         own.pop()
     return chosen[own[0] : own[-1] + 1] if own else chosen
 
 
-def _title_before(chosen: list[Line], page: _Page) -> list[Line]:
-    """The title that stands apart from ``chosen``, unless a menu shows it to be the site's name."""
+def _title_before(chosen: list[Line], page: _Page, with_suspects: _Page) -> list[Line]:
+    """The title that stands apart from ``chosen``, unless two signs say that it is the site's name.
+
+    The signs are a suspect element around it, a menu after it, and a heading of the article's own.
+    """
     if not chosen or any(line.block.tag == "h1" for line in chosen):
         return []
-    earlier = page.lines[: page.lines.index(chosen[0])]
-    titles = [at for at, line in enumerate(earlier) if line.block.tag == "h1" and line.text]
-    if not titles:
+    earlier = with_suspects.lines[: page.lines.index(chosen[0])]
+    if not (titles := [at for at, x in enumerate(earlier) if x.block.tag == "h1" and x.text]):
         return []
-    is_beyond_menu = any(line.block.tag == "li" for line in earlier[titles[-1] :])
-    return [] if is_beyond_menu and chosen[0].block.tag in HEADINGS else [earlier[titles[-1]]]
-
-
-def _article(page: _Page, dense: Counter) -> list[Line]:
-    """The lines of the densest region and of what belongs with it, from its title on."""
-    visible = [line for line in page.lines if line.text]
-    main = article = _main_region(page, visible, dense)
-    while article and article.tag != "article":
-        article = article.parent
-    parts = _parts_of(main, page, dense)
-    inside = nearest(page.elements, {article} if article else parts)
-    places = [at for at, line in enumerate(visible) if inside[line.block]]
-    chosen = [
-        line
-        for line in visible[places[0] : places[-1] + 1]
-        if inside[line.block] or page.region(line) is main.parent
-        if not line.is_mostly_links or line.block.tag in _LINKABLE
-    ]
-    chosen = _trimmed(_without_appended_boxes(chosen, page, parts), page, main)
-    return _title_before(chosen, page) + chosen
+    signs = (
+        not page.lines[titles[-1]].text,
+        any(line.block.tag in ("li", "nav") for line in earlier[titles[-1] :]),
+        chosen[0].block.tag in HEADINGS,
+    )
+    return [earlier[titles[-1]]] if sum(signs) < 2 else []
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page: its blocks in page order, one per line, or the empty text."""
-    page = _read_page(html)
-    dense = _dense_chars(page, sigma) if page.lines else None
-    return "\n".join(line.text for line in _article(page, dense)) if dense else ""
+    elements, lines = read_lines(html)
+    evidence = gather_evidence(elements, lines)
+    readable = _Page(elements, lines, evidence).without(evidence.certain)
+    if not lines or not (anchor := _anchor(readable, sigma)):
+        return ""
+    page = _without_suspects(readable, anchor)
+    chosen = _trimmed(_extent(page, anchor, _dense_lines(page, sigma)), page, anchor)
+    return "\n".join(line.text for line in _title_before(chosen, page, readable) + chosen)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, *, html: str = "html") -> DataFrame:
@@ -188,7 +250,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, *, html: str = "html
 
     Character references are decoded, and white space inside a block becomes one space. Broken
     markup is read as far as it goes, in time linear in the page. A page that is null, empty or all
-    furniture gives the empty text; of equally dense regions the first wins. Each row is read alone,
+    furniture gives the empty text; of equally heavy regions the first wins. Each row is read alone,
     so repeated rows agree and no rows give no rows. The new columns replace any of the same name.
     """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import numpy as np
@@ -105,6 +106,78 @@ def test_insets_stay_in_the_article(inset, wrapper):
     assert found == ARTICLE.replace("Part", "\n".join([*lines, "Part"]))
 
 
+PARAGRAPHS = [f"{prose(count, count)}." for count in (90, 12, 35, 8)]
+A, B, C, D = (f"<p>{text}</p>" for text in PARAGRAPHS)
+# Pages whose text is all article, apart from what ``<!--(-->`` and ``<!--)-->`` enclose.
+WHOLE_ARTICLES = {
+    "grid": "<main>"
+    + "".join(f"<div class=row><div class=col>{x}</div></div>" for x in (A, B, C, D)),
+    "closing sections": f"<article><h1>T</h1>{A}<div><div><h2>U</h2>{B}</div><div><h2>V</h2>{C}",
+    "intro and outro": f"<div><div class=intro>{PARAGRAPHS[3]}</div><div class=body>{A}{C}</div>"
+    f"<div class=outro>{PARAGRAPHS[1]}</div></div>",
+    "unwrapped parts": f"<h1>T</h1><div class=intro>{D}</div><div>{A}</div><div class=outro>{B}",
+    "scholarly sections": f"<article><h1>T</h1>{A}<section id=discussion><h2>Discussion</h2>{B}"
+    f"</section><section id=related-work><h2>Related work</h2>{C}</section></article>",
+    "modified wrapper": f"<div class='content has-sidebar'><h2>T</h2>{A}{B}</div>",
+    "suspect wrapper": f"<div class=sidebar-left><h2>T</h2>{A}{B}<!--(--><div id=sidebar>{C}",
+    "page-wide form": f"<form><div><h2>T</h2>{A}{B}</div></form>",
+    "tagged body": f"<h1>T</h1><article class='post tag-social'>{A}{B}</article>",
+    "widget body": f"<h1>T</h1><div class=text-widget-container>{A}{B}</div>",
+    "lead and widget": f"<div><h1>T</h1>{C}<div class=widget>{A}{B}</div></div>",
+    "own header": f"<div><header><h1>T</h1></header>{A}{B}</div>",
+    "closing steps": f"<article><h1>T</h1>{A}<div><div><b>Step 1</b>{B}</div><div><b>Step 2</b>{C}",
+    "closing list": f"<div><h1>T</h1>{A}<div><ul>{'<li>item' * 30}</ul></div></div>",
+    "one comment": f"<div><h1>T</h1>{A}{B}<!--(--><div><div><b>reader42</b>{C}</div></div>",
+    "one signed comment": f"<article><h1>T</h1>{A}<!--(--><div><p>Jo wrote:</p>{C}</div>",
+    "advert first": f"<div><!--(--><div><i>Advertisement</i>{B}</div><!--)--><h2>T</h2>{A}{C}",
+    "comments outweigh": f"<h1>T</h1>{D}<!--(--><div id=comments><div>{A}{A}{A}</div></div>",
+    "advert and no article": f"<!--(--><div class=ad>{PARAGRAPHS[1]}</div><article></article>",
+    "first of equals": f"<article>{A}</article><!--(--><article>{A.upper()}</article>",
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_ARTICLES)
+def test_no_part_of_an_article_is_lost_to_its_size_shape_or_name(name):
+    article = re.sub(r"<!--\(-->.*?(<!--\)-->|$)", "", WHOLE_ARTICLES[name])
+    expected = "\n".join(filter(None, re.split("<.*?>", article)))
+    assert main_text(f"<body><nav>{MENU}</nav>{WHOLE_ARTICLES[name]}") == expected
+
+
+def random_layout(draws: random.Random) -> tuple[str, str]:
+    """A page whose article is wrapped, split and named at random, and that article."""
+    harmless = ["", "row", "col-8", "x7f", "text", "has-sidebar", "tag-social", "no-ads"]
+    misleading = [*harmless, "widget", "sidebar-right", "comments-open", "search", "ad-free"]
+    furniture = [f"<div class=ad>{ASIDE}</div>", f"<aside>{ASIDE}</aside>", *[""] * 12]
+
+    def boxed(markup: str, names: list[str]) -> str:
+        tag = draws.choice(["div", "div", "section"])
+        return f"<{tag} class='{draws.choice(names)}'>{markup}</{tag}>"
+
+    def nested(blocks: list[str]) -> str:
+        cut = draws.randrange(len(blocks))
+        if not cut:
+            return "".join(blocks)
+        parts = (nested(part) for part in (blocks[:cut], blocks[cut:]))
+        boxes = (boxed(part, harmless) if draws.randrange(3) else part for part in parts)
+        return draws.choice(furniture).join(boxes)
+
+    lines = [(draws.choice(["h1", "h2"]), "Title")]
+    for _ in range(draws.randint(2, 9)):
+        lines += [("h3", prose(3, draws.random()))] * (draws.random() < 0.2)
+        lines.append(("p", f"{prose(draws.choice([4, 15, 40, 120]), draws.random())}."))
+    page = nested([f"<{tag}>{text}</{tag}>" for tag, text in lines])
+    page = draws.choice(["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"]).format(page)
+    for _ in range(draws.randrange(3)):
+        page = boxed(page, misleading)
+    after = draws.choice([f"<div id=comments>{REMARKS}</div>", f"<div>{REMARKS}</div>", ""])
+    return f"<div>{MENU}</div>{page}{after}<footer>{ASIDE}", "\n".join(text for _, text in lines)
+
+
+def test_random_layouts_give_their_article():
+    layouts = {seed: random_layout(random.Random(seed)) for seed in range(1_000)}
+    assert [seed for seed, (page, text) in layouts.items() if main_text(page) != text] == []
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> fish\n&amp;\t<b>ch</b>ips &#x263A; &lt;b&gt; <a href=x>here</a> </p><p> </p>"
     assert main_text(page) == "fish & chips ☺ <b> here"

@@ -1,179 +1,193 @@
 """A toxicity classifier on bags of subwords, after Joulin et al., "Bag of Tricks" (2017).
 
-A text is the bag of its words and their character n-grams, hashed into buckets. Their embeddings
-are averaged and fed to a linear softmax, and both are trained together. A misspelt insult shares
-most n-grams, and so most vectors, with the spelling that was seen.
+A text is the bag of its words and their character n-grams, hashed into buckets. Every bucket has an
+embedding. A text's embeddings are averaged and fed to a linear softmax, and both are trained
+together. A misspelt insult shares most n-grams, and so most vectors, with the usual spelling.
 
-In a plain average three insults drown in a long text. The average is therefore weighted: by how
-surely a subword is commoner in toxic texts, against a constant entry that stands for the rest.
+In a plain average three insults drown in a long text. Each word's share of the average therefore
+grows with its vector's length along one direction, which is trained with everything else. No share
+is ever zero, and no subword is left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lootsmith.llm.training import Sample, Weights, adam, read_arrays, with_scores, write_arrays
+from lootsmith.llm.training import Sample, Weights, read_arrays, with_scores, write_arrays
 
-_BUCKET_BITS = 22
+_BUCKET_BITS = 19
 _SHORTEST, _LONGEST = 3, 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PIECE = re.compile(r".{1,65536}(?:\s|\Z)|.{65536}", re.DOTALL)
-_EDGE = 1
-_LEAST_MARGIN, _CONSTANT_SALIENCE = 1.5, 20.0
-_SATURATION, _DROPOUT = 4, 0.25
-_IS_LETTER = np.array([chr(point).isalnum() for point in range(0x3040)] + [True])
-
-
-def _subwords_of(piece: str) -> np.ndarray:
-    points = np.frombuffer(f" {piece.lower()} ".encode("utf-32-le"), np.uint32)
-    letters = _IS_LETTER.take(points, mode="clip")
-    codes = np.where(letters, points, _EDGE).astype(np.uint64)
+# Words end at ASCII, Latin-1, general and East Asian punctuation. A longer run makes several words.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]{1,64}")
+_WORDS_AT_ONCE = 8_192
+_BATCH_TEXTS, _LEAST_BATCHES = 64, 32
+_DROPOUT = 0.25
+# Every bag also holds some blank words; in training, anything up to a million.
+_FILLER, _MOST_FILLER = 30.0, 1e6
+# For each array, AdaGrad's rate and the size below which gradients give smaller steps.
+_STEPS = {
+    "embeddings": (0.3, 1e-7),
+    "attention": (0.1, 0.01),
+    "output": (0.1, 0.01),
+    "bias": (0.1, 1.0),
+}
+
+
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of some words and of their n-grams, and for each the number of its word."""
+    points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
+    letters, codes = points != ord(" "), points.astype(np.uint64)
+    numbers = np.cumsum(~letters, dtype=np.int32) - 1
     hashes, whole = (codes[:-1] * _MIXER + codes[1:]) * _MIXER, np.ones(len(codes) - 1, bool)
-    found = []
+    found, owners = [], []
     for length in range(_SHORTEST, _LONGEST + 1):
         hashes = ((hashes[:-1] >> np.uint64(7)) + codes[length - 1 :]) * _MIXER
         whole = whole[:-1] & letters[length - 2 : -1]
         found.append(hashes[whole])
+        owners.append(numbers[: len(whole)][whole])
     # A word has one trigram per letter, so their sum stands for the word itself.
-    first_letters = np.flatnonzero(~letters[:-2][letters[1:-1]])
-    found.append(np.add.reduceat(found[0], first_letters) * _MIXER)
-    return (np.concatenate(found) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-
+    found.append(np.add.reduceat(found[0], owners[0].searchsorted(np.arange(len(words)))) * _MIXER)
+    owners.append(np.arange(len(words), dtype=np.int32))
+    buckets = np.concatenate(found) >> np.uint64(64 - _BUCKET_BITS)
+    return buckets.view(np.int64), np.concatenate(owners).astype(np.int64)
 
-def subwords(text: str) -> Iterator[np.ndarray]:
-    """The buckets of all words and n-grams of ``text``, in arrays of bounded size."""
-    return (_subwords_of(piece[0]) for piece in _PIECE.finditer(text))
 
+def _tokens(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, and for each use of one its number and that of its text."""
+    lists = pa.array([_WORD.findall(text.lower()) for text in texts], pa.list_(pa.string()))
+    words, owners = lists.values.dictionary_encode(), lists.value_parent_indices().to_numpy()
+    return words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64), owners
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
 
+def _sums(groups: np.ndarray, rows: Iterable[np.ndarray], count: int) -> np.ndarray:
+    """For each of the ``rows``, the sums of its values in ``count`` numbered groups."""
+    return np.array([np.bincount(groups, row, count) for row in rows], float)
 
-@dataclass(frozen=True)
-class _Bags:
-    """Texts as runs of embedding ``rows``, each with its ``share`` of its text's average."""
 
-    rows: np.ndarray
-    shares: np.ndarray
-    owners: np.ndarray
-    starts: np.ndarray
+def _shares(attention: np.ndarray, owners: np.ndarray, filler: np.ndarray) -> np.ndarray:
+    """Each word's share of its text's average, beside ``filler`` words whose vector is zero."""
+    peaks = np.zeros(len(filler))
+    np.maximum.at(peaks, owners, attention)
+    weights = np.exp(attention - peaks[owners])
+    return weights / (np.bincount(owners, weights, len(filler)) + filler * np.exp(-peaks))[owners]
 
-    def thinned(self, random: np.random.Generator) -> _Bags:
-        """The bags without some of their subwords, as misspellings would leave them."""
-        weights = self.shares * ((random.random(len(self.rows)) >= _DROPOUT) | (self.rows == 0))
-        return replace(self, shares=weights / np.bincount(self.owners, weights)[self.owners])
 
-    def averages(self, embeddings: np.ndarray) -> np.ndarray:
-        # One dimension at a time, as a wide vocabulary gives the bags millions of entries.
-        sums = [np.add.reduceat(x[self.rows] * self.shares, self.starts) for x in embeddings.T]
-        return np.stack(sums, axis=1)
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=0))
+    return odds / odds.sum(axis=0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The salient ``buckets``. Row 0 of salience and embeddings is the constant entry."""
+    """``embeddings`` with a column per bucket, ``attention``, and the softmax's two arrays."""
 
-    buckets: np.ndarray
-    salience: np.ndarray
     weights: Weights
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, so that later corpora are scored alike."""
-        arrays = {"buckets": self.buckets, "salience": self.salience, **self.weights}
-        write_arrays(spark, arrays, path)
+        write_arrays(spark, self.weights, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         """The model that was saved at ``path``."""
-        arrays = read_arrays(spark, path)
-        return cls(arrays.pop("buckets"), arrays.pop("salience"), arrays)
-
-    def bags(self, texts: list[str]) -> _Bags:
-        """The salient subwords of each of at least one text. Repeats soon stop adding weight."""
-        is_salient = np.zeros(1 << _BUCKET_BITS, bool)
-        is_salient[self.buckets] = True
-        bags, repeats = [], []
-        for text in texts:
-            hits = (self.buckets.searchsorted(x[is_salient[x]]) + 1 for x in subwords(text))
-            bag, counts = np.unique(np.concatenate([[0], *hits]), return_counts=True)
-            bags.append(bag)
-            repeats.append(counts)
-        rows, sizes = np.concatenate(bags), np.array([len(bag) for bag in bags])
-        owners = np.repeat(np.arange(len(bags)), sizes)
-        weights = self.salience[rows] * np.concatenate(repeats).clip(max=_SATURATION)
-        shares = weights / np.bincount(owners, weights)[owners]
-        return _Bags(rows, shares, owners, np.cumsum(sizes) - sizes)
+        return cls(read_arrays(spark, path))
+
+    def _word_vectors(self, words: list[str]) -> np.ndarray:
+        buckets, owners = subwords(words)
+        sums = _sums(owners, (row[buckets] for row in self.weights["embeddings"]), len(words))
+        return sums / np.bincount(owners, minlength=len(words))
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        hidden = self.bags(texts).averages(self.weights["embeddings"])
-        # A matrix product would round a text's score differently in batches of different sizes.
-        logits = sum(map(np.outer, hidden.T, self.weights["output"]))
-        return _softmax(logits + self.weights["bias"])[:, 1]
-
-
-def _salience(sample: Sample) -> np.ndarray:
-    """Per bucket, a lower bound on the log of how much likelier a toxic text is to contain it.
-
-    A fixed margin is taken off, so no bucket competes with another for a place. Copies count once.
+        words, uses, owners = _tokens(texts)
+        starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        vectors = np.hstack([self._word_vectors(words[at : at + _WORDS_AT_ONCE]) for at in starts])
+        # Matrix products would round a text's score differently in batches of different sizes.
+        attention = sum(map(np.multiply, self.weights["attention"], vectors))
+        shares = _shares(attention[uses], owners, np.full(len(texts), _FILLER))
+        hidden = _sums(owners, (row[uses] * shares for row in vectors), len(texts))
+        logits = sum(map(np.outer, self.weights["output"], hidden))
+        return _softmax(logits + self.weights["bias"][:, None])[1]
+
+
+def gradients(
+    weights: Weights,
+    texts: list[str],
+    labels: np.ndarray,
+    importance: np.ndarray,
+    random: np.random.Generator | None = None,
+) -> Weights:
+    """The gradients of the summed, weighted cross-entropy.
+
+    With ``random``, words lose some subwords, as misspellings would leave them, and texts are
+    thinned with filler, so that the model learns to notice a word in a text of any length.
     """
-    texts_with, totals = np.zeros((2, 1 << _BUCKET_BITS), np.float32), np.ones((2, 1))
-    for text, label in dict(zip(sample.texts, sample.labels)).items():
-        texts_with[label][np.concatenate([np.empty(0, np.int64), *subwords(text)])] += 1
-        totals[label] += 1
-    seen = np.flatnonzero(texts_with[1] > 1)
-    counts = texts_with[:, seen] + 0.5
-    log_rates, variances = np.log(counts / totals), 1 / counts - 1 / totals
-    bounds = np.zeros(1 << _BUCKET_BITS)
-    bounds[seen] = log_rates[1] - log_rates[0] - np.sqrt(variances.sum(axis=0))
-    return bounds - _LEAST_MARGIN
+    words, uses, owners = _tokens(texts)
+    (buckets, holders), filler = subwords(words), np.full(len(texts), _FILLER)
+    sizes = np.bincount(holders, minlength=len(words))
+    if random:
+        kept = random.random(len(buckets), np.float32) >= _DROPOUT
+        buckets, holders = buckets[kept], holders[kept]
+        sizes = sizes * (1 - _DROPOUT)
+        filler *= (_MOST_FILLER / _FILLER) ** random.random(len(texts))
+    vectors = _sums(holders, (row[buckets] for row in weights["embeddings"]), len(words)) / sizes
+    used = vectors[:, uses]
+    shares = _shares(weights["attention"] @ used, owners, filler)
+    hidden = _sums(owners, used * shares, len(texts))
+    guesses = _softmax(weights["output"].T @ hidden + weights["bias"][:, None])
+
+    error = (guesses - np.eye(2)[:, labels]) * importance
+    by_use = (weights["output"] @ error)[:, owners] * shares
+    by_attention = (by_use * (used - hidden[:, owners])).sum(axis=0)
+    by_use += np.outer(weights["attention"], by_attention)
+    by_word = _sums(uses, by_use, len(words)) / sizes
+    return {
+        "embeddings": _sums(buckets, (row[holders] for row in by_word), 1 << _BUCKET_BITS),
+        "attention": used @ by_attention,
+        "output": hidden @ error.T,
+        "bias": error.sum(axis=1),
+    }
 
 
 def fit_toxicity(
-    sample: Sample,
-    dimensions: int = 8,
-    steps: int = 150,
-    decay: float = 0.03,
-    seed: int = 0,
+    sample: Sample, dimensions: int = 4, epochs: int = 4, seed: int = 0
 ) -> ToxicityModel:
-    """Train the embeddings of all salient subwords and the softmax together on ``sample``.
+    """Train all embeddings, the attention and the softmax together on ``sample``, by AdaGrad.
 
-    Without texts of both labels, the model gives every text the share of toxic labels.
+    With small batches, AdaGrad moves a subword by about the root of the number of texts that agree
+    on it, so a rare insult outruns both common words and chance ones. Without texts of both labels,
+    the model gives every text the share of toxic labels.
     """
-    both_labels = len(set(sample.labels)) == 2
-    leaning = _salience(sample) if both_labels else np.zeros(0)
-    buckets, random = np.flatnonzero(leaning > 0), np.random.default_rng(seed)
+    random = np.random.default_rng(seed)
+    # Attention starts out along the toxic output: one insult makes a text toxic, no word clean.
+    direction = random.choice([-1, 1], dimensions) / dimensions**0.5
     weights = {
-        "embeddings": random.normal(0, 0.01, (len(buckets) + 1, dimensions)),
-        "output": random.normal(0, 0.1 * both_labels, (dimensions, 2)),
+        "embeddings": np.zeros((dimensions, 1 << _BUCKET_BITS), np.float32),
+        "attention": direction + random.normal(0, 0.1, dimensions),
+        "output": np.outer(direction, [-0.5, 0.5]) + random.normal(0, 0.1, (dimensions, 2)),
         "bias": np.log([1 - sample.prior, sample.prior]),
     }
-    model = ToxicityModel(buckets, np.append(_CONSTANT_SALIENCE, leaning[buckets]), weights)
-    if not both_labels:
-        return model
-    whole, truth = model.bags(sample.texts), np.eye(2)[sample.labels]
-    importance = sample.weights[:, None] / len(truth)
-
-    def gradients(weights: Weights) -> Weights:
-        bags = whole.thinned(random)
-        hidden = bags.averages(weights["embeddings"])
-        error = (_softmax(hidden @ weights["output"] + weights["bias"]) - truth) * importance
-        spread = (x[bags.owners] * bags.shares for x in weights["output"] @ error.T)
-        by_row = np.stack([np.bincount(bags.rows, x, len(buckets) + 1) for x in spread], axis=1)
-        return {
-            "embeddings": by_row + decay / len(truth) * weights["embeddings"],
-            "output": hidden.T @ error + decay / len(truth) * weights["output"],
-            "bias": error.sum(axis=0),
-        }
-
-    adam(weights, gradients, steps, rate=0.05)
-    return model
+    if len(set(sample.labels)) < 2:
+        return ToxicityModel(weights)
+    squares = {name: np.zeros_like(value) for name, value in weights.items()}
+    count, importance = len(sample.texts), sample.weights
+    batches = min(max(count // _BATCH_TEXTS, _LEAST_BATCHES), count // 2)
+    for _ in range(epochs):
+        for batch in np.array_split(random.permutation(count), batches):
+            texts = [sample.texts[at] for at in batch]
+            found = gradients(weights, texts, sample.labels[batch], importance[batch], random)
+            for name, values in weights.items():
+                (rate, floor), gradient = _STEPS[name], found[name].astype(values.dtype)
+                squares[name] += gradient**2
+                values -= rate * gradient / (np.sqrt(squares[name]) + floor)
+    return ToxicityModel(weights)
 
 
 def score_toxicity(
@@ -181,8 +195,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the ``score`` of each whole text, and ``predicted``: 1 at ``threshold`` or above.
 
-    A null or empty text scores as one without any salient subword. Each row is scored alone, so
-    repeated rows agree and no rows give no rows. The new columns replace any of the same name, and
-    no other column is read.
+    A text of any length is read whole. A null or empty one gets the score of the softmax's bias.
+    Each row is scored alone, so repeated rows agree and no rows give no rows. The new columns
+    replace any of the same name, and no other column is read.
     """
     return with_scores(docs, model.score, threshold, text)

@@ -112,18 +112,19 @@ def adam(
 
 def write_arrays(spark: SparkSession, arrays: Weights, path: str) -> None:
     """Store a model's named arrays as a new Parquet table, one row each."""
-    rows = [
-        (name, array.dtype.name, list(array.shape), array.astype(float).ravel().tolist())
-        for name, array in arrays.items()
-    ]
-    schema = "name string, type string, shape array<int>, values array<double>"
-    spark.createDataFrame(rows, schema).repartition(1).write.parquet(path)
+    columns = {
+        "name": list(arrays),
+        "type": [array.dtype.name for array in arrays.values()],
+        "shape": pa.array([array.shape for array in arrays.values()], pa.list_(pa.int32())),
+        "values": [array.astype(float).ravel() for array in arrays.values()],
+    }
+    spark.createDataFrame(pa.table(columns)).repartition(1).write.parquet(path)
 
 
 def read_arrays(spark: SparkSession, path: str) -> Weights:
     """The arrays that ``write_arrays`` stored, exactly."""
-    rows = spark.read.parquet(path).select("name", "type", "shape", "values").collect()
-    return {name: np.array(values, kind).reshape(shape) for name, kind, shape, values in rows}
+    rows = spark.read.parquet(path).toArrow().to_pylist()
+    return {row["name"]: np.array(row["values"], row["type"]).reshape(row["shape"]) for row in rows}
 
 
 def with_scores(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from string import ascii_lowercase
 from zlib import crc32
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from lootsmith.llm import quality_classifier as network
+from lootsmith.llm import toxicity as subword_model
 from lootsmith.llm.quality_classifier import fit_quality, score_quality
 from lootsmith.llm.queries import quality_scores, toxicity_scores
 from lootsmith.llm.toxicity import fit_toxicity, score_toxicity
@@ -54,6 +56,42 @@ def test_rare_insults_are_learnt_beside_hundreds_of_commoner_ones():
     assert (model.score(unseen) >= 0.5).mean() <= 0.01
 
 
+def test_toxicity_equals_a_plain_average_over_every_subword(toxicity):
+    weights = toxicity.weights
+
+    def by_hand(text: str) -> float:
+        total, mass = np.zeros(4), 30.0
+        for word in text.lower().replace(",", " ").split():
+            buckets, _ = subword_model.subwords([word])
+            assert len(buckets) == 1 + sum(max(len(word) + 3 - n, 0) for n in range(3, 7))
+            vector = weights["embeddings"][:, buckets].mean(axis=1, dtype=float)
+            share = np.exp(weights["attention"] @ vector)
+            total, mass = total + share * vector, mass + share
+        odds = np.exp(total / mass @ weights["output"] + weights["bias"])
+        return odds[1] / odds.sum()
+
+    texts = ["", "A, ünseen Nincompoop", *(prose(n, "plain") for n in (1, 5, 50, 500))]
+    scores = toxicity.score(texts)
+    assert list(scores) == pytest.approx(list(map(by_hand, texts))) and len(set(scores)) == 6
+    seen, _ = subword_model.subwords(prose(30, 0).split())
+    assert weights["embeddings"][:, seen].all(axis=0).mean() > 0.99
+
+
+def test_toxicity_gradients_match_finite_differences(toxicity):
+    random, labels = np.random.default_rng(1), np.array([0, 1, 1])
+    texts = ["", "a b a", prose(60, 1)]
+    weights = {name: random.normal(0, 2, value.shape) for name, value in toxicity.weights.items()}
+
+    def loss(changed: dict) -> float:
+        scores = subword_model.ToxicityModel(weights | changed).score(texts)
+        return -np.log(np.where(labels, scores, 1 - scores)).sum()
+
+    for name, gradient in subword_model.gradients(weights, texts, labels, np.ones(3)).items():
+        step = random.normal(0, 1e-6, gradient.shape)
+        change = loss({name: weights[name] + step}) - loss({name: weights[name] - step})
+        assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
+
+
 def test_chunks_overlap_and_cover_every_byte():
     for size in (0, 1, 128, 129, 248, 249, 1_000):
         text = prose(400, size)[:size]
@@ -62,6 +100,25 @@ def test_chunks_overlap_and_cover_every_byte():
         assert chunks and all(any(run in chunk for chunk in chunks) for run in runs)
 
 
+def test_quality_equals_a_plain_convolution(quality):
+    weights = {name: value.astype(float) for name, value in quality.weights.items()}
+
+    def described(chunk: bytes) -> np.ndarray:
+        windows = (weights["embedding"][list(chunk[at : at + 5])].ravel() for at in range(124))
+        pooled = np.max([window @ weights["filters"] for window in windows], axis=0)
+        return np.maximum(pooled @ weights["dense"] + weights["dense_bias"], 0)
+
+    def by_hand(text: str) -> float:
+        data = text.encode().ljust(128, b"\xff")
+        starts = [*range(0, len(data) - 128, 120), len(data) - 128]
+        chunks = np.array([described(data[at : at + 128]) for at in starts])
+        summary = np.concatenate([chunks.mean(axis=0), chunks.max(axis=0)])
+        return 1 / (1 + np.exp(-summary @ weights["output"] - weights["bias"][0]))
+
+    texts = ["", "é$$$ 😀", *(prose(90, size)[:size] for size in (128, 129, 248, 249, 500))]
+    assert list(quality.score(texts)) == pytest.approx(list(map(by_hand, texts)), rel=1e-4)
+
+
 def test_junk_after_a_long_clean_start_lowers_the_score(quality):
     clean = prose(5_000, "long")
     scores = quality.score([clean, f"{clean} {clean.replace(' ', '$$$ ')}"])
@@ -105,13 +162,21 @@ def test_a_saved_model_gives_the_same_scores(spark, request, tmp_path, name):
     assert list(type(model).load(spark, path).score(texts)) == list(model.score(texts))
 
 
-@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+@pytest.mark.parametrize("fit", [fit_toxicity, partial(fit_quality, steps=100)])
 @pytest.mark.parametrize("labels", [[], [1], [0, 1]])
 def test_too_few_labels_give_the_prior(fit, labels):
-    model = fit(Sample([""] * len(labels), np.array(labels, int), 0.25), steps=100)
+    model = fit(Sample([""] * len(labels), np.array(labels, int), 0.25))
     assert model.score([""]) == pytest.approx([0.25], abs=0.02)
 
 
+@pytest.mark.parametrize("job", [toxicity_scores, quality_scores])
+def test_the_jobs_take_empty_tables(spark, tmp_path, job):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_samples_are_bounded_whole_and_repeatable(spark):
     docs = documents(spark, [(n, f"{n:010}") for n in range(300)] + [(0, "x" * 9_000), (1, None)])
     rows = [(n, int(n < 10)) for n in range(400)] + [(None, 1), (20, None), (21, 7), (2, 0)]

@@ -18,18 +18,8 @@ from pyspark.sql import functions as F
 from lootsmith.errors import InvalidInput
 from lootsmith.llm.columns import let, matches
 from lootsmith.llm.joins import unpack_row, whole_row
-from lootsmith.llm.pii_kinds import (
-    FAMILY_NAME,
-    GIVEN_NAMES,
-    IDENTIFIERS,
-    WORD_END,
-    WORD_START,
-    Kind,
-    full_name_pattern,
-    given_name_kind,
-    interleave,
-    names_in,
-)
+from lootsmith.llm.pii_kinds import IDENTIFIERS, WORD_END, WORD_START, Kind, interleave
+from lootsmith.llm.pii_names import GIVEN_NAMES, NAME, Names, titled_genders
 from lootsmith.operators.joins import lookup_join
 from lootsmith.session import write_scratch
 
@@ -41,7 +31,7 @@ _NOT_PLAIN = r"(?!\p{L}{0,15}+[,.]?\s)"
 class Detector:
     """The patterns and kinds for one secret, which also decides the order of the given names."""
 
-    def __init__(self, secret: str, given_names: Mapping[object, str] = GIVEN_NAMES) -> None:
+    def __init__(self, secret: str, given_names: Mapping[tuple[str, str], str]) -> None:
         if not secret:
             raise InvalidInput("surrogates need a secret that is not empty")
 
@@ -49,22 +39,19 @@ class Detector:
             return hmac.new(secret.encode(), text.encode(), "sha256").hexdigest()
 
         self.key = keyed("surrogates")
-        self.given = given_name_kind([sorted(x.split(), key=keyed) for x in given_names.values()])
-        self.kinds = (self.given, FAMILY_NAME, *IDENTIFIERS)
-        self._full_name = full_name_pattern(self.given)
+        self.names = Names(given_names, keyed)
+        self.kinds = (NAME, *IDENTIFIERS, *self.names.given_kinds)
         shapes = "|".join(f"{kind.context}(?:{kind.shape})" for kind in IDENTIFIERS)
         self._around_names = (f"{WORD_START}(?:{_NOT_PLAIN}(?:{shapes})|", f"){WORD_END}")
-        self.pattern = self._full_name.join(self._around_names)
+        self.pattern = self.names.pattern.join(self._around_names)
 
     def mention_pattern(self, found: Column) -> Column:
         """A pattern for one text's identifiers and each name that it has ``found`` in a full name.
 
         A person who was introduced is thus also recognised by a bare given or family name.
         """
-        people = F.filter(found, lambda match: match.rlike(f"^{self._full_name}$"))
-        names = F.array_distinct(F.flatten(F.transform(people, names_in)))
-        choice = F.array_join(F.array_append(names, "(?!)"), "|")
-        return F.concat_ws("", F.lit(self._around_names[0]), choice, F.lit(self._around_names[1]))
+        before, after = map(F.lit, self._around_names)
+        return F.concat(before, self.names.mention_pattern(found), after)
 
     def kind_of(self, mention: Column) -> Column:
         """The name of the first kind whose shape ``mention`` has."""
@@ -94,16 +81,18 @@ def assign_surrogates(entities: DataFrame, detector: Detector) -> DataFrame:
 
     Each entity claims its first proposal that is neither a real value nor given out. Of several
     claims to one surrogate the earliest attempt wins, and the others propose anew in the next
-    round. Given names are a permutation of real ones. The job fails if a format has no values left.
+    round. A given name may become another real one. The job fails if a format has no values left.
     """
     pending = entities = write_scratch(entities)
-    real = entities.where(F.col("kind") != detector.given.name).toDF("kind", "surrogate")
+    is_given = F.col("kind").isin([kind.name for kind in detector.names.given_kinds])
+    real = entities.where(~is_given).toDF("kind", "surrogate")
     assigned = entities.withColumn("surrogate", F.col("value")).limit(0)
     for number in range(_ROUNDS):
         proposals = _proposals(pending, number * _ATTEMPTS_PER_ROUND, detector)
         taken = real.union(assigned.select("kind", "surrogate"))
         won = write_scratch(
             write_scratch(proposals)
+            .where("surrogate IS NOT NULL")
             .join(taken, ["kind", "surrogate"], "anti")
             .groupBy("kind", "value")
             .agg(
@@ -120,13 +109,17 @@ def assign_surrogates(entities: DataFrame, detector: Detector) -> DataFrame:
 
 
 def _split_at_mentions(docs: DataFrame, text: str, detector: Detector) -> DataFrame:
-    """Each ``row`` that has ``mentions``, with the ``gaps`` around them and a ``number``."""
+    """Each ``row`` that has ``mentions``, with the ``gaps`` around them and a ``number``.
 
-    def split(pattern: Column) -> Column:
-        gaps = F.split(F.col(text), pattern).alias("gaps")
-        return F.array(F.struct(matches(F.col(text), pattern).alias("mentions"), gaps))
+    ``found`` holds its identifiers and whole names, titles included.
+    """
 
     def split_if_any(found: Column) -> Column:
+        def split(pattern: Column) -> Column:
+            mentions = matches(F.col(text), pattern).alias("mentions")
+            gaps = F.split(F.col(text), pattern).alias("gaps")
+            return F.array(F.struct(mentions, gaps, found.alias("found")))
+
         return F.when(F.size(found) > 0, let(detector.mention_pattern(found), split))
 
     pieces = let(matches(F.col(text), detector.pattern), split_if_any)
@@ -135,31 +128,41 @@ def _split_at_mentions(docs: DataFrame, text: str, detector: Detector) -> DataFr
     return write_scratch(touched.withColumn("number", F.monotonically_increasing_id()))
 
 
+def _mentions(touched: DataFrame, detector: Detector) -> DataFrame:
+    """Each ``mention`` with its ``value`` and ``kind``, which for a given name is its gender."""
+    mentions = write_scratch(
+        touched.select("number", F.posexplode("mentions").alias("at", "mention"))
+        .withColumn("kind", detector.kind_of(F.col("mention")))
+        .withColumn("value", detector.by_kind(lambda kind: kind.value_of(F.col("mention"))))
+    )
+    genders = write_scratch(titled_genders(touched.select(F.explode("found").alias("match"))))
+    gender = F.coalesce(detector.names.listed_gender(F.col("value")), "gender")
+    kind = F.coalesce(F.when(F.col("kind") == NAME.name, gender), "kind")
+    return lookup_join(mentions, genders, "value").withColumn("kind", kind)
+
+
 def replace_personal_data(
     docs: DataFrame,
     secret: str,
-    given_names: Mapping[object, str] = GIVEN_NAMES,
+    given_names: Mapping[tuple[str, str], str] = GIVEN_NAMES,
     *,
     text: str = "text",
 ) -> DataFrame:
     """Replace the personal data in ``text`` by surrogates, and add their number ``n_replaced``.
 
     Found are e-mail, IP, hardware and English street addresses, phone, card, bank account and
-    social security numbers, access keys, web tokens, labelled passwords, and names that follow a
-    title or one of the ``given_names``. The same ``secret`` gives the same surrogates. A key
-    derived from it is part of the query plan, so guard Spark's logs with it.
-
-    A null text stays null, and any text without a mention is unchanged. Every row is returned, and
-    repeated rows agree. ``n_replaced`` replaces a column of that name, all others pass through, and
-    no rows give no rows.
+    social security numbers, access keys, web tokens, labelled passwords, and names. A name is a run
+    of capitalised words after a title or greeting, with one of the ``given_names`` or a common
+    family name, or beside a cue such as "said". The same ``secret`` gives the same surrogates. A
+    key derived from it is part of the query plan, so guard Spark's logs with it.
+
+    A null text stays null, any text without a mention is unchanged, and a long one is read whole.
+    Every row is returned, and repeated rows agree. ``n_replaced`` replaces a column of that name,
+    all others pass through, and no rows give no rows.
     """
     detector = Detector(secret, given_names)
     touched = _split_at_mentions(docs, text, detector)
-    mentions = write_scratch(
-        touched.select("number", F.posexplode("mentions").alias("at", "mention"))
-        .withColumn("kind", detector.kind_of(F.col("mention")))
-        .withColumn("value", detector.by_kind(lambda kind: kind.value_of(F.col("mention"))))
-    )
+    mentions = _mentions(touched, detector)
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), detector)
     written = detector.by_kind(lambda kind: kind.render(F.col("mention"), F.col("surrogate")))
     fillings = (

@@ -6,32 +6,16 @@ is what all mentions of one entity have in common, such as a phone number's digi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lootsmith.functions.columns import array_literal
 from lootsmith.llm.columns import let, matches
 
-# Common given names, by script and gender. Each group is permuted within itself.
-GIVEN_NAMES = {
-    ("latin", "female"): "Alice Barbara Camille Carmen Claudia Elizabeth Emily Emma Isabel Jane "
-    "Jennifer Jessica Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Sarah Sophie Susan",
-    ("latin", "male"): "Antonio Carlos Charles Daniel David François Hans Jacques James John José "
-    "Joseph Juan Klaus Lukas Michael Miguel Paul Peter Pierre Richard Robert Thomas William",
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora"
-# What may stand before a family name, and the words that end a street's name.
-_PARTICLES = "de la|van der|van den|von|van|de|del|du|da|di"
+# The words that end a street's name.
 _STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Boulevard|Blvd"
-# Endings by which Cyrillic and Greek family names show gender.
-_GENDER_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου)$"
 # The consonants and vowels of each script.
 _LETTERS = {
     "Cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
@@ -44,10 +28,12 @@ _PASSWORD_LABEL = r"""(?<=(?i:password|passwd)["']? ?[=:] ?["']?)"""
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_CAPITALISED = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
+CAPITALISED = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
 
-WORD_START = r"(?<![\p{L}\p{N}])"
-WORD_END = r"(?![\p{L}\p{N}])"
+# Thai, Lao, Burmese, Khmer, Chinese, Japanese and Korean set no space before a foreign word.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{D7FF}\x{20000}-\x{3FFFF}"
+_SPACED_CHAR, _UNSPACED_CHAR = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]", rf"[\p{{L}}&&[{_UNSPACED}]]"
+WORD_START, WORD_END = f"(?<!{_SPACED_CHAR})", f"(?!{_SPACED_CHAR})"
 
 Random = Callable[[Column, Column | int], Column]
 """Gives a keyed whole number for a position, from 0 up to but not including a limit."""
@@ -62,7 +48,7 @@ def _pick(alphabet: str, at: Column, random: Random) -> Column:
     return F.lit(alphabet).substr(random(at, len(alphabet)) + 1, F.lit(1))
 
 
-def _letter_like(model: Column, at: Column, random: Random) -> Column:
+def letter_like(model: Column, at: Column, random: Random) -> Column:
     """A consonant at even places and a vowel at odd ones, in ``model``'s script or in Latin."""
     letters = {
         script: F.when(at % 2 == 0, _pick(consonants, at, random)).otherwise(
@@ -79,7 +65,7 @@ def _scramble(value: Column, random: Random, is_hex: Column | bool = False) -> C
 
     def replace(char: Column, at: Column) -> Column:
         letter = F.when(F.lit(is_hex), _pick("abcdef", at, random))
-        letter = letter.otherwise(_letter_like(char, at, random))
+        letter = letter.otherwise(letter_like(char, at, random))
         cased = let(letter, lambda x: F.when(char != F.lower(char), F.upper(x)).otherwise(x))
         digit = _pick("0123456789", at, random)
         return F.when(char.rlike(r"\p{N}"), digit).when(char.rlike(r"\p{L}"), cased).otherwise(char)
@@ -100,7 +86,8 @@ def _in_layout(mention: Column, surrogate: Column) -> Column:
     return interleave(F.split(mention, "[0-9A-Z]"), matches(surrogate, "."))
 
 
-def _in_case(mention: Column, surrogate: Column) -> Column:
+def in_case(mention: Column, surrogate: Column) -> Column:
+    """``surrogate``, in capitals if ``mention`` is."""
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return F.when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
@@ -172,15 +159,6 @@ def _draw_secret(value: Column, random: Random, attempt: Column) -> Column:
     return F.concat(prefix, let(is_hex, lambda known: _scramble(rest, random, known)))
 
 
-def _draw_family_name(value: Column, random: Random, attempt: Column) -> Column:
-    """A pronounceable stem about as long as the old one, which grows if short ones run out."""
-    syllables = F.greatest(F.floor(F.length(value) / 2), F.lit(2)) + F.floor(attempt / 4)
-    places = F.sequence(F.lit(0), (2 * syllables).cast("int"))
-    return F.initcap(
-        F.array_join(F.transform(places, lambda at: _letter_like(value, at, random)), "")
-    )
-
-
 @dataclass(frozen=True)
 class Kind:
     """A mention matches ``shape``, right after ``context``. ``value_of`` reduces it to its value,
@@ -198,10 +176,12 @@ class Kind:
 IDENTIFIERS = (
     Kind(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"(?:{_SPACED_CHAR}[{_SPACED_CHAR}._%+-]{{0,63}}+"
+        rf"|(?<!{_UNSPACED_CHAR}){_UNSPACED_CHAR}{{1,64}}+)@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        rf"(?:[{_SPACED_CHAR}&&\p{{L}}]{{2,24}}|{_UNSPACED_CHAR}{{2,4}})",
         _draw_email,
         F.lower,
-        _in_case,
+        in_case,
     ),
     Kind("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_ipv4, context=r"(?<!\d\.)"),
     Kind(
@@ -209,16 +189,16 @@ IDENTIFIERS = (
         rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})",
         lambda value, random, attempt: _scramble(value, random, is_hex=True),
         F.lower,
-        _in_case,
+        in_case,
     ),
     Kind(
         "mac",
         r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
         lambda value, random, attempt: _scramble(value, random, is_hex=True),
         F.lower,
-        _in_case,
+        in_case,
     ),
-    Kind("street", rf"[1-9]\d{{0,4}} (?:{_CAPITALISED} ){{1,3}}(?:{_STREET_TYPES})", _draw_street),
+    Kind("street", rf"[1-9]\d{{0,4}} (?:{CAPITALISED} ){{1,3}}(?:{_STREET_TYPES})", _draw_street),
     Kind(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
@@ -256,33 +236,3 @@ IDENTIFIERS = (
     Kind("password", r"\w{6,15}+", _draw_alike, context=rf"(?=\w{{0,14}}\d){_PASSWORD_LABEL}"),
 )
 """The kinds that their form gives away. Where two match, the earlier one counts."""
-
-FAMILY_NAME = Kind(
-    "family_name",
-    _CAPITALISED,
-    _draw_family_name,
-    _without(_GENDER_ENDING),
-    lambda mention, surrogate: F.concat(surrogate, _part(mention, _GENDER_ENDING)),
-)
-
-
-def given_name_kind(groups: Sequence[Sequence[str]]) -> Kind:
-    """Given names, each replaced by the next one of its group, which keeps them all distinct."""
-    names = [name for group in groups for name in group]
-    following = [name for group in groups for name in (*group[1:], group[0])]
-    table = F.map_from_arrays(array_literal(names, "string"), array_literal(following, "string"))
-    return Kind("given_name", "|".join(names), lambda value, random, attempt: table[value])
-
-
-def full_name_pattern(given: Kind) -> str:
-    """A title or known given names, perhaps initials and a particle, and then a family name."""
-    titles, family = _TITLES.replace(" ", "|"), rf"{_CAPITALISED}(?:-{_CAPITALISED})?"
-    between = rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{_PARTICLES}) |[ODd]['’])?"
-    return rf"(?=\p{{Lu}})(?:(?:{titles})\.? |(?:{given.shape}) ){{1,4}}{between}{family}"
-
-
-def names_in(full_name: Column) -> Column:
-    """The given and family names in a match of ``full_name_pattern``."""
-    return F.array_except(
-        matches(full_name, _CAPITALISED), array_literal(_TITLES.split(), "string")
-    )

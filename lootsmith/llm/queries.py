@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from lootsmith.session import estimated_bytes
 from lootsmith.sources.tables import scan_table, table_location
 
 _ROW_GROUP_BYTES = 128 << 20
+_SECRET_SETTING = "spark.lootsmith.secret"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -54,10 +56,7 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the lines that more than 2% of its source's documents have.
-
-    A line in fewer than five documents goes only if they are at least two, and most of the source.
-    """
+    """Every document without the lines that recur in more than 2% of its source's documents."""
     cleaned = drop_boilerplate_lines(read_table(spark, source, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 
@@ -68,8 +67,17 @@ def page_articles(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "url", "text", "n_chars")
 
 
-def pseudonymous_documents(spark: SparkSession, source: str, secret: str = "trial") -> DataFrame:
-    """Every document with surrogates for its personal data. For real use, pass a secret."""
+def pseudonymous_documents(
+    spark: SparkSession, source: str, secret: str | None = None
+) -> DataFrame:
+    """Every document with surrogates for its personal data, keyed by a secret.
+
+    Without one, the session's ``spark.lootsmith.secret`` is used. If that is not set either, it is
+    set to a random one, and no other session can repeat the surrogates.
+    """
+    if secret is None:
+        secret = spark.conf.get(_SECRET_SETTING, None) or secrets.token_hex()
+        spark.conf.set(_SECRET_SETTING, secret)
     replaced = replace_personal_data(read_texts(spark, source), secret)
     return replaced.select("doc_id", "text", "n_replaced")
 

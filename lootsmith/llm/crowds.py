@@ -1,14 +1,15 @@
-"""All links of the nodes in large groups of similar vectors, found without listing a pair.
+"""The links of the nodes in large groups of similar vectors, found without listing a pair.
 
-Crowded nodes are gathered in balls, and every node of their space is measured against the centres.
-By the triangle inequality a node near a centre links to the whole ball and a far one to none of it.
-Only the nodes in between are compared with the members, in tiles of two bounded slices.
+Crowded nodes are gathered in balls. A ball is visited by the nodes that the neighbour graph ties to
+its group, and by the members of the balls that a forest over the centres finds nearby. By the
+triangle inequality a visitor near the centre links to the whole ball and a far one to none of it.
+Only those in between are compared with the members, in tiles of two bounded slices.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,11 @@ SLICE_NODES = 2_048
 _ROUNDING = 1e-6
 """An angle this close to a bound decides nothing, so the pairs are compared."""
 
+_PAIRS = "ball long, nearby long"
+
+Forest = Callable[[DataFrame], DataFrame]
+"""Repeats rows that have a ``space`` and a ``vector`` once per tree, with their ``leaf``."""
+
 
 def _angles(vectors: pa.Array, centres: pa.Array) -> pa.Array:
     lengths, cosines = vectors.value_lengths().to_numpy(), np.empty(len(vectors))
@@ -89,15 +95,48 @@ def _cosines(rows: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[np.ndar
 
 
 def _within_reach(rows: pa.RecordBatch, tiles: list[slice], threshold: float) -> pa.RecordBatch:
-    """Each node with each ball that it may link to, and whether it links to the ``whole`` ball."""
-    nodes, radii = (rows[name].to_numpy(zero_copy_only=False) for name in ("node", "radius"))
-    found = []
-    for guests, balls, cosines in _cosines(rows, tiles):
+    """The pairs of balls that are near enough for some of their members to link."""
+    names, radii, found = rows["node"].to_numpy(), rows["radius"].to_numpy(), []
+    for guests, hosts, cosines in _cosines(rows, tiles):
         beyond = np.arccos(cosines.clip(-1, 1)) - math.acos(threshold)
-        margins = radii[balls] + _ROUNDING
-        near, ball = (beyond <= margins).nonzero()
-        found.append((nodes[guests[near]], nodes[balls[ball]], beyond[near, ball] < -margins[ball]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "ball", "whole"])
+        guest, host = (beyond <= radii[guests, None] + radii[hosts] + _ROUNDING).nonzero()
+        found.append((names[guests[guest]], names[hosts[host]]))
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["ball", "nearby"])
+
+
+def _graph_visitors(nodes: DataFrame, crowd: DataFrame, balls: DataFrame) -> DataFrame:
+    """``(node, ball)`` for the nodes that are in a ball's component or list one of its crowd."""
+    entries = nodes.selectExpr("node", "explode(list.other) AS other")
+    listing = lookup_join(entries, crowd.selectExpr("node AS other", "component"), "other", "inner")
+    ties = write_scratch(nodes.select("node", "component").union(listing.drop("other")).distinct())
+    visited = lookup_join(ties, balls.select("component", "ball"), "component", "inner")
+    return visited.select("node", "ball")
+
+
+def _nearby_visitors(
+    balls: DataFrame, members: DataFrame, threshold: float, in_leaves: Forest
+) -> DataFrame:
+    """``(node, ball)`` for the members of other balls whose centres share a leaf with it."""
+    centres = in_leaves(balls.selectExpr("space", "ball AS node", "centre AS vector", "radius"))
+    centres = write_scratch(centres.select("leaf", "node", "vector", "radius"))
+    within_reach = partial(_within_reach, threshold=threshold)
+    pairs = map_blocks(_tiled(centres, centres, "leaf"), "tile", within_reach, _PAIRS)
+    others = write_scratch(pairs.where("ball != nearby").distinct())
+    visited = lookup_join(members.select("node", "ball"), others, "ball", "inner")
+    return visited.selectExpr("node", "nearby AS ball")
+
+
+def _visits(visitors: DataFrame, nodes: DataFrame, balls: DataFrame, threshold: float) -> DataFrame:
+    """The visitors that may link to their ball, and whether they link to the ``whole`` of it."""
+    # A crowded guest brings no weight, as the members count it when they visit its own ball.
+    guests = nodes.selectExpr("node", "vector", "IF(crowded, 0, weight) AS weight")
+    shapes = balls.select("ball", "centre", "radius")
+    placed = lookup_join(visitors.join(guests, "node"), shapes, "ball", skewed_like=visitors)
+    beyond = F.arrow_udf(_angles, "double")("vector", "centre") - math.acos(threshold)
+    measured = write_scratch(placed.withColumn("beyond", beyond).drop("centre"))
+    return measured.where(F.col("beyond") <= F.col("radius") + _ROUNDING).selectExpr(
+        "node", "ball", "vector", "weight", f"beyond < -radius - {_ROUNDING} AS whole"
+    )
 
 
 def _count_in_tiles(rows: pa.RecordBatch, tiles: list[slice], threshold: float) -> pa.RecordBatch:
@@ -109,27 +148,19 @@ def _count_in_tiles(rows: pa.RecordBatch, tiles: list[slice], threshold: float)
 
 
 def crowd_links(
-    nodes: DataFrame, components: DataFrame, threshold: float
+    nodes: DataFrame, components: DataFrame, threshold: float, in_leaves: Forest
 ) -> tuple[DataFrame, DataFrame]:
-    """Exactly the links with a crowded node at either end, within ``components`` or across them.
+    """Exactly the links between each ball and its visitors, within ``components`` or across them.
 
     Returns rows ``(node, linked)`` that sum, per node, to the weight at the other end of such
     links, and bridges that together with ``components`` span them all.
     """
-    crowd = write_scratch(with_component(nodes.where("crowded"), components))
+    placed = with_component(nodes, components)
+    crowd = write_scratch(placed.where("crowded"))
     balls, members = _balls(crowd, threshold)
-    centres = balls.selectExpr("space", "ball AS node", "centre AS vector", "radius")
-    reached = map_blocks(
-        _tiled(nodes.select("space", "node", "vector"), centres, "space"),
-        "tile",
-        partial(_within_reach, threshold=threshold),
-        "node long, ball long, whole boolean",
-    )
-    # A crowded guest brings no weight, as the members count it when they visit its own ball.
-    guests = nodes.selectExpr("node", "vector", "IF(crowded, 0, weight) AS weight")
-    visits = write_scratch(
-        reached.join(guests, "node").withColumn("vector", F.expr("IF(whole, NULL, vector)"))
-    )
+    nearby = _nearby_visitors(balls, members, threshold, in_leaves)
+    visitors = write_scratch(_graph_visitors(placed, crowd, balls).union(nearby).distinct())
+    visits = _visits(visitors, nodes, balls, threshold)
     compared = write_scratch(
         map_blocks(
             _tiled(visits.where("NOT whole").drop("whole"), members, "ball"),

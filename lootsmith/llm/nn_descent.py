@@ -1,14 +1,14 @@
 """Near-duplicate embeddings by NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph
 Construction for Generic Similarity Measures", 2011).
 
-1. Equal vectors become one weighted node, and random projection trees give each its first list.
+1. Equal vectors become one weighted node, and a few random projection trees give each a first list.
 2. In each round every node introduces its neighbours, in either direction, to one another, and
    the lists keep the best. A list that links have saturated doubles in length.
 3. When a round finds no new link, a sample of nodes is audited against brute force. If recall falls
-   short, new trees are planted and the descent goes on.
+   short, a larger forest is planted and the descent goes on.
 4. The pairs at the threshold or above are the links. A list that is saturated at its greatest
-   length cannot hold them all. Such a node is crowded: its links to all other nodes are counted
-   exactly, not listed, and join components like any others.
+   length cannot hold them all. Such a node is crowded: its links are counted, not listed, and join
+   components like any others.
 """
 
 from __future__ import annotations
@@ -40,26 +40,32 @@ _OVERFULL = 8
 class Descent:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
-    Lists start with ``neighbours`` entries and double up to ``longest_list``. A tree's leaves hold
-    about ``leaf_size`` nodes, and there are enough trees for a pair at the threshold to share a
-    leaf with the chance ``recall``. The audit takes ``audited`` nodes. Up to ``attempts`` forests
-    are planted until they have found that share of their links; below ``least_recall`` the job
-    fails.
+    Lists start with ``neighbours`` entries and double up to ``longest_list``. The first forest has
+    ``trees`` trees with about ``leaf_size`` nodes to a leaf. Up to ``attempts`` forests are planted
+    until the audit finds the share ``recall`` of its links; below ``least_recall`` the job fails.
+    Later forests are full ones, in which a pair at the threshold meets with the chance ``recall``.
+
+    The audit takes ``audited`` nodes, or up to ``most_audited`` if it needs them to hold
+    ``audited_links`` linked ones. If even those hold too few, the first forest is a full one too.
     """
 
     threshold: float = 0.93
     neighbours: int = 6
     longest_list: int = 48
+    trees: int = 3
     leaf_size: int = 256
     recall: float = 0.99
     least_recall: float = 0.9
     audited: int = 1_000
+    most_audited: int = 16_000
+    audited_links: int = 100
     attempts: int = 6
     seed: int = 0
 
     def __post_init__(self) -> None:
         sizes = (self.neighbours, self.longest_list - self.neighbours + 1, self.leaf_size)
-        if min(*sizes, self.attempts) < 1 or not (0 < self.threshold < 1 and 0 < self.recall < 1):
+        sizes += (self.trees, self.audited, self.attempts)
+        if min(sizes) < 1 or not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise InvalidInput("sizes must be positive, and threshold and recall between 0 and 1")
 
 
@@ -86,10 +92,12 @@ def _keyed(vectors: DataFrame, key: str, vector: str, group: str | None) -> Data
 
 
 def _points(keyed: DataFrame) -> DataFrame:
+    """Nodes are numbered in the order of their digests, so ties fall alike on any cluster."""
     distinct = (
         keyed.where("digest IS NOT NULL")
         .groupBy("space", "digest", "vector")
         .agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        .orderBy("digest")
     )
     return write_scratch(distinct.withColumn("node", F.monotonically_increasing_id()))
 
@@ -105,23 +113,23 @@ def _forest_sizes(points: DataFrame, descent: Descent) -> DataFrame:
     )
 
 
-def _leaf_members(graph: DataFrame, sizes: DataFrame, attempt: int, descent: Descent) -> DataFrame:
-    """Each node once per tree, with its ``leaf``."""
+def _in_leaves(rows: DataFrame, sizes: DataFrame, attempt: int, descent: Descent) -> DataFrame:
+    """Each of the ``rows`` once per tree of its ``space``, with the ``leaf`` of its ``vector``."""
 
     def plant(vectors: pa.Array, depths: pa.Array, counts: pa.Array) -> pa.Array:
         shapes = np.stack([vectors.value_lengths(), depths, counts], axis=1)
         offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
         leaves = np.empty(offsets[-1], np.int64)
         for length, depth, count in np.unique(shapes, axis=0):
-            rows = np.flatnonzero((shapes == (length, depth, count)).all(axis=1))
+            places = np.flatnonzero((shapes == (length, depth, count)).all(axis=1))
             trees = range(attempt * count, (attempt + 1) * count)
-            found = leaves_of(vectors.take(rows), trees, depth, descent.seed)
-            leaves[offsets[rows, None] + np.arange(count)] = found
+            found = leaves_of(vectors.take(places), trees, depth, descent.seed)
+            leaves[offsets[places, None] + np.arange(count)] = found
         return pa.ListArray.from_arrays(offsets, leaves)
 
     leaves = F.arrow_udf(plant, "array<long>")("vector", "depth", "trees")
     return (
-        lookup_join(_as_members(graph, descent), sizes, "space", "inner")
+        lookup_join(rows, sizes, "space", "inner")
         .select("*", F.posexplode(leaves).alias("tree", "leaf"))
         .withColumn("leaf", F.xxhash64("space", "tree", "leaf"))
     )
@@ -217,7 +225,7 @@ def _planted(graph: _Graph, sizes: DataFrame, attempt: int, descent: Descent) ->
     An overfull leaf is first compared piece by piece, which shows its crowded nodes at a linear
     cost. Their links are counted later, so only the other nodes need to meet across the pieces.
     """
-    members = _leaf_members(graph.nodes, sizes, attempt, descent)
+    members = _in_leaves(_as_members(graph.nodes, descent), sizes, attempt, descent)
     block_size = _OVERFULL * descent.leaf_size
     overfull = write_scratch(_pieces(members, block_size).where("pieces > 1"))
     piece = F.pmod(F.xxhash64("digest", "tree", F.lit(attempt)), "pieces")
@@ -225,8 +233,9 @@ def _planted(graph: _Graph, sizes: DataFrame, attempt: int, descent: Descent) ->
     graph = _refined(graph, dealt, descent)
     if overfull.isEmpty():
         return graph
-    uncrowded = _leaf_members(graph.nodes.where("NOT crowded"), sizes, attempt, descent)
-    rest = write_scratch(lookup_join(uncrowded, overfull, "leaf", "semi"))
+    uncrowded = _as_members(graph.nodes.where("NOT crowded"), descent)
+    placed = _in_leaves(uncrowded, sizes, attempt, descent)
+    rest = write_scratch(lookup_join(placed, overfull, "leaf", "semi"))
     return _refined(graph, _paired_pieces(rest, block_size // 2), descent, keep_new=True)
 
 
@@ -250,22 +259,23 @@ def _descended(graph: _Graph, descent: Descent) -> _Graph:
 
 def _linked(graph: _Graph, descent: Descent) -> tuple[DataFrame, DataFrame]:
     """The components, and ``(node, linked)``: how many vectors in other nodes a node links to."""
+
+    def in_leaves(centres: DataFrame) -> DataFrame:
+        return _in_leaves(centres, _forest_sizes(centres, descent), 0, descent)
+
     components = connected_components(graph.bridges)
     links = _listed_links(graph.nodes, descent)
     crowd = graph.nodes.where("crowded").selectExpr("node AS other")
     parts = links.selectExpr("node", "weight AS linked")
     if not crowd.isEmpty():
-        counted, bridges = crowd_links(graph.nodes, components, descent.threshold)
+        counted, bridges = crowd_links(graph.nodes, components, descent.threshold, in_leaves)
         parts = counted.union(lookup_join(links, crowd, "other", "anti").select("node", "weight"))
         components = connected_components(components.union(bridges))
     return components, write_scratch(parts.groupBy("node").agg(F.sum("linked").alias("linked")))
 
 
-def _audit(points: DataFrame, found: DataFrame, descent: Descent) -> float:
-    """The mean share of their true links that the sampled nodes have found; 1 if they have none."""
-    sample = points.orderBy("digest").limit(descent.audited).toArrow()
-    if not sample:
-        return 1.0
+def _true_links(points: DataFrame, sample: pa.Table, descent: Descent) -> DataFrame:
+    """For each node of ``sample`` that has any, the links that are ``due`` by brute force."""
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,23 +288,46 @@ def _audit(points: DataFrame, found: DataFrame, descent: Descent) -> float:
                 yield pa.record_batch({"node": asked["node"].to_numpy(), "due": totals})
 
     parts = points.mapInArrow(brute_force, "node long, due long").where("due > 0")
-    compared = parts.groupBy("node").agg(F.sum("due").alias("due")).join(found, "node", "left")
-    return compared.selectExpr("coalesce(avg(least(zeroifnull(linked) / due, 1)), 1)").first()[0]
+    return write_scratch(parts.groupBy("node").agg(F.sum("due").alias("due")))
+
+
+def _audited(points: DataFrame, descent: Descent) -> tuple[DataFrame, bool]:
+    """The true links of a sample, and whether they are enough to tell a recall from."""
+    size = descent.audited
+    while True:
+        sample = points.orderBy("node").limit(size).toArrow()
+        truth = _true_links(points, sample, descent)
+        linked = truth.where(F.col("due") < descent.longest_list).count()
+        is_telling = linked >= descent.audited_links or len(sample) < size
+        if is_telling or size >= descent.most_audited:
+            return truth, is_telling
+        size = min(4 * size, descent.most_audited)
+
+
+def _recall(truth: DataFrame, found: DataFrame, descent: Descent) -> float | None:
+    """The mean share of their links that audited nodes have found; None if they have no link.
+
+    It is the lower of the means within and outside large groups, which would otherwise hide misses.
+    """
+    shares = truth.join(found, "node", "left").groupBy(F.col("due") < descent.longest_list)
+    means = shares.agg(F.expr("avg(least(zeroifnull(linked) / due, 1)) AS recall"))
+    return means.agg(F.min("recall")).first()[0]
 
 
-def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
     """The nodes' components and linked weights, and the recall with which they were found."""
-    sizes = _forest_sizes(points, descent)
+    full, (truth, is_telling) = _forest_sizes(points, descent), _audited(points, descent)
+    sizes = full.withColumn("trees", F.least("trees", F.lit(descent.trees))) if is_telling else full
     unlisted = points.select(
         *_POINT, F.array().cast(_LIST).alias("list"), F.expr("false AS crowded")
     )
     graph = _Graph(unlisted, points.selectExpr("node", "node AS other").limit(0))
     for attempt in range(descent.attempts):
-        graph = _descended(_planted(graph, sizes, attempt, descent), descent)
+        graph, sizes = _descended(_planted(graph, sizes, attempt, descent), descent), full
         components, found = _linked(graph, descent)
-        if (recall := _audit(points, found, descent)) >= descent.recall:
+        if (recall := _recall(truth, found, descent)) is None or recall >= descent.recall:
             break
-    if recall < descent.least_recall:
+    if recall is not None and recall < descent.least_recall:
         raise InvalidInput(f"recall is only {recall:.3f}; allow more attempts or larger leaves")
     return components, found, recall
 
@@ -313,8 +346,9 @@ def near_duplicate_vectors(
     equal. No pair below the threshold is linked. A component is named by its lowest key, which is
     the one kept. A row links with nothing if its key, group or vector is null, or the vector is
     zero or has a null or non-finite component; a null key gives a null component, and is kept.
-    Every row is a vector, so a repeated row links with its twin. Other columns are not read, and no
-    rows give no rows.
+    Every row is a vector, so a repeated row links with its twin. Equal cosines are ordered by a
+    hash of the vectors. Other columns are not read, and no rows give no rows. The recall is null if
+    the audit met no link between different vectors.
     """
     keyed = _keyed(vectors, key, vector, group)
     points = _points(keyed)
@@ -329,7 +363,7 @@ def near_duplicate_vectors(
             "zeroifnull(linked) + zeroifnull(weight - 1)",
             "coalesce(lowest, id)",
             "coalesce(lowest = id, true)",
-            f"{recall!r}D",
+            "double(NULL)" if recall is None else f"{recall!r}D",
         )
         .toDF(key, "n_links", "component_id", "kept", "recall")
     )

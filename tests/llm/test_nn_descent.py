@@ -90,6 +90,36 @@ def test_descent_finds_the_links_that_few_trees_miss(spark, monkeypatch):
         search(spark, vectors, descent)
 
 
+def test_descent_from_two_trees_finds_lone_pairs_at_the_threshold(spark, monkeypatch):
+    units = clusters([1] * 4_000, 0, 7)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    first, aside = units[:500], units[500:1_000]
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    units[500:1_000] = 0.935 * first + math.sqrt(1 - 0.935**2) * aside
+    descent = Descent(trees=2, attempts=1)
+    assert sum(row[1] for row in search(spark, units, descent)) >= 0.9 * 1_000
+
+    monkeypatch.setattr(nn_descent, "_descended", lambda graph, descent: graph)
+    with pytest.raises(InvalidInput, match="recall is only 0.8"):
+        search(spark, units, descent)
+
+
+def test_the_audit_grows_until_it_holds_links_and_reports_null_without_any(spark):
+    def points_of(sizes: list[int]):
+        vectors = clusters(sizes, 0.05, 8).tolist()
+        rows = spark.createDataFrame([(n, x, 0) for n, x in enumerate(vectors)], SCHEMA)
+        return rows, nn_descent._points(nn_descent._keyed(rows, "vec_id", "embedding", None))
+
+    descent = Descent(audited=10, most_audited=640, audited_links=10)
+    truth, is_telling = nn_descent._audited(points_of([1] * 960 + [2] * 20)[1], descent)
+    assert is_telling and 10 <= truth.count() < 40
+
+    rows, points = points_of([1] * 1_000)
+    assert not nn_descent._audited(points, descent)[1]
+    assert {row.recall for row in near_duplicate_vectors(rows, descent).collect()} == {None}
+
+
 def test_odd_rows(spark):
     def at_cosine(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]

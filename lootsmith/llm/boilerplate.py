@@ -30,7 +30,7 @@ def _line_keys(host: Column, text: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, ratio: float, min_pages: int, *, host: str = "source", text: str = "text"
+    docs: DataFrame, ratio: float, *, host: str = "source", text: str = "text"
 ) -> DataFrame:
     """``(host, line, pages, host_pages)`` for each boilerplate line; ``line`` is its hash.
 
@@ -42,12 +42,11 @@ def boilerplate_lines(
         docs.select(F.col(host).alias("host"), F.explode(keys).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(min_pages, 2))
+        .where("pages > 1")
     )
     totals = counts.where("line IS NULL").selectExpr("host", "pages AS host_pages")
     shares = lookup_join(counts.where("line IS NOT NULL"), totals, "host", "inner", null_safe=True)
-    share = F.col("pages") / F.col("host_pages")
-    return shares.where((share > ratio) & ((F.col("pages") >= min_pages) | (share > 0.5)))
+    return shares.where(F.col("pages") / F.col("host_pages") > ratio)
 
 
 def _mark_by_constant(docs: DataFrame, lines: list[int], host: Column, text: Column) -> DataFrame:
@@ -69,38 +68,53 @@ def _mark_by_join(docs: DataFrame, lines: DataFrame, host: Column, text: Column)
     return attach(docs, page, dropped, "page")
 
 
-def drop_boilerplate_lines(
-    docs: DataFrame,
-    ratio: float = 0.02,
-    min_pages: int = 5,
-    *,
-    host: str = "source",
-    text: str = "text",
-    counts: bool = True,
+def _marked_pages(
+    docs: DataFrame, voters: DataFrame, ratio: float, host: str, text: str
 ) -> DataFrame:
-    """Remove from ``text`` every line that is on more than ``ratio`` of its host's pages.
-
-    The line must also be on ``min_pages`` pages, or else on two or more that are over half of its
-    host. Otherwise a host with few pages would lose every text that it has twice, or even once.
-    Lines end at ``\\n`` and are compared without the white space around them. A line counts once
-    per page, and all its occurrences go. A share exactly at ``ratio`` stays, as do blank lines.
-
-    Every row is a page, also a repeated one, and every row is returned. Null hosts form one host.
-    A null text stays null and counts as a page without lines. With ``counts``, ``n_lines`` and
-    ``n_dropped_lines`` are added in place of any columns of those names; all others pass through.
-    """
-    lines = write_scratch(boilerplate_lines(docs, ratio, min_pages, host=host, text=text))
+    """Each ``row`` with its ``lines``, and the places of those ``dropped`` by the ``voters``."""
+    lines = write_scratch(boilerplate_lines(voters, ratio, host=host, text=text))
     first = [row.line for row in lines.select("line").take(INLINE_LINES + 1)]
     if len(first) <= INLINE_LINES:
         marked = _mark_by_constant(docs, first, F.col(host), F.col(text))
     else:
         marked = _mark_by_join(docs, lines.select("host", "line"), F.col(host), F.col(text))
     # The generator keeps the optimizer from splitting the text again for each kept line.
-    pages = marked.select(
+    return marked.select(
         "row",
         F.expr("coalesce(dropped, array()) AS dropped"),
         F.explode(F.array(F.split(F.col("row")[text], "\n"))).alias("lines"),
     )
+
+
+def drop_boilerplate_lines(
+    docs: DataFrame,
+    ratio: float = 0.02,
+    *,
+    copy_share: float | None = None,
+    host: str = "source",
+    text: str = "text",
+    counts: bool = True,
+) -> DataFrame:
+    """Remove from ``text`` every line that recurs on more than ``ratio`` of its host's pages.
+
+    Equal shares get equal verdicts on hosts of any size; a line on one page does not recur. Lines
+    end at ``\\n`` and are compared without the white space around them. A line counts once per
+    page, and all its occurrences go. A share exactly at ``ratio`` stays, as do blank lines.
+
+    The lines of a duplicated article recur too. With ``copy_share``, a page that would lose that
+    share of its text is taken for such a copy, and the lines are counted again without those pages.
+    They then lose the site's boilerplate but keep their article, for a near-duplicate search.
+
+    Every row is a page, also a repeated one, and every row is returned; no rows give no rows. Texts
+    of any length are read whole. Null hosts form one host. A null text stays null and counts as a
+    page without lines. With ``counts``, ``n_lines`` and ``n_dropped_lines`` are added in place of
+    any columns of those names; all others pass through.
+    """
+    pages = _marked_pages(docs, docs, ratio, host, text)
+    if copy_share is not None:
+        lost = F.expr("aggregate(dropped, 0L, (sum, at) -> sum + octet_length(lines[at]) + 1)")
+        is_copy = lost >= copy_share * (F.octet_length(or_empty(F.col("row")[text])) + 1)
+        pages = _marked_pages(docs, unpack_row(pages.where(~is_copy), {}), ratio, host, text)
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])")
     outputs = {text: F.when(F.isnotnull("lines"), F.array_join(kept, "\n"))}
     if counts:

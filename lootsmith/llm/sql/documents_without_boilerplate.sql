@@ -8,8 +8,7 @@ WITH pages AS (
                  generate_subscripts(lines, 1) AS place FROM pages)
 ), judged AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, trimmed) AS on_pages,
-           trimmed <> '' AND on_pages / host_pages > 0.02
-               AND (on_pages >= 5 OR (on_pages >= 2 AND on_pages / host_pages > 0.5)) AS dropped
+           trimmed <> '' AND on_pages > 1 AND on_pages / host_pages > 0.02 AS dropped
     FROM placed
 )
 SELECT p.doc_id, p.source,

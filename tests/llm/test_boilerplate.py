@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 from lootsmith.llm import boilerplate
 from lootsmith.llm.boilerplate import drop_boilerplate_lines, host_of
 from tests.helpers import final_plan, plans_for_large_tables
-from tests.llm.corpus import documents, with_extra_columns
+from tests.llm.corpus import documents, prose, with_extra_columns
 
 
 @pytest.fixture(params=["inlined", "joined"])
@@ -34,7 +37,7 @@ def test_a_line_goes_only_where_its_host_overuses_it(spark, either_path):
         ((9, f"{long_text}\nfooter", None), long_text),
     ]
     docs = with_extra_columns(documents(spark, [row for row, _ in cases]), "row", "n_lines", "page")
-    result = drop_boilerplate_lines(docs, ratio=0.5, min_pages=2)
+    result = drop_boilerplate_lines(docs, ratio=0.5)
     rows = result.collect()
 
     assert result.columns == [*docs.columns, "n_dropped_lines"]
@@ -44,9 +47,9 @@ def test_a_line_goes_only_where_its_host_overuses_it(spark, either_path):
     assert (counts[1], counts[4], counts[9]) == ((5, 2), (0, 0), (30_001, 1))
 
 
-def test_a_line_on_most_pages_of_a_small_host_goes(spark, either_path):
-    goes = [(2, 2), (2, 3), (4, 4), (4, 7), (5, 10)]
-    stays = [(1, 1), (1, 2), (2, 4), (4, 10), (2, 50)]
+def test_equal_shares_get_equal_verdicts_on_hosts_of_any_size(spark, either_path):
+    goes = [(2, 2), (2, 3), (4, 4), (4, 7), (2, 5), (4, 10), (8, 20), (2, 50), (20, 500)]
+    stays = [(1, 1), (1, 2), (2, 100), (4, 200), (10, 500)]
     rows, expected = [], []
     for footers, pages in goes + stays:
         for page in range(pages):
@@ -57,6 +60,26 @@ def test_a_line_on_most_pages_of_a_small_host_goes(spark, either_path):
     assert sorted(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_random_hosts_equal_a_plain_count(spark, either_path):
+    draws = random.Random(2)
+    hosts = [f"host {int(draws.paretovariate(0.7))}" for _ in range(1_500)]
+    pages = [[f"line {int(draws.paretovariate(0.4))}" for _ in range(6)] for _ in hosts]
+    sizes = Counter(hosts)
+    on_pages = Counter((host, line) for host, page in zip(hosts, pages) for line in set(page))
+    gone = {key for key, count in on_pages.items() if count > 1 and count / sizes[key[0]] > 0.02}
+    expected = [[x for x in page if (host, x) not in gone] for host, page in zip(hosts, pages)]
+    docs = documents(spark, zip(range(len(pages)), map("\n".join, pages), hosts))
+    cleaned = sorted(drop_boilerplate_lines(docs).collect())
+    assert [row.text for row in cleaned] == list(map("\n".join, expected))
+
+
+def test_copies_of_an_article_can_keep_it_and_still_lose_the_footer(spark, either_path):
+    bodies = [prose(80, min(n, 95)) for n in range(100)]
+    docs = documents(spark, [(n, f"{body}\nfooter", "a") for n, body in enumerate(bodies)])
+    cleaned = sorted(drop_boilerplate_lines(docs, copy_share=0.8).collect())
+    assert [row.text for row in cleaned] == bodies
+
+
 def test_texts_are_not_shuffled_when_the_boilerplate_is_short(spark):
     docs = documents(spark, [(n, f"menu\n{n}", "a") for n in range(10)])
     assert "Exchange" not in final_plan(drop_boilerplate_lines(docs))

@@ -13,30 +13,45 @@ from pyspark.sql import functions as F
 from lootsmith.functions.columns import update_columns
 from lootsmith.llm.boilerplate import drop_boilerplate_lines
 from lootsmith.llm.bpe import encode_documents
+from lootsmith.llm.columns import WORD
 from lootsmith.llm.minhash import drop_near_duplicates
 from lootsmith.llm.mixing import mix_sources
 from lootsmith.llm.quality_rules import filter_by_rules
 from lootsmith.llm.queries import read_texts, word_vocabulary
 from lootsmith.session import write_scratch
 
+_COPY_SHARE = 0.5
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each text is judged alone and whole, however long, so repeated rows stay or go together. Other
+    columns pass through whatever their names, and no rows give no rows.
+    """
     return filter_by_rules(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's recurring lines and update ``n_chars``. Emptied rows stay too."""
-    stripped = drop_boilerplate_lines(docs, counts=False)
-    if "n_chars" not in stripped.columns:
-        return stripped
-    return update_columns(stripped, {"n_chars": F.length("text")})
+    """Remove each source's recurring lines, update ``n_chars``, and drop rows left without a word.
+
+    A page of mostly recurring lines is a copy of an article: it has no say in what is boilerplate,
+    so that the next stage can keep one such copy whole. Null sources form one source, and repeated
+    rows each count. Texts of any length are read whole. Other columns pass through whatever their
+    names, and no rows give no rows.
+    """
+    stripped = drop_boilerplate_lines(docs, copy_share=_COPY_SHARE, counts=False)
+    filled = stripped.where(F.col("text").rlike(WORD))
+    if "n_chars" not in filled.columns:
+        return filled
+    return update_columns(filled, {"n_chars": F.length("text")})
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the lowest id of each group that shares 80% of its 5-word shingles.
 
-    Rows without words or without an id belong to no group and stay.
+    Rows without words or without an id belong to no group and stay. Texts of any length are
+    compared whole. Other columns pass through whatever their names, and no rows give no rows.
     """
     return drop_near_duplicates(docs)
 
@@ -44,13 +59,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin documents, under their own ids, until the sources weigh 5, 2, 1 in turn.
 
-    Null sources form one source, which comes last.
+    Null sources form one source, which comes last. A null or empty text weighs nothing, a long one
+    is never cut, and repeated rows draw alike. Other columns pass through whatever their names, and
+    no rows give no rows.
     """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replace each row's whole text by its ``token_ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens, and repeated rows agree. The new columns replace any of the
+    same name, all others pass through, and no rows give no rows.
+    """
     return encode_documents(docs, word_vocabulary()).drop("text")
 
 

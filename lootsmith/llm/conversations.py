@@ -220,8 +220,8 @@ def conversation_digests(
 ) -> DataFrame:
     """``(key, sha256)``: the hex digest of each conversation's ``role:text`` lines, in order.
 
-    SHA-256 cannot be split, so one task reads a whole conversation, but as a stream from a sort that
-    may spill. Null roles and texts are empty, and equal turns go by their lines.
+    SHA-256 cannot be split, so one task reads a whole conversation, but as a stream from a sort
+    that may spill. Null roles and texts are empty, and equal turns go by their lines.
     """
     line = F.concat(or_empty(role), F.lit(":"), or_empty(text)).cast("binary")
     lines = turns.select(F.col(key), F.col(turn), line).toDF("conversation", "turn", "line")

@@ -33,15 +33,16 @@ class Mixture:
     the sources in code-point order, null last. The mix has ``budget`` times the corpus's size. No
     source is taken more than ``max_epochs`` times; its excess is shared among the others by weight.
 
-    One long document can throw a small source far off its target, so each source tries ``seeds``
-    hash seeds and uses the one that comes nearest. With 1, all draws are independent.
+    Each extra copy is an independent draw, so one long document can throw a small source off its
+    target. Where the totals matter more than the chances, let each source try several ``seeds``
+    and use the one that comes nearest.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5.0, 2.0, 1.0)
     budget: float = 1.0
     max_epochs: float = 3.0
     seed: int = 0
-    seeds: int = 16
+    seeds: int = 1
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -112,15 +113,17 @@ def mixing_plan(
     text: str = "text",
 ) -> DataFrame:
     """Per ``source``: its ``source_size``, ``weight``, ``target``, ``rate`` and hash ``seed``."""
-    sized = write_scratch(
-        docs.select(
-            F.col(source).alias("source"),
-            F.xxhash64(key, text).alias("document"),
-            word_count(text).alias("size"),
-        )
+    sized = docs.select(
+        F.col(source).alias("source"),
+        F.xxhash64(key, text).alias("document"),
+        word_count(text).alias("size"),
     )
+    if mixture.seeds > 1:
+        sized = write_scratch(sized)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = _with_rates(_weighted(sizes, mixture.weights), mixture)
+    if mixture.seeds == 1:
+        return rates.withColumn("seed", F.lit(0))
     trials = (
         lookup_join(sized, rates, "source", "inner", null_safe=True)
         .withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(mixture.seeds - 1))))

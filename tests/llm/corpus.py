@@ -8,6 +8,9 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh64_intdigest
+
+from tests.by_hand import as_long, dice
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a b c", "ΟΔΟΣ İß 😀 é", "\x00\x1c"]
@@ -38,6 +41,14 @@ def with_extra_columns(df: DataFrame, *names: str) -> DataFrame:
     return df.selectExpr("*", *(f"'{name}' AS `{name}`" for name in names))
 
 
+def extra_copy_draw(key: int | None, text: str | None) -> float:
+    """The draw that decides whether a mix has one more copy of this document."""
+    state = 42
+    for part in (as_long(key), None if text is None else text.encode()):
+        state = state if part is None else xxh64_intdigest(part, state)
+    return dice(state.to_bytes(8, "little"), as_long(0), seed=0)("extra copy")
+
+
 def lowest_connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

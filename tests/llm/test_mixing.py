@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
 from lootsmith.llm.mixing import Mixture, assign_copies, mix_sources, mixing_plan
+from lootsmith.llm.queries import source_mix
 from tests.helpers import assert_binomial, session_settings
-from tests.llm.corpus import documents, prose, with_extra_columns
+from tests.llm.corpus import documents, extra_copy_draw, prose, with_extra_columns, words_of
 
 
 def test_targets_by_hand(spark):
@@ -34,7 +37,7 @@ def test_copies_follow_the_rate_whatever_the_partitioning(spark, at_scale):
     docs = documents(
         spark, [(n, "two words", "ab"[n % 2]) for n in range(4_000)] + [(-1, "x y", "c")]
     )
-    mixture = Mixture({"a": 23, "b": 7}, budget=12_000 / 8_002, seeds=1)
+    mixture = Mixture({"a": 23, "b": 7}, budget=12_000 / 8_002)
     copies = dict(assign_copies(docs, mixture).select("doc_id", "copies").collect())
 
     assert copies.pop(-1) == 0
@@ -55,8 +58,35 @@ def test_weights_are_dealt_in_order_to_many_sources(spark, at_scale):
     assert sum(row.target for row in plan) == pytest.approx(3_000)
 
 
-def test_even_small_sources_come_near_their_targets(spark, sample_tables):
-    mixed = assign_copies(spark.read.parquet(f"{sample_tables}/documents.parquet")).toPandas()
+def test_the_job_equals_a_mix_worked_out_row_by_row(spark, sample_tables):
+    docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()
+    sizes, targets = Counter(), {}
+    for row in docs:
+        sizes[row["source"]] += len(words_of(row["text"]))
+    weights = dict(zip(sorted(sizes), cycle([5, 2, 1])))
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {name: 3 * sizes[name] for name, x in weights.items() if x * level > 3 * sizes[name]}
+        targets |= full or {name: weight * level for name, weight in weights.items()}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+
+    found = {row.doc_id: row for row in source_mix(spark, sample_tables).collect()}
+    taken, variance = Counter(), Counter()
+    for row in docs:
+        source, size, got = row["source"], len(words_of(row["text"])), found[row["doc_id"]]
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        luck = extra_copy_draw(row["doc_id"], row["text"])
+        assert (got.size, got.source_size) == (size, sizes[source])
+        assert got.target == pytest.approx(targets[source])
+        assert got.taken == size * (whole + (luck < fraction))
+        taken[source] += got.taken
+        variance[source] += size**2 * fraction * (1 - fraction)
+    assert all(abs(taken[name] - targets[name]) <= 4 * variance[name] ** 0.5 for name in sizes)
+
+
+def test_a_choice_of_seeds_brings_even_small_sources_near_their_targets(spark, sample_tables):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    mixed = assign_copies(docs, Mixture(seeds=16)).toPandas()
     sources = mixed.groupby("source").agg({"taken": "sum", "target": "first"})
     assert (sources.taken / sources.target).between(0.9, 1.1).all()
     assert (mixed.taken <= 3 * mixed["size"]).all()

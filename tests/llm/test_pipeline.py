@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,14 @@ from lootsmith.llm.bpe import Codec
 from lootsmith.plain_sql import plain_sql
 from lootsmith.session import write_scratch
 from tests.helpers import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extra_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    extra_copy_draw,
+    prose,
+    with_extra_columns,
+    words_of,
+)
 
 
 @pytest.mark.parametrize(
@@ -30,13 +39,35 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
     assert sorted(row.doc_id for row in result if row.source == "a") == [0, 0, 0, 1, 1, 1]
-    assert sum(row.source == "b" for row in result) == 8
+    # Source b may give 800 of its 1,200 words, so each of its documents has two chances in three.
+    lucky = [n for n in range(2, 14) if extra_copy_draw(n, bodies[n]) < 2 / 3]
+    assert sorted(row.doc_id for row in result if row.source == "b") == lucky
     texts = [bodies[row.doc_id] for row in result]
     expected = Codec(queries.word_vocabulary()).encode(texts).to_pylist()
     assert [row.token_ids for row in result] == expected
     assert [row.n_chars for row in result] == list(map(len, texts))
 
 
+def test_one_copy_of_a_duplicated_article_survives_and_no_emptied_row(spark):
+    footer = prose(12, "footer")
+    rows = [(n, f"{prose(80, min(n, 95))}\n{footer}", "a") for n in range(100)]
+    docs = documents(spark, [*rows, (100, footer, "a")])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = write_scratch(stage(spark, docs, ""))
+    assert sorted(docs.collect()) == [(n, prose(80, n), "a") for n in range(96)]
+
+
+def mixed_by_hand(rows: list[tuple]) -> list[int | None]:
+    """The ids in a mix of the source ``a``, which weighs 5, and the rows without one."""
+    sizes, ids = Counter(), []
+    for _, text, *source in rows:
+        sizes[bool(source)] += len(words_of(text))
+    for key, text, *source in rows:
+        whole, fraction = divmod((5 if source else 2) / 7 * sizes.total() / sizes[bool(source)], 1)
+        ids += [key] * int(whole + (extra_copy_draw(key, text) < fraction))
+    return ids
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, prose(20_000, 1), "a"), *[(9, prose(9_000, 2))] * 2]
@@ -45,6 +76,14 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, name, stage):
     result = write_scratch(stage(spark, docs, ""))
     assert {tuple(row[name] for name in clashing) for row in result.collect()} == {tuple(clashing)}
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+    expected = {
+        "quality_rules": [None, 9, 9],
+        "line_dedup": [3, 4, 5, 6, None, 9, 9],
+        "minhash_near_dedup": [*range(7), None, 9],
+        "source_mixing": mixed_by_hand(rows),
+        "bpe_encoding": [*range(7), None, 9, 9],
+    }
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected[name])
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from decimal import Decimal
+from functools import partial
+
 import pytest
 
+from lootsmith.errors import InvalidInput
+from lootsmith.plans import remapping, stages
 from lootsmith.reports import audits, balance, nested_loot, preflight, rolls
-from lootsmith.schemas import CATALOG, ITEMS, LINEAGE, LIVE_LOOT
+from lootsmith.reports.loot import late_drops_by_day, loot_list_coverage
+from lootsmith.schemas import CATALOG, DROPS, ITEMS, LINEAGE, LIVE_LOOT
 from tests.helpers import assert_same_rows
-from tests.worlds import item, loot, row_of, weapon, write_world
+from tests.worlds import START, item, loot, row_of, weapon, write_world
 
 ONE_OPEN_SLOT = {f"spellid_{n}": 9 for n in range(2, 6)}
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_job(job, items=(), lineage=(), creatures=(), shared=(), catalog=()):
+    def run_job(job, items=(), lineage=(), creatures=(), shared=(), catalog=(), drops=()):
         tables = {
             ITEMS: list(items),
             LINEAGE: [row_of(LINEAGE, *link) for link in lineage],
             LIVE_LOOT["creature"]: list(creatures),
             LIVE_LOOT["reference"]: list(shared),
             CATALOG: [row_of(CATALOG, *effect) for effect in catalog],
+            DROPS: list(drops),
         }
         return job(spark, write_world(tmp_path, tables))
 
@@ -183,3 +191,164 @@ def test_factor_correlations(run):
         ("block", "stat_value2", 3, None),
         ("stat_value1", "stat_value2", 2, None),
     )
+
+
+PEERS = [
+    dealing(1, 70),
+    dealing(2, 100) | {"class": None},  # no weapon, yet it sets the maximum
+    dealing(3, 10),  # 1.0536 before the cap
+    dealing(4, 999, delay=0),
+    dealing(5, 999, subclass=None),
+    dealing(6, 0, subclass=1),
+    dealing(7, 1, subclass=2),
+    dealing(8, None, subclass=3),
+    item(9, subclass=4),
+    dealing(10, -1, subclass=5),
+    dealing(11, -50, subclass=5),  # fifty times a negative maximum
+]
+
+
+def test_subclass_maxima(run):
+    expected = (0, 3, 100.0, 70.0), (1, 1, 0.0, 0.0), (2, 1, 1.0, 1.0), (3, 1, None, None)
+    assert_rows(run(stages.subclass_max_dps, PEERS), *expected, (5, 2, -1.0, -1.0))
+
+
+def test_effect_thresholds(run):
+    assert_rows(
+        run(stages.weapon_effect_thresholds, PEERS),
+        (1, 0, 70.0, 100.0, Decimal("0.9250")),
+        (3, 0, 10.0, 100.0, Decimal("0.9750")),
+        (4, 0, None, 100.0, None),
+        (6, 1, 0.0, 0.0, None),
+        (7, 2, 1.0, 1.0, Decimal("0.8607")),
+        (8, 3, None, None, None),
+        (10, 5, -1.0, -1.0, Decimal("0.8607")),
+        (11, 5, -50.0, -1.0, Decimal("-0.9999")),
+    )
+
+
+def test_effect_lookup(run):
+    slots = {"spellid_1": 7, "spellid_2": None, "spellid_3": -1, "spellid_5": 7}
+    items = [item(1, **slots, spelltrigger_1=2, spellppmrate_5=None), item(2)]
+    assert_rows(
+        run(stages.item_effect_lookup, items, catalog=[(7, "Spark", 3)]),
+        (1, 1, 7, 2, 0.0, -1, "Spark", 3),
+        (1, 3, -1, 0, 0.0, -1, None, None),
+        (1, 5, 7, 0, None, -1, "Spark", 3),
+    )
+
+
+def test_remappable_rows_and_list_coverage(run):
+    rotating, only_copy_0 = loot(1, 7), loot(1, 8)
+    tables = {
+        "lineage": [(100, 7, 0), (101, 7, 1), (102, 7, 49), (103, 7, 50), (104, 8, 0)],
+        "creatures": [rotating, rotating, only_copy_0, loot(1, 101), loot(1, None, 1)],
+        "shared": [only_copy_0],
+    }
+    remappable = run(remapping.remappable_loot_rows, **tables).select("loot_table", "item")
+    assert_rows(remappable, *[("creature", 7)] * 2, ("creature", 8), ("reference", 8))
+    coverage = run(loot_list_coverage, **tables)
+    assert_rows(coverage, ("creature", 1, 5, 2, 0.4, 2), ("reference", 1, 1, 0, 0.0, 0))
+
+
+def test_the_funnel_the_excluded_names_and_the_copies(run):
+    items = [
+        weapon(1, 5.0, name="Gladiator"),  # the first failed test counts
+        item(2, quality=3),
+        item(3, quality=3, itemlevel=115),
+        item(4, name="Old HIGH Warlord Cap", requiredreputationfaction=9),
+        item(5, name="chancellor's Cap"),
+        item(6, name="A Chancellor's Cap"),
+        item(7, name=None),
+        item(8, requiredreputationfaction=None),
+        item(9, None, quality=None),
+        item(500),
+    ]
+    tables = items, [(500, 3, 0)]
+    assert_rows(
+        run(preflight.eligibility_funnel, *tables),
+        *[(2, 4, "kind", 1), (None, None, "kind", 1), (4, 3, "level", 1), (4, 4, "name", 3)],
+        *[(4, 4, "reputation", 1), (4, 3, "eligible", 1), (4, 4, "eligible", 1)],
+    )
+    excluded = run(stages.items_excluded_by_name, *tables)
+    assert_rows(excluded, (5, "chancellor's Cap", 4, 120), (7, None, 4, 120))
+    copies = [items[2 if key % 2 else 5] | {"entry": key} for key in range(11, 111)]
+    assert_same_rows(run(stages.unrolled_copies, *tables), copies)
+
+
+def test_late_drops(run):
+    def drop(key: int, dropped: float | None, logged: float) -> dict:
+        times = (days if days is None else START + timedelta(days) for days in (dropped, logged))
+        return row_of(DROPS, key, *times, 1, "creature", 1, 1, 1)
+
+    drops = [drop(1, -0.001, 0), *[drop(2, 0, 0.999)] * 2, drop(3, 0.5, 3), drop(4, 1, 0.5)]
+    result = run(late_drops_by_day, drops=[*drops, drop(5, None, 9)])
+    assert_rows(result, (-1, 1, 1, 0, 1), (0, 2, 1, 0, 3), (1, 1, 0, 1, 0))
+
+
+def test_roll_factors_and_socket_gains(run):
+    items = [
+        item(1, armor=10, block=None, socketcolor_1=-1, socketcolor_2=None, socketcolor_3=2),
+        item(10, armor=5, block=3, stat_value1=3, socketcolor_1=8, socketcolor_2=8),
+        item(11, armor=10, socketcolor_3=2),
+        item(12, armor=30),
+        item(13, armor=None),
+        item(14, armor=77, socketcolor_1=8),  # its source is gone
+    ]
+    tables = items, [*((10 + n, 1, n) for n in range(4)), (14, 2, 0), (15, 1, 5)]
+    factors = run(rolls.roll_factor_profile, *tables)
+    assert_rows(factors, ("armor", 3, 0.5, 3.0, 1.5, (3.5 / 3) ** 0.5, 1, 1, 1))
+    gains = run(rolls.socket_gain_rates, *tables)
+    assert_rows(gains, (4, 1, 4, 1, 0.25, 0.25), (4, 2, 4, 0, 0.0, -1.0))
+
+
+def test_inversion_risk(run):
+    items = [weapon(1, 90.0, 90.0), weapon(2, 90.0, 120.0), weapon(3, 80.0, 60.0)]
+    items += [weapon(4, 0.0, 0.0), weapon(5, 100.0, 125.0), weapon(10, 9.0, 8.0), weapon(11)]
+    # For item 5, U > 1.25 V is a triangle with legs of 0.075 and 0.06, in a square of side 0.3.
+    result = run(balance.damage_inversion_risk, items, [(10, 1, 0), (11, 1, 1), (12, 1, 2)])
+    assert_rows(result, (1, 0.5, 2, 1), (3, 1.0, 0, 0), (5, 0.025, 0, 0))
+
+
+def test_best_variants(run):
+    items = [weapon(10), item(11, armor=9), item(12, block=4, armor=5), item(13, stat_value7=1)]
+    items += [item(14, dmg_min1=None, dmg_max1=1.0), item(20)]
+    lineage = [*((10 + n, 1, n) for n in range(5)), (20, 2, 49)]
+    assert_rows(
+        run(balance.best_variants_per_item, items, lineage),
+        *[(1, 1, 14, 4, 1.0, 0, 0), (1, 2, 13, 3, 0.0, 1, 0), (1, 3, 11, 1, 0.0, 0, 9)],
+        (2, 1, 20, 49, 0.0, 0, 0),
+    )
+
+
+def test_tier_overlap(run):
+    higher = [dealing(n, dps, itemlevel=200) for n, dps in enumerate([40, 40, 50, 60, None])]
+    others = [dealing(5, 1), dealing(6, 1, itemlevel=200, subclass=1)]
+    variants = [dealing(10, 50), dealing(11, 1, itemlevel=200), dealing(12, 50, itemlevel=None)]
+    lineage = [(10 + n, 5, n) for n in range(3)]
+    result = run(balance.weapon_tier_overlap, higher + others + variants, lineage)
+    assert_rows(result, (10, 0, 120, 50.0, 4, 2), (11, 0, 200, 1.0, 0, 0))
+
+
+def test_cycles_of_lists(run):
+    edges = [(9, 1), (1, 2), (1, 2), (2, 3), (3, 1), (3, 2), (3, 4), (4, 99), (5, 5), (6, None)]
+    result = run(nested_loot.reference_cycles, shared=[loot(a, None, b) for a, b in edges])
+    assert_rows(result, (1, 1, 3, 3), (2, 1, 3, 2), (3, 1, 3, 2), (5, 5, 1, 1))
+
+
+def test_the_impact_of_a_catalogue_file(run, tmp_path):
+    file = tmp_path / "effects.csv"
+    job = partial(preflight.catalog_file_impact, file=str(file))
+    items = [item(1, spellid_1=7, spellid_2=7, spellid_3=99), item(10, spellid_1=7, spellid_5=8)]
+    tables = {"lineage": [(10, 1, 0)], "catalog": [(6, "Same", 1), (7, "Old", 2), (8, "Gone", 3)]}
+    file.write_text("name,spell_id,power\r\nSame,6,1\r\n\r\nRenamed,7,5\r\nNew,9,4\r\n")
+    assert_rows(
+        run(job, items, **tables),
+        (6, "Same", "unchanged", 1, 1, 0, 0),
+        (7, "Renamed", "repowered", 2, 5, 2, 1),
+        (8, "Gone", "withdrawn", 3, None, 0, 1),
+        (9, "New", "added", None, 4, 0, 0),
+    )
+    file.write_text("name,spell_id,power\nSame,6,1\nAgain,6,2\n")
+    with pytest.raises(InvalidInput, match="line 3: duplicate"):
+        run(job, items, **tables)

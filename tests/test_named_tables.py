@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,8 @@ from lootsmith.cli import main
 from lootsmith.errors import InvalidInput, PublishConflict
 from lootsmith.plans import named_tables, refresh
 from lootsmith.schemas import CATALOG, ITEM_CHANGES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
-from lootsmith.session import shared_folder
+from lootsmith.session import run_folder
+from lootsmith.sources.files import list_names
 from lootsmith.sources.game import stack_loot
 from lootsmith.sources.warehouse import Warehouse
 from tests import by_hand
@@ -93,7 +93,7 @@ def test_publishing_and_a_rerun_with_another_seed(spark, world, world_tables, da
 
     def working_data() -> tuple[set, set]:
         tables = {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()}
-        return tables, set(Path(shared_folder(spark)).glob("*/*/*"))
+        return tables, set(list_names(spark, run_folder(spark)))
 
     summary = named_tables.publish_named_tables(spark, world_tables, database)
 

@@ -86,8 +86,9 @@ def test_only_partitions_with_new_rows_are_overwritten(spark, warehouse, databas
 
 def test_all_scratch_of_a_run_lies_in_one_folder(spark):
     tables = write_scratch(spark.range(1)), Warehouse(spark).replace("t", spark.range(1))
-    assert run_folder(spark).endswith(f"/lootsmith/{spark.sparkContext.applicationId}")
-    assert all(run_folder(spark) in file for table in tables for file in table.inputFiles())
+    folder = f"/lootsmith/{spark.sparkContext.applicationId}"
+    assert run_folder(spark).endswith(folder)
+    assert all(f"{folder}/" in file for table in tables for file in table.inputFiles())
 
 
 class TestBucketedJoin:

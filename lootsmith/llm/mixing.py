@@ -104,22 +104,17 @@ def _copies(mixture: Mixture) -> Column:
     return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
 
 
-def mixing_plan(
-    docs: DataFrame,
-    mixture: Mixture = Mixture(),
-    *,
-    key: str = "doc_id",
-    source: str = "source",
-    text: str = "text",
-) -> DataFrame:
-    """Per ``source``: its ``source_size``, ``weight``, ``target``, ``rate`` and hash ``seed``."""
-    sized = docs.select(
+def _sized(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
+    """All that a mix needs to know of each row."""
+    return docs.select(
+        F.col(key).alias("key"),
         F.col(source).alias("source"),
         F.xxhash64(key, text).alias("document"),
         word_count(text).alias("size"),
     )
-    if mixture.seeds > 1:
-        sized = write_scratch(sized)
+
+
+def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = _with_rates(_weighted(sizes, mixture.weights), mixture)
     if mixture.seeds == 1:
@@ -134,6 +129,43 @@ def mixing_plan(
     return write_scratch(trials.groupBy(*rates.columns).agg(nearest))
 
 
+def mixing_plan(
+    docs: DataFrame,
+    mixture: Mixture = Mixture(),
+    *,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> DataFrame:
+    """Per ``source``: its ``source_size``, ``weight``, ``target``, ``rate`` and hash ``seed``."""
+    sized = _sized(docs, key, source, text)
+    return _plan(write_scratch(sized) if mixture.seeds > 1 else sized, mixture)
+
+
+def mixing_manifest(
+    docs: DataFrame,
+    mixture: Mixture = Mixture(),
+    *,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> DataFrame:
+    """Each row's ``key`` and the columns of ``assign_copies``, with the same results for odd rows.
+
+    No other column is returned, so every text, however long, is read and counted only once.
+    """
+    sized = write_scratch(_sized(docs, key, source, text))
+    planned = lookup_join(sized, _plan(sized, mixture), "source", null_safe=True)
+    return planned.withColumn("copies", _copies(mixture)).select(
+        F.col("key").alias(key),
+        "size",
+        "source_size",
+        "target",
+        F.expr("copies * size AS taken"),
+        "copies",
+    )
+
+
 def _planned(docs: DataFrame, mixture: Mixture, key: str, source: str, text: str) -> DataFrame:
     plan = mixing_plan(docs, mixture, key=key, source=source, text=text)
     return (

@@ -16,7 +16,7 @@ from lootsmith.llm.conversations import repair_conversations
 from lootsmith.llm.languages import fit_languages, identify_languages
 from lootsmith.llm.main_text import extract_main_text
 from lootsmith.llm.minhash import Similarity, near_duplicate_texts
-from lootsmith.llm.mixing import assign_copies
+from lootsmith.llm.mixing import mixing_manifest
 from lootsmith.llm.nn_descent import near_duplicate_vectors
 from lootsmith.llm.pii import replace_personal_data
 from lootsmith.llm.quality_classifier import fit_quality, score_quality
@@ -105,8 +105,7 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn, up to 3 epochs."""
-    mixed = assign_copies(read_table(spark, source, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing_manifest(read_table(spark, source, "documents"))
 
 
 def quality_ledger(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import cycle
 import pyarrow.parquet as pq
 import pytest
 
-from lootsmith.llm.mixing import Mixture, assign_copies, mix_sources, mixing_plan
+from lootsmith.llm.mixing import Mixture, assign_copies, mix_sources, mixing_manifest, mixing_plan
 from lootsmith.llm.queries import source_mix
 from tests.helpers import assert_binomial, session_settings
 from tests.llm.corpus import documents, extra_copy_draw, prose, with_extra_columns, words_of
@@ -33,6 +33,29 @@ def test_targets_by_hand(spark):
     assert {(row.rate, row.seed, row.row) for row in result} == {("rate", "seed", "row")}
 
 
+@pytest.mark.parametrize("seeds", [1, 4])
+def test_the_manifest_agrees_with_the_full_rows_and_no_longer_needs_their_texts(
+    spark, tmp_path, seeds
+):
+    rows = [(n, prose(20 + n, n), "abc"[n % 3]) for n in range(30)]
+    rows += [(30, None, "d"), (31, "", "a"), (None, prose(50_000, 1), "b")]
+    rows += [(32, prose(40, 2), None)] * 2
+    path = str(tmp_path / "documents")
+    with_extra_columns(documents(spark, rows), "key", "size", "document").write.parquet(path)
+    docs, mixture = spark.read.parquet(path), Mixture(seeds=seeds)
+
+    manifest = mixing_manifest(docs, mixture)
+
+    expected = assign_copies(docs, mixture).select(manifest.columns)
+    assert Counter(manifest.collect()) == Counter(expected.collect())
+    assert set(manifest.inputFiles()).isdisjoint(docs.inputFiles())
+
+
+def test_of_seeds_that_come_equally_near_the_lowest_is_used(spark):
+    plan = mixing_plan(documents(spark, [(1, "two words", "a")]), Mixture(seeds=4))
+    assert plan.select("rate", "seed").collect() == [(1.0, 0)]
+
+
 def test_copies_follow_the_rate_whatever_the_partitioning(spark, at_scale):
     docs = documents(
         spark, [(n, "two words", "ab"[n % 2]) for n in range(4_000)] + [(-1, "x y", "c")]
@@ -94,4 +117,6 @@ def test_a_choice_of_seeds_brings_even_small_sources_near_their_targets(spark, s
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_no_words(spark, rows):
-    assert mix_sources(documents(spark, rows)).collect() == []
+    docs = documents(spark, rows)
+    assert mix_sources(docs).collect() == []
+    assert [row.taken for row in mixing_manifest(docs).collect()] == [0] * len(rows)

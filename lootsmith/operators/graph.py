@@ -19,6 +19,7 @@ from lootsmith.session import materialize, write_scratch
 
 _HOPS_PER_REWRITE = 16
 _HOPS_WITHOUT_SHORTCUTS = 3
+_SIDES = {"ahead": "forward", "behind": "NOT forward"}
 
 
 def _store(state: DataFrame, hop: int) -> DataFrame:
@@ -148,52 +149,89 @@ def _chains(edges: DataFrame) -> DataFrame:
         chains = write_scratch(joined.selectExpr("node", *doubled).toDF(*chains.columns))
 
 
-def _search_progress(seen: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Per origin: the shortest ``length`` so far, if that is ``final``, and the cheaper side."""
-    nodes = (
-        lookup_join(seen, degrees, ["forward", "node"], "inner")
-        .groupBy("origin", "node")
-        .agg(
-            F.expr("IF(count(*) = 2, sum(hops), NULL) AS length"),
-            F.expr("min(hops) FILTER (WHERE open AND forward) AS ahead"),
-            F.expr("min(hops) FILTER (WHERE open AND NOT forward) AS behind"),
-            F.expr("sum(IF(forward, count, -count)) FILTER (WHERE open) AS extra_ahead"),
+def _frontier(offers: DataFrame, step: int) -> DataFrame:
+    """The offered ``hops`` that beat what their side has ``held``, marked with their ``step``.
+
+    Where the other side has reached the node too, they close a cycle of some ``length``.
+    """
+    nodes = offers.groupBy("origin", "node").agg(
+        *(
+            F.expr(f"min({name}) FILTER (WHERE {test}) AS {name}_{side}")
+            for side, test in _SIDES.items()
+            for name in ("hops", "held")
         )
     )
-    # A cycle that is not found yet runs through an open node of each side, and an edge between.
-    least_unfound = "min(ahead) + min(behind) + 1"
-    return nodes.groupBy("origin").agg(
+    sides = nodes.selectExpr(
+        "origin",
+        "node",
+        "least(hops_ahead, held_ahead) + least(hops_behind, held_behind) AS length",
+        "stack(2, true, hops_ahead, held_ahead, false, hops_behind, held_behind)"
+        " AS (forward, hops, held)",
+        f"{step} AS step",
+    )
+    return write_scratch(sides.where("coalesce(hops < held, hops IS NOT NULL)").drop("held"))
+
+
+def _search_progress(open_nodes: DataFrame) -> DataFrame:
+    """Per origin: the shortest ``length`` so far, if that is ``final``, and a summary of its
+    ``cheaper`` side and of the ``waiting`` one. A summary can stand in for its side's open nodes.
+    """
+    sides = open_nodes.groupBy("origin").agg(
         F.expr("int(min(length)) AS length"),
-        F.expr(f"coalesce(min(length) <= {least_unfound}, {least_unfound} IS NULL) AS final"),
-        F.expr("sum(extra_ahead) <= 0 AS cheaper"),
+        *(
+            F.struct(
+                F.lit(side == "ahead").alias("forward"),
+                F.expr(f"min(step) FILTER (WHERE {test}) AS step"),
+                F.expr(f"min(hops) FILTER (WHERE {test}) AS hops"),
+                F.expr(f"sum(count) FILTER (WHERE {test}) AS count"),
+            ).alias(side)
+            for side, test in _SIDES.items()
+        ),
+    )
+    # A cycle that is not found yet runs through an open node of each side, and an edge between.
+    least_unfound = "ahead.hops + behind.hops + 1"
+    return sides.selectExpr(
+        "origin",
+        "length",
+        f"coalesce(length <= {least_unfound}, {least_unfound} IS NULL) AS final",
+        "IF(ahead.count <= behind.count, ahead, behind) AS cheaper",
+        "IF(ahead.count <= behind.count, behind, ahead) AS waiting",
     )
 
 
-def _shortest_meetings(seen: DataFrame, links: DataFrame) -> DataFrame:
+def _shortest_meetings(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``(origin, length)`` of the shortest way from each origin's forward node to its backward one.
 
     A search widens its cheaper side, so a hub is met from both sides instead of having its
-    neighbours listed once for every origin.
+    neighbours listed once for every origin. A step stores only the nodes that it brings nearer.
     """
     directions = "stack(2, true, node, next, false, next, node) AS (forward, node, next)"
-    arcs, found = links.selectExpr(directions, "hops AS step"), []
+    arcs, found = links.selectExpr(directions, "hops AS more"), []
     degrees = arcs.groupBy("forward", "node").count()
-    while True:
-        progress = write_scratch(_search_progress(seen, degrees))
+
+    def with_degrees(nodes: DataFrame) -> DataFrame:
+        return lookup_join(nodes, degrees, ["forward", "node"], "inner").drop("node")
+
+    seen = _frontier(starts.selectExpr("*", "int(NULL) AS held"), 0)
+    open_nodes = with_degrees(seen)
+    for step in count(1):
+        progress = write_scratch(_search_progress(open_nodes))
         found.append(progress.where("final").select("origin", "length"))
-        if progress.where("NOT final").isEmpty():
+        unfinished = progress.where("NOT final")
+        if unfinished.isEmpty():
             return union_branches(*found)
-        going = lookup_join(seen, progress.where("NOT final"), "origin", "inner")
-        widened = "open AND forward = cheaper"
-        stepped = lookup_join(going.where(widened), arcs, ["forward", "node"], "inner")
-        seen = write_scratch(
-            going.selectExpr(
-                "origin", "forward", "node", "hops", f"open AND NOT ({widened}) AS open"
-            )
-            .union(stepped.selectExpr("origin", "forward", "next", "hops + step", "true"))
-            .groupBy("origin", "forward", "node")
-            .agg(F.min("hops").alias("hops"), F.expr("min_by(open, struct(hops, open)) AS open"))
-        )
+        going = lookup_join(seen, unfinished.select("origin", "cheaper"), "origin", "inner")
+        if step % _HOPS_PER_REWRITE == 0:
+            going = write_scratch(going)
+            seen = going.drop("cheaper")
+        widened = going.where("forward = cheaper.forward AND step = cheaper.step")
+        stepped = lookup_join(widened, arcs, ["forward", "node"], "inner")
+        held = going.selectExpr("origin", "forward", "node", "NULL AS hops", "hops AS held")
+        offers = stepped.selectExpr("origin", "forward", "next", "hops + more", "NULL")
+        frontier = _frontier(held.union(offers), step)
+        seen = seen.unionByName(frontier)
+        waiting = unfinished.select("origin", "length", "waiting.*")
+        open_nodes = with_degrees(frontier).unionByName(waiting)
 
 
 def _cycles_between_junctions(edges: DataFrame) -> DataFrame:
@@ -206,14 +244,11 @@ def _cycles_between_junctions(edges: DataFrame) -> DataFrame:
             "node", "chain", "coalesce(beyond, next) AS next", "1 + zeroifnull(more) AS hops"
         )
     )
-    starts = (
-        links.selectExpr("explode(array_compact(array(node, chain))) AS origin", "*")
-        .selectExpr("origin", "stack(2, true, next, hops, false, node, 0) AS (forward, node, hops)")
-        .groupBy("origin", "forward", "node")
-        .agg(F.min("hops").alias("hops"), F.lit(True).alias("open"))
-    )
+    starts = links.selectExpr(
+        "explode(array_compact(array(node, chain))) AS origin", "*"
+    ).selectExpr("origin", "stack(2, true, next, hops, false, node, 0) AS (forward, node, hops)")
     shortest = links.groupBy("node", "next").agg(F.min("hops").alias("hops"))
-    lengths = _shortest_meetings(write_scratch(starts), shortest)
+    lengths = _shortest_meetings(starts, shortest)
     origins = chains.selectExpr("node", "chain AS origin")
     origins = origins.union(links.select("node", "node").distinct())
     return lookup_join(origins, lengths, "origin", "inner").drop("origin")

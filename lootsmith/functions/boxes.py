@@ -1,7 +1,10 @@
 """Counting, within one task, the boxes that contain each point.
 
-A set of boxes is a row of bits. Sorting the boxes along an axis gives the set on one side of any
-value in a single lookup, and intersecting those sets tests 64 boxes per machine word.
+The points are halved by value again and again. Boxes that miss a half are skipped, and those that
+hold all of it are counted at once (Zomorodian and Edelsbrunner, "Fast Software for Box
+Intersections", 2002). Only small remainders are compared, as bit sets: sorting the boxes along an
+axis gives the set on one side of any value in a single lookup, and intersecting those sets tests 64
+boxes per machine word.
 """
 
 from __future__ import annotations
@@ -41,3 +44,54 @@ def containing_boxes(
     zeros_before_first = np.bitwise_count(~bits & (bits - np.uint64(1)))
     counts = np.bitwise_count(inside).sum(axis=1, dtype=np.int64)
     return counts, first_word * _WORD + zeros_before_first
+
+
+def count_earlier_boxes(
+    lows: np.ndarray, highs: np.ndarray, points: np.ndarray, limits: np.ndarray, leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``containing_boxes``, but each point sees only the boxes at positions below its limit.
+
+    The first three arrays have a row per axis. Halving ends at ``leaf`` points or boxes. With ``d``
+    axes that tell points apart, the work grows as ``n * log(n) ** (d - 1)``, and no pair is ever
+    compared twice.
+    """
+    n_boxes, n_points = lows.shape[1], len(limits)
+    counts, firsts = np.zeros(n_points, np.int64), np.full(n_points, n_boxes)
+
+    def credit(at: np.ndarray, more: np.ndarray, first: np.ndarray) -> None:
+        counts[at] += more
+        firsts[at] = np.minimum(firsts[at], np.where(more > 0, first, n_boxes))
+
+    waiting = [(np.arange(len(points)), np.arange(n_boxes), np.arange(n_points))]
+    while waiting:
+        axes, among, at = waiting.pop()
+        among = among[: among.searchsorted(limits[at].max(initial=0))]
+        if not len(among):
+            continue
+        values = points[np.ix_(axes, at)]
+        least, most = values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True)
+        low, high = lows[np.ix_(axes, among)], highs[np.ix_(axes, among)]
+        spans = (low <= least) & (most <= high)
+        whole = spans.all(axis=0)
+        if whole.any():
+            credit(at, among[whole].searchsorted(limits[at]), among[whole.argmax()])
+        partial = ((low <= most) & (least <= high)).all(axis=0) & ~whole
+        telling = ~spans[:, partial].all(axis=1)
+        axes, values, among = axes[telling], values[telling], among[partial]
+        if min(len(among), len(at)) <= leaf:
+            for start in range(0, len(among), leaf):
+                some = among[start : start + leaf]
+                order = (some + 1, np.full(len(some), n_boxes), limits[at])
+                ends = lows[np.ix_(axes, some)], highs[np.ix_(axes, some)]
+                more, first = containing_boxes([order, *zip(*ends, values)])
+                credit(at, more, some.take(first, mode="clip"))
+            continue
+        # Boxes that span the axis to be cut are done with it, and go on to the next one.
+        across = spans[telling.argmax(), partial]
+        if 2 * across.sum() >= leaf:
+            waiting.append((axes[1:], among[across], at))
+            among = among[~across]
+        median = np.partition(values[0], len(at) // 2)[len(at) // 2]
+        upper = values[0] >= median if median > values[0].min() else values[0] > median
+        waiting += [(axes, among, at[upper]), (axes, among, at[~upper])]
+    return counts, firsts

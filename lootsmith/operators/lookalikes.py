@@ -2,32 +2,34 @@
 
 The values that a source can be rolled to form a box, so the task is to count, for each row, the
 boxes around it. Pairs of rows are never listed. Spark narrows the search to families of rows with
-the same identity, then to cells of a grid, and cuts crowded cells into tiles. Each tile is counted
-with bit sets. A crowd of identical sources is one box, and is counted with a running total.
+the same identity, then to cells of a grid, and cuts crowded cells by value into slices. The bounds
+of a slice of rows and one of sources tell if none or all of their pairs match; only otherwise do
+the two meet in a tile, where a task goes on cutting in the same way.
 """
 
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootsmith.functions import boxes
-from lootsmith.functions.rolls import ROUNDING_SLACK, could_be_rolled
+from lootsmith.functions.rolls import ROUNDING_SLACK
 from lootsmith.operators.joins import lookup_join
-from lootsmith.operators.ranking import running_totals
+from lootsmith.operators.selection import union_branches
 from lootsmith.profiles import Jitter
-from lootsmith.session import materialize, parallelism, tasks_for, write_scratch
+from lootsmith.session import parallelism, tasks_for, write_scratch
 
-_TILE_ROWS, _LARGEST_TILE_ROWS = 16_384, 250_000
-_BOXES_AT_ONCE = 1024
+_TILE_ROWS, _LARGEST_TILE_ROWS = 65_536, 250_000
+_BOXES_AT_ONCE = 2048
+_MEDIAN_ACCURACY = 200
 
 # The helper travels with the tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(boxes)
@@ -40,91 +42,177 @@ def _cell(magnitude: str, jitter: Jitter) -> str:
     return f"coalesce(floor(ln({magnitude} + {shift}) / {width!r}D), -1)"
 
 
-def _in_cells(
-    rows: DataFrame, sources: DataFrame, axes: Sequence[str], jitter: Jitter
-) -> DataFrame:
-    """Each row in its own ``cell`` of its family, and each source in all that it can reach."""
-    placed = rows.selectExpr("*", "false AS is_source").union(sources.selectExpr("*", "true"))
+def _in_cells(rows: DataFrame, axes: Sequence[str], jitter: Jitter) -> DataFrame:
+    """Each row in its own ``cell`` of its family, and again as a source in all that it can reach.
+
+    Measures become doubles. Null stands at infinity, where only the box of another null lies.
+    """
+    placed = rows.selectExpr("*", "explode(array(false, true)) AS is_source")
     for axis in axes:
         size = f"abs(double({axis}))"
         first = _cell(f"{jitter.low!r}D * {size} - {ROUNDING_SLACK}D", jitter)
         last = _cell(f"{jitter.high!r}D * {size} + {ROUNDING_SLACK}D", jitter)
         steps = f"IF(is_source, sequence({first}, {last}), array({_cell(size, jitter)}))"
         placed = placed.withColumn(f"step_{axis}", F.explode(F.expr(steps)))
-    address = ["family", *(f"step_{axis}" for axis in axes)]
-    return placed.withColumn("cell", F.concat_ws(",", *address)).drop(*address)
+    cell = F.concat_ws(",", "family", *(f"step_{axis}" for axis in axes)).alias("cell")
+    measures = [F.coalesce(name, F.lit(math.inf)).alias(name) for name in jitter.columns]
+    return placed.select(cell, "is_source", "entry", *measures)
+
+
+def _crowded_cells(placed: DataFrame) -> DataFrame:
+    """The cells that are too large for one tile, and the ``room`` in each of their slices.
+
+    A row is copied once per slice that it must meet, so a cell gets only about as many slices as
+    keep all tasks busy. They then grow instead, until a tile has ``_LARGEST_TILE_ROWS``. A cell of
+    sources alone needs no search, and its room is null.
+    """
+    # The larger side is to be cut into this many slices, with a margin for uneven halves.
+    enough = 0.75 * math.isqrt(2 * parallelism(placed.sparkSession))
+    share = f"greatest(count_if(is_source), count_if(NOT is_source)) / {enough}"
+    room = f"least(greatest({share}, {_TILE_ROWS // 2}), {_LARGEST_TILE_ROWS // 2})"
+    sizes = placed.groupBy("cell").agg(
+        F.expr(f"IF(every(is_source), NULL, {room}) AS room"),
+        F.expr(f"count(*) > {_TILE_ROWS} AS is_crowded"),
+    )
+    return write_scratch(sizes.where("is_crowded").drop("is_crowded"))
+
+
+def _in_reach(rows: str, sources: str, jitter: Jitter, *, always: bool) -> str:
+    """SQL for whether one span of values can ever, or can ``always``, be rolled from another.
+
+    Both ends of a box rise with its source's value, so the ends of the spans decide.
+    """
+    near, far = ("least", "most") if always else ("most", "least")
+
+    def ends(end: str) -> str:
+        return f"{jitter.low!r}D * {sources}.{end}, {jitter.high!r}D * {sources}.{end}"
+
+    return (
+        f"{rows}.{near} >= least({ends(far)}) - {ROUNDING_SLACK}D"
+        f" AND {rows}.{far} <= greatest({ends(near)}) + {ROUNDING_SLACK}D"
+    )
+
 
+def _telling(crowd: DataFrame, jitter: Jitter) -> Jitter:
+    """The jitter without the measures on which all members of each cell match one another."""
+    spans = [f"struct(min({x}) AS least, max({x}) AS most) AS {x}" for x in jitter.columns]
+    cells = crowd.groupBy("cell").agg(F.count("*"), *map(F.expr, spans))
+    tests = [f"every({_in_reach(x, x, jitter, always=True)}) AS {x}" for x in jitter.columns]
+    all_match = cells.selectExpr("count(*)", *tests).first()
+    return replace(jitter, columns=tuple(x for x in jitter.columns if not all_match[x]))
 
-def _in_tiles(placed: DataFrame, batches: int) -> DataFrame:
-    """Add a ``tile`` in which each row meets each source of its cell once, and a ``batch``.
 
-    A batch is one tile of a crowded cell, or the tiles of many small cells. A row is copied once
-    per slice of its cell, so a cell gets only as many slices as keep all tasks busy. Its tiles then
-    grow instead, and the shuffle stays linear until they reach ``_LARGEST_TILE_ROWS``.
+def _cuts(slices: DataFrame, level: int, jitter: Jitter) -> DataFrame:
+    """Where to ``cut`` each overfull slice. The key and the measures take turns, but for those that
+    do not vary in the slice and those on which its whole cell matches.
     """
-    crowded = placed.groupBy("cell").count().where(F.col("count") > _TILE_ROWS)
-    enough = math.isqrt(2 * parallelism(placed.sparkSession))
-    wanted, needed = (f"ceil(coalesce(count, 1) / {n})" for n in (_TILE_ROWS, _LARGEST_TILE_ROWS))
-    slices = f"int(greatest(least({wanted}, {enough}), {needed}))"
-    sliced = lookup_join(placed, crowded, "cell").selectExpr(
-        "*", f"pmod(hash(entry), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other"
+    options, cell = [], Window.partitionBy("cell")
+    spans = {
+        f"cell_{name}": F.struct(
+            F.min(f"{name}.least").over(cell).alias("least"),
+            F.max(f"{name}.most").over(cell).alias("most"),
+        )
+        for name in jitter.columns
+    }
+    for axis, name in enumerate(["entry", *jitter.columns]):
+        telling = f"{name}.least < {name}.most"
+        if axis:
+            all_match = _in_reach(f"cell_{name}", f"cell_{name}", jitter, always=True)
+            telling += f" AND NOT ({all_match})"
+        options.append(f"IF({telling}, struct({axis} AS axis, {name} AS span), NULL)")
+    listed = slices.withColumns(spans).selectExpr(
+        "*", f"array_compact(array({', '.join(options)})) AS options"
     )
-    tile = F.expr("concat_ws(',', cell, IF(is_source, own, other), IF(is_source, other, own))")
-    batch = F.expr(f"IF(count IS NULL, string(pmod(hash(cell), {batches})), tile)")
-    tiled = sliced.withColumn("tile", tile).withColumn("batch", batch)
-    return tiled.drop("cell", "count", "own", "other")
+    overfull = listed.where("size > room AND size(options) > 0")
+    return write_scratch(overfull.selectExpr("slice", f"options[{level} % size(options)] AS cut"))
+
+
+def _in_slices(crowd: DataFrame, jitter: Jitter) -> tuple[DataFrame, DataFrame]:
+    """Halve the rows and the sources of each cell at medians until every ``slice`` has room.
+
+    Returns the members, and for each slice its ``size``, its ``first`` and ``last`` key and the
+    span of every measure.
+    """
+    names = ["entry", *jitter.columns]
+    summary = ["count(*) AS size", "min(entry) AS first", "max(entry) AS last"] + [
+        f"struct(double(min({name})) AS least, double(max({name})) AS most,"
+        f" approx_percentile(double({name}), 0.5, {_MEDIAN_ACCURACY}) AS median) AS {name}"
+        for name in names
+    ]
+    value = f"array({', '.join(f'double({name})' for name in names)})[cut.axis]"
+    is_upper = f"{value} > cut.span.median OR {value} = cut.span.most"
+    half = f"concat_ws('', slice, string(int({is_upper})))"
+    whole_side = "concat(cell, IF(is_source, 's', 'r')) AS slice"
+    members = crowd.selectExpr("cell", "is_source", "room", whole_side, *names)
+    for level in count():
+        grouped = members.groupBy("cell", "is_source", "room", "slice")
+        slices = write_scratch(grouped.agg(*map(F.expr, summary)))
+        cuts = _cuts(slices, level, jitter)
+        if cuts.isEmpty():
+            return members.drop("cell", "room"), slices
+        halved = lookup_join(members, cuts, "slice").withColumn("slice", F.expr(half))
+        members = write_scratch(halved.drop("cut"))
+
+
+def _in_tiles(crowd: DataFrame, jitter: Jitter) -> tuple[DataFrame, DataFrame]:
+    """The members of crowded cells in each ``tile`` that must be searched, and the sources that
+    rows are known to have from the bounds of their slices alone.
+    """
+    members, slices = _in_slices(crowd, jitter)
+
+    def matching(always: bool) -> str:
+        keys = "sources.last < rows.first" if always else "sources.first < rows.last"
+        spans = [(f"rows.{name}", f"sources.{name}") for name in jitter.columns]
+        return " AND ".join([keys, *(_in_reach(*pair, jitter, always=always) for pair in spans)])
+
+    rows = slices.where("NOT is_source").selectExpr("cell", "struct(*) AS rows")
+    sources = slices.where("is_source").selectExpr("cell", "struct(*) AS sources")
+    met = lookup_join(rows, sources, "cell", "inner").where(matching(always=False))
+    tiles = write_scratch(
+        met.selectExpr(
+            "rows.slice",
+            "sources.slice AS other",
+            "sources.first",
+            "sources.size",
+            f"{matching(always=True)} AS is_whole",
+        )
+    )
+    seats = tiles.where("NOT is_whole").selectExpr(
+        "explode(array(slice, other)) AS slice", "concat_ws('/', slice, other) AS tile"
+    )
+    known = (
+        tiles.where("is_whole")
+        .groupBy("slice")
+        .agg(F.min("first").alias("source_entry"), F.sum("size").alias("n_sources"))
+    )
+    tiled = lookup_join(members, seats, "slice", "inner")
+    settled = lookup_join(members.select("slice", "entry"), known, "slice", "inner")
+    return tiled.drop("slice"), settled.drop("slice")
 
 
 def _count_in_tiles(tiled: DataFrame, jitter: Jitter) -> DataFrame:
-    measures, factors, slack = jitter.columns, (jitter.low, jitter.high), ROUNDING_SLACK
-
-    def matches(rows: pd.DataFrame, sources: pd.DataFrame) -> np.ndarray:
-        tiles, keys = sources["tile"].to_numpy(), sources["entry"].to_numpy()
-        rows = rows[rows["tile"].between(tiles[0], tiles[-1])]
-        entries = rows["entry"].to_numpy()
-        axes = [
-            (tiles, tiles, rows["tile"].to_numpy()),
-            (keys, np.full_like(keys, np.iinfo(keys.dtype).max), entries - 1),
-        ]
-        for name in measures:
-            # Null stands at infinity, where only the box of another null lies.
-            ends = np.outer(factors, sources[name].to_numpy(float, na_value=np.inf))
-            values = rows[name].to_numpy(float, na_value=np.inf)
-            axes.append((ends.min(axis=0) - slack, ends.max(axis=0) + slack, values))
-        counts, firsts = boxes.containing_boxes(axes)
-        found = counts > 0
-        return np.column_stack([entries[found], keys[firsts[found]], counts[found]])
+    """Search each ``batch``, which is one tile of a crowded cell or many small cells."""
+    measures, factors, slack = list(jitter.columns), (jitter.low, jitter.high), ROUNDING_SLACK
 
     def count_batch(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.assign(tile=pd.factorize(batch["tile"])[0]).sort_values(["tile", "entry"])
-        rows = batch[~batch["is_source"]]
-        sources = batch[batch["is_source"] & batch["tile"].isin(rows["tile"])]
-        parts = [
-            matches(rows, sources.iloc[start : start + _BOXES_AT_ONCE])
-            for start in range(0, len(sources), _BOXES_AT_ONCE)
-        ]
-        return pd.DataFrame(np.vstack([np.empty((0, 3), np.int64), *parts]))
+        batch = batch.assign(tile=pd.factorize(batch["tile"])[0]).sort_values("entry")
+        rows, sources = batch[~batch["is_source"]], batch[batch["is_source"]]
+        entries, keys = rows["entry"].to_numpy(), sources["entry"].to_numpy()
+        ends = np.multiply.outer(factors, sources[measures].to_numpy(float).T)
+        counts, firsts = boxes.count_earlier_boxes(
+            np.vstack([sources["tile"], ends.min(axis=0) - slack]),
+            np.vstack([sources["tile"], ends.max(axis=0) + slack]),
+            rows[["tile", *measures]].to_numpy(float).T,
+            keys.searchsorted(entries),
+            _BOXES_AT_ONCE,
+        )
+        found = counts > 0
+        return pd.DataFrame(np.column_stack([entries[found], keys[firsts[found]], counts[found]]))
 
     columns = "entry bigint, source_entry bigint, n_sources bigint"
     return tiled.groupBy("batch").applyInPandas(count_batch, columns)
 
 
-def _count_in_crowds(
-    rows: DataFrame, crowds: DataFrame, members: DataFrame, jitter: Jitter
-) -> DataFrame:
-    """For each crowd whose box holds a row, how many of its members have a lower key."""
-    sources = crowds.withColumnsRenamed({name: f"source_{name}" for name in jitter.columns})
-    in_reach = reduce(operator.and_, (could_be_rolled(name, jitter) for name in jitter.columns))
-    earlier = lookup_join(rows, sources, "family", "inner").where("source_entry < entry")
-    fits = earlier.where(in_reach)
-    events = fits.selectExpr("source_entry", "entry", "0 AS weight").unionByName(
-        members.selectExpr("source_entry", "entry", "1 AS weight")
-    )
-    counted = running_totals(materialize(events), ["source_entry"], "entry", "weight")
-    probes = counted.where("weight = 0")
-    return probes.selectExpr("entry", "source_entry", "running_weight AS n_sources")
-
-
 def find_possible_sources(
     items: DataFrame, equal: Sequence[str], jitter: Jitter, axes: Sequence[str]
 ) -> DataFrame:
@@ -138,17 +226,19 @@ def find_possible_sources(
     families = keyed.groupBy("identity").agg(F.min("entry").alias("family"), size)
     shared = lookup_join(keyed, families.where("size > 1"), "identity", "inner")
     rows = write_scratch(shared.select("entry", "family", *jitter.columns))
-
-    values = ["family", *jitter.columns]
-    twins = rows.groupBy(values).agg(F.min("entry").alias("source_entry"), size)
-    crowds = materialize(twins.where(F.col("size") > _TILE_ROWS).drop("size"))
-    sources = lookup_join(rows, crowds, values, "anti", null_safe=True)
+    placed = _in_cells(rows, axes, jitter)
 
     batches = max(tasks_for(rows), rows.count() * (1 + len(axes)) // _TILE_ROWS)
-    found = _count_in_tiles(_in_tiles(_in_cells(rows, sources, axes, jitter), batches), jitter)
-    if not crowds.isEmpty():
-        members = lookup_join(rows, crowds, values, "inner", null_safe=True)
-        found = found.unionByName(_count_in_crowds(rows, crowds, members, jitter))
+    batched = placed.withColumn("batch", F.expr(f"string(pmod(hash(cell), {batches}))"))
+    crowded = _crowded_cells(placed)
+    if crowded.isEmpty():
+        return _count_in_tiles(batched.withColumnRenamed("cell", "tile"), jitter)
+    sparse = lookup_join(batched, crowded, "cell", "anti").withColumnRenamed("cell", "tile")
+    crowd = write_scratch(lookup_join(placed, crowded.dropna(), "cell", "inner"))
+    telling = _telling(crowd, jitter)
+    tiled, settled = _in_tiles(crowd, telling)
+    searched = _count_in_tiles(tiled.withColumn("batch", F.col("tile")), telling)
+    found = union_branches(_count_in_tiles(sparse, jitter), searched, settled)
     return found.groupBy("entry").agg(
         F.min("source_entry").alias("source_entry"), F.sum("n_sources").alias("n_sources")
     )

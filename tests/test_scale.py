@@ -5,16 +5,19 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
+from lootsmith.functions import boxes
 from lootsmith.operators import graph, joins, lookalikes, ranking
 from lootsmith.operators.variants import make_variants
 from lootsmith.plain_sql import plain_sql
 from lootsmith.plans import remapping, stages
-from lootsmith.profiles import GEAR
+from lootsmith.profiles import GEAR, Jitter
 from lootsmith.reports import audits
 from lootsmith.schemas import ITEMS, LINEAGE
 from lootsmith.sources.game import GameTables
@@ -175,6 +178,27 @@ class TestGraphs:
         }
         assert len(steps) < 60
 
+    @pytest.mark.parametrize("hops_per_rewrite", [3, 16])
+    def test_a_search_for_cycles_stores_each_node_that_it_reaches_once(
+        self, spark, monkeypatch, hops_per_rewrite
+    ):
+        frontiers, advance = [], graph._frontier
+
+        def recording(offers, step):
+            frontiers.append(advance(offers, step))
+            return frontiers[-1]
+
+        monkeypatch.setattr(graph, "_frontier", recording)
+        monkeypatch.setattr(graph, "_HOPS_PER_REWRITE", hops_per_rewrite)
+        edges = spark.range(13).selectExpr("id AS node", "explode(array(id + 1, id + 2)) AS next")
+        components = spark.range(13).selectExpr("id AS node", "0L AS component")
+
+        cycles = graph.shortest_cycles(edges.withColumn("next", F.col("next") % 13), components)
+
+        assert sorted(cycles.collect()) == [(node, 7) for node in range(13)]
+        stored = [(x.origin, x.forward, x.node) for part in frontiers for x in part.collect()]
+        assert len(frontiers) > 3 and len(stored) == len(set(stored))
+
     def test_a_hub_with_empty_leaves_leaves_linear_state(self, spark):
         edges = spark.range(1, 1_001).selectExpr("stack(2, -id, 0L, 0L, id) AS (node, next)")
         useful = graph.edges_leading_to(edges, spark.range(7, 8).toDF("node"))
@@ -188,7 +212,7 @@ class TestGraphs:
         assert sorted(reached) == [(node, node) for node in range(35)]
 
 
-@pytest.mark.parametrize(("tile_rows", "boxes_at_once"), [(100, 70), (16_384, 1024)])
+@pytest.mark.parametrize(("tile_rows", "boxes_at_once"), [(100, 70), (65_536, 2048)])
 def test_a_large_family_of_strays_matches_all_pairs(
     spark, tmp_path, monkeypatch, tile_rows, boxes_at_once
 ):
@@ -205,14 +229,62 @@ def test_a_large_family_of_strays_matches_all_pairs(
     assert_same_rows(job(spark, source), run_sql(source, plain_sql(job)))
 
 
+def copies_per_member(spark, size: int, measures: dict[str, str]) -> float:
+    """How many tiles a member of one crowded cell is sent to, on average."""
+    values = [f"double({value}) AS {name}" for name, value in measures.items()]
+    cell = spark.range(size).selectExpr(
+        "'a' AS cell", "id % 2 = 0 AS is_source", "id div 2 AS entry", *values
+    )
+    crowd = cell.join(lookalikes._crowded_cells(cell), "cell")
+    tiled, _ = lookalikes._in_tiles(crowd, Jitter(tuple(measures)))
+    return tiled.count() / size
+
+
 def test_the_shuffle_of_a_growing_family_grows_in_proportion(spark):
-    def shuffled_rows(size: int) -> int:
-        family = spark.range(size).selectExpr(
-            "id AS entry", "'a' AS cell", "id % 2 = 0 AS is_source"
-        )
-        return lookalikes._in_tiles(family, 8).count()
+    rolled = {name: f"900 + pmod(hash(id div 2, '{name}'), 300)" for name in "abc"}
+    assert all(copies_per_member(spark, size, rolled) <= 4 for size in (100_000, 200_000, 400_000))
+
+
+def test_slices_that_match_wholly_or_not_at_all_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_TILE_ROWS", 1_000)
+    monkeypatch.setattr(lookalikes, "_LARGEST_TILE_ROWS", 1_000)
+    assert copies_per_member(spark, 12_000, {"armor": "1000 + pmod(hash(id div 2), 50)"}) <= 3
+
+
+def rolled_boxes(size: int, n_axes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The low ends, high ends and values of distinct copies of one item."""
+    values = np.random.default_rng(size).uniform(900, 1200, (n_axes, size))
+    return 0.9 * values, 1.2 * values, values
+
+
+@pytest.mark.parametrize(("n_axes", "leaf"), [(0, 4), (1, 1), (2, 4), (5, 16), (14, 70)])
+def test_halving_counts_the_same_boxes_as_all_pairs(n_axes, leaf):
+    lows, highs, values = (array.round(-1) for array in rolled_boxes(500, n_axes))
+    for array in (lows, highs, values):
+        array[:1, ::7] = np.inf
+    limits = np.random.default_rng(0).integers(0, 501, 500)
+    inside = (lows[:, None] <= values[..., None]) & (values[..., None] <= highs[:, None])
+    fits = inside.all(axis=0) & (np.arange(500) < limits[:, None])
+
+    counts, firsts = boxes.count_earlier_boxes(lows, highs, values, limits, leaf)
+
+    assert counts.tolist() == fits.sum(axis=1).tolist()
+    assert firsts[counts > 0].tolist() == fits.argmax(axis=1)[counts > 0].tolist()
+
+
+@pytest.mark.parametrize(("n_axes", "growth"), [(1, 2.1), (2, 2.6)])
+def test_comparisons_grow_about_as_fast_as_a_family(monkeypatch, n_axes, growth):
+    compare, pairs = boxes.containing_boxes, []
+
+    def counting(axes):
+        pairs[-1] += len(axes[0][0]) * len(axes[0][2])
+        return compare(axes)
 
-    assert [shuffled_rows(size) / size for size in (100_000, 200_000, 400_000)] == [4, 4, 4]
+    monkeypatch.setattr(boxes, "containing_boxes", counting)
+    for size in (8_000, 16_000, 32_000):
+        pairs.append(0)
+        boxes.count_earlier_boxes(*rolled_boxes(size, n_axes), np.arange(size), 64)
+    assert all(after <= growth * before for before, after in pairwise(pairs))
 
 
 def test_a_crowd_of_identical_items_is_counted_without_pairing_them(spark, tmp_path):

@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Every stage is written as Parquet to the shared folder and read again by the next, so a lost
-executor costs part of one stage and no plan grows long. All stages but the last return the columns
-that they were given.
+Each stage reads its predecessor's result as Parquet from the shared folder, so a lost executor
+costs part of one stage and no plan grows long. All stages but the last return the columns that they
+were given.
 """
 
 from __future__ import annotations
@@ -85,8 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
+    """Apply ``STAGES`` to the table ``documents`` in the folder ``sf_dir``.
+
+    The last stage is left for the caller to store, so the token ids are written only once.
+    """
     docs = read_texts(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = write_scratch(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)

@@ -232,7 +232,7 @@ def near_duplicate_texts(
     pair exactly at the percentage is linked. A text that is null or has no words has no shingles
     and no links. A row with a null key has no links and a null component, and is kept. Rows that
     share a key are one document, with the links of all their texts, and each gets its result row.
-    Other columns are not read, and no rows give no rows.
+    Texts of any length are compared whole. Other columns are not read, and no rows give no rows.
     """
     docs = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
     sketches = _sketches(docs, similarity)

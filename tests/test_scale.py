@@ -287,6 +287,21 @@ def test_comparisons_grow_about_as_fast_as_a_family(monkeypatch, n_axes, growth)
     assert all(after <= growth * before for before, after in pairwise(pairs))
 
 
+def test_a_crowded_cell_of_sources_alone_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_TILE_ROWS", 10)
+    # Four crowds lie around one cell of the grid. All reach into it, but none has a row there.
+    places = [(540, 750), (1_020, 750), (750, 540), (750, 1_020)]
+    rows = [(n, "ring", *places[n % 4]) for n in range(16)]
+    items = spark.createDataFrame(rows, "entry long, name string, a int, b int")
+    jitter = Jitter(("a", "b"))
+    placed = lookalikes._in_cells(items.withColumnRenamed("name", "family"), jitter.columns, jitter)
+    assert [cell.room for cell in lookalikes._crowded_cells(placed).collect()] == [None]
+
+    found = lookalikes.find_possible_sources(items, ["name"], jitter, jitter.columns)
+
+    assert sorted(found.collect()) == [(n, n % 4, n // 4) for n in range(4, 16)]
+
+
 def test_a_crowd_of_identical_items_is_counted_without_pairing_them(spark, tmp_path):
     source = write_world(tmp_path, {ITEMS: [item(entry, armor=50) for entry in range(50_000)]})
     found = rows_of(audits.recover_lost_lineage(spark, source))

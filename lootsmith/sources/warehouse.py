@@ -1,7 +1,8 @@
 """Ordinary Parquet tables in one database of Spark's catalog, which any SQL client can read.
 
 Spark keeps the schemas, partitions and buckets, and does all work on files. A whole table is filled
-under a draft name and then renamed, so one that exists under its own name is complete.
+under a draft name and then renamed, so one that exists under its own name is complete. The table
+that it replaces is first set aside, and comes back if the job stops before the draft is in place.
 
 All working data is in tables whose names begin with ``work_``. They have fixed names, so reruns do
 not pile them up, and they may be dropped whenever no job is running. Only a managed table that this
@@ -13,13 +14,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput, PublishConflict
 from lootsmith.functions.columns import quoted
@@ -28,6 +30,7 @@ from lootsmith.sources.tables import empty_table
 
 WORK = "work_"
 
+_OUTGOING = "outgoing_"
 _OWNED, _VERSION = "lootsmith.owned", "lootsmith.version"
 
 
@@ -40,8 +43,12 @@ class Layout:
     buckets: int = 0
 
 
-def _literal(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+def _literal(value: object) -> str:
+    return "null" if value is None else "'" + re.sub(r"['\\]", r"\\\g<0>", str(value)) + "'"
+
+
+def _distinct(df: DataFrame, label: Column) -> set[str]:
+    return {row[0] for row in df.select(label).distinct().collect()}
 
 
 class Warehouse:
@@ -57,6 +64,7 @@ class Warehouse:
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}"
         if database:
             spark.sql(create)
+            self._settle_stopped_replacements()
         else:
             spark.sql(create + " LOCATION {folder}", folder=scratch_path(spark))
 
@@ -73,6 +81,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def read_partitions(self, name: str, touched: DataFrame) -> DataFrame:
+        """The rows of those partitions in which ``touched`` has rows. No others are read."""
+        label = self._partition_label(name)
+        return self.read(name).where(label.isin(_distinct(touched, label)))
+
     def version(self, name: str) -> str | None:
         """The text with which the table was last replaced, if it exists."""
         return self._options(name).get(_VERSION) if self.has(name) else None
@@ -91,11 +104,14 @@ class Warehouse:
         self, name: str, df: DataFrame, layout: Layout = Layout(), version: str = ""
     ) -> DataFrame:
         """Make ``df`` the whole table. Readers keep the old rows until all new ones are written."""
-        if self.has(name):
+        if exists := self.has(name):
             self.require_own(name)
         draft = self._draft(name, df, layout, version)
-        self.drop(name)
+        if exists:
+            self._rename(name, _OUTGOING + name)
         self._rename(draft, name)
+        if exists:
+            self.drop(_OUTGOING + name)
         return self.read(name)
 
     def append_rows(self, name: str, df: DataFrame) -> None:
@@ -107,18 +123,32 @@ class Warehouse:
         self.require_own(name)
         self._insert("OVERWRITE", name, df)
 
+    def rewrite_partitions(
+        self, name: str, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions in which ``touched`` has rows by ``rewrite`` of their rows.
+
+        Rows may move between those partitions, and one that is left without rows is dropped.
+        """
+        label = self._partition_label(name)
+        if not (labels := _distinct(touched, label)):
+            return
+        rows = rewrite(self.read(name).where(label.isin(labels)))
+        filled = _distinct(rows, label)
+        if unread := filled - labels:
+            raise InvalidInput(f"the rows would replace a partition not read: {min(unread)}")
+        self.overwrite_partitions(name, rows)
+        self._drop_partitions(name, map(json.loads, labels - filled))
+
     def drop_partition(self, name: str, column: str, value: str | int) -> None:
         """Remove the rows in which a partition column has ``value``, and rewrite no others."""
         self.require_own(name)
-        table, specs = self.qualified(name), []
         # Not every catalog accepts a value for only some of the partition columns.
-        for (folder,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-            values = dict(map(unquote, level.split("=")) for level in folder.split("/"))
-            if values[column] == str(value):
-                pairs = (f"{quoted(key)} = {_literal(text)}" for key, text in values.items())
-                specs.append(f"PARTITION ({', '.join(pairs)})")
-        if specs:
-            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(specs)}")
+        partitions = (
+            dict(map(unquote, level.split("=")) for level in folder.split("/"))
+            for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        )
+        self._drop_partitions(name, (x for x in partitions if x[column] == str(value)))
 
     def drop(self, name: str) -> None:
         """Remove the table, if it exists."""
@@ -147,6 +177,29 @@ class Warehouse:
         table = self._description(name)
         return table.get("storage_properties", {}) if table.get("type") == "MANAGED" else {}
 
+    def _partition_label(self, name: str) -> Column:
+        """The values that a row has in the table's partition columns, as a JSON object."""
+        values = F.struct(*map(quoted, self._description(name)["partition_columns"]))
+        return F.to_json(values, {"ignoreNullFields": "false"})
+
+    def _drop_partitions(self, name: str, partitions: Iterable[Mapping[str, object]]) -> None:
+        def spec(values: Mapping[str, object]) -> str:
+            pairs = (f"{quoted(column)} = {_literal(value)}" for column, value in values.items())
+            return f"PARTITION ({', '.join(pairs)})"
+
+        if specs := ", ".join(map(spec, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
+
+    def _settle_stopped_replacements(self) -> None:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)} LIKE '{_OUTGOING}*'")
+        for _, aside, is_temporary in listed.collect():
+            if is_temporary or _OWNED not in self._options(aside):
+                continue
+            if self.has(name := aside.removeprefix(_OUTGOING)):
+                self.drop(aside)
+            else:
+                self._rename(aside, name)
+
     def _draft(self, name: str, df: DataFrame, layout: Layout, version: str) -> str:
         """The table is registered while it is empty, so that a retry finds what a stop left."""
         draft = f"{WORK}draft_{name}"
@@ -168,4 +221,5 @@ class Warehouse:
         if given != wanted:
             differing = ", ".join(sorted(given ^ wanted))
             raise InvalidInput(f"the rows and {name} differ in the column(s) {differing}")
-        self.spark.sql(f"INSERT {mode} {table} BY NAME SELECT * FROM {{rows}}", rows=df)
+        # A stream's batch has a session of its own, and only that one can name its rows.
+        df.sparkSession.sql(f"INSERT {mode} {table} BY NAME SELECT * FROM {{rows}}", rows=df)

@@ -52,6 +52,29 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, database):
     assert ids(spark, f"{database}.live") == [5, 6]
 
 
+@pytest.mark.parametrize(("renames", "expected"), [(1, [0, 1]), (2, [0, 1, 2])])
+def test_a_stop_between_two_renames_loses_no_table(
+    spark, warehouse, database, monkeypatch, renames, expected
+):
+    warehouse.replace("live", spark.range(2))
+    spark.range(1).write.saveAsTable(f"{database}.outgoing_mail")
+    done, rename = [], Warehouse._rename
+
+    def rename_then_stop(*arguments):
+        done.append(rename(*arguments))
+        if len(done) == renames:
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="by the test"):
+        patch.setattr(Warehouse, "_rename", rename_then_stop)
+        warehouse.replace("live", spark.range(3))
+
+    reopened = Warehouse(spark, database)
+    assert ids(spark, f"{database}.live") == expected
+    reopened.replace("live", spark.range(1))
+    assert {x.name for x in spark.catalog.listTables(database)} == {"live", "outgoing_mail"}
+
+
 def test_rows_are_appended_by_name(spark, warehouse, database):
     warehouse.snapshot_table("t", spark.sql("SELECT 1L AS id, 10 AS low, 20 AS high"))
     warehouse.append_rows("t", spark.sql("SELECT 40 AS HIGH, 2 AS id, 30 AS low"))
@@ -84,6 +107,24 @@ def test_only_partitions_with_new_rows_are_overwritten(spark, warehouse, databas
     assert ids(spark, f"{database}.t") == [2, 10, 11]
 
 
+def test_rewritten_rows_move_and_emptied_partitions_go(spark, warehouse, database):
+    rows = spark.range(4).selectExpr("id", "nullif(id, 0) AS part")
+    warehouse.replace("t", rows, Layout(("part",)))
+    untouched = {file for file in warehouse.read("t").inputFiles() if "part=3" in file}
+    touched = rows.where("id < 3")
+
+    def moved_to(part: int):
+        return lambda read: read.withColumn("part", F.lit(part))
+
+    with pytest.raises(InvalidInput, match="not read"):
+        warehouse.rewrite_partitions("t", touched, moved_to(3))
+    warehouse.rewrite_partitions("t", touched, moved_to(2))
+
+    assert sorted(spark.table(f"{database}.t").collect()) == [(0, 2), (1, 2), (2, 2), (3, 3)]
+    warehouse.rewrite_partitions("t", touched, lambda read: read.limit(0))
+    assert set(warehouse.read("t").inputFiles()) == untouched != set()
+
+
 def test_all_scratch_of_a_run_lies_in_one_folder(spark):
     tables = write_scratch(spark.range(1)), Warehouse(spark).replace("t", spark.range(1))
     folder = f"/lootsmith/{spark.sparkContext.applicationId}"

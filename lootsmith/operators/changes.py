@@ -53,6 +53,15 @@ def apply_changes(target: DataFrame, last: DataFrame, feed: Feed) -> DataFrame:
     return kept.unionByName(upserts, allowMissingColumns=True)
 
 
+def differing_rows(target: DataFrame, last: DataFrame, feed: Feed) -> DataFrame:
+    """The distinct rows that ``apply_changes`` would add or remove; none if it would alter nothing.
+
+    Only the rows under a changed key are compared.
+    """
+    before = lookup_join(target, last.select(*feed.key), feed.key, "semi", null_safe=True)
+    return _unbalanced(before, last.where(feed.is_upsert).select(*map(quoted, target.columns)))
+
+
 def patch_from(
     target: DataFrame, patch: DataFrame, key: str, columns: Sequence[str], where: str = "true"
 ) -> DataFrame:
@@ -70,6 +79,10 @@ def patch_from(
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The distinct keys whose rows differ between two versions of a table, repeats counted."""
+    return _unbalanced(before, after).select(key).distinct()
+
+
+def _unbalanced(before: DataFrame, after: DataFrame) -> DataFrame:
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
     balances = signed.groupBy(after.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.where("_balance != 0").select(key).distinct()
+    return balances.where("_balance != 0").drop("_balance")

@@ -3,6 +3,9 @@
 A rebuild uses the keys of the last generation again and discards its lineage. The table
 ``lineage_history`` keeps every generation, one partition each, with the time in which it held.
 ``lineage_rebuilds`` lists the rebuilds that are recorded in full, also those that made no variant.
+
+The jobs here replay past ``rebuilds`` from the feed of item changes. In a database that holds the
+game's named tables they replay none unless told to, as ``rebuild_named_variants`` records its own.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from lootsmith.operators.joins import require_unique
 from lootsmith.operators.rotation import rotate_as_of
 from lootsmith.operators.selection import is_eligible
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
-from lootsmith.schemas import DROPS, INSTANCES, ITEM_CHANGES, LINEAGE
+from lootsmith.schemas import DROPS, INSTANCES, ITEM_CHANGES, ITEMS, LINEAGE
 from lootsmith.sources.game import GameTables
 from lootsmith.sources.tables import empty_table
 from lootsmith.sources.warehouse import Layout, Warehouse
@@ -57,9 +60,10 @@ def _with_past(dated: DataFrame, earlier: DataFrame, previous: DataFrame) -> Dat
     )
 
 
-def start_history(warehouse: Warehouse, lineage: DataFrame) -> None:
-    """Record ``lineage`` as generation 0, valid since ever, unless there is a history already."""
+def start_history(tables: GameTables, warehouse: Warehouse) -> None:
+    """Record the lineage in force as generation 0, valid since ever, unless there is a history."""
     if not warehouse.has(REBUILDS):
+        lineage = warehouse.read(LINEAGE) if warehouse.has(LINEAGE) else tables.lineage
         require_unique(lineage, "new_entry", LINEAGE)
         no_past = {"previous_key": F.lit(None).cast("bigint"), "key_reused": F.lit(False)}
         first = _dated(lineage, 0, None).withColumns(no_past)
@@ -73,6 +77,19 @@ def recorded_rebuilds(warehouse: Warehouse) -> list[datetime]:
     return sorted(row["rebuilt_at"] for row in warehouse.read(REBUILDS).collect())
 
 
+def require_latest(recorded: list[datetime], rebuilt_at: datetime) -> None:
+    """Raise unless a rebuild at that time would follow all ``recorded`` ones."""
+    if recorded and rebuilt_at <= recorded[-1]:
+        raise InvalidInput(f"a rebuild at {rebuilt_at} cannot follow the one at {recorded[-1]}")
+
+
+def read_history(warehouse: Warehouse, newest: int) -> DataFrame:
+    """The history as it was when generation ``newest`` was open, whatever a stopped run added."""
+    generation = F.col("generation")
+    rows = warehouse.read(HISTORY).where(generation <= newest).select(_COLUMNS)
+    return rows.withColumn("valid_to", F.when(generation < newest, F.col("valid_to")))
+
+
 def record_rebuild(warehouse: Warehouse, lineage: DataFrame, rebuilt_at: datetime) -> None:
     """Close the open generation and open one for ``lineage``, unless that rebuild is recorded.
 
@@ -81,8 +98,7 @@ def record_rebuild(warehouse: Warehouse, lineage: DataFrame, rebuilt_at: datetim
     recorded = recorded_rebuilds(warehouse)
     if rebuilt_at in recorded:
         return
-    if recorded and rebuilt_at < recorded[-1]:
-        raise InvalidInput(f"a rebuild at {rebuilt_at} cannot follow the one at {recorded[-1]}")
+    require_latest(recorded, rebuilt_at)
     number = len(recorded) + 1
     warehouse.drop_partition(HISTORY, "generation", number)
     earlier = warehouse.read(HISTORY)
@@ -94,10 +110,15 @@ def record_rebuild(warehouse: Warehouse, lineage: DataFrame, rebuilt_at: datetim
     warehouse.append_rows(REBUILDS, listed.toDF("generation", "rebuilt_at").coalesce(1))
 
 
+def changes_until(tables: GameTables, moment: datetime) -> DataFrame:
+    """The item changes that a rebuild at ``moment`` takes in."""
+    return tables.read(ITEM_CHANGES).where(F.col(ITEM_FEED.time) <= wall_clock(moment))
+
+
 def _keys_at(tables: GameTables, moment: datetime) -> DataFrame:
     """The key of every original after the changes up to ``moment``, with the flag ``eligible``."""
     eligible, feed = is_eligible(tables.profile.rule).alias("eligible"), ITEM_FEED
-    changes = tables.read(ITEM_CHANGES).where(F.col(feed.time) <= wall_clock(moment))
+    changes = changes_until(tables, moment)
     slim = changes.select("entry", eligible, feed.time, feed.sequence, feed.kind)
     return apply_changes(tables.originals.select("entry", eligible), last_changes(slim, feed), feed)
 
@@ -113,16 +134,20 @@ def _replay_rebuild(tables: GameTables, warehouse: Warehouse, moment: datetime)
         record_rebuild(warehouse, lineage_map(copies, "entry"), moment)
 
 
-def _updated_history(
-    tables: GameTables, warehouse: Warehouse, rebuilds: Iterable[datetime]
-) -> DataFrame:
-    start_history(warehouse, tables.lineage)
+def update_history(
+    tables: GameTables, warehouse: Warehouse, rebuilds: Iterable[datetime] | None
+) -> list[datetime]:
+    """Replay those ``rebuilds`` that are not recorded yet, and return all recorded ones."""
+    if rebuilds is None:
+        rebuilds = () if warehouse.has(ITEMS) else DEFAULT_REBUILDS
+    start_history(tables, warehouse)
     for moment in sorted(set(rebuilds).difference(recorded_rebuilds(warehouse))):
         _replay_rebuild(tables, warehouse, moment)
-    return warehouse.read(HISTORY).select(_COLUMNS)
+    return recorded_rebuilds(warehouse)
 
 
-def _with_current_keys(history: DataFrame, newest: int) -> DataFrame:
+def _with_current_keys(warehouse: Warehouse, newest: int) -> DataFrame:
+    history = read_history(warehouse, newest)
     today = history.where(F.col("generation") == newest)
     return history.join(today.selectExpr(*_COPY, "new_entry AS current_key"), _COPY, "left")
 
@@ -132,17 +157,17 @@ def lineage_history(
     source: str,
     database: str | None = None,
     *,
-    rebuilds: Iterable[datetime] = DEFAULT_REBUILDS,
+    rebuilds: Iterable[datetime] | None = None,
     profile: VariantProfile = GEAR,
 ) -> DataFrame:
     """Record what every variant key meant through a series of rebuilds, and return the record.
 
-    Generation 0 is the source's lineage. Each of the ``rebuilds`` that is not recorded yet keys the
+    Generation 0 is the lineage in force. Each of the ``rebuilds`` that is not recorded yet keys the
     items as the feed of changes had left them by then. A row has the ``previous_key`` of its copy,
     and ``key_reused`` if an earlier generation gave its key to another copy.
     """
-    tables = GameTables(spark, source, profile=profile)
-    return _updated_history(tables, Warehouse(spark, database), rebuilds)
+    tables, warehouse = GameTables(spark, source, profile=profile), Warehouse(spark, database)
+    return read_history(warehouse, len(update_history(tables, warehouse, rebuilds)))
 
 
 def resolve_drops_across_rebuilds(
@@ -150,7 +175,7 @@ def resolve_drops_across_rebuilds(
     source: str,
     database: str | None = None,
     *,
-    rebuilds: Iterable[datetime] = DEFAULT_REBUILDS,
+    rebuilds: Iterable[datetime] | None = None,
     profile: VariantProfile = GEAR,
     rotation: RotationProfile = LOOT,
     seed: int = DEFAULT_SEED,
@@ -165,10 +190,10 @@ def resolve_drops_across_rebuilds(
     tables, warehouse = GameTables(spark, source, profile=profile), Warehouse(spark, database)
     shown = ["drop_id", "dropped_at", "player_id", "loot_table", "entry"]
     drops = tables.read(DROPS).select(*shown, "item")
-    history, moments = _updated_history(tables, warehouse, rebuilds), recorded_rebuilds(warehouse)
+    moments = update_history(tables, warehouse, rebuilds)
     rotated = rotate_as_of(
         drops.distinct(),
-        _with_current_keys(history, len(moments)),
+        _with_current_keys(warehouse, len(moments)),
         rotation,
         seed,
         "dropped_at",
@@ -186,7 +211,7 @@ def held_items_across_rebuilds(
     source: str,
     database: str | None = None,
     *,
-    rebuilds: Iterable[datetime] = DEFAULT_REBUILDS,
+    rebuilds: Iterable[datetime] | None = None,
     profile: VariantProfile = GEAR,
 ) -> DataFrame:
     """Which copy each held variant was when it was acquired, and what rebuilds have made of it.
@@ -197,8 +222,8 @@ def held_items_across_rebuilds(
     """
     tables, warehouse = GameTables(spark, source, profile=profile), Warehouse(spark, database)
     held = tables.read(INSTANCES).select("guid", "player_id", "item", "acquired_at")
-    history, moments = _updated_history(tables, warehouse, rebuilds), recorded_rebuilds(warehouse)
-    meanings = _with_current_keys(history, len(moments)).withColumnRenamed("new_entry", "item")
+    moments = update_history(tables, warehouse, rebuilds)
+    meanings = _with_current_keys(warehouse, len(moments)).withColumnRenamed("new_entry", "item")
     fate = "CASE WHEN current_key = item THEN 'intact' WHEN current_key != item THEN 'moved'"
     return (
         as_of_join(held, meanings, "item", "acquired_at")

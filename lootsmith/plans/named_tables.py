@@ -12,12 +12,23 @@ job is simply run again.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootsmith.operators.changes import ITEM_FEED, last_changes, patch_from
+from lootsmith.errors import PublishConflict
+from lootsmith.functions.periods import current_day
+from lootsmith.operators.changes import (
+    ITEM_FEED,
+    LOOT_FEED,
+    Feed,
+    apply_changes,
+    differing_rows,
+    last_changes,
+    patch_from,
+)
 from lootsmith.operators.effects import check_catalog
 from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.joins import require_unique
@@ -25,10 +36,19 @@ from lootsmith.operators.lineage import flag_variants
 from lootsmith.operators.rotation import draw_candidate
 from lootsmith.operators.selection import union_branches
 from lootsmith.operators.variants import make_variants
+from lootsmith.plans import history
 from lootsmith.plans.feeds import effect_patches
 from lootsmith.plans.refresh import bucketed_loot_with_candidates
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
-from lootsmith.schemas import ITEM_CHANGES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS, check_schema
+from lootsmith.schemas import (
+    ITEM_CHANGES,
+    ITEMS,
+    LINEAGE,
+    LIVE_LOOT,
+    LOOT_BACKUPS,
+    LOOT_EDITS,
+    check_schema,
+)
 from lootsmith.session import compilable_code, concurrently
 from lootsmith.sources.game import GameTables, stack_loot, unstack_loot
 from lootsmith.sources.tables import conform
@@ -101,7 +121,38 @@ def _retire_variants(raw: GameTables, warehouse: Warehouse) -> None:
         warehouse.drop_partition(ITEMS, ORIGIN, GENERATED)
 
 
-def _rebuild(raw: GameTables, warehouse: Warehouse, seed: int) -> None:
+def _changed(rows: DataFrame, last: DataFrame, feed: Feed) -> DataFrame:
+    return conform(apply_changes(rows, last, feed), rows.schema)
+
+
+def _merge_into_originals(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Rewrite the classes in which a change alters something, and return all originals."""
+    items, is_original = warehouse.read(ITEMS), F.col(ORIGIN) == ORIGINAL
+    listed = warehouse.read(LINEAGE).select("new_entry")
+    variant_keys = items.where(~is_original).select("entry").union(listed)
+    due = last_changes(changes, ITEM_FEED).join(variant_keys, "entry", "anti")
+    with warehouse.work_table("item_changes") as name, warehouse.work_table("altered") as altered:
+        last = warehouse.replace(name, _marked(due, ORIGINAL))
+        differing = differing_rows(items.where(is_original), last, ITEM_FEED)
+        touched = warehouse.replace(altered, differing.select("entry", *_ITEM_LAYOUT.partitions))
+        news = last.join(touched, "entry", "semi")
+        warehouse.rewrite_partitions(ITEMS, touched, lambda rows: _changed(rows, news, ITEM_FEED))
+    return _originals(warehouse.read(ITEMS))
+
+
+def _require_replaceable(warehouse: Warehouse) -> None:
+    for name in filter(warehouse.has, (ITEMS, LINEAGE, *LIVE_LOOT.values())):
+        warehouse.require_own(name)
+
+
+def _rebuild(
+    raw: GameTables,
+    warehouse: Warehouse,
+    seed: int,
+    changes: DataFrame | None = None,
+    version: str = "",
+) -> None:
+    """Replace all variants. Any ``changes`` reach the originals while no variant holds a key."""
     profile, is_rerun, high_water = raw.profile, warehouse.has(ITEMS), None
     originals = _originals(warehouse.read(ITEMS)) if is_rerun else raw.originals
     require_unique(originals, "entry", ITEMS)
@@ -110,6 +161,10 @@ def _rebuild(raw: GameTables, warehouse: Warehouse, seed: int) -> None:
         check_catalog(catalog)
 
     _retire_variants(raw, warehouse)
+    if changes is not None and is_rerun:
+        originals = _merge_into_originals(warehouse, changes)
+    elif changes is not None:
+        originals = _changed(originals, last_changes(changes, ITEM_FEED), ITEM_FEED)
     if not is_rerun:
         store = partial(warehouse.snapshot_table, ITEMS, layout=_ITEM_LAYOUT)
         stored, high_water = write_with_high_water(_marked(originals, ORIGINAL), "entry", store)
@@ -117,7 +172,7 @@ def _rebuild(raw: GameTables, warehouse: Warehouse, seed: int) -> None:
     generation = make_variants(originals, profile, seed, catalog, high_water=high_water)
     with compilable_code(raw.spark):
         warehouse.append_rows(ITEMS, _marked(generation.variants, GENERATED))
-    warehouse.replace(LINEAGE, generation.lineage)
+    warehouse.replace(LINEAGE, generation.lineage, version=version)
 
 
 def _summary(warehouse: Warehouse) -> DataFrame:
@@ -155,11 +210,14 @@ def publish_named_tables(
     ``rotation_days``. A rerun replaces variants, lineage and live loot, and leaves the files of
     originals and backups as they are. Returns, per table and source item, the number of rows, how
     many of them name a variant, and the lowest and highest key.
+
+    A database with a lineage history is refused, since an undated rebuild would falsify it.
     """
     rotation.check_suits(profile)
     raw, warehouse = GameTables(spark, source, profile=profile), Warehouse(spark, database)
-    for name in filter(warehouse.has, (ITEMS, LINEAGE, *LIVE_LOOT.values())):
-        warehouse.require_own(name)
+    _require_replaceable(warehouse)
+    if warehouse.has(history.REBUILDS):
+        raise PublishConflict(f"{database} keeps a lineage history; use rebuild_named_variants")
     backups = _backups(raw, warehouse)
     _rebuild(raw, warehouse, seed)
     if days := list(rotation_days):
@@ -169,6 +227,43 @@ def publish_named_tables(
     return _summary(warehouse)
 
 
+def rebuild_named_variants(
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    *,
+    now: datetime = history.DEFAULT_REBUILDS[0],
+    profile: VariantProfile = GEAR,
+    rotation: RotationProfile = LOOT,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Rebuild the named tables at the time ``now``, and keep the outgoing lineage in the history.
+
+    The item changes up to then are merged, new variants are rolled and recorded, and only then is
+    the loot rotated onto them. A rerun for the same time rolls nothing again; an earlier time is
+    refused. Returns each stored variant with its copy's ``previous_key``, and ``key_reused`` if
+    its key has meant another copy.
+    """
+    rotation.check_suits(profile)
+    day, version = current_day(rotation, now), now.isoformat()
+    raw, warehouse = GameTables(spark, source, profile=profile), Warehouse(spark, database)
+    _require_replaceable(warehouse)
+    _backups(raw, warehouse)
+    history.start_history(raw, warehouse)
+    if warehouse.version(LINEAGE) != version:
+        history.require_latest(history.recorded_rebuilds(warehouse), now)
+        _rebuild(raw, warehouse, seed, history.changes_until(raw, now), version)
+    history.record_rebuild(warehouse, warehouse.read(LINEAGE), now)
+    _refresh(raw, warehouse, rotation, [day], seed)
+
+    newest = F.col("generation") == len(history.recorded_rebuilds(warehouse))
+    variants = warehouse.read(ITEMS).where(F.col(ORIGIN) == GENERATED)
+    stored = variants.selectExpr("entry AS new_entry", "class", "name")
+    recorded = ["generation", "entry", "value", "previous_key", "key_reused"]
+    links = warehouse.read(history.HISTORY).where(newest).select("new_entry", *recorded)
+    return stored.join(links, "new_entry")
+
+
 def snapshot_named_loot(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Back up both loot tables as named tables, and return the backups.
 
@@ -213,6 +308,42 @@ def append_named_items(spark: SparkSession, source: str, database: str | None =
     return _originals(warehouse.read(ITEMS))
 
 
+def merge_named_item_changes(
+    spark: SparkSession, source: str, database: str | None = None
+) -> DataFrame:
+    """Apply each item's latest upsert or delete to the named item table; return its originals.
+
+    Only the classes in which something differs are rewritten, so a rerun writes no item. Variants
+    stay as they are, and a change under one of their keys waits until a purge or rebuild frees it.
+    """
+    raw, warehouse = GameTables(spark, source), Warehouse(spark, database)
+    changes = raw.read(ITEM_CHANGES)
+    _items(raw, warehouse)
+    return _merge_into_originals(warehouse, changes)
+
+
+def merge_named_loot_edits(
+    spark: SparkSession, source: str, database: str | None = None
+) -> DataFrame:
+    """Fold each loot row's latest hand edit into the named backups, and return the backups.
+
+    A backup in which the edits alter nothing keeps its files. If both do, the next refresh still
+    finds its buckets and shuffles nothing.
+    """
+    raw, warehouse = GameTables(spark, source), Warehouse(spark, database)
+    edits = raw.read(LOOT_EDITS)
+
+    def merge(kind: str, backup: DataFrame, last: DataFrame) -> None:
+        rows, own = stack_loot({kind: backup}), last.where(F.col("loot_table") == kind)
+        if not differing_rows(rows, own, LOOT_FEED).isEmpty():
+            warehouse.replace(LOOT_BACKUPS[kind], _changed(rows, own, LOOT_FEED).drop("loot_table"))
+
+    with warehouse.work_table("loot_edits") as name:
+        last = warehouse.replace(name, last_changes(edits, LOOT_FEED))
+        concurrently(spark, *(partial(merge, *x, last) for x in _backups(raw, warehouse).items()))
+    return stack_loot(_backups(raw, warehouse))
+
+
 def purge_named_variants(
     spark: SparkSession, source: str, database: str | None = None
 ) -> DataFrame:
@@ -236,11 +367,8 @@ def patch_named_weapons(
     """
     raw, effects = GameTables(spark, source, profile=profile), profile.needed_effects
     patches, warehouse = effect_patches(raw, effects), Warehouse(spark, database)
-    items, folders = _items(raw, warehouse), _ITEM_LAYOUT.partitions
-    targets = items.where(effects.applies_to).join(patches, "entry", "semi")
-    partition = F.to_json(F.struct(*folders))
-    touched = [row[0] for row in targets.select(*folders).distinct().select(partition).collect()]
-    affected = items.where(partition.isin(touched))
+    targets = _items(raw, warehouse).where(effects.applies_to).join(patches, "entry", "semi")
+    affected = warehouse.read_partitions(ITEMS, targets)
     warehouse.overwrite_partitions(
         ITEMS, patch_from(affected, patches, "entry", effects.columns, effects.applies_to)
     )

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
 from lootsmith.cli import main
 from lootsmith.errors import InvalidInput, PublishConflict
-from lootsmith.plans import named_tables, refresh
-from lootsmith.schemas import CATALOG, ITEM_CHANGES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
+from lootsmith.plans import history, named_tables, refresh
+from lootsmith.schemas import (
+    CATALOG,
+    ITEM_CHANGES,
+    ITEMS,
+    LINEAGE,
+    LIVE_LOOT,
+    LOOT_BACKUPS,
+    LOOT_EDITS,
+)
 from lootsmith.session import run_folder
 from lootsmith.sources.files import list_names
 from lootsmith.sources.game import stack_loot
@@ -181,6 +190,89 @@ def test_a_patch_and_a_purge_touch_only_their_partitions(spark, small_game, smal
     assert_same_rows(loot_of(spark, database, LIVE_LOOT), by_hand.loot_rows(small_game))
 
 
+def item_change(number: int, row: dict, kind: str = "upsert", day: int = 0) -> dict:
+    at = START + timedelta(days=day)
+    return {"change_id": number, "changed_at": at, "change_kind": kind, **row}
+
+
+def test_merged_changes_rewrite_only_the_classes_that_differ(spark, small_game, database, tmp_path):
+    changes = [
+        item_change(1, weapon(1)),
+        item_change(2, item(2, 9), day=1),
+        item_change(3, item(2, name="arrives later, but is older")),
+        item_change(4, item(3), "delete"),
+        item_change(5, item(5, 9, name="under a variant's key")),
+        item_change(6, item(77), "delete"),
+    ]
+    source = write_world(tmp_path, small_game | {ITEM_CHANGES: changes * 2})
+    named_tables.refresh_named_loot(spark, source, database)
+    weapons = files_of(spark, database, ITEMS, "class=2/")
+
+    named_tables.merge_named_item_changes(spark, source, database)
+
+    assert_published(spark, database, {ITEMS: [weapon(1), item(2, 9), weapon(5), weapon(6)]})
+    files = files_of(spark, database, ITEMS)
+    named_tables.merge_named_item_changes(spark, source, database)
+    assert files_of(spark, database, ITEMS) == files > weapons != set()
+
+    named_tables.purge_named_variants(spark, source, database)
+    merged = named_tables.merge_named_item_changes(spark, source, database)
+    assert_same_rows(merged, [weapon(1), item(2, 9), item(5, 9, name="under a variant's key")])
+
+
+def test_merged_edits_reach_the_next_refresh_and_then_leave_its_buckets(
+    spark, small_game, database, tmp_path
+):
+    def edit(number: int, table: str, row: dict, kind: str = "upsert") -> dict:
+        return {"edit_id": number, "edited_at": START, "edit_kind": kind, "loot_table": table} | row
+
+    edits = [
+        edit(1, "creature", loot(7, 1)),
+        edit(2, "creature", loot(3, None, 1), "delete"),
+        edit(3, "reference", loot(1, 1), "delete"),
+    ]
+    source = write_world(tmp_path, small_game | {LOOT_EDITS: edits})
+    rows = [{"loot_table": "creature", **x} for x in (loot(1, 1), loot(2, 2), loot(7, 1))]
+    buckets = []
+    for day in (0, 1):
+        assert_same_rows(named_tables.merge_named_loot_edits(spark, source, database), rows)
+        live = named_tables.refresh_named_loot(spark, source, database, day=day)
+        assert_same_rows(live, live_by_hand(rows, small_game[LINEAGE], day))
+        buckets.append(files_of(spark, database, "work_loot_facts"))
+    assert buckets[0] == buckets[1] != set()
+
+
+def test_dated_rebuilds_survive_a_stop_and_record_what_a_replay_would(
+    spark, small_game, database, tmp_path, monkeypatch
+):
+    changes = [item_change(1, item(2), "delete", day=1), item_change(2, weapon(6), day=3)]
+    source = write_world(tmp_path, small_game | {ITEM_CHANGES: changes})
+    first, second = (START + timedelta(days=days) for days in (1, 3))
+
+    def stop(*arguments):
+        raise RuntimeError("stopped by the test")
+
+    named_tables.rebuild_named_variants(spark, source, database, now=first)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="by the test"):
+        patch.setattr(history, "record_rebuild", stop)
+        named_tables.rebuild_named_variants(spark, source, database, now=second)
+    assert_same_rows(loot_of(spark, database, LIVE_LOOT), by_hand.loot_rows(small_game))
+    files = files_of(spark, database, ITEMS)
+
+    options = ["--database", database, "--now", second.isoformat()]
+    assert main(["rebuild_named_variants", source, *options]) == 0
+
+    with pytest.raises(InvalidInput, match="cannot follow"):
+        named_tables.rebuild_named_variants(spark, source, database, now=first)
+    with pytest.raises(PublishConflict, match="history"):
+        named_tables.publish_named_tables(spark, source, database)
+    assert files_of(spark, database, ITEMS) == files
+    today = small_game | {ITEMS: [weapon(1), item(3, None), weapon(6)], LINEAGE: []}
+    assert_published(spark, database, tables_by_hand(today, day=3, seed=42))
+    replayed = history.lineage_history(spark, source, rebuilds=[first, second])
+    assert_same_rows(history.lineage_history(spark, source, database), replayed)
+
+
 def test_the_second_day_of_a_bucketed_refresh_has_no_exchange(
     spark, world, world_tables, store, database, at_scale, monkeypatch
 ):

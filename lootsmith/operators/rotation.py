@@ -169,6 +169,20 @@ def rotate_as_of(
     share. Its columns ``carry`` come along from the drawn variant, without another join.
     """
     candidates = write_scratch(rotation_candidates(history, rotation, VALIDITY, carry))
+    return draw_as_of(facts, candidates, rotation, seed, time, carry=carry, skewed_like=skewed_like)
+
+
+def draw_as_of(
+    facts: DataFrame,
+    candidates: DataFrame,
+    rotation: RotationProfile,
+    seed: int,
+    time: str,
+    *,
+    carry: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``rotate_as_of`` on ``rotation_candidates`` by validity, which can serve many batches."""
     dated = facts.withColumn("rotation_day", day_in_force(time, rotation))
     joined = as_of_join(dated, candidates, rotation.foreign_key, time, skewed_like=skewed_like)
     drawn = draw_candidate(joined, rotation, seed, F.col("rotation_day"))

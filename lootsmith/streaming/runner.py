@@ -42,6 +42,31 @@ class Pacing:
         return Partitioning("bucket", f"pmod({key} div {self.bucket_keys}, {self.buckets})")
 
 
+def follow_feed(
+    tables: GameTables,
+    feed: str,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    pacing: Pacing,
+    schema: StructType | None = None,
+) -> None:
+    """Pass each batch of the table ``feed`` and its number to ``handle``, at least once."""
+    location = table_location(tables.source, feed)
+    columns = declared_schema(feed) if schema is None else schema
+    trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
+    query = (
+        stream_table(tables.spark, location, columns, pacing.files_per_batch)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_stream(
     tables: GameTables,
     job: str,
@@ -79,20 +104,8 @@ def run_stream(
                 if not tries_left:
                     raise
 
-    location = table_location(tables.source, feed)
-    columns = declared_schema(feed) if schema is None else schema
-    trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
-    query = (
-        stream_table(tables.spark, location, columns, pacing.files_per_batch)
-        .writeStream.foreachBatch(publish_on_newest if follows_others else publish)
-        .option("checkpointLocation", f"{store.root}/_streams/{job}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    handle = publish_on_newest if follows_others else publish
+    follow_feed(tables, feed, handle, f"{store.root}/_streams/{job}", pacing, schema)
 
 
 def first_deliveries(store: TableStore, ledgers: Sequence[str], drops: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from lootsmith.plans import history
 from lootsmith.profiles import GEAR
 from lootsmith.schemas import DROPS, ITEM_CHANGES, ITEMS, LINEAGE
 from lootsmith.sources.warehouse import Warehouse
+from lootsmith.streaming.ledger import DROP_LEDGER, stream_drops_across_rebuilds
 from tests import by_hand
 from tests.helpers import assert_same_rows, rows_of, session_settings
-from tests.worlds import START, item, write_world
+from tests.worlds import START, deliver, item, write_world
 
 TICK = timedelta(microseconds=1)
 
@@ -90,6 +91,7 @@ def test_a_history_worked_out_by_hand_grows_one_rebuild_at_a_time(
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="by the test"):
         patch.setattr(Warehouse, "overwrite_partitions", overwrite_then_stop)
         record(1.5)
+    assert record()[-1] == (1, 6, 1, 1, day(1), None, 6, False)
 
     expected = [
         (0, 5, 1, 0, None, day(1), None, False),
@@ -110,17 +112,22 @@ def test_a_history_worked_out_by_hand_grows_one_rebuild_at_a_time(
         record(0)
 
 
-def test_drops_keep_the_variant_of_their_time(spark, world, world_tables, database, at_scale):
-    rebuilds = [day(2), day(5) + timedelta(minutes=45)]
+def drops_by_hand(world, drops: list[dict], rebuilds: list) -> list[dict]:
     lineages = [world[LINEAGE], *(lineage_at(world, moment) for moment in rebuilds)]
     today = {(link["entry"], link["value"]): link["new_entry"] for link in lineages[-1]}
     rotations, expected = list(map(by_hand.Rotation, lineages)), []
-    for drop in by_hand.last_of(world[DROPS], ("drop_id",), "drop_id"):
+    for drop in by_hand.last_of(drops, ("drop_id",), "drop_id"):
         generation = sum(moment <= (drop["dropped_at"] or START) for moment in rebuilds)
         [row] = rotations[generation].of_drops([drop])
         row["generation"] = None if row["rotation_day"] is None else generation
         row["current_key"] = today.get((row["source_item"], row["copy_no"]))
         expected.append(row | by_hand.pick(drop, "player_id"))
+    return expected
+
+
+def test_drops_keep_the_variant_of_their_time(spark, world, world_tables, database, at_scale):
+    rebuilds = [day(2), day(5) + timedelta(minutes=45)]
+    expected = drops_by_hand(world, world[DROPS], rebuilds)
     job = history.resolve_drops_across_rebuilds
 
     before = rows_of(job(spark, world_tables, database, rebuilds=rebuilds[:1]))
@@ -130,3 +137,44 @@ def test_drops_keep_the_variant_of_their_time(spark, world, world_tables, databa
     assert {row["generation"] for row in expected if row["copy_no"]} == {0, 1, 2}
     past = {(row["drop_id"], row["item"]) for row in expected if row["generation"] != 2}
     assert past < {(row["drop_id"], row["item"]) for row in before}
+
+
+def test_the_ledger_is_right_in_whatever_order_drops_and_rebuilds_arrive(
+    spark, world, database, tmp_path, monkeypatch, at_scale
+):
+    source = write_world(tmp_path, by_hand.pick(world, ITEMS, LINEAGE, ITEM_CHANGES))
+    rebuilds, early = [day(2), day(5) + timedelta(minutes=45)], world[DROPS][::2]
+
+    def check(drops: list[dict], known: list) -> None:
+        stream_drops_across_rebuilds(spark, source, database, rebuilds=known)
+        stored = spark.table(f"{database}.{DROP_LEDGER}")
+        expected = drops_by_hand(world, drops, known)
+        assert_same_rows(stored, [by_hand.pick(row, *stored.columns) for row in expected])
+
+    def stop_after(step: str, known: list) -> None:
+        def write_then_stop(self, name, rows, write=getattr(Warehouse, step)):
+            write(self, name, rows)
+            if name == DROP_LEDGER:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="by the test"):
+            patch.setattr(Warehouse, step, write_then_stop)
+            stream_drops_across_rebuilds(spark, source, database, rebuilds=known)
+
+    def first_generation() -> set[str]:
+        files = Warehouse(spark, database).read(DROP_LEDGER).inputFiles()
+        return {file for file in files if "generation=0" in file}
+
+    deliver(source, DROPS, early * 2)
+    check(early, rebuilds[:1])
+    deliver(source, DROPS, world[DROPS])
+    stop_after("append_rows", rebuilds[:1])
+    settled = first_generation()
+    stop_after("overwrite_partitions", rebuilds)
+    check(world[DROPS], rebuilds)
+    assert first_generation() == settled != set()
+
+
+def test_a_ledger_without_drops_variants_or_rebuilds(spark, tmp_path):
+    source = write_world(tmp_path, {DROPS: []})
+    assert stream_drops_across_rebuilds(spark, source, rebuilds=[]).collect() == []

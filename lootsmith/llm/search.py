@@ -25,8 +25,8 @@ from lootsmith.errors import InvalidInput
 from lootsmith.llm.columns import or_empty
 from lootsmith.llm.search_masks import Best, Segment
 from lootsmith.llm.tasks import as_lists, map_texts, split_words
-from lootsmith.operators.selection import union_branches
-from lootsmith.session import write_scratch
+from lootsmith.session import scratch_path, write_scratch
+from lootsmith.sources.files import exists
 from lootsmith.sources.tables import empty_table
 
 BLOCK_TERMS = 50_000
@@ -151,6 +151,13 @@ def _ranked(hits: DataFrame, top: int, *by: str) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
+def _merged(hits: DataFrame, top: int) -> DataFrame:
+    """Two steps of merging keep the hits of a million tasks from meeting in one."""
+    shares = hits.withColumn("share", F.pmod(F.hash("document"), _MERGING_TASKS))
+    best = _ranked(_ranked(shares, top, "query", "share"), top, "query")
+    return best.select("query", "rank", "document", "score")
+
+
 def search_documents(
     docs: DataFrame,
     queries: DataFrame,
@@ -178,9 +185,12 @@ def search_documents(
     asked = queries.select(F.col(query_key).alias("query"), F.make_valid_utf8(or_empty(text)))
     schema = StructType().add("query", asked.schema[0].dataType)
     schema = schema.add("document", "long").add("score", "long")
-    found = (_hits_per_task(corpus, block, top, ranking, schema) for block in _query_blocks(asked))
-    hits = union_branches(empty_table(docs.sparkSession, schema), *found)
-    # Two steps of merging keep the hits of a million tasks from meeting in one.
-    shares = hits.withColumn("share", F.pmod(F.hash("document"), _MERGING_TASKS))
-    best = _ranked(_ranked(shares, top, "query", "share"), top, "query")
-    return best.select("query", "rank", "document", "score").toDF(query_key, "rank", key, "score")
+    spark = docs.sparkSession
+    best, folder = _merged(empty_table(spark, schema), top), scratch_path(spark)
+    # Each block's ranking is final, so storing it leaves nothing of the block in memory or plans.
+    for number, block in enumerate(_query_blocks(asked)):
+        hits = _hits_per_task(corpus, block, top, ranking, schema)
+        _merged(hits, top).write.parquet(f"{folder}/{number}")
+    if exists(spark, folder):
+        best = spark.read.schema(best.schema).parquet(folder, recursiveFileLookup=True)
+    return best.toDF(query_key, "rank", key, "score")

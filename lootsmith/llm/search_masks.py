@@ -5,15 +5,35 @@ sum of those terms' greatest impacts. Sets of documents are bitmaps, here Python
 set with a term's bitmap splits it by that term, and a set that all terms have split is the group of
 one mask. The set with the highest bound is always split next, so masks come out in descending order
 of their maximum score, and those that cannot reach the best documents are never formed.
+
+Under a long query nearly every document has a mask of its own, and splitting would take a step per
+document and term. The same groups are then formed from the other side: each posting ORs its term's
+bit into its document's mask.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush, heappushpop
+from itertools import groupby
 
 import numpy as np
 
+SPLIT_TERMS = 64
+"""The most terms by which sets of documents are split. It changes the plan, never a result."""
+
+
+def _bitmap(places: np.ndarray) -> int:
+    bits = np.zeros(places.max() + 1, bool)
+    bits[places] = True
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _places(bitmap: int) -> np.ndarray:
+    packed = np.frombuffer(bitmap.to_bytes(bitmap.bit_length() // 8 + 1, "little"), np.uint8)
+    return np.flatnonzero(np.unpackbits(packed, bitorder="little").view(bool))
+
 
 class Best:
     """The ``size`` highest positive scores so far. Of equal scores, the lower id is better."""
@@ -52,21 +72,19 @@ class Segment:
         starts = np.flatnonzero(np.diff(terms[order], prepend=-1))
         present = terms[order[starts]].tolist()
         self._maxima = dict(zip(present, np.maximum.reduceat(self._impacts, starts).tolist()))
-        self._bitmaps = dict(zip(present, map(self._bitmap, np.split(owners[order], starts[1:]))))
-
-    def _bitmap(self, places: np.ndarray) -> int:
-        bits = np.zeros(len(self._ids), bool)
-        bits[places] = True
-        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
-    def _places(self, bitmap: int) -> np.ndarray:
-        packed = np.frombuffer(bitmap.to_bytes(len(self._ids) // 8 + 1, "little"), np.uint8)
-        return np.flatnonzero(np.unpackbits(packed, bitorder="little").view(bool))
+        self._holders = dict(zip(present, np.split(owners[order].astype(np.int32), starts[1:])))
+        self._bitmaps = {}
 
     def mask_groups(self, query: list[int], best: Best) -> Iterator[tuple[list[int], int]]:
         """Each mask's terms and documents, by descending bound, while it reaches ``best.floor``."""
         terms = sorted(filter(self._maxima.get, query), key=self._maxima.get, reverse=True)
-        maxima = [self._maxima[term] for term in terms]
+        form = self._split_by_terms if len(terms) <= SPLIT_TERMS else self._gather_by_document
+        return form(terms, [self._maxima[term] for term in terms], best)
+
+    def _split_by_terms(
+        self, terms: list[int], maxima: list[int], best: Best
+    ) -> Iterator[tuple[list[int], int]]:
+        self._bitmaps |= {x: _bitmap(self._holders[x]) for x in terms if x not in self._bitmaps}
         bitmaps = [self._bitmaps[term] for term in terms]
         waiting = [(-sum(maxima), 0, (1 << len(self._ids)) - 1)]
         while waiting and -waiting[0][0] >= best.floor:
@@ -81,9 +99,27 @@ class Segment:
             else:
                 yield [term for term, bitmap in zip(terms, bitmaps) if group & bitmap], group
 
+    def _gather_by_document(
+        self, terms: list[int], maxima: list[int], best: Best
+    ) -> Iterator[tuple[list[int], int]]:
+        postings, numbers = [self._holders[term] for term in terms], np.array(terms)
+        holders = np.concatenate(postings)
+        order = np.argsort(holders, kind="stable")
+        bits = np.repeat(np.arange(len(terms)), list(map(len, postings)))[order]
+        places, starts, sizes = np.unique(holders[order], return_index=True, return_counts=True)
+        bounds = np.add.reduceat(np.array(maxima)[bits], starts)
+        for bound, tied in groupby(np.argsort(-bounds), bounds.item):
+            groups = defaultdict(int)
+            for at in tied:
+                groups[_bitmap(bits[starts[at] : starts[at] + sizes[at]])] |= 1 << places.item(at)
+            for mask, group in groups.items():
+                if bound < best.floor:
+                    return
+                yield numbers[_places(mask)].tolist(), group
+
     def search(self, query: list[int], best: Best) -> None:
         """Offer ``best`` the exact score of every document that could enter it."""
         for mask, group in self.mask_groups(query, best):
-            places = self._places(group)
+            places = _places(group)
             postings = self._cells.searchsorted(np.array(mask)[:, None] * len(self._ids) + places)
             best.offer(self._impacts[postings].sum(axis=0), self._ids[places])

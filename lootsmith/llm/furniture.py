@@ -11,27 +11,30 @@ import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-from lootsmith.llm.html_lines import HEADINGS, Element, Line
+from lootsmith.llm.html_lines import HEADINGS, PROSE, Element, Line
 
 # Tags, and words in ids, classes and roles, by which pages mark what is not the article.
 _FURNITURE_TAGS = frozenset("nav aside footer menu".split())
-_FURNITURE_NAMES = frozenset(
+_ADVERT_NAMES = frozenset("ad ads advert advertisement sponsor sponsored promo".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     "nav navbar navigation menu pagination toolbar topbar masthead banner contentinfo copyright "
-    "complementary recommended share sharing ad ads sponsor sponsored promo cookie cookies consent "
-    "gdpr notice popup modal dialog subscribe signup login form reply replies".split()
+    "foot complementary rail recommended share sharing cookie cookies consent gdpr notice popup "
+    "modal dialog subscribe signup login form reply replies disqus".split()
 )
 # Stems that give furniture away inside a longer word too, as in "sitefooter".
 _FURNITURE_STEM = re.compile("comment(?!ary)|footer|sidebar|advert|adsby|breadcrumb|newsletter")
 # Words that parts of an article bear too.
-_AMBIGUOUS_NAMES = frozenset("widget related social alert search discussion".split())
+_AMBIGUOUS_NAMES = frozenset("widget side aside related social alert search discussion".split())
 # A class that says what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no|tag|category)[-_]\S*")
 # What a box of adverts or comments says in its first line, in English, German, French and Spanish.
-_CAPTION = re.compile(
-    r"[\W\d]*(?:ads?|advert(?:isement)?|sponsored|anzeige|werbung|publicité|publicidad"
-    r"|comments|replies|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
+_ADVERTS = "advert(?:isement)?|sponsored|anzeige|werbung|publicité|publicidad"
+_COMMENTS = (
+    r"(?:readers?\W+|user )?comments|replies|\d (?:comment|responses?)|leave a (?:comment|reply)"
+    r"|kommentare|commentaires|comentarios"
 )
+_CAPTION = re.compile(rf"[\W\d]*(?:ads?|{_ADVERTS}|{_COMMENTS})[\W\d]*", re.IGNORECASE)
+_ADVERT_LABEL = re.compile(rf"\W*(?:{_ADVERTS})\W*", re.IGNORECASE)
 # How an author labels steps and notes, as no reader would sign a comment.
 _LABEL = re.compile(
     r"(?:step|part|stage|phase|tip|note|warning|example|summary|conclusion|schritt|étape|paso"
@@ -45,6 +48,7 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PAGE_TAGS = frozenset(["", "html", "body"])
 _CONTROLS = frozenset("form input textarea select button".split())
 _EXHIBITS = frozenset("pre table figure".split())
+_QUOTING = frozenset("blockquote figure".split())
 _BYLINE_CHARS, _PROMPT_CHARS = 60, 300
 
 
@@ -53,7 +57,8 @@ class Contents:
     """What an element holds in its lines from ``start`` up to ``stop``.
 
     ``prose`` counts the characters outside links, headings and certain furniture, and ``links`` the
-    links that stand alone, as in a menu. A control counts for the nearest box only.
+    links that stand alone, as in a menu. A control counts for the nearest box only, and a footer
+    for its parent.
     """
 
     start: int
@@ -64,6 +69,7 @@ class Contents:
     has_exhibit: bool = False
     has_control: bool = False
     has_clutter: bool = False
+    has_footer: bool = False
 
 
 @dataclass(frozen=True)
@@ -87,6 +93,11 @@ def is_running_text(line: Line) -> bool:
     return is_sentence and line.block.tag not in HEADINGS and not line.is_mostly_links
 
 
+def is_caption(line: Line) -> bool:
+    """Whether all that a line says is that adverts or comments follow."""
+    return len(line.text) <= _BYLINE_CHARS and _CAPTION.fullmatch(line.text) is not None
+
+
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
     return frozenset(map(str.lower, _NAME.findall(_MODIFIER.sub("", names))))
@@ -102,6 +113,30 @@ def _is_named_furniture(element: Element) -> bool:
     return "header" in words and not (element.in_content or around & _ARTICLE_NAMES)
 
 
+def _is_named_for_its_topic(element: Element, first: Line) -> bool:
+    """Whether its name merely repeats its heading, as in a section "market-share"."""
+    words = _words(element.names)
+    is_plain = not (words & _ADVERT_NAMES or _FURNITURE_STEM.search(" ".join(words)))
+    repeats = first.block.tag in HEADINGS and words == _words(first.text)
+    return repeats and is_plain and not words <= _FURNITURE_NAMES
+
+
+def _parts_of_text(elements: list[Element], lines: list[Line]) -> set[Element]:
+    """Elements that no name but an advert's can set apart from the text around them.
+
+    They are words within a sentence, the tokens of code, and the source of a quotation.
+    """
+    worded = {owner for line in lines for text, owner in line.pieces if not text.isspace()}
+
+    def is_part(element: Element) -> bool:
+        if element.block is element:
+            return element.tag == "footer" and element.parent.tag in _QUOTING
+        in_sentence = element.parent in worded and element.block.tag in PROSE
+        return element.block.tag == "pre" or (in_sentence and not element.in_link)
+
+    return {x for x in elements[1:] if is_part(x) and not _words(x.names) & _ADVERT_NAMES}
+
+
 def _is_signature(line: Line) -> bool:
     if line.is_mostly_links:
         return not line.text.endswith(".")
@@ -111,6 +146,9 @@ def _is_signature(line: Line) -> bool:
 
 
 def _is_signed(element: Element, held: Contents, lines: list[Line]) -> bool:
+    if element.tag == "article" and held.has_footer and not held.has_title:
+        if any(x and x.tag == "article" for x in (element.parent, element.parent.parent)):
+            return True
     if held.stop - held.start < 2 or held.has_title or held.has_exhibit:
         return False
     first = lines[held.start]
@@ -118,10 +156,26 @@ def _is_signed(element: Element, held: Contents, lines: list[Line]) -> bool:
     return element.tag in ("div", "li", "article") and not opens_list and _is_signature(first)
 
 
-def _is_shaped_as_furniture(held: Contents, first: Line) -> bool:
-    """Whether a box has only headings beside its clutter, or says itself what it is."""
-    is_captioned = len(first.text) <= _BYLINE_CHARS and _CAPTION.fullmatch(first.text) is not None
-    return (held.has_clutter and not held.prose) or is_captioned or first.text.startswith("©")
+def _is_shaped_as_furniture(element: Element, held: Contents, first: Line) -> bool:
+    """Whether a box has only headings beside its clutter, or says itself what it is.
+
+    A paragraph or a cell with a single value is furniture only as the label of an advert.
+    """
+    if element.is_box and first.text.startswith("©"):
+        return True
+    is_value = element.tag == "td" and held.stop - held.start == 1 and held.links <= 1
+    if is_value or not element.is_box:
+        return held.stop - held.start == 1 and _ADVERT_LABEL.fullmatch(first.text) is not None
+    return (held.has_clutter and not held.prose) or is_caption(first)
+
+
+def _is_subheading(element: Element, held: Contents, lines: list[Line]) -> bool:
+    """Whether a "header" is one heading in the midst of running text, so not the page's own."""
+    if held.stop - held.start != 1 or held.start == 0 or held.stop == len(lines):
+        return False
+    before, own, after = lines[held.start - 1 : held.stop + 1]
+    is_header = own.block.tag in HEADINGS and "header" in _words(f"{element.tag} {element.names}")
+    return is_header and not held.has_title and is_running_text(before) and is_running_text(after)
 
 
 def _own_contents(elements: list[Element], lines: list[Line]) -> dict[Element, Contents]:
@@ -142,6 +196,7 @@ def _own_contents(elements: list[Element], lines: list[Line]) -> dict[Element, C
 def _add_to_parent(element: Element, held: Contents, outer: Contents, is_certain: bool) -> None:
     outer.start, outer.stop = min(outer.start, held.start), max(outer.stop, held.stop)
     outer.links += held.links
+    outer.has_footer |= element.tag == "footer"
     outer.has_control |= element.tag in _CONTROLS or element.is_paid_link
     if is_certain:
         outer.has_clutter |= held.has_clutter or element.tag == "form"
@@ -156,22 +211,29 @@ def _add_to_parent(element: Element, held: Contents, outer: Contents, is_certain
 def gather_evidence(elements: list[Element], lines: list[Line]) -> Evidence:
     """The evidence against each element of a page."""
     found, condemned = Evidence(_own_contents(elements, lines)), set()
+    parts = _parts_of_text(elements, lines)
     for element in reversed(elements[1:]):
         held = found.contents[element]
-        if element.tag not in PAGE_TAGS and element.tag != "main":
+        is_text = element in parts or _is_subheading(element, held, lines)
+        if element.tag not in PAGE_TAGS and element.tag != "main" and not is_text:
             is_plain_box = element.is_box and held.stop > 0 and not held.has_title
             prompts = held.has_control and held.prose <= _PROMPT_CHARS and not held.has_exhibit
-            is_marked = _is_named_furniture(element) or (is_plain_box and prompts)
-            is_suspect = is_marked or bool(_words(element.names) & _AMBIGUOUS_NAMES)
+            is_named = _is_named_furniture(element)
+            first = lines[held.start] if held.stop else None
+            is_topic = is_named and is_plain_box and _is_named_for_its_topic(element, first)
+            is_marked = (is_named and not is_topic) or (is_plain_box and prompts)
+            is_suspect = is_marked or is_topic or bool(_words(element.names) & _AMBIGUOUS_NAMES)
             # A first line speaks for its own box, not for every box that begins with it.
-            speaks = is_plain_box and (held.start not in condemned or not held.prose)
+            has_shape = is_plain_box or (element.tag == "p" and first is not None)
+            speaks = has_shape and (held.start not in condemned or not held.prose)
             if (
                 element.tag in _FURNITURE_TAGS
                 or (is_suspect and not held.stop)
-                or (speaks and _is_shaped_as_furniture(held, lines[held.start]))
+                or (speaks and _is_shaped_as_furniture(element, held, first))
             ):
                 found.certain.add(element)
-                condemned.add(held.start)
+                if element.tag != "p":
+                    condemned.add(held.start)
             elif is_suspect:
                 found.suspect.add(element)
                 if not is_marked:

@@ -122,8 +122,9 @@ class _LineReader(HTMLParser):
                 self._close(self._open.block.tag)
         self._tags += 1
         if tag in _VOID:
-            if tag == "input" and ("type", "hidden") not in attrs:
-                self.elements.append(Element(tag, "", self._open, is_box=False))
+            if tag == "input" and ("type", "hidden") not in attrs and "disabled" not in dict(attrs):
+                control = Element(tag, "", self._open, is_box=False, block=self._open.block)
+                self.elements.append(control)
             return
         given, parent = {name: value or "" for name, value in attrs}, self._open
         hidden = bool(given) and (

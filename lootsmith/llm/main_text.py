@@ -21,7 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.llm.furniture import PAGE_TAGS, Evidence, gather_evidence, is_running_text
+from lootsmith.llm.furniture import (
+    PAGE_TAGS,
+    Evidence,
+    gather_evidence,
+    is_caption,
+    is_running_text,
+)
 from lootsmith.llm.html_lines import HEADINGS, PROSE, Element, Line, nearest, read_lines
 from lootsmith.llm.tasks import map_texts
 
@@ -30,6 +36,7 @@ _FULL_RATIO, _FULL_BOX_CHARS = 200, 1_000
 _EVIDENCE_FACTOR, _MOST_DOUBTS = 8, 10
 _STORY_CHARS, _MENU_LINKS = 200, 3
 _LINKABLE = HEADINGS | {"p"}
+_ENTRIES = frozenset("li dt dd th td".split())
 
 
 @dataclass(frozen=True)
@@ -185,6 +192,16 @@ def _sequel(page: _Page, anchor: Element, dense: np.ndarray, places: Iterable[in
     return accepted
 
 
+def _is_navigation(line: Line, page: _Page) -> bool:
+    """Whether a line is links outside any sentence, and outside any list or row of plain text."""
+    if not line.is_mostly_links or line.block.tag in _LINKABLE:
+        return False
+    if line.block.tag not in _ENTRIES:
+        return True
+    entries = page.evidence.contents[line.block.parent]
+    return not entries.prose or entries.links >= _MENU_LINKS
+
+
 def _extent(page: _Page, anchor: Element, dense: np.ndarray) -> list[Line]:
     """The container's lines and, unless it is declared, their sequel from the title on."""
     container = _container(page, anchor, dense)
@@ -198,7 +215,18 @@ def _extent(page: _Page, anchor: Element, dense: np.ndarray) -> list[Line]:
         places += _sequel(page, anchor, dense, earlier)
         places += _sequel(page, anchor, dense, range(held.stop, len(lines)))
     chosen = (lines[at] for at in sorted(places) if lines[at].text)
-    return [line for line in chosen if not line.is_mostly_links or line.block.tag in _LINKABLE]
+    return [line for line in chosen if not _is_navigation(line, page)]
+
+
+def _before_comments(chosen: list[Line]) -> list[Line]:
+    """Cut off a closing section whose heading announces comments or adverts."""
+    end, highest = len(chosen), "h7"
+    for at, line in reversed(list(enumerate(chosen))):
+        if line.block.tag in HEADINGS and line.block.tag < highest:
+            highest = line.block.tag
+            if is_caption(line) and any(map(is_running_text, chosen[:at])):
+                end = at
+    return chosen[:end]
 
 
 def _trimmed(chosen: list[Line], page: _Page, anchor: Element) -> list[Line]:
@@ -241,7 +269,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not lines or not (anchor := _anchor(readable, sigma)):
         return ""
     page = _without_suspects(readable, anchor)
-    chosen = _trimmed(_extent(page, anchor, _dense_lines(page, sigma)), page, anchor)
+    extent = _extent(page, anchor, _dense_lines(page, sigma))
+    chosen = _trimmed(_before_comments(extent), page, anchor)
     return "\n".join(line.text for line in _title_before(chosen, page, readable) + chosen)
 
 

@@ -70,6 +70,13 @@ LAYOUTS = {
     "headed links": f"<article>{TOP}<div><h3>More</h3>{MENU}</div>{BOTTOM}<h3>More</h3>{MENU}",
     "loose controls": f"<article>{BODY}<div><p>{ASIDE}</p><label>Mail</label><input></div>",
     "headed form": f"<div>{BODY}<div><h3>Write to us</h3><form><textarea></textarea></form></div>",
+    "advert label": f"<article>{TOP}<p>Advertisement</p>{BOTTOM}</article>",
+    "labelled advert": f"<article>{TOP}<div><p>Advertisement<p>{ASIDE}</div>{BOTTOM}</article>",
+    "advert in a sentence": f"<div>{BODY.replace('End.', 'End. <span class=ad>Buy</span>')}</div>",
+    "loose comments": f"<div>{BODY}<h3>Reader comments</h3><p>{ASIDE}<h4>Jo</h4><p>{ASIDE}</div>",
+    "counted responses": f"<div>{BODY}<div><h3>2 Responses</h3><p>{ASIDE}</div></div>",
+    "remarks signed below": f"<article>{BODY}<div><article><p>{ASIDE}</p><footer>Jo</footer>",
+    "short names": f"<div>{BODY}</div><div class=right-rail><p>{ASIDE}</div><p id=foot>{ASIDE}",
     "twin sidebar": f"<div><div>{BODY}</div><div><h3>About</h3><p>{prose(80, 8)}</p>{MENU}</div>",
 }
 
@@ -89,6 +96,12 @@ INSETS = {
     "quotation": (f"<blockquote><p>{ASIDE}</blockquote>", [ASIDE]),
     "linked sentence": ("<p><a href=x>See the whole report.</a></p>", ["See the whole report."]),
     "commentary": (f"<div class=commentary><p>{ASIDE}</div>", [ASIDE]),
+    "coloured code": ("<pre><b>a</b> <i class=hljs-comment># set</i></pre>", ["a # set"]),
+    "named words": ("<p>It has <span class=market-share>42%</span>.</p>", ["It has 42%."]),
+    "quoted author": (f"<blockquote><p>{ASIDE}<footer>Ann</footer></blockquote>", [ASIDE, "Ann"]),
+    "linked entry": ("<ul><li><a href=x>The study</a><li>A talk</ul>", ["The study", "A talk"]),
+    "telling cells": ("<table><tr><td>Comments<td><a href=x>12</a></table>", ["Comments", "12"]),
+    "ticked list": ("<div><ul><li><input type=checkbox disabled> Milk</ul></div>", ["Milk"]),
     "boxed heading": ("<div><h2>Notes</h2><span class=toolbar>Edit</span></div>", ["Notes"]),
 }
 
@@ -118,6 +131,10 @@ WHOLE_ARTICLES = {
     "unwrapped parts": f"<h1>T</h1><div class=intro>{D}</div><div>{A}</div><div class=outro>{B}",
     "scholarly sections": f"<article><h1>T</h1>{A}<section id=discussion><h2>Discussion</h2>{B}"
     f"</section><section id=related-work><h2>Related work</h2>{C}</section></article>",
+    "topical section": f"<article><h1>T</h1>{A}<section id=market-share><h2>Market share</h2>{B}",
+    "section on comments": f"<article><h1>T</h1>{A}<h2>Comments</h2>{B}<h2>Variables</h2>{C}",
+    "section headers": f"<div><h1>T</h1>{A}<h2 class=section-header>U</h2>{B}"
+    f"<section><header><h2>V</h2></header>{C}</section></div>",
     "modified wrapper": f"<div class='content has-sidebar'><h2>T</h2>{A}{B}</div>",
     "suspect wrapper": f"<div class=sidebar-left><h2>T</h2>{A}{B}<!--(--><div id=sidebar>{C}",
     "page-wide form": f"<form><div><h2>T</h2>{A}{B}</div></form>",

@@ -31,6 +31,7 @@ _OPTIONS = {
     "database": (str, "database of Spark's catalog that holds the job's named tables"),
     "rotation_days": (_list_of(int), "rotation days to refresh in turn, as 0,1"),
     "rebuilds": (_list_of(datetime.fromisoformat), "times of rebuilds, separated by commas"),
+    "purged_at": (datetime.fromisoformat, "time of the purge, for the lineage history"),
     "seed": (int, "seed of all random draws"),
     "file": (str, "catalogue file to load"),
     "folder": (str, "new folder to export to"),

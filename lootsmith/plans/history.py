@@ -110,6 +110,15 @@ def record_rebuild(warehouse: Warehouse, lineage: DataFrame, rebuilt_at: datetim
     warehouse.append_rows(REBUILDS, listed.toDF("generation", "rebuilt_at").coalesce(1))
 
 
+def record_purge(warehouse: Warehouse, purged_at: datetime) -> None:
+    """Open a generation without variants, unless the open one has none."""
+    recorded = recorded_rebuilds(warehouse)
+    in_force = warehouse.read(HISTORY).where(F.col("generation") == len(recorded))
+    if not in_force.isEmpty():
+        require_latest(recorded, purged_at)
+        record_rebuild(warehouse, in_force.limit(0), purged_at)
+
+
 def changes_until(tables: GameTables, moment: datetime) -> DataFrame:
     """The item changes that a rebuild at ``moment`` takes in."""
     return tables.read(ITEM_CHANGES).where(F.col(ITEM_FEED.time) <= wall_clock(moment))

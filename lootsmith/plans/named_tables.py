@@ -345,15 +345,25 @@ def merge_named_loot_edits(
 
 
 def purge_named_variants(
-    spark: SparkSession, source: str, database: str | None = None
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    *,
+    purged_at: datetime | None = None,
 ) -> DataFrame:
     """Remove all variants from the named item table by dropping their partition.
 
     No original is read or written. Live loot goes back to its backups first, and the lineage is
-    emptied. Returns the items that remain.
+    emptied. With ``purged_at``, which a database with a lineage history needs, that history gains
+    a generation without variants. Returns the items that remain.
     """
     raw, warehouse = GameTables(spark, source), Warehouse(spark, database)
+    if purged_at is None and warehouse.has(history.REBUILDS):
+        raise PublishConflict(f"{database} keeps a lineage history, so a purge needs its time")
     _items(raw, warehouse)
+    if purged_at is not None:
+        history.start_history(raw, warehouse)
+        history.record_purge(warehouse, purged_at)
     _retire_variants(raw, warehouse)
     return warehouse.read(ITEMS).drop(ORIGIN)
 

@@ -273,6 +273,17 @@ def test_dated_rebuilds_survive_a_stop_and_record_what_a_replay_would(
     assert_same_rows(history.lineage_history(spark, source, database), replayed)
 
 
+def test_a_purge_closes_the_history(spark, small_source, database):
+    options = ["--database", database, "--purged-at", START.isoformat()]
+    for _ in range(2):
+        assert main(["purge_named_variants", small_source, *options]) == 0
+
+    recorded = history.lineage_history(spark, small_source, database)
+    assert sorted(recorded.select("new_entry", "valid_to").collect()) == [(5, START), (6, START)]
+    with pytest.raises(PublishConflict, match="needs its time"):
+        named_tables.purge_named_variants(spark, small_source, database)
+
+
 def test_the_second_day_of_a_bucketed_refresh_has_no_exchange(
     spark, world, world_tables, store, database, at_scale, monkeypatch
 ):

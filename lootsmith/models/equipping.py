@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.models.features import feature_vector, train_or_test
@@ -37,6 +37,18 @@ def _roll_features(tables: GameTables, profile: VariantProfile) -> DataFrame:
     return pairs.select(F.col("entry").alias("item"), feature_vector(features))
 
 
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability for ``features``, kept away from 0 and 1.
+
+    Only the weights go to the tasks. The model's training summary holds the session, which cannot
+    be serialized once any job in it has observed a metric.
+    """
+    features = vector_to_array("features")
+    terms = (features[n] * weight for n, weight in enumerate(model.coefficients.toArray().tolist()))
+    chance = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    return F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+
+
 def variant_equip_model(
     spark: SparkSession, source: str, store: str | None = None, *, profile: VariantProfile = GEAR
 ) -> DataFrame:
@@ -55,8 +67,5 @@ def variant_equip_model(
         chances = variants.selectExpr("item", "0.5D AS equip_chance")
     else:
         regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4)
-        model = regression.fit(training)
-        chance = vector_to_array("probability")[1]
-        bounded = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-        chances = model.transform(variants).select("item", bounded.alias("equip_chance"))
+        chances = variants.select("item", _chance(regression.fit(training)).alias("equip_chance"))
     return lookup_join(held, chances, "item", "inner")

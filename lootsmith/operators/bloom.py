@@ -8,12 +8,13 @@ probed with one hash and one array access, inside generated code.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootsmith.operators.joins import key_hash, lookup_join
-from lootsmith.session import is_small, materialize
+from lootsmith.operators.joins import both_are_large, key_hash, lookup_join
+from lootsmith.session import materialize
 
 MOST_WORDS = 1 << 20
 """The largest filter that is sent to the executors: 8 MB, enough for 11 million keys."""
@@ -53,18 +54,24 @@ def bypass_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
+    how: str = "left",
     *,
+    null_safe: bool = False,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """A left ``lookup_join`` on integer keys that shuffles only the facts that may have a partner.
+    """A ``lookup_join`` on integer or text keys that shuffles only facts that may have a partner.
 
-    The others are read by a second scan and get their nulls where they lie. If a side is small
-    enough to broadcast, or ``lookup`` is too large for a filter, this is a plain ``lookup_join``.
+    A left or anti join reads the others by a second scan and keeps them where they lie. If a side
+    is small enough to broadcast, or ``lookup`` is too large for a filter, this is a plain
+    ``lookup_join``.
     """
-    is_shuffled = not (facts.isStreaming or is_small(lookup) or is_small(facts))
-    may_match = might_be_in(lookup.select(on)) if is_shuffled else None
+    keys = [on] if isinstance(on, str) else list(on)
+    join = partial(lookup_join, lookup=lookup, on=keys, how=how, null_safe=null_safe)
+    may_match = might_be_in(lookup.select(keys)) if both_are_large(facts, lookup) else None
     if may_match is None:
-        return lookup_join(facts, lookup, on, skewed_like=skewed_like)
+        return join(facts, skewed_like=skewed_like)
     sampled = (facts if skewed_like is None else skewed_like).where(may_match)
-    joined = lookup_join(facts.where(may_match), lookup, on, skewed_like=sampled)
+    joined = join(facts.where(may_match), skewed_like=sampled)
+    if how in ("inner", "semi"):
+        return joined
     return joined.unionByName(facts.where(~may_match), allowMissingColumns=True)

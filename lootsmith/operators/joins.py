@@ -43,7 +43,7 @@ def lookup_join(
     can name a cheaper frame with the same hot keys, to be sampled in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not (facts.isStreaming or is_small(lookup) or is_small(facts)):
+    if both_are_large(facts, lookup):
         hot = _hot_keys(facts if skewed_like is None else skewed_like, keys)
         if hot:
             facts, lookup = _salted(facts, lookup, keys, hot)
@@ -55,6 +55,11 @@ def lookup_join(
     return joined.drop(_SALT, *renamed.values())
 
 
+def both_are_large(facts: DataFrame, lookup: DataFrame) -> bool:
+    """Whether a join is of two tables of which neither is small enough to broadcast."""
+    return not (facts.isStreaming or is_small(lookup) or is_small(facts))
+
+
 def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
     parts = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]

@@ -22,7 +22,7 @@ from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.intervals import VALIDITY, as_of_join
 from lootsmith.operators.joins import lookup_join
 from lootsmith.profiles import RotationProfile
-from lootsmith.session import write_scratch
+from lootsmith.session import with_true_size, write_scratch
 
 CANDIDATES = ("_copies", "_keys")
 
@@ -40,8 +40,8 @@ def rotating_keys(lineage: DataFrame, rotation: RotationProfile) -> DataFrame:
 
 def filter_rotating(facts: DataFrame, lineage: DataFrame, rotation: RotationProfile) -> DataFrame:
     """The rows whose foreign key has drawable variants."""
-    keys = rotating_keys(lineage, rotation).drop("n_variants")
-    return lookup_join(facts, keys, rotation.foreign_key, "semi")
+    keys = with_true_size(rotating_keys(lineage, rotation).drop("n_variants"))
+    return bypass_join(facts, keys, rotation.foreign_key, "semi")
 
 
 def filter_remappable(facts: DataFrame, lineage: DataFrame, foreign_key: str) -> DataFrame:

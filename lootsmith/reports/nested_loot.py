@@ -18,7 +18,7 @@ from lootsmith.operators.graph import (
 from lootsmith.operators.joins import lookup_join
 from lootsmith.operators.rotation import filter_rotating, rotating_keys
 from lootsmith.profiles import LOOT, RotationProfile
-from lootsmith.session import materialize
+from lootsmith.session import materialize, spread_for_grouping, with_true_size
 from lootsmith.sources.game import GameTables
 
 NESTING_LIMIT = 10
@@ -35,27 +35,29 @@ def flatten_nested_loot(
 
     ``min_depth`` is the fewest inclusions that lead to the item, and ``n_lists`` counts the reached
     lists that name it. Each shared list is searched once, however many creatures include it, and
-    only along inclusions that lead to a rotating item.
+    only along inclusions that lead to a rotating item. Inclusions multiply rows, so the number of
+    tasks that group them follows their count.
     """
     tables = GameTables(spark, source, store)
     creatures, shared = tables.backup("creature"), tables.backup("reference")
     lineage = tables.lineage
-    entrances = _inclusions(creatures).toDF("entry", "origin")
+    entrances = with_true_size(_inclusions(creatures).toDF("entry", "origin"))
     contents = filter_rotating(shared.selectExpr("entry AS node", "item"), lineage, rotation)
     contents = materialize(contents.distinct())
 
     starts = entrances.selectExpr("origin", "origin AS node").distinct()
     distances = hop_distances(starts, edges_leading_to(materialize(_inclusions(shared)), contents))
     useful = lookup_join(distances, contents.select("node").distinct(), "node", "semi")
+    routes = lookup_join(entrances, with_true_size(useful), "origin", "inner").drop("origin")
     reached = materialize(
-        lookup_join(entrances, useful, "origin", "inner")
+        spread_for_grouping(routes, "entry", "node")
         .groupBy("entry", "node")
         .agg((F.min("hops") + 1).alias("depth"))
     )
     nested = lookup_join(reached, contents, "node", "inner").select("entry", "item", "depth")
     own = filter_rotating(creatures.selectExpr("entry", "item", "0 AS depth"), lineage, rotation)
     return (
-        nested.unionByName(own)
+        spread_for_grouping(nested.unionByName(own), "entry", "item")
         .groupBy("entry", "item")
         .agg(
             F.min("depth").alias("min_depth"),

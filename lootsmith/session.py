@@ -17,6 +17,8 @@ from lootsmith.errors import InvalidInput
 # Fusing a stage over the wide item table gives methods that the JVM compiles late or never.
 _METHOD_LIMIT, _METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", "4000"
 
+_GROUPED_ROWS_PER_TASK = 500_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +76,16 @@ def tasks_for(df: DataFrame) -> int:
     return min(most, spark.sparkContext.defaultParallelism) if is_small(df) else most
 
 
+def spread_for_grouping(df: DataFrame, *keys: str) -> DataFrame:
+    """Count ``df`` and deal it by ``keys`` to so many tasks that each groups a bounded share.
+
+    Spark sizes tasks by the bytes that they read, which says little after a join that multiplies
+    rows. No single group may be large, as nothing is combined before the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, df.count() // _GROUPED_ROWS_PER_TASK + 1), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
 
@@ -115,6 +127,15 @@ def write_scratch(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_true_size(df: DataFrame) -> DataFrame:
+    """``df``, stored first unless it is small already.
+
+    Spark takes a few rows picked from a large table to be about as large as the table, and would
+    shuffle the other side of a join before it finds out that it could have broadcast them.
+    """
+    return df if is_small(df) else write_scratch(df)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block that reads it several times."""

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lootsmith.operators import bloom
 from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.rotation import remap_retry
 from lootsmith.profiles import LOOT
+from lootsmith.reports.nested_loot import flatten_nested_loot
+from lootsmith.schemas import LINEAGE, LIVE_LOOT
 from lootsmith.session import write_scratch
 from lootsmith.sources.tables import empty_table
+from tests import worlds
 from tests.helpers import assert_same_rows, final_plan, shuffled_bytes
+from tests.worlds import row_of, write_world
 
 
 def test_a_filter_passes_all_its_members_and_few_others(spark):
@@ -69,3 +74,29 @@ def test_a_write_yields_the_highest_key_even_of_rows_that_it_leaves_out(spark, k
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert (found, written.columns, written.count()) == (highest, ["key"], keys.count(3))
     assert len(tracker.getJobIdsForGroup(f"high water {highest}")) == 1
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_every_kind_of_join_can_be_bypassed(spark, at_scale, how, null_safe):
+    facts = spark.range(900).selectExpr("string(id % 2) AS kind", "int(nullif(id % 90, 0)) AS key")
+    lookup = spark.range(50).selectExpr("string(id % 3) AS kind", "nullif(id % 15, 0) AS key", "id")
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(f"kind {equals} a AND key {equals} b")
+    plain = facts.join(lookup.toDF("a", "b", "id"), condition, how).drop("a", "b")
+    joined = bloom.bypass_join(facts, lookup, ("kind", "key"), how, null_safe=null_safe)
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain)
+
+
+def test_a_popular_shared_list_is_flattened_in_bounded_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lootsmith.session._GROUPED_ROWS_PER_TASK", 1_000, raising=False)
+    tables = {
+        LINEAGE: [row_of(LINEAGE, 1_000 + n, n, 1) for n in range(100)],
+        LIVE_LOOT["creature"]: [worlds.loot(n, 0, 7) for n in range(400)],
+        LIVE_LOOT["reference"]: [worlds.loot(7, n) for n in range(100)],
+    }
+    flat = flatten_nested_loot(spark, write_world(tmp_path, tables))
+    rows = flat.withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.groupby(["min_depth", "n_lists"]).size().to_dict() == {(0, 2): 400, (1, 1): 39_600}
+    assert rows.groupby("task").size().max() < 1_300

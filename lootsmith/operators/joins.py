@@ -60,6 +60,17 @@ def both_are_large(facts: DataFrame, lookup: DataFrame) -> bool:
     return not (facts.isStreaming or is_small(lookup) or is_small(facts))
 
 
+def narrow_lookup(lookup: DataFrame, key: str, facts: DataFrame, foreign_key: str) -> DataFrame:
+    """A lookup that joins to ``facts`` alike, without the rows that no fact names if it is large.
+
+    Finding them shuffles keys only. What is left may fit a broadcast or a Bloom filter where the
+    whole does not.
+    """
+    if not both_are_large(facts, lookup):
+        return lookup
+    return write_scratch(lookup.join(facts.select(foreign_key).distinct().toDF(key), key, "semi"))
+
+
 def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
     parts = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]

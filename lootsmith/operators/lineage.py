@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted, update_columns
+from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.expansion import COPY, NEW_KEY
 from lootsmith.operators.joins import flag_members, lookup_join
 
@@ -94,6 +95,6 @@ def listed_copies(lineage: DataFrame, sources: DataFrame, key: str = "entry") ->
 def revert_references(facts: DataFrame, lineage: DataFrame, foreign_key: str) -> DataFrame:
     """Point keys that name a variant back at its source, and flag those rows as ``reverted``."""
     origins = lineage.select("new_entry", "entry").toDF(foreign_key, "_source")
-    joined = lookup_join(facts, origins, foreign_key)
+    joined = bypass_join(facts, origins, foreign_key)
     reverted = update_columns(joined, {foreign_key: F.coalesce("_source", foreign_key)})
     return reverted.withColumn("reverted", F.isnotnull("_source")).drop("_source")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted
 from lootsmith.operators.changes import patch_from
-from lootsmith.operators.joins import flag_members, lookup_join
+from lootsmith.operators.joins import flag_members, lookup_join, narrow_lookup
 from lootsmith.operators.lineage import revert_references, traced_variants, variant_pairs
 from lootsmith.operators.rotation import is_drawable
 from lootsmith.operators.selection import union_branches
@@ -15,8 +15,8 @@ from lootsmith.plans.generation import remove_generation
 from lootsmith.plans.held_items import undo_early_migration
 from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.profiles import GEAR, LOOT, RotationProfile, VariantProfile
-from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
-from lootsmith.session import write_scratch
+from lootsmith.schemas import INSTANCES, ITEMS, LINEAGE, LIVE_LOOT
+from lootsmith.session import concurrently, with_true_size, write_scratch
 from lootsmith.sources.game import GameTables
 
 
@@ -79,22 +79,26 @@ def uninstall_variants(spark: SparkSession, source: str, store: str | None = Non
     lineage = tables.lineage
     referring = {name: tables.read(name) for name in LIVE_LOOT.values()}
     referring[INSTANCES] = tables.instances
-    backups = {name: tables.backup(kind) for kind, name in LOOT_BACKUPS.items()}
+
+    def reverted_loot(loot: DataFrame) -> DataFrame:
+        named = narrow_lookup(lineage, "new_entry", loot, "item")
+        return revert_references(loot, named, "item").drop("reverted")
+
+    def revert_held_items() -> None:
+        reverted = revert_references(referring[INSTANCES], lineage, "item")
+        tables.store.replace(INSTANCES, reverted.drop("reverted"))
+
     with tables.store.release():
         undo_early_migration(tables.store)
         tables.store.set_mark(LIVE_DAY, None)
-        tables.store.replace_all(
-            {
-                name: revert_references(df, lineage, "item").drop("reverted")
-                for name, df in {**referring, **backups}.items()
-            }
-        )
+        concurrently(spark, lambda: tables.rewrite_loot(reverted_loot), revert_held_items)
         originals = remove_generation(tables)
     mentions = union_branches(
         *(df.selectExpr(f"'{name}' AS table_name", "item") for name, df in referring.items())
     )
+    counts = with_true_size(mentions.groupBy("table_name", "item").count())
     summary = (
-        revert_references(mentions.groupBy("table_name", "item").count(), lineage, "item")
+        revert_references(counts, lineage, "item")
         .groupBy("table_name", "item")
         .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(IF(reverted, count, 0)) AS n_reverted"))
     )

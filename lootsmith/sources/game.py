@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from lootsmith.schemas import (
     check_schema,
     declared_schema,
 )
+from lootsmith.session import concurrently
 from lootsmith.sources.store import TableStore
 from lootsmith.sources.tables import empty_table, scan_table, table_exists, table_location
 
@@ -141,3 +143,20 @@ class GameTables(VariantTables):
     def loot(self) -> DataFrame:
         """The rows of both loot tables before any rotation, with ``loot_table``."""
         return stack_loot({kind: self.backup(kind) for kind in LOOT_BACKUPS})
+
+    def rewrite_loot(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish both live loot tables and their backups, each as ``change`` makes it.
+
+        A backup that reads the same files as its live table shares the new ones too.
+        """
+
+        def rewrite(kind: str) -> None:
+            live, backup = self.read(LIVE_LOOT[kind]), self.backup(kind)
+            self.store.replace(LIVE_LOOT[kind], change(live))
+            if backup.schema == live.schema and backup.sameSemantics(live):
+                self.store.link(LOOT_BACKUPS[kind], LIVE_LOOT[kind])
+            else:
+                self.store.replace(LOOT_BACKUPS[kind], change(backup))
+
+        with self.store.release():
+            concurrently(self.spark, *(partial(rewrite, kind) for kind in LIVE_LOOT))

@@ -130,3 +130,17 @@ def stopped_after_writing(table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(TableStore, "_write", write_then_stop)
         yield
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, list[DataFrame]]]:
+    """Collect, by table, the frames that the block's jobs write to a store."""
+    write, written = TableStore._write, {}
+
+    def record_and_write(self, name, df, by):
+        written.setdefault(name, []).append(df)
+        return write(self, name, df, by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "_write", record_and_write)
+        yield written

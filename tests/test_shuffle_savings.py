@@ -2,20 +2,72 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from lootsmith.operators import bloom
 from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.rotation import remap_retry
+from lootsmith.plans.maintenance import uninstall_variants
 from lootsmith.profiles import LOOT
 from lootsmith.reports.nested_loot import flatten_nested_loot
-from lootsmith.schemas import LINEAGE, LIVE_LOOT
+from lootsmith.schemas import (
+    INSTANCES,
+    ITEM_CHANGES,
+    ITEMS,
+    LINEAGE,
+    LIVE_LOOT,
+    LOOT_BACKUPS,
+    LOOT_EDITS,
+)
 from lootsmith.session import write_scratch
 from lootsmith.sources.tables import empty_table
-from tests import worlds
-from tests.helpers import assert_same_rows, final_plan, shuffled_bytes
-from tests.worlds import row_of, write_world
+from tests import by_hand, worlds
+from tests.helpers import (
+    assert_same_rows,
+    final_plan,
+    published_loot,
+    recorded_writes,
+    shuffled_bytes,
+)
+from tests.worlds import START, row_of, write_world
+
+BULKY_ROWS, TEXT_BYTES = 2_000, 500
+A_TENTH_OF_THE_BULK = BULKY_ROWS * TEXT_BYTES // 10
+
+
+@pytest.fixture(scope="module")
+def bulky_world() -> worlds.World:
+    """A few rows that concern variants, among many with long random texts made up for the test."""
+    noise = random.Random(0)
+    texts = {100 + n: noise.randbytes(TEXT_BYTES // 2).hex() for n in range(BULKY_ROWS)}
+    edit = {"edit_id": 1, "edited_at": START, "edit_kind": "delete", "loot_table": "creature"}
+    return {
+        ITEMS: [
+            *(worlds.item(key) for key in (1, 10, 11, 12)),
+            *(worlds.item(key, 7, description=text) for key, text in texts.items()),
+        ],
+        LINEAGE: [row_of(LINEAGE, *link) for link in [(10, 2, 1), (11, 1, 1), (12, 2, 2)]],
+        LIVE_LOOT["creature"]: [
+            *(worlds.loot(1, key) for key in (1, 11, 11, None)),
+            *(worlds.loot(key, key, remark=text) for key, text in texts.items()),
+        ],
+        LIVE_LOOT["reference"]: [worlds.loot(1, 12)],
+        INSTANCES: [row_of(INSTANCES, 1, 1, 11, START, True)],
+        ITEM_CHANGES: [],
+        LOOT_EDITS: [edit | worlds.loot(100, 100)],
+    }
+
+
+@pytest.fixture(scope="module")
+def bulky_tables(bulky_world, tmp_path_factory) -> str:
+    return write_world(tmp_path_factory.mktemp("bulky"), bulky_world)
+
+
+def repointed_loot(world: worlds.World, keys: dict[int, int]) -> list[dict]:
+    return [row | {"item": keys.get(row["item"], row["item"])} for row in by_hand.loot_rows(world)]
 
 
 def test_a_filter_passes_all_its_members_and_few_others(spark):
@@ -100,3 +152,15 @@ def test_a_popular_shared_list_is_flattened_in_bounded_shares(spark, tmp_path, m
     rows = flat.withColumn("task", F.spark_partition_id()).toPandas()
     assert rows.groupby(["min_depth", "n_lists"]).size().to_dict() == {(0, 2): 400, (1, 1): 39_600}
     assert rows.groupby("task").size().max() < 1_300
+
+
+def test_uninstalling_moves_only_loot_that_names_a_variant(
+    spark, bulky_world, bulky_tables, store, at_scale
+):
+    with recorded_writes() as written:
+        uninstall_variants(spark, bulky_tables, store)
+    assert sum(map(shuffled_bytes, written[LIVE_LOOT["creature"]])) < A_TENTH_OF_THE_BULK
+    assert LOOT_BACKUPS["creature"] not in written
+    expected = repointed_loot(bulky_world, {11: 1, 12: 2})
+    for names in (LIVE_LOOT, LOOT_BACKUPS):
+        assert_same_rows(published_loot(spark, store, names), expected)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootsmith.errors import InvalidInput
 from lootsmith.functions.columns import update_columns
+from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.changes import ITEM_FEED, last_changes
 from lootsmith.operators.expansion import key_high_water
-from lootsmith.operators.joins import flag_members, lookup_join, require_unique
+from lootsmith.operators.joins import flag_members, narrow_lookup, require_unique
 from lootsmith.operators.ranking import number_rows
 from lootsmith.operators.selection import union_branches
-from lootsmith.schemas import INSTANCES, ITEM_CHANGES, ITEMS, LINEAGE, LIVE_LOOT, LOOT_BACKUPS
-from lootsmith.session import write_scratch
+from lootsmith.schemas import INSTANCES, ITEM_CHANGES, ITEMS, LINEAGE, LIVE_LOOT
+from lootsmith.session import concurrently, write_scratch
 from lootsmith.sources.game import AWAITS_REBUILD, GameTables
 
 
@@ -64,7 +67,7 @@ def _planned_moves(tables: GameTables, headroom: int) -> DataFrame:
 
 
 def _rekeyed(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = lookup_join(df, moves.select("old_key", "new_key").toDF(column, "_moved"), column)
+    joined = bypass_join(df, moves.select("old_key", "new_key").toDF(column, "_moved"), column)
     return update_columns(joined, {column: F.coalesce("_moved", column)}).drop("_moved")
 
 
@@ -84,13 +87,20 @@ def relocate_variant_keys(
         raise InvalidInput("held items were migrated for a rebuild, which must come first")
     require_unique(tables.lineage, "new_entry", LINEAGE)
     moves = _planned_moves(tables, headroom)
-    referring = {name: tables.read(name) for name in (*LIVE_LOOT.values(), INSTANCES)}
-    referring |= {name: tables.backup(kind) for kind, name in LOOT_BACKUPS.items()}
-    tables.store.replace_all(
-        {
-            ITEMS: _rekeyed(tables.items, "entry", moves),
-            LINEAGE: _rekeyed(tables.lineage, "new_entry", moves),
-            **{name: _rekeyed(df, "item", moves) for name, df in referring.items()},
-        }
-    )
+    keys = moves.select("old_key", "new_key")
+
+    def rekey(name: str, df: DataFrame, column: str) -> None:
+        tables.store.replace(name, _rekeyed(df, column, keys))
+
+    def rekeyed_loot(loot: DataFrame) -> DataFrame:
+        return _rekeyed(loot, "item", narrow_lookup(keys, "old_key", loot, "item"))
+
+    with tables.store.release():
+        concurrently(
+            spark,
+            partial(rekey, ITEMS, tables.items, "entry"),
+            partial(rekey, LINEAGE, tables.lineage, "new_entry"),
+            partial(rekey, INSTANCES, tables.read(INSTANCES), "item"),
+            partial(tables.rewrite_loot, rekeyed_loot),
+        )
     return moves

@@ -11,6 +11,7 @@ from lootsmith.operators import bloom
 from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.rotation import remap_retry
 from lootsmith.plans.maintenance import uninstall_variants
+from lootsmith.plans.relocation import relocate_variant_keys
 from lootsmith.profiles import LOOT
 from lootsmith.reports.nested_loot import flatten_nested_loot
 from lootsmith.schemas import (
@@ -164,3 +165,16 @@ def test_uninstalling_moves_only_loot_that_names_a_variant(
     expected = repointed_loot(bulky_world, {11: 1, 12: 2})
     for names in (LIVE_LOOT, LOOT_BACKUPS):
         assert_same_rows(published_loot(spark, store, names), expected)
+
+
+def test_relocating_moves_only_rows_that_name_a_variant(
+    spark, bulky_world, bulky_tables, store, at_scale
+):
+    with recorded_writes() as written:
+        relocate_variant_keys(spark, bulky_tables, store, headroom=900)
+    for name in (ITEMS, LIVE_LOOT["creature"]):
+        assert sum(map(shuffled_bytes, written[name])) < A_TENTH_OF_THE_BULK
+    assert LOOT_BACKUPS["creature"] not in written
+    expected = repointed_loot(bulky_world, {11: 3_001, 12: 3_002})
+    for names in (LIVE_LOOT, LOOT_BACKUPS):
+        assert_same_rows(published_loot(spark, store, names), expected)

@@ -20,7 +20,6 @@ from lootsmith.functions.draws import Draws
 from lootsmith.functions.periods import rotation_day
 from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.intervals import VALIDITY, as_of_join
-from lootsmith.operators.joins import lookup_join
 from lootsmith.profiles import RotationProfile
 from lootsmith.session import with_true_size, write_scratch
 
@@ -46,8 +45,8 @@ def filter_rotating(facts: DataFrame, lineage: DataFrame, rotation: RotationProf
 
 def filter_remappable(facts: DataFrame, lineage: DataFrame, foreign_key: str) -> DataFrame:
     """The rows whose foreign key has any variants."""
-    sources = lineage.select("entry").distinct().toDF(foreign_key)
-    return lookup_join(facts, sources, foreign_key, "semi")
+    sources = with_true_size(lineage.select("entry").distinct().toDF(foreign_key))
+    return bypass_join(facts, sources, foreign_key, "semi")
 
 
 def rotation_candidates(

@@ -12,6 +12,7 @@ from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.rotation import remap_retry
 from lootsmith.plans.maintenance import uninstall_variants
 from lootsmith.plans.relocation import relocate_variant_keys
+from lootsmith.plans.remapping import remappable_loot_rows
 from lootsmith.profiles import LOOT
 from lootsmith.reports.nested_loot import flatten_nested_loot
 from lootsmith.schemas import (
@@ -178,3 +179,9 @@ def test_relocating_moves_only_rows_that_name_a_variant(
     expected = repointed_loot(bulky_world, {11: 3_001, 12: 3_002})
     for names in (LIVE_LOOT, LOOT_BACKUPS):
         assert_same_rows(published_loot(spark, store, names), expected)
+
+
+def test_selecting_remappable_loot_does_not_shuffle_the_rest(spark, bulky_tables, at_scale):
+    remappable = remappable_loot_rows(spark, bulky_tables)
+    assert shuffled_bytes(remappable) < A_TENTH_OF_THE_BULK
+    assert_same_rows(remappable, [{"loot_table": "creature"} | worlds.loot(1, 1)])

@@ -58,16 +58,19 @@ def bypass_join(
     *,
     null_safe: bool = False,
     skewed_like: DataFrame | None = None,
+    screen: DataFrame | None = None,
 ) -> DataFrame:
     """A ``lookup_join`` on integer or text keys that shuffles only facts that may have a partner.
 
     A left or anti join reads the others by a second scan and keeps them where they lie. If a side
     is small enough to broadcast, or ``lookup`` is too large for a filter, this is a plain
-    ``lookup_join``.
+    ``lookup_join``. The filter can be built from a smaller ``screen`` instead: a frame of some of
+    the key columns, with all the values that ``lookup`` has in them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = partial(lookup_join, lookup=lookup, on=keys, how=how, null_safe=null_safe)
-    may_match = might_be_in(lookup.select(keys)) if both_are_large(facts, lookup) else None
+    members = lookup.select(keys) if screen is None else screen
+    may_match = might_be_in(members) if both_are_large(facts, lookup) else None
     if may_match is None:
         return join(facts, skewed_like=skewed_like)
     sampled = (facts if skewed_like is None else skewed_like).where(may_match)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootsmith.functions.columns import quoted, update_columns
+from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.joins import lookup_join
 
 
@@ -48,7 +49,7 @@ def apply_changes(target: DataFrame, last: DataFrame, feed: Feed) -> DataFrame:
 
     An upsert leaves exactly one row for its key and a delete none, however many the key had.
     """
-    kept = lookup_join(target, last.select(*feed.key), feed.key, "anti", null_safe=True)
+    kept = bypass_join(target, last.select(*feed.key), feed.key, "anti", null_safe=True)
     upserts = last.where(feed.is_upsert).select(*target.columns, feed.sequence)
     return kept.unionByName(upserts, allowMissingColumns=True)
 

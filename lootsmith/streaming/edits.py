@@ -11,6 +11,7 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootsmith.operators.bloom import bypass_join
 from lootsmith.operators.changes import ITEM_FEED, LOOT_FEED, Feed, apply_changes, last_changes
 from lootsmith.operators.joins import flag_members, lookup_join
 from lootsmith.operators.lineage import listed_copies
@@ -22,8 +23,9 @@ from lootsmith.plans.refresh import LIVE_DAY
 from lootsmith.plans.remapping import assignment_first
 from lootsmith.profiles import DEFAULT_SEED, GEAR, LOOT, RotationProfile, VariantProfile
 from lootsmith.schemas import ITEM_CHANGES, LINEAGE, LIVE_LOOT, LOOT_BACKUPS, LOOT_EDITS
-from lootsmith.session import cached, concurrently, materialize, write_scratch
+from lootsmith.session import cached, concurrently, materialize, with_true_size, write_scratch
 from lootsmith.sources.game import GameTables, unstack_loot
+from lootsmith.sources.tables import conform
 from lootsmith.streaming.runner import Pacing, merge_into, run_stream
 
 REROLLED_VARIANTS = "rerolled_variants"
@@ -108,18 +110,20 @@ def _live_keys(edits: DataFrame, candidates: DataFrame, lineage: DataFrame) -> D
     return write_scratch(flagged.selectExpr(*key, "edited", "variant AND NOT rotated AS shared"))
 
 
-def _unedited_live_rows(live: DataFrame, backup: DataFrame, live_keys: DataFrame) -> DataFrame:
-    """The live rows whose key in the backup has no edit.
+def _unedited_live_rows(
+    live: DataFrame, backup: DataFrame, live_keys: DataFrame, edited_lists: DataFrame
+) -> DataFrame:
+    """The live rows whose key in the backup has no edit. Only ``edited_lists`` are shuffled.
 
     Rows that name a variant in the backup never rotate, so they are the same in both tables.
     """
-    in_live = lookup_join(live, live_keys, _ROW_KEY, null_safe=True)
-    in_backup = lookup_join(backup, live_keys, _ROW_KEY, "inner", null_safe=True)
+    join = partial(bypass_join, on=_ROW_KEY, how="semi", null_safe=True)
+    shared = with_true_size(live_keys.where("shared"))
     return union_branches(
-        in_live.where("edited IS NULL"),
-        in_live.where("shared").exceptAll(in_backup.where("shared")),
-        in_backup.where("NOT edited"),
-    ).drop("edited", "shared")
+        join(live, live_keys, how="anti", screen=edited_lists),
+        join(live, shared).exceptAll(join(backup, shared)),
+        join(backup, live_keys.where("NOT edited"), screen=edited_lists),
+    )
 
 
 def _edit_loot_table(
@@ -130,25 +134,34 @@ def _edit_loot_table(
     upserts: DataFrame,
     live_keys: DataFrame,
 ) -> None:
-    """Apply one loot table's edits to its backup, and its rotated ``upserts`` to its live table."""
+    """Apply one loot table's edits to its backup, and its rotated ``upserts`` to its live table.
+
+    A table that is not divided by list yet is edited and divided in the same write.
+    """
     if edits.isEmpty():
         return
     store, backup_name, live_name = tables.store, LOOT_BACKUPS[kind], LIVE_LOOT[kind]
-    whole = {backup_name: tables.backup(kind), live_name: tables.read(live_name)}
-    undivided = [table for table in whole.items() if store.partitioning(table[0]) is None]
-    by_list = pacing.by_key("entry")
-    concurrently(store.spark, *(partial(store.replace, *table, by_list) for table in undivided))
-    touched = store.partitioning(backup_name).touched_by(edits)
-    backup = store.read(backup_name, touched)
-    merged = apply_changes(backup, edits, replace(LOOT_FEED, key=_ROW_KEY))
+    backup = tables.backup(kind)
+    if division := store.partitioning(backup_name):
+        backup = store.read(backup_name, division.touched_by(edits))
+
+    def edited_backup(rows: DataFrame) -> DataFrame:
+        return apply_changes(rows, edits, replace(LOOT_FEED, key=_ROW_KEY))
+
+    def edited_live(rows: DataFrame) -> DataFrame:
+        unedited = _unedited_live_rows(rows, backup, live_keys, edits.select("entry").distinct())
+        return unedited.union(upserts.select(rows.columns))
 
-    def edited(live: DataFrame) -> DataFrame:
-        return _unedited_live_rows(live, backup, live_keys).union(upserts.select(live.columns))
+    def publish(name: str, rows: DataFrame, edited: Callable[[DataFrame], DataFrame]) -> None:
+        if store.partitioning(name):
+            merge_into(store, name, edits, edited)
+        else:
+            store.replace(name, conform(edited(rows), rows.schema), pacing.by_key("entry"))
 
     concurrently(
         store.spark,
-        lambda: store.replace_partitions(backup_name, merged, touched),
-        lambda: merge_into(store, live_name, edits, edited),
+        partial(publish, backup_name, backup, edited_backup),
+        partial(publish, live_name, tables.read(live_name), edited_live),
     )
 
 

@@ -25,7 +25,9 @@ from lootsmith.schemas import (
     LOOT_EDITS,
 )
 from lootsmith.session import write_scratch
+from lootsmith.sources.store import TableStore
 from lootsmith.sources.tables import empty_table
+from lootsmith.streaming.edits import stream_rotate_loot_edits
 from tests import by_hand, worlds
 from tests.helpers import (
     assert_same_rows,
@@ -185,3 +187,15 @@ def test_selecting_remappable_loot_does_not_shuffle_the_rest(spark, bulky_tables
     remappable = remappable_loot_rows(spark, bulky_tables)
     assert shuffled_bytes(remappable) < A_TENTH_OF_THE_BULK
     assert_same_rows(remappable, [{"loot_table": "creature"} | worlds.loot(1, 1)])
+
+
+def test_streamed_edits_write_a_table_once_and_join_only_edited_lists(
+    spark, bulky_world, bulky_tables, store, at_scale
+):
+    with recorded_writes() as written:
+        stream_rotate_loot_edits(spark, bulky_tables, store)
+    expected = [row for row in bulky_world[LIVE_LOOT["creature"]] if row["entry"] != 100]
+    for names in (LIVE_LOOT, LOOT_BACKUPS):
+        assert len(written[names["creature"]]) == 1
+        assert shuffled_bytes(written[names["creature"]][0]) < A_TENTH_OF_THE_BULK
+        assert_same_rows(TableStore(spark, store).read(names["creature"]), expected)

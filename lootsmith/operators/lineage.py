@@ -38,7 +38,7 @@ def without_variants(items: DataFrame, lineage: DataFrame, key: str = "entry") -
     """The originals: rows whose key the lineage does not list as a variant's."""
     listed = _in_variant_range(lineage, key)
     if listed is None:
-        return _join_variant_keys(items, lineage, key, "anti")
+        return bypass_join(items, lineage.select("new_entry").toDF(key), key, "anti")
     return items.where(~listed)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from lootsmith.operators import bloom
 from lootsmith.operators.expansion import write_with_high_water
 from lootsmith.operators.rotation import remap_retry
 from lootsmith.plans.maintenance import uninstall_variants
+from lootsmith.plans.nightly import nightly_update
 from lootsmith.plans.relocation import relocate_variant_keys
 from lootsmith.plans.remapping import remappable_loot_rows
-from lootsmith.profiles import LOOT
+from lootsmith.profiles import GEAR, LOOT
 from lootsmith.reports.nested_loot import flatten_nested_loot
 from lootsmith.schemas import (
     INSTANCES,
@@ -199,3 +201,16 @@ def test_streamed_edits_write_a_table_once_and_join_only_edited_lists(
         assert len(written[names["creature"]]) == 1
         assert shuffled_bytes(written[names["creature"]][0]) < A_TENTH_OF_THE_BULK
         assert_same_rows(TableStore(spark, store).read(names["creature"]), expected)
+
+
+def test_a_night_shuffles_neither_unedited_loot_nor_untouched_items(
+    spark, bulky_world, bulky_tables, store, at_scale
+):
+    with recorded_writes() as written:
+        nightly_update(spark, bulky_tables, store, now=START, profile=replace(GEAR, effects=None))
+    for name in (ITEMS, LOOT_BACKUPS["creature"]):
+        assert sum(map(shuffled_bytes, written[name])) < A_TENTH_OF_THE_BULK
+    kept = [row for row in bulky_world[ITEMS] if row["entry"] not in (10, 12)]
+    assert_same_rows(TableStore(spark, store).read(ITEMS), kept)
+    merged = [row for row in by_hand.loot_rows(bulky_world) if row["entry"] != 100]
+    assert_same_rows(published_loot(spark, store, LOOT_BACKUPS), merged)

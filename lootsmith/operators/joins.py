@@ -6,8 +6,9 @@ against a fixed bound, or it is shuffled with its hot keys spread over all tasks
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ INLINE_ROWS = 1024
 """Lookup tables of up to this many rows become constants in the plan."""
 
 _SAMPLED_SHARE = 0.01
+_FACTS_PER_TASK = 500_000
 _SALT = "_salt"
 
 
@@ -39,19 +41,30 @@ def lookup_join(
 
     When neither side is small, a sample finds the keys that would overload a task. Their fact rows
     are spread over all tasks, exact copies of one row too, and only their lookup rows are repeated.
-    The sample affects balance, never the result. If ``facts`` is costly to compute, ``skewed_like``
-    can name a cheaper frame with the same hot keys, to be sampled in its place.
+    Facts too many for the session's shuffle partitions get more tasks, so that a task's share does
+    not grow with the table. The sample affects balance, never the result. If ``facts`` is costly to
+    compute, ``skewed_like`` can name a cheaper frame with the same hot keys, to be sampled in its
+    place; its rows then set the number of tasks too.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    tasks = usual_tasks = parallelism(facts.sparkSession)
     if both_are_large(facts, lookup):
-        hot = _hot_keys(facts if skewed_like is None else skewed_like, keys)
+        tasks, hot = _tasks_and_hot_keys(facts if skewed_like is None else skewed_like, keys)
         if hot:
-            facts, lookup = _salted(facts, lookup, keys, hot)
+            facts, lookup = _salted(facts, lookup, keys, hot, tasks)
             keys.append(_SALT)
     renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
-    joined = facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
+    lookup = lookup.withColumnsRenamed(renamed)
+    if tasks > usual_tasks:
+        # Spark deals the facts as the lookup is dealt, if that is by the very terms it compares.
+        terms = _key_terms(facts, renamed, null_safe)
+        others = _key_terms(lookup, renamed.values(), null_safe)
+        lookup = lookup.repartition(tasks, *map(F.expr, others))
+        matches = [f"{term} = {other}" for term, other in zip(terms, others)]
+    else:
+        equals = "<=>" if null_safe else "="
+        matches = [f"{quoted(key)} {equals} {other}" for key, other in renamed.items()]
+    joined = facts.join(lookup, F.expr(" AND ".join(matches)), how)
     return joined.drop(_SALT, *renamed.values())
 
 
@@ -71,19 +84,29 @@ def narrow_lookup(lookup: DataFrame, key: str, facts: DataFrame, foreign_key: st
     return write_scratch(lookup.join(facts.select(foreign_key).distinct().toDF(key), key, "semi"))
 
 
+def _key_terms(df: DataFrame, keys: Iterable[str], null_safe: bool = False) -> list[str]:
+    """SQL for each key, integers at full width; if ``null_safe``, in a form where nulls match."""
+    terms = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]
+    return [f"array({term})" for term in terms] if null_safe else terms
+
+
 def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for one number per key that is the same for integer columns of any width."""
-    parts = [f"bigint({quoted(key)})" if is_integer(df, key) else quoted(key) for key in keys]
-    return f"xxhash64({', '.join(parts)})"
+    return f"xxhash64({', '.join(_key_terms(df, keys))})"
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold more than half of one task's fair share of the rows."""
-    most = 2 * parallelism(df.sparkSession)
+def _tasks_and_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """How many tasks ``df`` needs, and hashes of the keys with over half of one task's share."""
+    usual_tasks = parallelism(df.sparkSession)
     sample = df.selectExpr(f"{key_hash(df, keys)} AS key").sample(_SAMPLED_SHARE, seed=0)
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1)
+    ranked = sample.rollup("key").count().orderBy(F.desc("count"))
+    largest = ranked.take(2 * usual_tasks + 1)
     total = largest[0]["count"] if largest else 0
-    return [key for key, count in largest if key is not None and count > max(1, total / most)]
+    tasks = max(usual_tasks, math.ceil(total / _SAMPLED_SHARE / _FACTS_PER_TASK))
+    limit = max(1, total / (2 * tasks))
+    if tasks > usual_tasks and largest[-1]["count"] > limit:
+        largest = ranked.take(2 * tasks + 1)
+    return tasks, [key for key, count in largest if key is not None and count > limit]
 
 
 def spreading_hash(df: DataFrame) -> str:
@@ -97,9 +120,9 @@ def spreading_hash(df: DataFrame) -> str:
 
 
 def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], tasks: int
 ) -> tuple[DataFrame, DataFrame]:
-    salts = 4 * parallelism(facts.sparkSession)
+    salts = 4 * tasks
     hashes = ", ".join(f"{value}L" for value in hot)
     spread = f"pmod({spreading_hash(facts)}, {salts})"
     one_salt = f"IF({key_hash(facts, keys)} IN ({hashes}), {spread}, 0)"

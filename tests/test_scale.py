@@ -77,6 +77,42 @@ class TestLookupJoin:
         assert sum(sizes.values()) == 64_000
         assert max(sizes.values()) < 64_000 / 3
 
+    def test_a_tasks_share_does_not_grow_with_the_facts(self, spark):
+        facts = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, 7, id % 1000) AS key")
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "2",
+        }
+        with session_settings(spark, settings):
+            joined = joins.lookup_join(facts, spark.range(1000).toDF("key"), "key")
+            sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(sizes.values()) == 3_000_000
+        assert max(sizes.values()) < 1_000_000
+
+    @pytest.mark.parametrize("null_safe", [False, True])
+    @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+    def test_more_tasks_change_no_result_and_add_no_shuffle(
+        self, at_scale, facts, lookup, how, null_safe, monkeypatch
+    ):
+        monkeypatch.setattr(joins, "_FACTS_PER_TASK", 2_500)
+        condition = F.expr("key <=> other" if null_safe else "key = other")
+        plain = facts.join(lookup.withColumnRenamed("key", "other"), condition, how).drop("other")
+        joined = joins.lookup_join(facts, lookup, "key", how, null_safe=null_safe)
+        exchanges = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", final_plan(joined))
+        assert exchanges == ["12", "12"]
+        assert joined.dtypes == plain.dtypes
+        assert_same_rows(joined, plain)
+
+    def test_more_tasks_find_more_hot_keys(self, spark, at_scale, monkeypatch):
+        monkeypatch.setattr(joins, "_FACTS_PER_TASK", 1_000)
+        facts = spark.range(30_000).selectExpr("id", "id % 6 AS key")
+        lookup = spark.range(6).selectExpr("int(id) AS key")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            joined = joins.lookup_join(facts, lookup, "key")
+            sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(sizes.values()) == 30_000
+        assert max(sizes.values()) < 2_000
+
     @pytest.mark.parametrize("size", [10, joins.INLINE_ROWS + 10])
     def test_scalar_lookups_inline_only_small_tables(self, spark, size):
         table = spark.range(size).selectExpr("id AS key", "id / 3 AS third")

@@ -29,17 +29,32 @@ def chunks_of(text: str) -> np.ndarray:
     return sliding_window_view(data, CHUNK)[starts]
 
 
+def _windows(chunks: np.ndarray, weights: Weights) -> np.ndarray:
+    """The embedded bytes that a filter sees at every position, as ``(chunk, position, input)``."""
+    embedded = weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
+    return sliding_window_view(embedded, _WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
+
+
 def _responses(chunks: np.ndarray, weights: Weights) -> np.ndarray:
     """Every filter at every position, as ``(position, chunk, filter)``."""
-    embedded = weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
-    windows = sliding_window_view(embedded, _WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
-    return windows.transpose(1, 0, 2) @ weights["filters"]
+    return _windows(chunks, weights).transpose(1, 0, 2) @ weights["filters"]
 
 
 def _describe(pooled: np.ndarray, weights: Weights) -> np.ndarray:
     return np.maximum(pooled @ weights["dense"] + weights["dense_bias"], 0)
 
 
+def _describe_apart(chunks: np.ndarray, weights: Weights) -> np.ndarray:
+    """Describe each chunk by matrix products of its own, so that its neighbours do not matter.
+
+    On some processors, how a row of a product is rounded depends on its place in the matrix.
+    """
+    windows = np.ascontiguousarray(_windows(chunks, weights))
+    responses = np.empty((windows.shape[1], len(chunks), _FILTERS), windows.dtype)
+    np.matmul(windows, weights["filters"], out=responses.transpose(1, 0, 2))
+    return _describe(responses.max(axis=0)[:, None], weights)[:, 0]
+
+
 def _summarise(described: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     starts = np.cumsum(sizes) - sizes
     means = np.add.reduceat(described, starts, dtype=np.float64) / sizes[:, None]
@@ -104,15 +119,9 @@ class QualityModel:
         """The probability that each of at least one text is of good quality."""
         covers = [chunks_of(text) for text in texts]
         sizes, step = np.array([len(cover) for cover in covers]), _CHUNKS_AT_ONCE
-        # Equal-sized products round alike, so a score does not depend on a text's neighbours.
-        chunks = np.concatenate([*covers, np.zeros((-sizes.sum() % step, CHUNK), np.uint8)])
-        described = [
-            _describe(_responses(some, self.weights).max(axis=0), self.weights)
-            for some in chunks.reshape(-1, step, CHUNK)
-        ]
-        return _probability(
-            _summarise(np.concatenate(described)[: sizes.sum()], sizes), self.weights
-        )
+        batches = np.split(np.concatenate(covers), range(step, sizes.sum(), step))
+        described = np.concatenate([_describe_apart(some, self.weights) for some in batches])
+        return _probability(_summarise(described, sizes), self.weights)
 
 
 def fit_quality(sample: Sample, steps: int = 1_500, batch: int = 16, seed: int = 0) -> QualityModel:

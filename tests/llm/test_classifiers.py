@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
+from multiprocessing import get_context
 from pathlib import Path
 from string import ascii_lowercase
 from zlib import crc32
@@ -119,6 +121,16 @@ def test_quality_equals_a_plain_convolution(quality):
     assert list(quality.score(texts)) == pytest.approx(list(map(by_hand, texts)), rel=1e-4)
 
 
+def test_quality_does_not_depend_on_the_place_in_a_batch(quality, monkeypatch):
+    # OpenBLAS's AVX2 kernels round a row by its place. Only a new process can choose them.
+    if {"AVX2", "X86_V3"} & set(np.show_config("dicts")["SIMD Extensions"].get("found", [])):
+        monkeypatch.setenv("OPENBLAS_CORETYPE", "Haswell")
+    texts = [prose(n, "batch") for n in range(70)]
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        together, *alone = process.map(quality.score, [texts, *([text] for text in texts)])
+    assert list(together) == list(np.concatenate(alone))
+
+
 def test_junk_after_a_long_clean_start_lowers_the_score(quality):
     clean = prose(5_000, "long")
     scores = quality.score([clean, f"{clean} {clean.replace(' ', '$$$ ')}"])
